@@ -56,8 +56,9 @@ class LogFormat:
 API_LOG = LogFormat(
     "api_log",
     FieldLayout(
-        usual=("t", "f", "w", "c", "m", "logid", "signid", "r", "s", "err_no", "msg", "hostname"),
+        leading=("t",),
         optional=("f",),
+        trailing=("w", "c", "m", "logid", "signid", "r", "s", "err_no", "msg", "hostname"),
     ),
 )
 """API calls: ``f`` calls method ``m`` of controller ``c`` in service ``w`` on ``hostname``."""
@@ -65,8 +66,8 @@ API_LOG = LogFormat(
 APP_LOG = LogFormat(
     "app_log",
     FieldLayout(
-        usual=("t", "ip", "method", "id", "message", "status", "logId", "r", "s"),
-        rare=("algorithms", "err_msg"),
+        leading=("t", "ip", "method", "id", "message", "status", "logId", "r", "s"),
+        optional=("algorithms", "err_msg"),
     ),
     has_prefix=True,
 )
@@ -135,10 +136,9 @@ def latency_bucket() -> Column:
 
 
 def rejection_reason() -> Column:
-    """Why a record cannot enter event-time windows; null if it can."""
+    """Why a record without an :func:`event_time` has none."""
     return (
-        F.when(event_time().isNotNull(), F.lit(None))
-        .when(is_blank(F.col("line")), "blank")
+        F.when(is_blank(F.col("line")), "blank")
         .when(~has_marker(), "no_marker")
         .when(is_blank(field("t")), "missing_time")
         .otherwise("bad_time")
@@ -147,7 +147,7 @@ def rejection_reason() -> Column:
 
 def rejected_lines(records: DataFrame, log: LogFormat) -> DataFrame:
     """The records without a valid time, unchanged, each with its ``reason``."""
-    judged = log.all_records(records, reason=rejection_reason())
+    judged = log.all_records(records, reason=F.when(event_time().isNull(), rejection_reason()))
     return judged.where(F.col("reason").isNotNull()).select(
         F.lit(log.name).alias("log_name"), "record_id", "line", "reason"
     )

@@ -20,24 +20,26 @@ from opslens.functions.evaluation import compute_once
 
 @dataclass(frozen=True)
 class FieldLayout:
-    """The fields that a logger writes.
+    """The fields that a logger writes, in their typical order.
 
-    The order affects only speed. A line in the ``usual`` order is read by position after a single
-    split; any other line is searched field by field, which is about five times slower.
+    The order affects only speed. A typical line is read by position after a single split; any
+    other line is first rewritten into that order, which takes about four times as long.
     """
 
-    usual: tuple[str, ...]
-    """The fields of a typical line, in order."""
+    leading: tuple[str, ...]
     optional: tuple[str, ...] = ()
-    """Those of ``usual`` that a typical line may leave out."""
-    rare: tuple[str, ...] = ()
-    """Further fields that only untypical lines have."""
+    """Fields of which a typical line has all or none."""
+    trailing: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        for name in self.usual + self.rare:
+        for name in self.names:
             if not re.fullmatch(r"\w+", name, re.ASCII):
                 raise ValueError(f"field names are letters, digits and underscores, not {name!r}")
 
+    @property
+    def names(self) -> tuple[str, ...]:
+        return self.leading + self.optional + self.trailing
+
 
 def field(name: str, default: str | None = None) -> Column:
     """The value of a field, for use in the columns given to :func:`with_field_columns`."""
@@ -50,11 +52,15 @@ def with_field_columns(
 ) -> DataFrame:
     """Add ``columns``, which are expressions over :func:`field`. Unused fields cost nothing."""
     kept = [f"`{name}`" for name in rows.columns]
-    split = rows.withColumn("_text", text).selectExpr("*", "split(_text, '&') AS _pieces")
-    by_position = split.selectExpr(*kept, "_text", *_read_by_position(layout))
-    names = layout.usual + layout.rare
-    fields = by_position.selectExpr(*kept, *(_settle(name) for name in names))
-    return compute_once(fields, **columns).drop(*(f"_field_{name}" for name in names))
+    fields = (
+        rows.withColumn("_text", text)
+        .selectExpr("*", "split(_text, '&') AS _pieces")
+        .selectExpr(*kept, "_text", f"{_with_optional_places(layout)} AS _pieces")
+        .selectExpr(*kept, f"IF({_is_typical(layout)}, _pieces, {_reordered(layout)}) AS _pieces")
+        .selectExpr(*kept, *(_text_after_name(layout, name) for name in layout.names))
+        .selectExpr(*kept, *(_value(name) for name in layout.names))
+    )
+    return compute_once(fields, **columns).drop(*(f"_field_{name}" for name in layout.names))
 
 
 def explode_fields(rows: DataFrame, text: Column) -> DataFrame:
@@ -73,31 +79,44 @@ def explode_fields(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _read_by_position(layout: FieldLayout) -> list[str]:
-    """SQL for ``_is_usual`` and, for such lines, the text after each ``name=``."""
-    checks, columns = [], []
-    position = "0"
-    for name in layout.usual:
-        piece = f"get(_pieces, {position})"
-        present = f"startswith({piece}, '{name}=')"
-        rest = f"substring({piece}, {len(name) + 2})"
-        if name in layout.optional:
-            columns.append(f"IF({present}, {rest}, NULL) AS _rest_{name}")
-            position += f" + IF({present}, 1, 0)"
-        else:
-            columns.append(f"{rest} AS _rest_{name}")
-            checks.append(present)
-            position += " + 1"
-    columns += [f"CAST(NULL AS STRING) AS _rest_{name}" for name in layout.rare]
-    is_usual = " AND ".join([f"size(_pieces) = {position}", *checks])
-    return [f"{is_usual} AS _is_usual", *columns]
-
-
-def _settle(name: str) -> str:
-    """SQL for a field's value, searching the whole line where its position does not settle it."""
-    last_valid = rf"(?s)\A.*&(?:{name}=(?=[^&=])|(?={name}=*&))([^&=]+)=*&"
-    searched = f"try_element_at(regexp_extract_all(concat('&', _text, '&'), r'{last_valid}'), 1)"
+def _ignored_piece(prefix: str) -> str:
+    """A piece with too many ``=``. It holds the place of an absent field, which so reads as null."""
+    return f"{prefix}=x=x"
+
+
+def _with_optional_places(layout: FieldLayout) -> str:
+    """SQL for ``_pieces`` with place holders for the optional fields, if it is short of them."""
+    filled = "_pieces"
+    for position, name in enumerate(layout.optional, len(layout.leading) + 1):
+        filled = f"array_insert({filled}, {position}, '{_ignored_piece(name)}')"
+    return f"IF(size(_pieces) = {len(layout.leading + layout.trailing)}, {filled}, _pieces)"
+
+
+def _is_typical(layout: FieldLayout) -> str:
+    """SQL that tells whether ``_pieces`` are the fields of the layout, each once and in order."""
+    in_place = [f"startswith(get(_pieces, {i}), '{name}=')" for i, name in enumerate(layout.names)]
+    return " AND ".join([f"size(_pieces) = {len(layout.names)}", *in_place])
+
+
+def _reordered(layout: FieldLayout) -> str:
+    """SQL for the last valid piece of each field in ``_text``, in the order of the layout.
+
+    The pattern walks the pieces with one group per field, and a group keeps its last match.
+    """
+    known = "|".join(f"({name}(?:=[^&=]++)?+)=*+&" for name in layout.names)
+    groups = "&".join(f"${number}" for number in range(1, len(layout.names) + 1))
+    found = rf"regexp_replace(concat(_text, '&'), r'\A(?:{known}|[^&]*+&)*+', '{groups}')"
+    absent = _ignored_piece(max(layout.names, key=len))
+    return f"split(regexp_replace({found}, '(?<![^&])(?![^&])', '{absent}'), '&')"
+
+
+def _text_after_name(layout: FieldLayout, name: str) -> str:
+    piece = f"get(_pieces, {layout.names.index(name)})"
+    return f"trim(TRAILING '=' FROM substring({piece}, {len(name) + 2})) AS _rest_{name}"
+
+
+def _value(name: str) -> str:
     return (
-        f"CASE WHEN NOT _is_usual OR contains(_rest_{name}, '=') THEN {searched}"
-        f" WHEN _rest_{name} = '' THEN '{name}' ELSE _rest_{name} END AS _field_{name}"
+        f"CASE WHEN _rest_{name} = '' THEN '{name}'"
+        f" WHEN NOT contains(_rest_{name}, '=') THEN _rest_{name} END AS _field_{name}"
     )

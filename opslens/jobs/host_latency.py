@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.formats import logs
@@ -56,7 +58,7 @@ def stream_latency_to_folders(
         folder = hour_folder(F.col("start_time")).alias("hour_folder")
         minutes = host_latency(records, MINUTE).select(folder, "*")
         job.to_files(error_alerts(records), "line_alerts")
-        return job.to_files(minutes, "latency", folders=["hour_folder"])
+        return job.to_files(_few_tasks_per_hour(minutes), "latency", folders=["hour_folder"])
 
 
 def stream_daily_latency_to_csv(
@@ -74,3 +76,9 @@ def stream_sliding_latency(spark: SparkSession, source: Source, settings: JobSet
         windows = host_latency(job.read(source, API_RECORDS), MINUTE, slide=MINUTE / 2)
         keys = ("wcm", "host_name", "start_time", "end_time")
         return job.to_files(windows.select(*keys, "avg_time", "total_num"), "sliding_latency")
+
+
+def _few_tasks_per_hour(minutes: DataFrame) -> DataFrame:
+    """Without this, every state partition would write a tiny file into every hour's folder."""
+    tasks = math.isqrt(int(minutes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return minutes.repartition("hour_folder", F.pmod(F.hash("wcm", "host_name"), F.lit(tasks)))

@@ -21,7 +21,7 @@ from opslens.sources.topics import Source
 from opslens.storage import cached
 from opslens.streaming.job import JobSettings, StreamingJob
 
-QUARANTINE = "record_id bigint, line string, reason string"
+QUARANTINE = "log_name string, record_id bigint, line string, reason string"
 ERROR_ALERTS = (
     "record_id bigint, alert_time string, wcm string, logid string, err_no string, msg string,"
     " hostname string"
@@ -61,7 +61,8 @@ def monitor_api_log(
             job,
             records,
             API_LOG,
-            alert=alerts.error_alert(),
+            may_alert=alerts.mentions_server_error(),
+            to_alerts=alerts.error_alerts,
             alert_schema=ERROR_ALERTS,
             attributes=counters.api_counter_columns(),
             to_counters=partial(counters.api_counters, host_rules=host_rules),
@@ -86,7 +87,8 @@ def monitor_app_log(
             job,
             records,
             APP_LOG,
-            alert=alerts.slow_step_alert(),
+            may_alert=alerts.mentions_slow_step(),
+            to_alerts=alerts.slow_step_alerts,
             alert_schema=SLOW_STEP_ALERTS,
             attributes=counters.app_counter_columns(),
             to_counters=counters.app_counters,
@@ -144,7 +146,8 @@ def _watch_lines(
     records: DataFrame,
     log: LogFormat,
     *,
-    alert: Column,
+    may_alert: Column,
+    to_alerts: Callable[[DataFrame], DataFrame],
     alert_schema: str,
     attributes: dict[str, Column],
     to_counters: Callable[[DataFrame], DataFrame],
@@ -153,16 +156,15 @@ def _watch_lines(
     quarantine = job.append_table("quarantine", QUARANTINE)
     line_alerts = job.append_table("line_alerts", alert_schema)
     counter_table = _counter_table(job)
-    rejection = F.struct("record_id", "line", logs.rejection_reason().alias("reason"))
-    rejected = F.when(logs.event_time().isNull(), rejection)
+    notable = F.when(logs.event_time().isNull() | may_alert, F.struct("record_id", "line"))
 
     def write(rows: DataFrame, increment: int) -> None:
-        # Ordinary lines collapse into counts. Rejected and alerting lines carry their record_id
-        # and so stay rows of their own. What is cached is a small fraction of the increment.
-        counts = counters.count_lines(rows, log, rejected=rejected, alert=alert, **attributes)
-        with cached(counts):
-            quarantine.append(counts.where("rejected IS NOT NULL").select("rejected.*"), increment)
-            line_alerts.append(alerts.raised_alerts(counts), increment)
+        # Ordinary lines collapse into counts, while notable ones keep their record and so stay
+        # rows of their own. What is cached is a small fraction of the increment.
+        with cached(counters.count_lines(rows, log, notable=notable, **attributes)) as counts:
+            notable_records = counts.where("notable IS NOT NULL").select("notable.*")
+            quarantine.append(logs.rejected_lines(notable_records, log), increment)
+            line_alerts.append(to_alerts(notable_records), increment)
             totals = counts.groupBy(*attributes).agg(F.sum("line_count").alias("line_count"))
             counter_table.merge(to_counters(totals), increment)
 

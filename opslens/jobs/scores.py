@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.formats.scores import decode_scores, invalid_lines, valid_scores
@@ -25,9 +25,10 @@ def rank_players(
     """Write the players with the most seasons as CSV; ties go to the name that sorts first."""
     scores = _valid_scores(spark, text_source, output)
     seasons = scores.groupBy("player").agg(F.count("*").alias("season_count"))
-    best_first = [F.desc("season_count"), F.asc("player")]
-    place = F.row_number().over(Window.orderBy(*best_first)).alias("place")
-    leaders = seasons.orderBy(*best_first).limit(places).select(place, "player", "season_count")
+    best = seasons.orderBy(F.desc("season_count"), "player").limit(places)
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("season_count"), *best.columns)))
+    podium = best.agg(F.posexplode(best_first).alias("index", "entry"))
+    leaders = podium.selectExpr("index + 1 AS place", "entry.player", "entry.season_count")
     return write_files(TOP_PLAYERS_CSV.check(leaders), f"{output}/top_players", CSV)
 
 

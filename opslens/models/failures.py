@@ -43,7 +43,7 @@ class FailureModel:
     stages: PipelineModel
 
     @classmethod
-    def fit(cls, calls: DataFrame, iterations: int = 25) -> FailureModel:
+    def fit(cls, calls: DataFrame, iterations: int = 15) -> FailureModel:
         """Learn from :func:`call_features`.
 
         Equal calls are first merged into one weighted row, so the passes of the optimiser cost
@@ -53,7 +53,8 @@ class FailureModel:
         cells = calls.groupBy(*FEATURES, label).agg(F.count("*").cast("double").alias("weight"))
         # Half a call of each outcome keeps the model finite when the data lacks one of them.
         prior = calls.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior(label, weight)")
-        examples = materialize(cells.unionByName(prior, allowMissingColumns=True), "examples")
+        weighted = cells.unionByName(prior, allowMissingColumns=True)
+        examples = materialize(weighted.hint("rebalance"), "examples")
         total_weight = examples.agg(F.sum("weight")).first()[0]
         hasher = FeatureHasher(
             inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from opslens.formats import logs
 from opslens.formats.logs import API_LOG
 from opslens.functions.clock import HOUR, time_literal
+from opslens.storage import materialize
 
 MODEL_SCHEMA = "service string, hour int, expected_calls double"
 
@@ -20,10 +21,11 @@ BURST_DEVIATIONS = 3
 
 
 def hourly_calls(api_records: DataFrame) -> DataFrame:
-    """The ``calls`` of each ``service`` per ``day`` and ``hour``."""
+    """The ``calls`` of each ``service`` per ``day`` and ``hour``, stored for repeated use."""
     lines = API_LOG.timed_lines(api_records, service=logs.service())
     day, hour = F.col("event_time").cast("date").alias("day"), F.hour("event_time").alias("hour")
-    return lines.groupBy("service", day, hour).agg(F.count("*").alias("calls"))
+    hourly = lines.groupBy("service", day, hour).agg(F.count("*").alias("calls"))
+    return materialize(hourly, "hourly-calls")
 
 
 @dataclass(frozen=True)

@@ -44,44 +44,38 @@ def is_server_error() -> Column:
     return (field("err_no") == SERVER_ERROR) & logs.is_fail()
 
 
-def error_alert() -> Column:
-    """The alert of an API line that failed with a server error, as a struct; else null."""
-    details = F.struct(
-        "record_id",
-        field("t").alias("alert_time"),
-        logs.endpoint().alias("wcm"),
-        *(field(name, default="").alias(name) for name in ("logid", "err_no", "msg", "hostname")),
-    )
-    return F.when(is_server_error(), details)
-
-
-def slow_step_alert() -> Column:
-    """The alert of an application line that reports a slow algorithm, as a struct; else null."""
-    details = F.struct(
-        "record_id",
-        field("t").alias("alert_time"),
-        field("algorithms").alias("algorithms"),
-        field("id", default="").alias("item_id"),
-        field("err_msg", default="").alias("err_msg"),
-    )
-    return F.when(field("algorithms").isNotNull(), details)
+def mentions_server_error() -> Column:
+    """A cheap test that every line passes which raises an error alert, and few others do."""
+    return F.col("line").contains(f"err_no={SERVER_ERROR}")
 
 
-def raised_alerts(lines: DataFrame) -> DataFrame:
-    """The lines whose ``alert`` struct is set, with its details as columns."""
-    return lines.where(F.col("alert").isNotNull()).select("alert.*")
+def mentions_slow_step() -> Column:
+    """A cheap test that every line passes which raises a slow-step alert, and few others do."""
+    return F.col("line").contains("algorithms")
 
 
 def error_alerts(api_records: DataFrame) -> DataFrame:
-    """An alert per failed API call with a server error. Lines that cannot be one are not parsed."""
-    suspects = api_records.where(F.col("line").contains(f"err_no={SERVER_ERROR}"))
-    return raised_alerts(API_LOG.lines(suspects, alert=error_alert()))
+    """An alert per failed API call with a server error. Its time is the text of ``t``."""
+    details = {
+        "alert_time": field("t"),
+        "wcm": logs.endpoint(),
+        **{name: field(name, default="") for name in ("logid", "err_no", "msg", "hostname")},
+    }
+    suspects = api_records.where(mentions_server_error())
+    lines = API_LOG.lines(suspects, is_alert=is_server_error(), **details)
+    return lines.where("is_alert").select("record_id", *details)
 
 
 def slow_step_alerts(app_records: DataFrame) -> DataFrame:
-    """An alert per report of a slow algorithm. Lines that cannot be one are not parsed."""
-    suspects = app_records.where(F.col("line").contains("algorithms"))
-    return raised_alerts(APP_LOG.lines(suspects, alert=slow_step_alert()))
+    """An alert per report of a slow algorithm. Its time is the text of ``t``."""
+    details = {
+        "alert_time": field("t"),
+        "algorithms": field("algorithms"),
+        "item_id": field("id", default=""),
+        "err_msg": field("err_msg", default=""),
+    }
+    lines = APP_LOG.lines(app_records.where(mentions_slow_step()), **details)
+    return lines.where("algorithms IS NOT NULL").select("record_id", *details)
 
 
 def threshold_alerts(minutes: DataFrame, subject: str, thresholds: Thresholds) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -9,27 +10,36 @@ from pyspark.sql import functions as F
 
 from opslens.storage import scratch_folder
 
+HOPS_PER_PASS = 4
+
 
 def shortest_hops(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Each ``root`` with every other ``node`` it reaches and the fewest ``hops`` that takes.
 
-    ``edges`` has ``source`` and ``target`` and is read once per level, so it should come from a
-    table. All roots are searched breadth-first at once, to any depth. Each level is written to
-    scratch space, which keeps the plans short and survives the loss of executors.
+    ``edges`` has ``source`` and ``target`` and is read many times, so it should come from a table.
+    All roots are searched breadth-first at once, to any depth. Every few hops the newly reached
+    nodes are written to scratch space, which keeps plans short and survives the loss of executors.
     """
     spark = edges.sparkSession
     folder = scratch_folder(spark, "reach")
-    level = roots.distinct().select("root", F.col("root").alias("node"), F.lit(0).alias("hops"))
-    reader = spark.read.schema(level.schema).option("recursiveFileLookup", "true")
-    for hops in count():
-        level.write.parquet(f"{folder}/{hops}")
-        frontier, reached = reader.parquet(f"{folder}/{hops}"), reader.parquet(folder)
+    starts = roots.distinct().select("root", F.col("root").alias("node"), F.lit(0).alias("hops"))
+    starts.write.parquet(f"{folder}/0")
+    reader = spark.read.schema(starts.schema).option("recursiveFileLookup", "true")
+    for depth in count(step=HOPS_PER_PASS):
+        reached = reader.parquet(folder)
+        frontier = reader.parquet(f"{folder}/{depth}").where(F.col("hops") == depth)
         if frontier.isEmpty():
             break
-        level = (
-            frontier.join(edges, F.col("node") == F.col("source"))
-            .select("root", F.col("target").alias("node"), (F.col("hops") + 1).alias("hops"))
-            .distinct()
-            .join(reached, ["root", "node"], "left_anti")
-        )
+        levels = []
+        for _ in range(HOPS_PER_PASS):
+            frontier = _one_hop_on(frontier, edges)
+            levels.append(frontier)
+        paths = reduce(DataFrame.union, levels, reached)
+        shortest = paths.groupBy("root", "node").agg(F.min("hops").alias("hops"))
+        shortest.where(F.col("hops") > depth).write.parquet(f"{folder}/{depth + HOPS_PER_PASS}")
     return reached.where(F.col("hops") > 0)
+
+
+def _one_hop_on(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    onward = frontier.join(edges, F.col("node") == F.col("source"))
+    return onward.selectExpr("root", "target AS node", "hops + 1 AS hops").distinct()

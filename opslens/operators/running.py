@@ -16,7 +16,7 @@ from opslens.operators.per_key import Folds, fold_per_key
 
 MIN_SLICE_ROWS = 2_000
 TARGET_SLICE_ROWS = 1_000_000
-SLICES_PER_PARTITION = 16
+SLICES_PER_PARTITION = 8
 MAX_SLICES = 200_000
 """Bounds the broadcast cut points to a few megabytes, however large the input is."""
 
@@ -61,7 +61,7 @@ def running(
         sliced = _with_slices(rows, keys, order, row_count, slice_rows)
         seeds = _slice_seeds(sliced, keys, folds, seeds)
 
-    combined = sliced.select(*rows.columns, "_slice", F.lit(True).alias("_is_input"))
+    combined = sliced.drop("_is_cut").withColumn("_is_input", F.lit(True))
     if seeds is not None:
         # Seeds have null order columns, so each one leads its slice.
         combined = combined.unionByName(seeds, allowMissingColumns=True)
@@ -97,13 +97,13 @@ def _with_slices(
         .toDF(*cut_keys, "_cuts")
     )
     same_key = [F.col(key).eqNullSafe(F.col(cut_key)) for key, cut_key in zip(keys, cut_keys)]
-    sliced = rows.join(F.broadcast(cuts), same_key, "left").withColumn("_slice", F.lit(0))
+    joined = rows.join(F.broadcast(cuts), same_key, "left")
+    sliced = joined.withColumns({"_position": position, "_slice": F.lit(0)})
 
     # Binary search, one projection per step so that it stays within generated code.
     for bit in reversed(range((2 * row_count // slice_rows).bit_length())):
-        further = F.col("_slice") + 2**bit
-        is_past = F.try_element_at("_cuts", further) < position
-        sliced = sliced.withColumn("_slice", F.when(is_past, further).otherwise(F.col("_slice")))
+        step = f"IF(get(_cuts, _slice + {2**bit - 1}) < _position, _slice + {2**bit}, _slice)"
+        sliced = sliced.withColumn("_slice", F.expr(step))
     return sliced.select(*rows.columns, "_slice", F.col("_cuts").isNotNull().alias("_is_cut"))
 
 

@@ -30,9 +30,10 @@ TABLES = {
 DATABASE_SETTINGS = "spark.opslens.database"
 
 
-def topic(data_dir: str, name: str) -> FolderSource:
+def topic(data_dir: str, name: str, files_per_increment: int | None = None) -> FolderSource:
     """The table ``<name>.parquet``, a file or a folder, as the source of a job."""
-    return FolderSource(f"{data_dir.rstrip('/')}/{name}.parquet")
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return FolderSource(path, files_per_increment=files_per_increment)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,7 +68,8 @@ def session_database(spark: SparkSession) -> Database:
     folder = urlparse(scratch_folder(spark, "database"))
     if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme != "file":
         raise RuntimeError(f"set {DATABASE_SETTINGS}.url to a database that all executors reach")
-    spark._jvm.System.getProperties().putIfAbsent(
-        "derby.stream.error.file", f"{folder.path}/derby.log"
-    )
+    # Keep Derby's log out of the working directory, and do not sync a throw-away database.
+    properties = {"stream.error.file": f"{folder.path}/derby.log", "system.durability": "test"}
+    for name, value in properties.items():
+        spark._jvm.System.getProperties().putIfAbsent(f"derby.{name}", value)
     return Database(f"jdbc:derby:{folder.path}/derby;create=true")

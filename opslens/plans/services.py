@@ -51,7 +51,7 @@ def service_failure_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly calls per service on 1 March 2024, beside a baseline learned from two days before."""
-    hourly = materialize(hourly_calls(table(spark, data_dir, "api_log")), "hourly-calls")
+    hourly = hourly_calls(table(spark, data_dir, "api_log"))
     path = f"{fresh_output(spark)}/model"
     TrafficBaseline.fit(hourly, [date(2024, 2, 28), date(2024, 2, 29)]).save(path)
     return TrafficBaseline.load(spark, path).compare(hourly, date(2024, 3, 1))

@@ -10,12 +10,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a session of its own. These two let them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Open windows are kept off the heap, and only their changes are saved.
+    _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+LOCAL_SETTINGS = {
+    _STATE_STORE: f"{_STREAMING}.state.HDFSBackedStateStoreProvider",
+    # Lets even a small file be read by one task per row group.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Without its native library, Hadoop starts a process or more for each local file it writes.
+    # These three leave out the checksum files and the link lookups that multiply them.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -29,8 +51,5 @@ def build_session(
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with shuffles and stream state sized to its cores."""
-    local_settings = {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
-    }
-    return build_session(settings={**local_settings, **(settings or {})})
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(settings={**LOCAL_SETTINGS, **sizing, **(settings or {})})

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from opslens.storage import empty_table
+
 
 def quoted(*parts: str) -> str:
     """A qualified name that is safe to put in SQL."""
@@ -36,7 +38,7 @@ def table_sizes(spark: SparkSession, databases: Sequence[str]) -> DataFrame:
         if not listed.isTemporary
     ]
     if not tables:
-        return spark.createDataFrame([], "db_name string, table_name string, row_count bigint")
+        return empty_table(spark, "db_name string, table_name string, row_count bigint")
     names = [f"{_literal(database)}, {_literal(table)}" for database, table in tables]
     zeros = "VALUES " + ", ".join(f"({name}, 0)" for name in names)
     ones = [f"SELECT {name}, 1 FROM {quoted(*table)}" for name, table in zip(names, tables)]

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from opslens.storage import Location
+from opslens.storage import Location, empty_table
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,8 @@ class FileTable:
 
     def read(self) -> DataFrame:
         """The rows of the finished files."""
-        if not Location(self.spark, self.path).names():
-            return self.spark.createDataFrame([], self.schema)
+        if Location(self.spark, self.path).is_empty():
+            return empty_table(self.spark, self.schema)
         reader = self.spark.read.format(self.format.name).options(**self.format.options)
         rows = reader.schema(self.schema.toNullable()).load(self.path).select(*self.schema.names)
         return rows.fillna("") if self.format is CSV else rows

@@ -11,12 +11,11 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslens.sinks.declared import check_columns
 from opslens.sources.database import Database, checked_table_name
-from opslens.storage import cached
+from opslens.storage import cached, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +76,7 @@ class RelationalTable:
 
     def _create(self, table: str) -> None:
         """Appending nothing makes Spark create a missing table with the database's own types."""
-        self._write(self.spark.createDataFrame([], self.schema).where(F.lit(False)), table)
+        self._write(empty_table(self.spark, self.schema), table)
 
     def _write(self, rows: DataFrame, table: str) -> None:
         rows.write.format("jdbc").options(**self.database.options(table)).mode("append").save()

@@ -40,6 +40,8 @@ class BrokerSource:
     topics: str
     properties: Properties = field(default=(), repr=False)
     start: StartPosition = field(default_factory=StartPosition)
+    records_per_increment: int | None = None
+    """Divides a backlog into increments. By default all waiting records form one."""
 
     def options(self) -> dict[str, str]:
         """The options of Spark's Kafka source."""
@@ -60,6 +62,8 @@ class BrokerSource:
 
     def stream(self, spark: SparkSession, schema: str, group: str) -> DataFrame:
         reader = spark.readStream.format("kafka").options(groupIdPrefix=group, **self.options())
+        if self.records_per_increment:
+            reader = reader.option("maxOffsetsPerTrigger", self.records_per_increment)
         return as_records(reader.load(), topic_names(self.topics), schema)
 
 

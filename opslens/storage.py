@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,12 +36,11 @@ class Location:
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
     def names(self) -> list[str]:
-        """Names of the entries that Spark does not treat as hidden; none if the folder is absent."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        """The entries that Spark does not treat as hidden; none if the folder is absent."""
+        return sorted(self._visible_names())
+
+    def is_empty(self) -> bool:
+        return next(self._visible_names(), None) is None
 
     def create(self) -> Location:
         """Make the folder and its parents, unless they exist."""
@@ -52,6 +52,11 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def _visible_names(self) -> Iterator[str]:
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if not name.startswith(("_", ".")))
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that survives the loss of executors and goes when the application ends.
@@ -77,9 +82,17 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows. The filter lets Spark see that without running a job."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block that reads them more than once."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
