@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,11 +29,12 @@ def with_json_columns(
     rows: DataFrame, body: Column, members: Sequence[str], /, **columns: Column
 ) -> DataFrame:
     """Parse ``body`` once and add ``columns``, expressions over :func:`member`."""
-    # from_json ignores whatever follows the first value. As the first item of a list, the body
-    # has to end exactly where its object ends.
-    as_list = F.concat(F.lit("["), body, F.lit(",null]"))
+    # from_json ignores whatever follows the first value. So the body is put in a list, before a
+    # marker that it cannot contain: the marker comes second only if the body is a single value.
+    marker = secrets.token_hex(8)
+    as_list = F.concat(F.lit("["), body, F.lit(f",{json.dumps({members[0]: marker})}]"))
     schema = ArrayType(StructType([StructField(name, StringType()) for name in members]))
     listed = rows.withColumn("_items", F.from_json(as_list, schema, _STANDARD_JSON_ONLY))
-    is_alone = (F.size("_items") == 2) & F.get("_items", 1).isNull()
+    is_alone = F.get("_items", 1).getField(members[0]) == marker
     parsed = listed.withColumn("_object", F.when(is_alone, F.get("_items", 0)))
     return compute_once(parsed, **columns).drop("_items", "_object")

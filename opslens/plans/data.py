@@ -72,4 +72,4 @@ def session_database(spark: SparkSession) -> Database:
     properties = {"stream.error.file": f"{folder.path}/derby.log", "system.durability": "test"}
     for name, value in properties.items():
         spark._jvm.System.getProperties().putIfAbsent(f"derby.{name}", value)
-    return Database(f"jdbc:derby:{folder.path}/derby;create=true")
+    return Database(f"jdbc:derby:{folder.path}/derby;create=true", compares_text=False)

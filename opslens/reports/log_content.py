@@ -71,15 +71,17 @@ def heavy_clients(app_records: DataFrame, share: float = 0.01) -> DataFrame:
     tracked, reported = math.ceil(40 / share), math.ceil(2 / share)
     calls = APP_LOG.lines(app_records, ip=field("ip")).where("ip IS NOT NULL")
     merger = F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS))
-    sketches = calls.withColumn("merger", merger).groupBy("merger").agg(
+    mergers = calls.withColumn("merger", merger).groupBy("merger")
+    sketches = mergers.agg(
         F.expr(f"approx_top_k_accumulate(ip, {tracked})").alias("sketch"),
         F.count("*").alias("calls"),
     )
-    merged = sketches.agg(
+    # With a constant key, no calls give no row; Spark cannot combine an empty set of sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("calls").alias("total_count"),
     )
-    estimates = merged.where("total_count > 0").select(
+    estimates = merged.select(
         F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_count"
     )
     heavy = estimates.where(F.col("count") >= 0.75 * share * F.col("total_count"))

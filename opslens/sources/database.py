@@ -12,6 +12,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from opslens.functions.evaluation import compute_once
+
 
 def checked_table_name(name: str) -> str:
     """``name`` if it is a plain, optionally qualified, identifier that is safe to put in SQL."""
@@ -65,6 +67,8 @@ class Database:
     password: str | None = field(default=None, repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    compares_text: bool = True
+    """Whether filters on text go to the database. Unset it where text is not compared exactly."""
 
     def login(self) -> dict[str, str]:
         """The JDBC connection properties."""
@@ -112,14 +116,17 @@ class Database:
         The outer ranges are open and the first takes the nulls, so every row is read once.
         """
         reader = spark.read.format("jdbc").options(**self.options(table))
-        whole = reader.load()
+        rows = reader.load()
         with self.transaction(spark) as session:
             column = session.column(table, split_by)
             low = session.number(f"SELECT MIN({column}) FROM {table}")
             high = session.number(f"SELECT MAX({column}) FROM {table}")
-        if low is None:
-            return whole
-        return reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high).load()
+        if low is not None:
+            rows = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high).load()
+        texts = {name: F.col(name) for name, kind in rows.dtypes if kind == "string"}
+        if texts and not self.compares_text:
+            return compute_once(rows, **texts).select(*rows.columns)
+        return rows
 
     def query(
         self,
