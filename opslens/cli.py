@@ -39,7 +39,7 @@ from opslens.sinks.topics import BrokerSink, TopicFolders, TopicSink
 from opslens.sources import schemas
 from opslens.sources.broker import BrokerSource
 from opslens.sources.database import Database
-from opslens.sources.positions import START_MODES, StartPosition, parse_offsets
+from opslens.sources.positions import GROUP_OFFSETS, START_MODES, StartPosition, parse_offsets
 from opslens.sources.text_files import TextSource
 from opslens.sources.topics import FolderSource, Source
 from opslens.streaming.job import JobSettings
@@ -220,7 +220,7 @@ def _add_options(command: ArgumentParser, signature: inspect.Signature) -> None:
     if signature.parameters.keys() & set(_SOURCES):
         add("--topics", help="comma list of the topics to read")
         add("--per-increment", type=int, help="files, or broker records, in one increment")
-        add("--start-mode", choices=START_MODES, help="where a first run starts on the broker")
+        add("--start-mode", choices=START_MODES, help="where a first run starts")
         add("--offsets", type=parse_offsets, help="partition:0,offset:42;partition:1,offset:300")
         add("--property", type=named_value, action="append", help="broker client NAME=VALUE")
 
@@ -233,6 +233,8 @@ def _argument(spark: SparkSession, name: str, options: Namespace) -> object:
         return _source(value, options)
     if name in _LOOKUP_TABLES:
         return FolderSource(value).read(spark, _LOOKUP_TABLES[name])
+    if name == "start":
+        return _start(options)
     if name == "text_source":
         return TextSource(value)
     if name == "sink":
@@ -245,20 +247,25 @@ def _argument(spark: SparkSession, name: str, options: Namespace) -> object:
 
 def _source(address: str, options: Namespace) -> Source:
     if not address.startswith(BROKER_SCHEME):
-        if options.start_mode or options.offsets:
-            raise ValueError("--start-mode and --offsets apply to broker sources only")
+        takes_start = "start" in inspect.signature(options.job).parameters
+        if _start(options) != GROUP_OFFSETS and not takes_start:
+            raise ValueError("this job reads a folder from its saved progress, or else whole")
         return FolderSource(address, options.topics, options.per_increment)
     servers, _, topics = address.removeprefix(BROKER_SCHEME).partition("/")
-    mode = options.start_mode or ("specific-offsets" if options.offsets else StartPosition.mode)
     return BrokerSource(
         servers,
         topics or options.topics or "",
         options.property or (),
-        StartPosition(mode, options.offsets or {}),
+        _start(options),
         options.per_increment,
     )
 
 
+def _start(options: Namespace) -> StartPosition:
+    mode = options.start_mode or ("specific-offsets" if options.offsets else GROUP_OFFSETS.mode)
+    return StartPosition(mode, options.offsets or {})
+
+
 def _sink(spark: SparkSession, address: str, options: Namespace) -> TopicSink:
     if address.startswith(BROKER_SCHEME):
         return BrokerSink(address.removeprefix(BROKER_SCHEME), options.property or ())

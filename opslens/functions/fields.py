@@ -80,7 +80,7 @@ def explode_fields(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def _ignored_piece(prefix: str) -> str:
-    """A piece with too many ``=``. It holds the place of an absent field, which so reads as null."""
+    """A piece with too many ``=``, which reads as null, to hold an absent field's place."""
     return f"{prefix}=x=x"
 
 

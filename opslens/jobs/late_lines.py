@@ -18,11 +18,18 @@ from opslens.storage import cached
 from opslens.streaming.job import JobSettings, StreamingJob
 from opslens.streaming.state import stream_running
 
-_MINUTE_COUNTS = "window_start timestamp_ntz, wcm string, call_count bigint, fail_count bigint"
-ON_TIME_COUNTS = f"{_MINUTE_COUNTS}, dropped_count bigint"
-BACKFILLED_COUNTS = f"{_MINUTE_COUNTS}, backfilled_count bigint"
+ON_TIME_COUNTS = (
+    "window_start timestamp_ntz, wcm string, call_count bigint, fail_count bigint,"
+    " dropped_count bigint"
+)
+BACKFILLED_COUNTS = (
+    "window_start timestamp_ntz, wcm string, published_calls bigint, published_fails bigint,"
+    " late_calls bigint, late_fails bigint"
+)
 
-FIRST_LOAD, BACKFILL = 0, 1
+_MINUTE = ("window_start", "wcm")
+_PUBLISHED = ("published_calls", "published_fails")
+_LATE = ("late_calls", "late_fails")
 
 
 def audit_late_lines(spark: SparkSession, source: Source, output: str) -> FileTable:
@@ -33,7 +40,9 @@ def audit_late_lines(spark: SparkSession, source: Source, output: str) -> FileTa
 def count_on_time_calls(spark: SparkSession, source: Source, settings: JobSettings) -> KeyedTable:
     """Keep minute counts as a live monitor sees them, with the late lines counted apart."""
     with StreamingJob(spark, settings) as job:
-        table = job.keyed_table("on_time", ON_TIME_COUNTS, partial(_add_up, "dropped_count"))
+        folds = dict.fromkeys(("call_count", "fail_count", "dropped_count"), F.sum)
+        add_up = partial(fold_per_key, keys=_MINUTE, folds=folds)
+        table = job.keyed_table("on_time", ON_TIME_COUNTS, add_up)
 
         def add(judged: DataFrame, increment: int) -> None:
             table.merge(lateness.on_time_counts(judged), increment)
@@ -47,26 +56,38 @@ def count_on_time_calls(spark: SparkSession, source: Source, settings: JobSettin
 def backfill_late_lines(spark: SparkSession, source: Source, output: str) -> KeyedTable:
     """Store minute counts as first published, then merge in the lines that missed publication.
 
-    Each of the two steps is applied once, however often the job is run.
+    The two kinds of counts are stored apart, and a larger count replaces a smaller one. So the job
+    can be run again whenever the log has grown, and it writes nothing if the log has not.
+    :func:`corrected_counts` reads the table.
     """
-    add_up = partial(_add_up, "backfilled_count")
-    table = KeyedTable(spark, f"{output}/minute_counts", BACKFILLED_COUNTS, add_up)
-    missed = F.col("missed_publication")
-    counts = lateness.counts_by_publication(source.read(spark, API_RECORDS))
-    backfilled = F.when(missed, F.col("call_count")).otherwise(0)
-    with cached(counts.withColumn("backfilled_count", backfilled)) as loads:
-        table.merge(loads.where(~missed).drop(missed), FIRST_LOAD)
-        table.merge(loads.where(missed).drop(missed), BACKFILL)
+    folds = dict.fromkeys((*_PUBLISHED, *_LATE), F.max)
+    keep_largest = partial(fold_per_key, keys=_MINUTE, folds=folds)
+    table = KeyedTable(spark, f"{output}/minute_counts", BACKFILLED_COUNTS, keep_largest)
+    with cached(lateness.counts_by_publication(source.read(spark, API_RECORDS))) as counts:
+        for missed, columns in ((False, _PUBLISHED), (True, _LATE)):
+            load = counts.where(F.col("missed_publication") == missed).drop("missed_publication")
+            _merge_news(table, load.toDF(*_MINUTE, *columns))
     return table
 
 
-def with_backfill_action(counts: DataFrame) -> DataFrame:
-    """Add ``action``: whether the backfill ``inserted``, ``updated`` or ``kept`` each minute."""
-    added = F.col("backfilled_count")
-    action = F.when(added == 0, "kept").when(added == F.col("call_count"), "inserted")
-    return counts.withColumn("action", action.otherwise("updated"))
-
-
-def _add_up(late_count: str, counts: DataFrame) -> DataFrame:
-    folds = dict.fromkeys(("call_count", "fail_count", late_count), F.sum)
-    return fold_per_key(counts, ["window_start", "wcm"], folds)
+def corrected_counts(stored: DataFrame) -> DataFrame:
+    """Each minute's full counts, and whether the backfill inserted, updated or kept it."""
+    action = (
+        F.when(F.isnull("late_calls"), "kept")
+        .when(F.isnull("published_calls"), "inserted")
+        .otherwise("updated")
+    )
+    return stored.select(
+        *_MINUTE,
+        (F.zeroifnull("published_calls") + F.zeroifnull("late_calls")).alias("call_count"),
+        (F.zeroifnull("published_fails") + F.zeroifnull("late_fails")).alias("fail_count"),
+        F.zeroifnull("late_calls").alias("backfilled_count"),
+        action.alias("action"),
+    )
+
+
+def _merge_news(table: KeyedTable, counts: DataFrame) -> None:
+    last = table.last_increment()
+    news = counts if last is None else counts.join(table.read(), counts.columns, "left_anti")
+    if not news.isEmpty():
+        table.merge(news.to(table.schema), 0 if last is None else last + 1)

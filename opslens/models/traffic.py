@@ -50,7 +50,8 @@ class TrafficBaseline:
         shape = F.broadcast(hours.groupBy("hour").agg(F.sum("calm").alias("weight")))
         whole_day = Window.partitionBy("service")
         share = F.col("weight") / F.sum("weight").over(whole_day)
-        pooled = hours.join(shape, "hour").withColumn("pooled", share * F.sum("calm").over(whole_day))
+        volume = F.sum("calm").over(whole_day)
+        pooled = hours.join(shape, "hour").withColumn("pooled", share * volume)
         votes = F.sort_array(F.array_append("counts", F.col("pooled")))
         median = (votes[len(days) // 2] + votes[(len(days) + 1) // 2]) / 2
         return cls(pooled.select("service", "hour", F.round(median, 6).alias("expected_calls")))
@@ -80,10 +81,8 @@ def _counts_per_hour(hourly: DataFrame, days: Sequence[date]) -> DataFrame:
         "service", "day", F.col("hour").alias("seen_hour"), "calls"
     )
     every_hour = cells.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    in_hour = F.col("hour") == F.col("seen_hour")
-    counts = [
-        F.sum(F.when(in_hour & (F.col("day") == day), F.col("calls")).otherwise(0.0)) for day in days
-    ]
+    calls = F.when(F.col("hour") == F.col("seen_hour"), F.col("calls")).otherwise(0)
+    counts = [F.sum(F.when(F.col("day") == day, calls).otherwise(0.0)) for day in days]
     return every_hour.groupBy("service", "hour").agg(F.sort_array(F.array(*counts)).alias("counts"))
 
 

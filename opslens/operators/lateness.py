@@ -6,6 +6,9 @@ happens to be divided. These definitions depend on the records alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +44,8 @@ def shard_lines(api_records: DataFrame, /, **columns: Column) -> DataFrame:
 
 def late_lines(api_records: DataFrame) -> DataFrame:
     """The lines whose minute had already closed in their shard, and by how many seconds."""
-    judged = running(materialize(shard_lines(api_records), "shard-times"), **NEWEST_IN_SHARD)
-    return judged.where(_is_late()).select(
+    late = _with_newest_time(api_records).where(_is_late())
+    return late.select(
         "record_id",
         "shard",
         "event_time",
@@ -51,6 +54,21 @@ def late_lines(api_records: DataFrame) -> DataFrame:
     )
 
 
+def allowance_losses(api_records: DataFrame, allowances: Sequence[timedelta]) -> DataFrame:
+    """Per shard, how many lines each of several lateness allowances would lose."""
+    overdue = F.col("newest_time") - (_minute_start() + MINUTE)
+    trials = [
+        F.struct(
+            F.lit(allowance // SECOND).alias("allowance_s"),
+            F.count("*").alias("line_count"),
+            F.count_if(F.col("overdue") >= allowance).alias("late_count"),
+        )
+        for allowance in allowances
+    ]
+    shards = _with_newest_time(api_records).withColumn("overdue", overdue).groupBy("shard")
+    return shards.agg(F.array(*trials).alias("trials")).select("shard", F.inline("trials"))
+
+
 def on_time_counts(judged: DataFrame) -> DataFrame:
     """Per minute and ``wcm``: calls and failures that came in time, and lines that did not."""
     is_late = F.col("is_late")
@@ -92,6 +110,10 @@ def order_time_violations(orders: DataFrame) -> DataFrame:
     )
 
 
+def _with_newest_time(api_records: DataFrame) -> DataFrame:
+    return running(materialize(shard_lines(api_records), "shard-times"), **NEWEST_IN_SHARD)
+
+
 def _minute_start() -> Column:
     return floor_time(F.col("event_time"), MINUTE)
 

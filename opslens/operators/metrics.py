@@ -61,7 +61,7 @@ def method_minutes(app_records: DataFrame) -> DataFrame:
 
 
 def call_blocks(api_records: DataFrame, size: int) -> DataFrame:
-    """Metrics of each full block of ``size`` consecutive calls, in arrival order over all shards."""
+    """Metrics of each full block of ``size`` calls, in arrival order over all shards."""
     columns = call_columns()
     calls = API_LOG.lines(api_records, **columns).select(*ARRIVAL_ORDER, *columns)
     ones = materialize(calls, "calls").withColumn("call_no", F.lit(1))

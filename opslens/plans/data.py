@@ -66,7 +66,8 @@ def session_database(spark: SparkSession) -> Database:
     if url:
         return Database(url, user, password)
     folder = urlparse(scratch_folder(spark, "database"))
-    if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme != "file":
+    is_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    if not is_one_process or folder.scheme != "file":
         raise RuntimeError(f"set {DATABASE_SETTINGS}.url to a database that all executors reach")
     # Keep Derby's log out of the working directory, and do not sync a throw-away database.
     properties = {"stream.error.file": f"{folder.path}/derby.log", "system.durability": "test"}

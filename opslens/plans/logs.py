@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from opslens.formats.logs import API_LOG, APP_LOG
 from opslens.jobs import archive, log_tables
 from opslens.plans.data import fresh_output, fresh_settings, table, topic
-from opslens.reports import log_content
+from opslens.reports import log_content, readers
 from opslens.sinks.partitioning import with_partition, write_partitions
-from opslens.sources.positions import StartPosition, delivery_report
+from opslens.sources.positions import StartPosition
 
 
 def api_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def raw_log_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_partition_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of four output partitions each rule gives every API record; written by the keyed one."""
+    """The API log written to four partitions by sender, with the partition each rule chooses."""
     rules = {"fixed_part": "fixed", "round_robin_part": "round-robin", "keyed_part": "keyed"}
     records = table(spark, data_dir, "api_log")
     for name, rule in rules.items():
@@ -89,4 +89,10 @@ def replay_start_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         StartPosition.at("partition:0,offset:42;partition:1,offset:300"),
     ]
     records, commits = table(spark, data_dir, "api_log"), table(spark, data_dir, "offset_commits")
-    return delivery_report(records, commits, positions, "archiver", started_at=datetime(2024, 3, 1))
+    return readers.delivery_report(records, commits, positions, "archiver", datetime(2024, 3, 1))
+
+
+def reader_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many API log records each reader group has yet to read in each shard, and since when."""
+    records, commits = table(spark, data_dir, "api_log"), table(spark, data_dir, "offset_commits")
+    return readers.reader_lag(records, commits)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from opslens.jobs import api_metrics, endpoint_state, host_latency, late_lines
+from opslens.operators.lateness import allowance_losses
 from opslens.operators.metrics import call_blocks
 from opslens.plans.data import (
     fresh_name,
@@ -122,6 +125,12 @@ def late_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_lines.audit_late_lines(spark, source, fresh_output(spark)).read()
 
 
+def lateness_allowance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines each shard would lose if minutes waited from no time to an hour before closing."""
+    allowances = [timedelta(seconds=seconds) for seconds in (0, 5, 30, 300, 3600)]
+    return allowance_losses(table(spark, data_dir, "api_log"), allowances)
+
+
 def on_time_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute counts per endpoint as a live monitor sees them, with late lines counted apart."""
     source = topic(data_dir, "api_log")
@@ -131,4 +140,4 @@ def on_time_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published minute counts after late lines are merged in, and what that did to each."""
     counts = late_lines.backfill_late_lines(spark, topic(data_dir, "api_log"), fresh_output(spark))
-    return late_lines.with_backfill_action(counts.read())
+    return late_lines.corrected_counts(counts.read())

@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT *, time_bucket(INTERVAL 30 SECOND, event_time) - to_seconds(unnest([0, 30])) AS start_time
+    SELECT *,
+           time_bucket(INTERVAL 30 SECOND, event_time) - to_seconds(unnest([0, 30])) AS start_time
     FROM api_calls
 )
 SELECT concat_ws('->', w, c, m) AS wcm, hostname AS host_name, start_time,

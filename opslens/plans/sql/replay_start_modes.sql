@@ -14,6 +14,7 @@ tried AS (
 )
 SELECT start_mode, shard, count(delivered) AS record_count, min(delivered) AS first_pos,
        max(delivered) AS last_pos
-FROM (SELECT *, CASE WHEN start_pos IS NULL OR shard_pos >= start_pos THEN shard_pos END AS delivered
+FROM (SELECT *, CASE WHEN start_pos IS NULL OR shard_pos >= start_pos THEN shard_pos END
+                    AS delivered
       FROM tried)
 GROUP BY ALL

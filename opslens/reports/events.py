@@ -95,7 +95,9 @@ def login_sessions(visits: DataFrame) -> DataFrame:
         {"countdown": -position, "next": F.struct("visit_time", "is_logout")}
     )
     # Walking a user's visits backwards, the earliest visit passed so far is the next one.
-    paired = running(backwards, ["tid", "uid"], ["countdown"], {"next": F.min}, strictly_before=True)
+    paired = running(
+        backwards, ["tid", "uid"], ["countdown"], folds={"next": F.min}, strictly_before=True
+    )
     logout_time = F.when(F.col("next.is_logout"), F.col("next.visit_time"))
     return paired.where(~F.col("is_logout")).select(
         "tid",

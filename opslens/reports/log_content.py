@@ -17,7 +17,7 @@ SKETCH_MERGERS = 256
 
 
 def field_profile(records: DataFrame, log: LogFormat) -> DataFrame:
-    """Every field that occurs in a log: how often, how often bare, and how varied its values are."""
+    """Every field of a log: how often it occurs, how often bare, and how much it varies."""
     value, lines = F.col("field_value"), F.col("count")
     fields = explode_fields(records.select("line"), log.text())
     return (

@@ -33,9 +33,10 @@ def metrics_rollup(records: DataFrame) -> DataFrame:
     minutes = calls.groupBy(_minute(), "service").agg(
         *call_measures(), F.sum("response_ms").alias("total_time")
     )
+    starts = {"hour": floor_time(F.col("minute"), HOUR), "day": floor_time(F.col("minute"), DAY)}
     periods = [
-        F.struct(F.lit(grain).alias("grain"), floor_time(F.col("minute"), step).alias("period_start"))
-        for grain, step in (("hour", HOUR), ("day", DAY))
+        F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
+        for grain, start in starts.items()
     ]
     return (
         minutes.select("*", F.inline(F.array(*periods)))
@@ -90,7 +91,8 @@ def dense_minutes(records: DataFrame) -> DataFrame:
     days = minutes.groupBy(floor_time(F.col("minute"), DAY).alias("day")).agg(
         F.map_from_entries(F.collect_list(F.struct("minute", "counts"))).alias("by_minute")
     )
-    every_minute = days.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(DAY // MINUTE - 1))))
+    steps = F.sequence(F.lit(0), F.lit(DAY // MINUTE - 1))
+    every_minute = days.withColumn("step", F.explode(steps))
     minute_start = F.col("day") + F.col("step") * MINUTE
     found = F.try_element_at("by_minute", minute_start)
     return every_minute.select(

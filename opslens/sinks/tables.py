@@ -88,8 +88,12 @@ class KeyedTable:
 
     def has(self, increment: int) -> bool:
         """Whether the increment has been applied. Increments come in ascending order."""
+        last = self.last_increment()
+        return last is not None and last >= increment
+
+    def last_increment(self) -> int | None:
         parts = self._current_parts()
-        return bool(parts) and int(parts[-1].partition("-")[0]) >= increment
+        return int(parts[-1].partition("-")[0]) if parts else None
 
     def read(self) -> DataFrame:
         parts = self._current_parts()

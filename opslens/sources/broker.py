@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslens.functions.clock import to_local
-from opslens.sources.positions import StartPosition
+from opslens.sources.positions import GROUP_OFFSETS, StartPosition
 from opslens.sources.topics import topic_names
 
 Properties = Mapping[str, str] | Iterable[tuple[str, str]]
@@ -39,7 +39,7 @@ class BrokerSource:
     servers: str
     topics: str
     properties: Properties = field(default=(), repr=False)
-    start: StartPosition = field(default_factory=StartPosition)
+    start: StartPosition = GROUP_OFFSETS
     records_per_increment: int | None = None
     """Divides a backlog into increments. By default all waiting records form one."""
 

@@ -92,7 +92,8 @@ class Database:
         """A transaction that commits when its block ends, and rolls back if the block raises."""
         login = spark._jvm.java.util.Properties()
         login.putAll(self.login())
-        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, login)
+        with closing(connection):
             connection.setAutoCommit(False)
             try:
                 yield Transaction(connection)

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 from opslens.functions.clock import time_literal
 from opslens.operators.joins import lookup_join
 from opslens.operators.per_key import last_per_key
-from opslens.storage import materialize
 
 START_MODES = ("earliest", "latest", "group-offsets", "specific-offsets")
 
@@ -46,6 +44,9 @@ class StartPosition:
         return cls("specific-offsets", parse_offsets(offsets))
 
 
+GROUP_OFFSETS = StartPosition()
+
+
 def parse_offsets(offsets: Offsets) -> dict[int, int]:
     """The first position to read for each named shard."""
     if not isinstance(offsets, str):
@@ -59,11 +60,9 @@ def parse_offsets(offsets: Offsets) -> dict[int, int]:
     return parsed
 
 
-def committed_starts(commits: DataFrame, group: str) -> DataFrame:
-    """Each ``shard`` with the ``start_pos`` of the group's latest commit, even if it rewinds."""
-    own = commits.where(F.col("consumer_group") == group)
-    latest = last_per_key(own, ["shard"], ["committed_at", "commit_id"])
-    return latest.select("shard", F.col("next_pos").alias("start_pos"))
+def latest_commits(commits: DataFrame) -> DataFrame:
+    """Each reader group's latest commit per shard, even where an earlier one was further on."""
+    return last_per_key(commits, ["consumer_group", "shard"], ["committed_at", "commit_id"])
 
 
 def shard_starts(
@@ -71,10 +70,14 @@ def shard_starts(
     records: DataFrame,
     commits: DataFrame,
     group: str,
-    started_at: datetime,
+    started_at: datetime = datetime.max,
 ) -> DataFrame:
-    """The ``start_pos`` of each ``shard`` that is not read from its beginning."""
-    committed = committed_starts(commits, group)
+    """The ``start_pos`` of each ``shard`` that is not read from its beginning.
+
+    ``latest`` skips what arrived before ``started_at``; by default, all of ``records``.
+    """
+    own = latest_commits(commits.where(F.col("consumer_group") == group))
+    committed = own.select("shard", F.col("next_pos").alias("start_pos"))
     if position.mode == "earliest":
         return committed.where(F.lit(False))
     if position.mode == "latest":
@@ -90,48 +93,9 @@ def shard_starts(
 def from_starts(records: DataFrame, starts: DataFrame) -> DataFrame:
     """The records of a table or stream that lie at or after the start of their shard."""
     placed = lookup_join(records, starts, "shard", "left", spread_by="record_id")
-    return placed.where(_is_delivered(F.col("start_pos"))).select(*records.columns)
-
+    return placed.where(is_delivered(F.col("start_pos"))).select(*records.columns)
 
-def delivery_report(
-    records: DataFrame,
-    commits: DataFrame,
-    positions: Sequence[StartPosition],
-    group: str,
-    started_at: datetime,
-) -> DataFrame:
-    """What each shard would deliver from each start position, so a replay can be sized first.
 
-    All positions are tried in one pass over the records.
-    """
-    names = [f"start_{index}" for index in range(len(positions))]
-    columns = (
-        shard_starts(position, records, commits, group, started_at).toDF("shard", name)
-        for position, name in zip(positions, names)
-    )
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), columns)
-    starts = stacked.groupBy("shard").agg(*(F.max(name).alias(name) for name in names))
-    placed = lookup_join(
-        records, materialize(starts, "starts"), "shard", "left", spread_by="record_id"
-    )
-    summaries = [
-        _delivery_summary(position.mode, F.col(name)) for position, name in zip(positions, names)
-    ]
-    per_shard = placed.groupBy("shard").agg(F.array(*summaries).alias("summaries"))
-    return per_shard.select("shard", F.inline("summaries")).select(
-        "start_mode", "shard", "record_count", "first_pos", "last_pos"
-    )
-
-
-def _is_delivered(start: Column) -> Column:
+def is_delivered(start: Column) -> Column:
+    """Whether a record is read from ``start``, where null is the beginning of the shard."""
     return start.isNull() | (F.col("shard_pos") >= start)
-
-
-def _delivery_summary(mode: str, start: Column) -> Column:
-    delivered = F.when(_is_delivered(start), F.col("shard_pos"))
-    return F.struct(
-        F.lit(mode).alias("start_mode"),
-        F.count(delivered).alias("record_count"),
-        F.min(delivered).alias("first_pos"),
-        F.max(delivered).alias("last_pos"),
-    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 
 from opslens.plans.data import TABLES
@@ -31,7 +31,8 @@ NAMES = [
     *("cr\r", "\r\n", "é", "e\u0301", "😀", "\uff5e", "x=y", "x==", "%2F", "#", "null", "_a"),
 ]
 HOSTS = ["rack1", "rack11.example", "Rack1", "r%", "r_ck", "", "gate", "😀x"]
-NOT_OBJECTS = [None, "", " \t\r\n", "null", "[]", "[{}]", "7", '"text"', "{", "{} x", "{}{}", "{'a':1}"]
+NOT_OBJECTS = [None, "", " \t\r\n", "null", "[]", "[{}]", "7", '"text"']
+NOT_OBJECTS += ["{", "{} x", "{}{}", "{'a':1}"]
 
 
 def write_awkward_tables(folder: Path) -> str:
@@ -136,8 +137,8 @@ def _bodies(pick, members: dict[str, list], count: int) -> list[str | None]:
         body = {name: pick(choices) for name, choices in members.items()}
         name, change = pick(list(members)), pick(["none"] * 7 + ["lose", "null", "case"])
         if change != "none":
-            value = body.pop(name)
-            body |= {"lose": {"x": [{name: 1}]}, "null": {name: None}}.get(change, {name.upper(): value})
+            renamed = {name.upper(): body.pop(name)}
+            body |= {"lose": {"x": [{name: 1}]}, "null": {name: None}, "case": renamed}[change]
         bodies.append(json.dumps(body, ensure_ascii=pick([True, False]), indent=pick([None, 1])))
     return bodies + bodies[:30] + [f" {bodies[-1]}\n", f"{bodies[-1]} junk", bodies[-1][:-1]]
 
@@ -166,10 +167,8 @@ def _events(pick) -> list[str | None]:
         *("tid,uid,visit_time,visit_url,tid", "uid,tid,visit_time,referrer"),
     ]
     ids = ["21", "22"] * 15 + NUMBERS
-    values = [
-        "\t".join([pick(ids), pick(ids), pick(TIMES), pick(urls), pick(ids)][: pick([3, 4, 4, 5, 5])])
-        for _ in range(300)
-    ]
+    columns = [ids, ids, TIMES, urls, ids]
+    values = ["\t".join(map(pick, columns[:width])) for width in [3, 4, 4, 5, 5] * 60]
     members = {
         "businessUnit": ["shop", "Shop", "a/b 😀", ""],
         "protocolName": ["active_users", "active_users", "page_view"],

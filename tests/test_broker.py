@@ -93,4 +93,5 @@ def test_typed_topics_are_decoded_from_json(fetched):
 
 def test_messages_are_keyed_by_record_and_keep_their_topic(spark):
     messages = frame(spark, TOPIC_MESSAGES, [(7, "out", at(0), "text")])
-    assert as_broker_rows(messages).first().asDict() == {"key": "7", "value": "text", "topic": "out"}
+    sent = as_broker_rows(messages).first()
+    assert sent.asDict() == {"key": "7", "value": "text", "topic": "out"}

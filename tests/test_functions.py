@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def test_portable_names_are_safe_and_stay_apart(spark):
     portable = dict(rows_of(rows.withColumn("portable", text.portable_name(F.col("name")))))
     assert portable["shop_v1"] == "shop_v1"
     assert len(set(portable.values())) == len(names)
-    assert all(n.isascii() and n[0].isalnum() and "/" not in n[:128] == n for n in portable.values())
+    assert all(re.fullmatch("[a-z][a-z0-9_-]{0,127}", name) for name in portable.values())
 
 
 def test_only_real_times_are_read(spark):
@@ -74,8 +76,8 @@ def test_utc2local_is_offered_to_sql(spark):
 def test_periods_and_delays_take_the_floor(spark):
     days = {datetime(1969, 12, 31, 5): datetime(1969, 12, 31), at(1): datetime(2024, 2, 28)}
     assert_maps(spark, lambda x: clock.floor_time(x, clock.DAY), days, "timestamp_ntz")
-    start, delays = clock.time_literal(at(0)), {at(-0.0005): -1, at(0.0015): 1}
-    assert_maps(spark, lambda x: clock.elapsed(start, x, clock.MILLISECOND), delays, "timestamp_ntz")
+    delay = partial(clock.elapsed, clock.time_literal(at(0)), unit=clock.MILLISECOND)
+    assert_maps(spark, delay, {at(-0.0005): -1, at(0.0015): 1}, "timestamp_ntz")
 
 
 def test_a_body_is_exactly_one_standard_json_object(spark):

@@ -20,6 +20,7 @@ from opslens.plans.expected import expected_sql
 from opslens.sinks.declared import SinkDeclaration, SinkMismatchError
 from opslens.sinks.topics import TopicFolders
 from opslens.sources import schemas
+from opslens.sources.positions import StartPosition
 from opslens.sources.text_files import TextSource
 from opslens.sources.topics import FolderSource
 from opslens.storage import scratch_folder
@@ -34,7 +35,8 @@ def settings(tmp_path):
 
 
 def api_source(tmp_path: Path, lines: list[str | None], first_id: int = 0) -> FolderSource:
-    return FolderSource(add_file(tmp_path / "in", schemas.API_RECORDS, api_records(lines, first_id)))
+    records = api_records(lines, first_id)
+    return FolderSource(add_file(tmp_path / "in", schemas.API_RECORDS, records))
 
 
 def test_the_api_monitor_fills_all_its_tables(spark, tmp_path, settings):
@@ -118,13 +120,39 @@ def test_resuming_stores_positions_and_reads_nothing_twice(spark, tmp_path):
     assert rows_of(positions.read()) == [(0, 5)]
 
 
+@pytest.mark.parametrize(
+    ("start", "expected"),
+    [
+        (StartPosition("earliest"), "abcd"),
+        (StartPosition("latest"), "d"),
+        (StartPosition.at([(0, 1)]), "bcd"),
+        (StartPosition.at([(9, 1)]), "cd"),
+    ],
+)
+def test_reading_from_each_start_position(spark, tmp_path, settings, start, expected):
+    commits = frame(spark, schemas.OFFSET_COMMITS, [(1, settings.group, 0, 2, at(0))])
+    for first_id, lines in ((0, "abc"), (3, "d")):
+        source = api_source(tmp_path, list(lines), first_id)
+        records, _ = archive.resume_reading(spark, source, settings, commits, start)
+    assert rows_of(records.read().select("line")) == [(line,) for line in expected]
+
+
 def test_a_repeated_backfill_changes_nothing(spark, sample_dir, tmp_path):
     for _ in range(2):
         table = late_lines.backfill_late_lines(spark, topic(sample_dir, "api_log"), str(tmp_path))
-    counts = late_lines.with_backfill_action(table.read())
+        assert table.last_increment() == 1
+    counts = late_lines.corrected_counts(table.read())
     assert_matches_sql(counts, sample_dir, expected_sql("late_backfill_merge"))
 
 
+def test_a_later_backfill_adds_the_lines_that_have_come_since(spark, tmp_path, settings):
+    for arrival in (64, 65, 900):
+        source = api_source(tmp_path, [f"t={at(0)}&s=0"], first_id=arrival)
+        table = late_lines.backfill_late_lines(spark, source, settings.output)
+    counts = late_lines.corrected_counts(table.read())
+    assert rows_of(counts) == [(at(0), "w,c,m", 3, 3, 2, "updated")]
+
+
 def test_watching_a_folder_loads_what_reading_it_once_does(spark, tmp_path, settings):
     folder = tmp_path / "in"
     folder.mkdir()
@@ -180,7 +208,8 @@ def test_a_failing_stream_stops_the_others(spark, tmp_path):
     def fail(*_):
         raise OSError("sink is down")
 
-    source, following = api_source(tmp_path, ["t=1"]), JobSettings(str(tmp_path / "out"), follow=True)
+    source = api_source(tmp_path, ["t=1"])
+    following = JobSettings(str(tmp_path / "out"), follow=True)
     with pytest.raises(Exception, match="sink is down"), StreamingJob(spark, following) as job:
         job.to_files(job.read(source, schemas.API_RECORDS), "copy")
         job.each_increment(job.read(source, schemas.API_RECORDS), "broken", fail)

@@ -30,7 +30,8 @@ def test_lookup_join_is_a_plain_join_on_either_side_of_its_size_limit(spark, how
 def test_as_of_join_finds_the_last_version_of_a_hot_key(spark):
     pick = random.Random(5).choice
     facts = [(pick("aaabcd"), pick(range(500)), n) for n in range(6000)]
-    versions = [("a", None, 0, "first"), *((pick("abc"), pick(range(500)), n, f"v{n}") for n in range(90))]
+    versions = [(pick("abc"), pick(range(500)), n, f"v{n}") for n in range(90)]
+    versions.append(("a", None, 0, "first"))
     joined = as_of_join(
         frame(spark, "key string, time int, id int", facts),
         frame(spark, "key string, time int, id int, name string", versions),
@@ -64,7 +65,7 @@ def test_shortest_hops_follow_long_chains_shortcuts_and_cycles(spark):
 @pytest.mark.parametrize(
     ("rules", "classes"),
     [
-        ([(2, "rack", "wide"), (1, "rack1", "narrow"), (3, "rack12", "x")], [None, "narrow", "wide"]),
+        ([(2, "rack", "wide"), (1, "rack1", "near"), (3, "rack12", "x")], [None, "near", "wide"]),
         ([(1, "", "any")], ["any"] * 3),
         ([], [None] * 3),
     ],
@@ -72,7 +73,8 @@ def test_shortest_hops_follow_long_chains_shortcuts_and_cycles(spark):
 def test_the_lowest_matching_rule_classes_a_host(spark, rules, classes):
     names = ["", "rack12", "rack2"]
     hosts = frame(spark, "hostname string", [(name,) for name in names])
-    assert rows_of(with_host_class(hosts, frame(spark, HOST_RULES, rules))) == [*zip(names, classes)]
+    classed = with_host_class(hosts, frame(spark, HOST_RULES, rules))
+    assert rows_of(classed) == [*zip(names, classes)]
 
 
 def test_a_gap_of_exactly_the_minimum_ends_a_run(spark):
@@ -98,4 +100,8 @@ def test_a_minute_alerts_once_for_the_first_threshold_it_reaches(spark):
         [(at(0), name, *numbers) for name, numbers in counts.items()],
     )
     alerts = threshold_alerts(minutes, "wcm", Thresholds(10, 3, 2)).drop("alert_time")
-    assert rows_of(alerts) == [("calls", "all", 10), ("failures", "failing", 3), ("timeouts", "slow", 2)]
+    assert rows_of(alerts) == [
+        ("calls", "all", 10),
+        ("failures", "failing", 3),
+        ("timeouts", "slow", 2),
+    ]

@@ -44,7 +44,9 @@ def test_a_body_is_parsed_once(session, sample_dir, capsys):
         assert explained(capsys, rows).count("from_json") == 1
 
 
-@pytest.mark.parametrize("parse", [logs.typed_api_calls, alerts.error_alerts, metrics.caller_minutes])
+@pytest.mark.parametrize(
+    "parse", [logs.typed_api_calls, alerts.error_alerts, metrics.caller_minutes]
+)
 def test_the_widest_parsers_stay_compilable(session, sample_dir, capsys, parse):
     code = explained(capsys, parse(table(session, sample_dir, "api_log")), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD

@@ -91,8 +91,9 @@ def test_extracts_bind_values_and_can_be_all_text(spark, database, table, tmp_pa
 
     def extract(folder, values, all_text=False):
         sql = "SELECT * FROM {table} WHERE id = :id OR name = :name"
-        output = str(tmp_path / folder)
-        return extract_from_database(spark, database, table.name, sql, values, "id", output, all_text)
+        return extract_from_database(
+            spark, database, table.name, sql, values, "id", str(tmp_path / folder), all_text
+        )
 
     assert rows_of(extract("typed", {"id": 1, "name": "a"}).read()) == [(1, None), (2, "a")]
     injection = {"id": 1, "name": "' OR ''='"}
