@@ -11,6 +11,7 @@ from opslens.formats import logs
 from opslens.functions.clock import DAY, MINUTE, hour_folder
 from opslens.operators.alerts import error_alerts
 from opslens.operators.metrics import LOG_LATENESS, host_calls, host_latency
+from opslens.session import shuffle_partitions
 from opslens.sinks.declared import SinkDeclaration
 from opslens.sinks.files import CSV, FileTable
 from opslens.sources.schemas import API_RECORDS
@@ -80,5 +81,5 @@ def stream_sliding_latency(spark: SparkSession, source: Source, settings: JobSet
 
 def _few_tasks_per_hour(minutes: DataFrame) -> DataFrame:
     """Without this, every state partition would write a tiny file into every hour's folder."""
-    tasks = math.isqrt(int(minutes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = math.isqrt(shuffle_partitions(minutes.sparkSession))
     return minutes.repartition("hour_folder", F.pmod(F.hash("wcm", "host_name"), F.lit(tasks)))

@@ -14,7 +14,7 @@ from opslens.sinks.files import FileTable, write_files
 from opslens.sinks.tables import KeyedTable
 from opslens.sources.schemas import API_RECORDS
 from opslens.sources.topics import Source
-from opslens.storage import cached
+from opslens.storage import materialize
 from opslens.streaming.job import JobSettings, StreamingJob
 from opslens.streaming.state import stream_running
 
@@ -63,10 +63,10 @@ def backfill_late_lines(spark: SparkSession, source: Source, output: str) -> Key
     folds = dict.fromkeys((*_PUBLISHED, *_LATE), F.max)
     keep_largest = partial(fold_per_key, keys=_MINUTE, folds=folds)
     table = KeyedTable(spark, f"{output}/minute_counts", BACKFILLED_COUNTS, keep_largest)
-    with cached(lateness.counts_by_publication(source.read(spark, API_RECORDS))) as counts:
-        for missed, columns in ((False, _PUBLISHED), (True, _LATE)):
-            load = counts.where(F.col("missed_publication") == missed).drop("missed_publication")
-            _merge_news(table, load.toDF(*_MINUTE, *columns))
+    counts = materialize(lateness.counts_by_publication(source.read(spark, API_RECORDS)), "counts")
+    for missed, columns in ((False, _PUBLISHED), (True, _LATE)):
+        load = counts.where(F.col("missed_publication") == missed).drop("missed_publication")
+        _merge_news(table, load.toDF(*_MINUTE, *columns))
     return table
 
 

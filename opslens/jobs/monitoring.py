@@ -14,7 +14,7 @@ from opslens.formats.logs import API_LOG, APP_LOG, LogFormat
 from opslens.functions.clock import MINUTE
 from opslens.operators import alerts, counters, metrics
 from opslens.operators.alerts import API_THRESHOLDS, APP_THRESHOLDS, Thresholds
-from opslens.sinks.files import FileTable
+from opslens.sinks.files import FileTable, in_few_files
 from opslens.sinks.tables import AppendTable, KeyedTable
 from opslens.sources.schemas import API_RECORDS, APP_RECORDS
 from opslens.sources.topics import Source
@@ -163,8 +163,8 @@ def _watch_lines(
         # rows of their own. What is cached is a small fraction of the increment.
         with cached(counters.count_lines(rows, log, notable=notable, **attributes)) as counts:
             notable_records = counts.where("notable IS NOT NULL").select("notable.*")
-            quarantine.append(logs.rejected_lines(notable_records, log), increment)
-            line_alerts.append(to_alerts(notable_records), increment)
+            quarantine.append(in_few_files(logs.rejected_lines(notable_records, log)), increment)
+            line_alerts.append(in_few_files(to_alerts(notable_records)), increment)
             totals = counts.groupBy(*attributes).agg(F.sum("line_count").alias("line_count"))
             counter_table.merge(to_counters(totals), increment)
 

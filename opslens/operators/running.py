@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from opslens.operators.per_key import Folds, fold_per_key
+from opslens.session import shuffle_partitions
 
 MIN_SLICE_ROWS = 2_000
 TARGET_SLICE_ROWS = 1_000_000
@@ -74,8 +75,7 @@ def running(
 
 
 def _default_slice_rows(rows: DataFrame, row_count: int) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    balanced = row_count // (partitions * SLICES_PER_PARTITION)
+    balanced = row_count // (shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION)
     return max(MIN_SLICE_ROWS, min(balanced, TARGET_SLICE_ROWS))
 
 

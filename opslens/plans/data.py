@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opslens.session import is_local
 from opslens.sources import schemas
 from opslens.sources.database import Database
 from opslens.sources.topics import FolderSource
@@ -66,8 +67,7 @@ def session_database(spark: SparkSession) -> Database:
     if url:
         return Database(url, user, password)
     folder = urlparse(scratch_folder(spark, "database"))
-    is_one_process = spark.sparkContext.master.partition("[")[0] == "local"
-    if not is_one_process or folder.scheme != "file":
+    if not is_local(spark) or folder.scheme != "file":
         raise RuntimeError(f"set {DATABASE_SETTINGS}.url to a database that all executors reach")
     # Keep Derby's log out of the working directory, and do not sync a throw-away database.
     properties = {"stream.error.file": f"{folder.path}/derby.log", "system.durability": "test"}

@@ -6,10 +6,12 @@ ANSI mode.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -51,5 +53,32 @@ def build_session(
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with shuffles and stream state sized to its cores."""
-    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    sizing = {"spark.master": f"local[{cores}]", _SHUFFLE_PARTITIONS: str(cores)}
     return build_session(settings={**LOCAL_SETTINGS, **sizing, **(settings or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def partitions_fitted_to_cores(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block get a partition per core, unless the session sets a number.
+
+    Spark cannot adapt the partitions of a stream with state, so its default of 200 would swamp one
+    machine and starve a large cluster. A cluster never gets fewer, as executors may still join.
+    """
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    fewest = 1 if is_local(spark) else shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, max(fewest, spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)

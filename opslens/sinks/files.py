@@ -55,6 +55,11 @@ class FileTable:
         return rows.fillna("") if self.format is CSV else rows
 
 
+def in_few_files(rows: DataFrame, *folders: str) -> DataFrame:
+    """Regroup rows that many tasks hold a few of, so that they fill files of a sensible size."""
+    return rows.hint("rebalance", *folders)
+
+
 def write_files(
     rows: DataFrame, path: str, file_format: FileFormat = PARQUET, folders: Sequence[str] = ()
 ) -> FileTable:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from opslens.functions.clock import MINUTE, duration_text
+from opslens.session import partitions_fitted_to_cores
 from opslens.sinks import catalog
 from opslens.sinks.declared import Schema, check_columns
 from opslens.sinks.files import PARQUET, FileFormat, FileTable
@@ -92,7 +93,7 @@ class StreamingJob:
     ) -> FileTable:
         """Append a stream to the folder ``name`` through Spark's exactly-once file sink."""
         writer = self._writer(stream, name).format(file_format.name).options(**file_format.options)
-        self._queries.append(writer.partitionBy(*folders).start(self.path(name)))
+        self._start(writer.partitionBy(*folders).option("path", self.path(name)))
         return FileTable(self.spark, self.path(name), stream.schema, file_format)
 
     def to_keyed_table(self, stream: DataFrame, name: str, combine: Combine) -> KeyedTable:
@@ -118,7 +119,7 @@ class StreamingJob:
         catalog.create_database(self.spark, database, (output / "database").uri())
         catalog.create_table(self.spark, table, stream.schema, (output / name).create().uri())
         check_columns(stream, self.spark.table(table).schema)
-        self._queries.append(self._writer(stream, name).format("parquet").toTable(table))
+        self._start(self._writer(stream, name).format("parquet"), table)
 
     def each_increment(self, stream: DataFrame, name: str, handler: IncrementHandler) -> None:
         """Hand each increment of a stream without aggregation state to ``handler``.
@@ -126,7 +127,7 @@ class StreamingJob:
         The last increment before a failure is handed over again, so the handler must write to
         sinks that recognise its number.
         """
-        self._queries.append(self._writer(stream, name).foreachBatch(handler).start())
+        self._start(self._writer(stream, name).foreachBatch(handler))
 
     def each_cached_increment(
         self, stream: DataFrame, name: str, handler: IncrementHandler
@@ -156,6 +157,10 @@ class StreamingJob:
             return writer.trigger(processingTime=duration_text(self.interval))
         return writer.trigger(availableNow=True)
 
+    def _start(self, writer: DataStreamWriter, table: str | None = None) -> None:
+        with partitions_fitted_to_cores(self.spark):
+            self._queries.append(writer.toTable(table) if table else writer.start())
+
     def _wait(self) -> None:
         is_over = any if self.settings.follow else all
         while self._queries and not is_over([query.awaitTermination(1) for query in self._queries]):

@@ -17,6 +17,7 @@ from opslens.jobs.orders import enrich_orders
 from opslens.operators.alerts import Thresholds
 from opslens.plans.data import topic
 from opslens.plans.expected import expected_sql
+from opslens.session import shuffle_partitions
 from opslens.sinks.declared import SinkDeclaration, SinkMismatchError
 from opslens.sinks.topics import TopicFolders
 from opslens.sources import schemas
@@ -240,6 +241,21 @@ def test_a_following_job_takes_up_new_files_until_it_is_stopped(spark, tmp_path)
     assert rows_of(job.result().read().select("alert_time")) == [("1",), ("2",)]
 
 
+def test_streams_get_a_partition_per_core_unless_the_session_says_otherwise(spark, tmp_path):
+    session, source, seen = spark.newSession(), api_source(tmp_path, ["t=1"]), []
+
+    def note_partitions(rows, _):
+        seen.append(shuffle_partitions(rows.sparkSession))
+
+    for output in ("as_set", "unset"):
+        with StreamingJob(session, JobSettings(str(tmp_path / output))) as job:
+            job.each_increment(job.read(source, schemas.API_RECORDS), "probe", note_partitions)
+        left_behind = session.conf.get("spark.sql.shuffle.partitions", None)
+        session.conf.unset("spark.sql.shuffle.partitions")
+    assert seen == [shuffle_partitions(spark), spark.sparkContext.defaultParallelism]
+    assert left_behind is None
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "test").startswith(f"file:{shared}/")
