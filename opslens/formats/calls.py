@@ -20,7 +20,7 @@ CALL_COLUMNS = ("record_id", *MEMBER_OF_COLUMN, "event_time", "proc_time")
 def encode_calls(records: DataFrame) -> DataFrame:
     """Each application log entry as a JSON ``body`` of five strings, empty for missing fields."""
     members = [field(name, default="").alias(key) for key, name in FIELD_OF_MEMBER.items()]
-    calls = APP_LOG.lines(records, members=F.struct(*members))
+    calls = APP_LOG.lines(records, "record_id", "arrived_at", members=F.struct(*members))
     return calls.select("record_id", "arrived_at", F.to_json("members").alias("body"))
 
 

@@ -1,8 +1,8 @@
 """The two service logs, and what the fields of their lines mean.
 
-A job names the columns it needs, and only those are computed::
+A job names the columns it needs, and only those are read or computed::
 
-    calls = API_LOG.timed_lines(records, wcm=logs.endpoint(), is_fail=logs.is_fail())
+    calls = API_LOG.timed_lines(records, "record_id", wcm=logs.endpoint(), is_fail=logs.is_fail())
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.clock import real_time
-from opslens.functions.fields import FieldLayout, field, with_field_columns
+from opslens.functions.fields import FieldLayout, field, select_fields
 from opslens.functions.text import integer, is_blank, plain_decimal
 
 MARKER = "t="
@@ -39,17 +39,17 @@ class LogFormat:
             return F.when(has_marker(), F.substr(line, F.instr(line, MARKER)))
         return F.when(has_marker(), line)
 
-    def all_records(self, records: DataFrame, /, **columns: Column) -> DataFrame:
-        """Every record with ``columns`` added. Noise has no fields."""
-        return with_field_columns(records, self.text(), self.layout, **columns)
+    def all_records(self, records: DataFrame, /, *kept: str, **columns: Column) -> DataFrame:
+        """Of every record, the ``kept`` columns and new ones from its fields. Noise has none."""
+        return select_fields(records, self.text(), self.layout, *kept, **columns)
 
-    def lines(self, records: DataFrame, /, **columns: Column) -> DataFrame:
-        """The log entries, whatever their time, with ``columns`` added."""
-        return self.all_records(records.where(has_marker()), **columns)
+    def lines(self, records: DataFrame, /, *kept: str, **columns: Column) -> DataFrame:
+        """The same of the log entries only, whatever their time."""
+        return self.all_records(records.where(has_marker()), *kept, **columns)
 
-    def timed_lines(self, records: DataFrame, /, **columns: Column) -> DataFrame:
-        """The log entries with a valid time, with ``event_time`` and ``columns`` added."""
-        lines = self.all_records(records, event_time=event_time(), **columns)
+    def timed_lines(self, records: DataFrame, /, *kept: str, **columns: Column) -> DataFrame:
+        """The same of the log entries with a valid time, and that ``event_time``."""
+        lines = self.all_records(records, *kept, event_time=event_time(), **columns)
         return lines.where(F.col("event_time").isNotNull())
 
 
@@ -147,10 +147,10 @@ def rejection_reason() -> Column:
 
 def rejected_lines(records: DataFrame, log: LogFormat) -> DataFrame:
     """The records without a valid time, unchanged, each with its ``reason``."""
-    judged = log.all_records(records, reason=F.when(event_time().isNull(), rejection_reason()))
-    return judged.where(F.col("reason").isNotNull()).select(
-        F.lit(log.name).alias("log_name"), "record_id", "line", "reason"
+    judged = log.all_records(
+        records, "record_id", "line", reason=F.when(event_time().isNull(), rejection_reason())
     )
+    return judged.where("reason IS NOT NULL").select(F.lit(log.name).alias("log_name"), "*")
 
 
 def typed_api_calls(records: DataFrame) -> DataFrame:
@@ -178,6 +178,7 @@ def typed_app_calls(records: DataFrame) -> DataFrame:
 
 
 def _typed_calls(records: DataFrame, log: LogFormat, columns: dict[str, Column]) -> DataFrame:
-    calls = log.lines(records, **columns, response_ms=response_ms(), is_fail=is_fail())
-    timed_out = is_timeout(F.col("response_ms")).alias("is_timeout")
-    return calls.select("record_id", *columns, "response_ms", "is_fail", timed_out)
+    calls = log.lines(
+        records, "record_id", "line", **columns, response_ms=response_ms(), is_fail=is_fail()
+    )
+    return calls.drop("line").withColumn("is_timeout", is_timeout(F.col("response_ms")))

@@ -1,4 +1,9 @@
-"""Keeping expensive expressions from being evaluated more than once per row."""
+"""Keeping expensive expressions from being evaluated more than once per row.
+
+Spark pushes a filter below a projection by copying the projected expressions into it, which would
+split a line or parse a JSON body once for every mention. It does not push filters through a
+generator, so the columns here pass through one that yields a single row.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but later filters read the new columns instead of deriving them again.
+def settled(rows: DataFrame) -> DataFrame:
+    """The same rows, with every column computed here and none of them pruned later.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would split a line or parse a JSON body once for every mention. It does not push filters
-    through a generator, so the columns pass through one that yields a single row. The other
-    columns are still pruned and filtered at the scan.
+    Generated code also starts a new method at this point. That keeps long parsers below the size
+    at which the JVM stops compiling a method.
     """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like ``withColumns``, with the new columns settled. The others can still be pruned."""
     kept = [name for name in rows.columns if name not in columns]
     return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))

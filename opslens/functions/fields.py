@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslens.functions.evaluation import compute_once
+from opslens.functions.evaluation import settled
 
 
 @dataclass(frozen=True)
@@ -42,25 +42,31 @@ class FieldLayout:
 
 
 def field(name: str, default: str | None = None) -> Column:
-    """The value of a field, for use in the columns given to :func:`with_field_columns`."""
+    """The value of a field, for use in the columns given to :func:`select_fields`."""
     value = F.col(f"_field_{name}")
     return value if default is None else F.coalesce(value, F.lit(default))
 
 
-def with_field_columns(
-    rows: DataFrame, text: Column, layout: FieldLayout, /, **columns: Column
+def select_fields(
+    rows: DataFrame, text: Column, layout: FieldLayout, /, *kept: str, **columns: Column
 ) -> DataFrame:
-    """Add ``columns``, which are expressions over :func:`field`. Unused fields cost nothing."""
-    kept = [f"`{name}`" for name in rows.columns]
-    fields = (
-        rows.withColumn("_text", text)
+    """The ``kept`` columns of ``rows``, and ``columns``: expressions over them and :func:`field`.
+
+    Fields that no column uses cost nothing.
+    """
+    pieces = (
+        rows.select(*kept, text.alias("_text"))
         .selectExpr("*", "split(_text, '&') AS _pieces")
         .selectExpr(*kept, "_text", f"{_with_optional_places(layout)} AS _pieces")
         .selectExpr(*kept, f"IF({_is_typical(layout)}, _pieces, {_reordered(layout)}) AS _pieces")
-        .selectExpr(*kept, *(_text_after_name(layout, name) for name in layout.names))
-        .selectExpr(*kept, *(_value(name) for name in layout.names))
     )
-    return compute_once(fields, **columns).drop(*(f"_field_{name}" for name in layout.names))
+    fields = (
+        settled(pieces)
+        .selectExpr(*kept, *(_text_after_name(*entry) for entry in enumerate(layout.names)))
+        .selectExpr(*kept, *map(_without_trailing_signs, layout.names))
+        .selectExpr(*kept, *map(_value, layout.names))
+    )
+    return settled(fields.select(*kept, *(column.alias(name) for name, column in columns.items())))
 
 
 def explode_fields(rows: DataFrame, text: Column) -> DataFrame:
@@ -110,9 +116,14 @@ def _reordered(layout: FieldLayout) -> str:
     return f"split(regexp_replace({found}, '(?<![^&])(?![^&])', '{absent}'), '&')"
 
 
-def _text_after_name(layout: FieldLayout, name: str) -> str:
-    piece = f"get(_pieces, {layout.names.index(name)})"
-    return f"trim(TRAILING '=' FROM substring({piece}, {len(name) + 2})) AS _rest_{name}"
+def _text_after_name(index: int, name: str) -> str:
+    return f"substring(get(_pieces, {index}), {len(name) + 2}) AS _rest_{name}"
+
+
+def _without_trailing_signs(name: str) -> str:
+    """Trimming is slow and seldom needed, so it is tried only where it has an effect."""
+    rest = f"_rest_{name}"
+    return f"IF(endswith({rest}, '='), trim(TRAILING '=' FROM {rest}), {rest}) AS {rest}"
 
 
 def _value(name: str) -> str:

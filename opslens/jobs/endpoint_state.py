@@ -61,15 +61,14 @@ def count_recent_endpoint_calls(
 def keep_last_lines(spark: SparkSession, source: Source, settings: JobSettings) -> KeyedTable:
     """Keep a key-value table of each endpoint's most recently received line."""
     with StreamingJob(spark, settings) as job:
-        lines = API_LOG.lines(job.read(source, API_RECORDS), wcm=logs.endpoint())
+        value = ("record_id", "arrived_at", "line")
+        lines = API_LOG.lines(job.read(source, API_RECORDS), *value, wcm=logs.endpoint())
         keep_last = partial(last_per_key, keys=["wcm"], order=ARRIVAL_ORDER)
-        values = lines.select("wcm", "record_id", "arrived_at", "line")
-        return job.to_keyed_table(values, "last_lines", keep_last)
+        return job.to_keyed_table(lines.select("wcm", *value), "last_lines", keep_last)
 
 
 def _endpoint_calls(job: StreamingJob, source: Source) -> DataFrame:
-    lines = API_LOG.lines(job.read(source, API_RECORDS), wcm=logs.endpoint("-"))
-    return lines.select("wcm", *ARRIVAL_ORDER)
+    return API_LOG.lines(job.read(source, API_RECORDS), *ARRIVAL_ORDER, wcm=logs.endpoint("-"))
 
 
 def _append_counts(table: AppendTable, counted: DataFrame, increment: int) -> None:

@@ -45,7 +45,7 @@ def report_latency_with_sql(
     """Append the result of SQL over the stream table ``api_calls``, and the API's error alerts."""
     with StreamingJob(spark, settings) as job:
         records = job.read(source, API_RECORDS)
-        report = API_CALLS.query(host_calls(records, is_fail=logs.is_fail()), sql)
+        report = API_CALLS.query(host_calls(records, "arrived_at", is_fail=logs.is_fail()), sql)
         job.to_files(error_alerts(records), "line_alerts")
         return job.to_files(report, "report")
 

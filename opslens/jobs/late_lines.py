@@ -49,7 +49,7 @@ def count_on_time_calls(spark: SparkSession, source: Source, settings: JobSettin
 
         records = job.read(source, API_RECORDS)
         lines = lateness.shard_lines(records, wcm=logs.endpoint(), is_fail=logs.is_fail())
-        stream_running(job, lines.drop("record_id"), "on_time", add, **lateness.NEWEST_IN_SHARD)
+        stream_running(job, lines, "on_time", add, **lateness.NEWEST_IN_SHARD)
     return table
 
 

@@ -58,7 +58,8 @@ def convert_log_times(
     Lines with a bad time are not guessed at: they go to a second table, of errors.
     """
     has_time = F.col("event_time").isNotNull()
-    lines = APP_LOG.lines(source.read(spark, APP_RECORDS), event_time=logs.event_time())
+    records = source.read(spark, APP_RECORDS)
+    lines = APP_LOG.lines(records, *records.columns, event_time=logs.event_time())
     with cached(lines.withColumn("line", F.when(~has_time, F.col("line")))) as timed:
         errors = logs.rejected_lines(timed.where(~has_time), APP_LOG)
         return (

@@ -161,7 +161,8 @@ def _watch_lines(
     def write(rows: DataFrame, increment: int) -> None:
         # Ordinary lines collapse into counts, while notable ones keep their record and so stay
         # rows of their own. What is cached is a small fraction of the increment.
-        with cached(counters.count_lines(rows, log, notable=notable, **attributes)) as counts:
+        counts = counters.count_lines(rows, log, "record_id", "line", notable=notable, **attributes)
+        with cached(counts):
             notable_records = counts.where("notable IS NOT NULL").select("notable.*")
             quarantine.append(in_few_files(logs.rejected_lines(notable_records, log)), increment)
             line_alerts.append(in_few_files(to_alerts(notable_records)), increment)

@@ -28,6 +28,8 @@ def call_features(api_records: DataFrame) -> DataFrame:
     band = F.floor(F.log2(F.greatest(logs.response_ms(), F.lit(1.0)) / logs.TIMEOUT_MS))
     return API_LOG.timed_lines(
         api_records,
+        "record_id",
+        "shard_pos",
         service=logs.service(),
         endpoint=logs.endpoint(),
         host=logs.host(),

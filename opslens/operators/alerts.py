@@ -62,8 +62,8 @@ def error_alerts(api_records: DataFrame) -> DataFrame:
         **{name: field(name, default="") for name in ("logid", "err_no", "msg", "hostname")},
     }
     suspects = api_records.where(mentions_server_error())
-    lines = API_LOG.lines(suspects, is_alert=is_server_error(), **details)
-    return lines.where("is_alert").select("record_id", *details)
+    lines = API_LOG.lines(suspects, "record_id", is_alert=is_server_error(), **details)
+    return lines.where("is_alert").drop("is_alert")
 
 
 def slow_step_alerts(app_records: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def slow_step_alerts(app_records: DataFrame) -> DataFrame:
         "item_id": field("id", default=""),
         "err_msg": field("err_msg", default=""),
     }
-    lines = APP_LOG.lines(app_records.where(mentions_slow_step()), **details)
-    return lines.where("algorithms IS NOT NULL").select("record_id", *details)
+    lines = APP_LOG.lines(app_records.where(mentions_slow_step()), "record_id", **details)
+    return lines.where("algorithms IS NOT NULL")
 
 
 def threshold_alerts(minutes: DataFrame, subject: str, thresholds: Thresholds) -> DataFrame:

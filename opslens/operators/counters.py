@@ -19,9 +19,11 @@ from opslens.operators.per_key import fold_per_key
 _LINE_COUNT = {"line_count": F.sum}
 
 
-def count_lines(records: DataFrame, log: LogFormat, /, **attributes: Column) -> DataFrame:
-    """The ``line_count`` of each combination of ``attributes``, expressions over the fields."""
-    lines = log.all_records(records, **attributes)
+def count_lines(
+    records: DataFrame, log: LogFormat, /, *used: str, **attributes: Column
+) -> DataFrame:
+    """The ``line_count`` per combination of ``attributes``, made of fields and ``used`` columns."""
+    lines = log.all_records(records, *used, **attributes)
     return lines.groupBy(*attributes).agg(F.count("*").alias("line_count"))
 
 

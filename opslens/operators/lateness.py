@@ -30,16 +30,10 @@ NEWEST_IN_SHARD = {
 """The running aggregate that gives each of the :func:`shard_lines` the newest time before it."""
 
 
-def shard_lines(api_records: DataFrame, /, **columns: Column) -> DataFrame:
+def shard_lines(api_records: DataFrame, /, *kept: str, **columns: Column) -> DataFrame:
     """Timed lines with their place in the shard, ready for :data:`NEWEST_IN_SHARD`."""
-    return API_LOG.timed_lines(api_records, **columns).select(
-        "record_id",
-        "shard",
-        "shard_pos",
-        "event_time",
-        F.col("event_time").alias("newest_time"),
-        *columns,
-    )
+    lines = API_LOG.timed_lines(api_records, "shard", "shard_pos", *kept, **columns)
+    return lines.withColumn("newest_time", F.col("event_time"))
 
 
 def late_lines(api_records: DataFrame) -> DataFrame:
@@ -85,7 +79,9 @@ def on_time_counts(judged: DataFrame) -> DataFrame:
 
 def counts_by_publication(api_records: DataFrame) -> DataFrame:
     """Calls and failures per minute and ``wcm``, apart for lines that missed its publication."""
-    calls = API_LOG.timed_lines(api_records, wcm=logs.endpoint(), is_fail=logs.is_fail())
+    calls = API_LOG.timed_lines(
+        api_records, "arrived_at", wcm=logs.endpoint(), is_fail=logs.is_fail()
+    )
     missed = F.col("arrived_at") >= F.col("window_start") + (MINUTE + LOG_LATENESS)
     return (
         calls.withColumn("window_start", _minute_start())
@@ -111,7 +107,8 @@ def order_time_violations(orders: DataFrame) -> DataFrame:
 
 
 def _with_newest_time(api_records: DataFrame) -> DataFrame:
-    return running(materialize(shard_lines(api_records), "shard-times"), **NEWEST_IN_SHARD)
+    lines = materialize(shard_lines(api_records, "record_id"), "shard-times")
+    return running(lines, **NEWEST_IN_SHARD)
 
 
 def _minute_start() -> Column:

@@ -62,8 +62,7 @@ def method_minutes(app_records: DataFrame) -> DataFrame:
 
 def call_blocks(api_records: DataFrame, size: int) -> DataFrame:
     """Metrics of each full block of ``size`` calls, in arrival order over all shards."""
-    columns = call_columns()
-    calls = API_LOG.lines(api_records, **columns).select(*ARRIVAL_ORDER, *columns)
+    calls = API_LOG.lines(api_records, *ARRIVAL_ORDER, **call_columns())
     ones = materialize(calls, "calls").withColumn("call_no", F.lit(1))
     numbered = running(ones, [], ARRIVAL_ORDER, {"call_no": F.sum})
     block_no = F.expr(f"(call_no - 1) div {size} + 1").alias("block_no")
@@ -77,10 +76,11 @@ def call_blocks(api_records: DataFrame, size: int) -> DataFrame:
     return measured.where(F.col("call_count") == size).drop("call_count")
 
 
-def host_calls(api_records: DataFrame, /, **extra: Column) -> DataFrame:
+def host_calls(api_records: DataFrame, /, *kept: str, **extra: Column) -> DataFrame:
     """Timed API calls with their endpoint (``wcm``), ``host_name`` and ``response_ms``."""
     return API_LOG.timed_lines(
         api_records,
+        *kept,
         wcm=logs.endpoint("->"),
         host_name=logs.host(),
         response_ms=logs.response_ms(),

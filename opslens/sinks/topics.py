@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from opslens.functions.text import portable_name
 from opslens.sinks.tables import publish
-from opslens.sources.broker import BrokerSource, Properties, connection_options
+from opslens.sources.broker import CONNECTOR, BrokerSource, Properties, connection_options
 from opslens.sources.schemas import TOPIC_MESSAGES
 from opslens.sources.topics import FolderSource, Source
 from opslens.storage import Location
@@ -75,7 +75,7 @@ class BrokerSink:
         return connection_options(self.servers, {**DURABLE_DELIVERY, **dict(self.properties)})
 
     def publish(self, messages: DataFrame, increment: int) -> None:
-        as_broker_rows(messages).write.format("kafka").options(**self.options()).save()
+        as_broker_rows(messages).write.format(CONNECTOR).options(**self.options()).save()
 
     def source(self, topic: str) -> BrokerSource:
         return BrokerSource(self.servers, topic, self.properties)

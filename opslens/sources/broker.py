@@ -14,6 +14,8 @@ from opslens.functions.clock import to_local
 from opslens.sources.positions import GROUP_OFFSETS, StartPosition
 from opslens.sources.topics import topic_names
 
+CONNECTOR = "kafka"
+
 Properties = Mapping[str, str] | Iterable[tuple[str, str]]
 """Client properties, by name or as a list of (name, value) pairs."""
 
@@ -57,11 +59,11 @@ class BrokerSource:
         }
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        messages = spark.read.format("kafka").options(**self.options()).load()
+        messages = spark.read.format(CONNECTOR).options(**self.options()).load()
         return as_records(messages, topic_names(self.topics), schema)
 
     def stream(self, spark: SparkSession, schema: str, group: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(groupIdPrefix=group, **self.options())
+        reader = spark.readStream.format(CONNECTOR).options(groupIdPrefix=group, **self.options())
         if self.records_per_increment:
             reader = reader.option("maxOffsetsPerTrigger", self.records_per_increment)
         return as_records(reader.load(), topic_names(self.topics), schema)

@@ -19,8 +19,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
+        # Nothing here runs long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = local_session(4, settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

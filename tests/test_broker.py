@@ -6,10 +6,12 @@ from datetime import datetime
 
 import pytest
 
+from opslens.jobs.events import relay_topics
 from opslens.sinks.topics import BrokerSink, as_broker_rows
 from opslens.sources.broker import BrokerSource, as_records
 from opslens.sources.positions import StartPosition, parse_offsets
 from opslens.sources.schemas import API_RECORDS, PROFILE_CHANGES, TOPIC_MESSAGES
+from opslens.streaming.job import JobSettings
 from tests.support import at, frame, rows_of
 
 SERVERS = "broker.example:9092"
@@ -95,3 +97,20 @@ def test_messages_are_keyed_by_record_and_keep_their_topic(spark):
     messages = frame(spark, TOPIC_MESSAGES, [(7, "out", at(0), "text")])
     sent = as_broker_rows(messages).first()
     assert sent.asDict() == {"key": "7", "value": "text", "topic": "out"}
+
+
+def test_the_relay_between_brokers_with_parquet_in_place_of_the_connector(
+    spark, fetched, tmp_path, monkeypatch
+):
+    for module in ("opslens.sources.broker", "opslens.sinks.topics"):
+        monkeypatch.setattr(f"{module}.CONNECTOR", "parquet")
+        monkeypatch.setattr(f"{module}.connection_options", lambda folder, _: {"path": folder})
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.schemaInference", True)
+    source, sink = BrokerSource(str(tmp_path / "in"), "a,b"), BrokerSink(str(tmp_path / "out"))
+    fetched.write.parquet(source.servers)
+
+    relay_topics(session, source, JobSettings(str(tmp_path / "job")), sink, prefix="copy.")
+
+    sent = spark.read.parquet(sink.servers).select("topic", "value")
+    assert rows_of(sent) == rows_of(fetched.selectExpr("'copy.' || topic", "string(value)"))

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from opslens.formats import logs
-from opslens.functions.fields import FieldLayout, explode_fields, field, with_field_columns
+from opslens.functions.fields import FieldLayout, explode_fields, field, select_fields
 from tests.support import frame, rows_of
 
 LAYOUT = FieldLayout(leading=("t",), optional=("f", "go"), trailing=("m", "msg"))
@@ -22,7 +22,7 @@ def plain_fields(line: str) -> dict[str, str]:
 def parsed(spark, lines: list[str | None]) -> list[dict[str, str]]:
     rows = frame(spark, "id int, line string", enumerate(lines))
     columns = {name: field(name) for name in LAYOUT.names}
-    result = with_field_columns(rows, F.col("line"), LAYOUT, **columns).drop("line")
+    result = select_fields(rows, F.col("line"), LAYOUT, "id", **columns)
     return [
         {name: value for name, value in zip(LAYOUT.names, values) if value is not None}
         for _, *values in rows_of(result)
@@ -78,8 +78,8 @@ def test_field_names_cannot_smuggle_sql():
 def test_only_the_application_log_is_cut_at_the_marker(spark):
     rows = frame(spark, "line string", [("INFO t=1&r=2",), ("port=80&r=3",)])
     values = {"t": field("t"), "r": field("r")}
-    assert rows_of(logs.APP_LOG.lines(rows, **values).drop("line")) == [("1", "2"), ("80", "3")]
-    assert rows_of(logs.API_LOG.lines(rows, **values).drop("line")) == [(None, "2"), (None, "3")]
+    assert rows_of(logs.APP_LOG.lines(rows, **values)) == [("1", "2"), ("80", "3")]
+    assert rows_of(logs.API_LOG.lines(rows, **values)) == [(None, "2"), (None, "3")]
 
 
 def test_metrics_and_counters_judge_differently(spark):
@@ -92,6 +92,7 @@ def test_metrics_and_counters_judge_differently(spark):
     }
     judged = logs.API_LOG.lines(
         frame(spark, "line string", [(line,) for line in cases]),
+        "line",
         response=logs.response_ms(),
         is_fail=logs.is_fail(),
         bucket=logs.latency_bucket(),
