@@ -219,10 +219,12 @@ def _add_options(command: ArgumentParser, signature: inspect.Signature) -> None:
         add("--connections", type=int, default=Database.connections, help="parallel connections")
     if signature.parameters.keys() & set(_SOURCES):
         add("--topics", help="comma list of the topics to read")
+        add("--property", type=named_value, action="append", help="broker client NAME=VALUE")
+    command.set_defaults(per_increment=None, start_mode=None, offsets=None)
+    if signature.parameters.keys() >= {"source", "settings"}:
         add("--per-increment", type=int, help="files, or broker records, in one increment")
         add("--start-mode", choices=START_MODES, help="where a first run starts")
         add("--offsets", type=parse_offsets, help="partition:0,offset:42;partition:1,offset:300")
-        add("--property", type=named_value, action="append", help="broker client NAME=VALUE")
 
 
 def _argument(spark: SparkSession, name: str, options: Namespace) -> object:

@@ -136,9 +136,10 @@ def latency_bucket() -> Column:
 
 
 def rejection_reason() -> Column:
-    """Why a record without an :func:`event_time` has none."""
+    """Why a ``line`` cannot enter event-time windows; null if it can."""
     return (
-        F.when(is_blank(F.col("line")), "blank")
+        F.when(event_time().isNotNull(), F.lit(None))
+        .when(is_blank(F.col("line")), "blank")
         .when(~has_marker(), "no_marker")
         .when(is_blank(field("t")), "missing_time")
         .otherwise("bad_time")
@@ -147,9 +148,7 @@ def rejection_reason() -> Column:
 
 def rejected_lines(records: DataFrame, log: LogFormat) -> DataFrame:
     """The records without a valid time, unchanged, each with its ``reason``."""
-    judged = log.all_records(
-        records, "record_id", "line", reason=F.when(event_time().isNull(), rejection_reason())
-    )
+    judged = log.all_records(records, "record_id", "line", reason=rejection_reason())
     return judged.where("reason IS NOT NULL").select(F.lit(log.name).alias("log_name"), "*")
 
 

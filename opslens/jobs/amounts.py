@@ -6,45 +6,56 @@ these jobs use no watermark: each increment is added to a stored table, whatever
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.functions.clock import DAY, HOUR, MICROSECOND, MILLISECOND, floor_time
-from opslens.operators.per_key import fold_per_key
-from opslens.operators.spans import as_spans, merge_per_bucket, merge_runs
+from opslens.operators.spans import SPAN_BOUNDS, as_spans, merge_runs
 from opslens.operators.windows import hopping_totals
-from opslens.sinks.tables import AppendTable, KeyedTable
+from opslens.sinks.tables import AppendTable, KeyedLayout, KeyedTable
 from opslens.sources.schemas import PRODUCT_ORDERS
 from opslens.sources.topics import Source
 from opslens.streaming.job import JobSettings, StreamingJob
 from opslens.streaming.state import stream_running
 
-HOPPING_AMOUNTS = (
-    "product string, window_start timestamp_ntz, window_end timestamp_ntz, total_amount bigint"
-)
-ROLLING_AMOUNTS = (
-    "user_id bigint, seq_no bigint, order_id bigint, running_sum bigint, running_min int,"
-    " running_max int"
-)
-
 SESSION_TIMEOUT = 12 * HOUR
 """The longest pause between two orders of one session."""
 
 _SESSION_BREAK = SESSION_TIMEOUT + MICROSECOND
 _TOTAL = {"total_amount": F.sum}
 
+DAILY_AMOUNTS = KeyedLayout.folding(
+    "daily_amounts",
+    "user_id bigint, window_start timestamp_ntz, total_amount bigint",
+    keys=["user_id", "window_start"],
+    folds=_TOTAL,
+)
+HOPPING_AMOUNTS = KeyedLayout.folding(
+    "hopping_amounts",
+    "product string, window_start timestamp_ntz, window_end timestamp_ntz, total_amount bigint",
+    keys=["product", "window_start", "window_end"],
+    folds=_TOTAL,
+)
+SESSION_SPANS = KeyedLayout.folding(
+    "session_spans",
+    "user_id bigint, bucket timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz,"
+    " total_amount bigint",
+    keys=["user_id", "bucket"],
+    folds={**SPAN_BOUNDS, **_TOTAL},
+)
+ROLLING_AMOUNTS = (
+    "user_id bigint, seq_no bigint, order_id bigint, running_sum bigint, running_min int,"
+    " running_max int"
+)
+
 
 def total_per_user_and_day(
     spark: SparkSession, source: Source, settings: JobSettings
 ) -> KeyedTable:
     """Keep each user's total amount per day of processing."""
     with StreamingJob(spark, settings) as job:
-        day = floor_time(F.col("proctime"), DAY).alias("window_start")
-        amounts = _amounts(job, source).select("user_id", day, "total_amount")
-        add_up = partial(fold_per_key, keys=["user_id", "window_start"], folds=_TOTAL)
-        return job.to_keyed_table(amounts, "daily_amounts", add_up)
+        dated = _amounts(job, source).withColumn("window_start", floor_time(F.col("proctime"), DAY))
+        return job.to_keyed_table(dated, DAILY_AMOUNTS)
 
 
 def total_per_product_hourly(
@@ -52,8 +63,7 @@ def total_per_product_hourly(
 ) -> KeyedTable:
     """Keep each product's total amount over the 24 hours that start at every full hour."""
     with StreamingJob(spark, settings) as job:
-        add_up = partial(fold_per_key, keys=["product", "window_start", "window_end"], folds=_TOTAL)
-        table = job.keyed_table("hopping_amounts", HOPPING_AMOUNTS, add_up)
+        table = job.keyed_table(HOPPING_AMOUNTS)
 
         def add(orders: DataFrame, increment: int) -> None:
             totals = hopping_totals(orders, ["product"], "rowtime", _TOTAL, size=DAY, hop=HOUR)
@@ -71,12 +81,7 @@ def track_user_sessions(spark: SparkSession, source: Source, settings: JobSettin
     """
     with StreamingJob(spark, settings) as job:
         timed = _amounts(job, source).where("rowtime IS NOT NULL")
-        spans = as_spans(timed, "rowtime", _SESSION_BREAK)
-        return job.to_keyed_table(
-            spans.select("user_id", "bucket", "first_at", "last_at", "total_amount"),
-            "session_spans",
-            partial(merge_per_bucket, keys=["user_id"], folds=_TOTAL),
-        )
+        return job.to_keyed_table(as_spans(timed, "rowtime", _SESSION_BREAK), SESSION_SPANS)
 
 
 def user_sessions(spans: DataFrame) -> DataFrame:

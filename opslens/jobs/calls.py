@@ -32,7 +32,7 @@ def publish_app_log_as_json(
     """Publish every application log entry to ``topic`` as a JSON call record."""
     with StreamingJob(spark, settings) as job:
         calls = encode_calls(job.read(source, APP_RECORDS))
-        job.each_increment(calls.withColumn("topic", F.lit(topic)), "publish", sink.publish)
+        job.to_topics(calls.withColumn("topic", F.lit(topic)), "publish", sink)
 
 
 def query_calls(

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 
 from opslens.formats import logs
 from opslens.formats.logs import API_LOG
-from opslens.operators.per_key import ARRIVAL_ORDER, last_per_key
-from opslens.sinks.tables import AppendTable, KeyedTable
+from opslens.operators.per_key import ARRIVAL_ORDER
+from opslens.sinks.tables import AppendTable, KeyedLayout, KeyedTable
 from opslens.sources.schemas import API_RECORDS
 from opslens.sources.topics import Source
 from opslens.streaming.job import JobSettings, StreamingJob
 from opslens.streaming.state import stream_expiring_counts, stream_running
 
 RUNNING_COUNTS = "record_id bigint, wcm string, running_count bigint"
+LAST_LINES = KeyedLayout.keeping_last(
+    "last_lines",
+    "wcm string, record_id bigint, arrived_at timestamp_ntz, line string",
+    keys=["wcm"],
+    order=ARRIVAL_ORDER,
+)
 
 COUNT_TIME_TO_LIVE = timedelta(minutes=3)
 
@@ -61,10 +67,9 @@ def count_recent_endpoint_calls(
 def keep_last_lines(spark: SparkSession, source: Source, settings: JobSettings) -> KeyedTable:
     """Keep a key-value table of each endpoint's most recently received line."""
     with StreamingJob(spark, settings) as job:
-        value = ("record_id", "arrived_at", "line")
-        lines = API_LOG.lines(job.read(source, API_RECORDS), *value, wcm=logs.endpoint())
-        keep_last = partial(last_per_key, keys=["wcm"], order=ARRIVAL_ORDER)
-        return job.to_keyed_table(lines.select("wcm", *value), "last_lines", keep_last)
+        records = job.read(source, API_RECORDS)
+        lines = API_LOG.lines(records, *ARRIVAL_ORDER, "line", wcm=logs.endpoint())
+        return job.to_keyed_table(lines, LAST_LINES)
 
 
 def _endpoint_calls(job: StreamingJob, source: Source) -> DataFrame:

@@ -2,35 +2,38 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.formats import logs
 from opslens.operators import lateness
-from opslens.operators.per_key import fold_per_key
 from opslens.sinks.files import FileTable, write_files
-from opslens.sinks.tables import KeyedTable
+from opslens.sinks.tables import KeyedLayout, KeyedTable
 from opslens.sources.schemas import API_RECORDS
 from opslens.sources.topics import Source
 from opslens.storage import materialize
 from opslens.streaming.job import JobSettings, StreamingJob
 from opslens.streaming.state import stream_running
 
-ON_TIME_COUNTS = (
+_MINUTE = ("window_start", "wcm")
+_PUBLISHED = ("published_calls", "published_fails")
+_LATE = ("late_calls", "late_fails")
+
+ON_TIME_COUNTS = KeyedLayout.folding(
+    "on_time",
     "window_start timestamp_ntz, wcm string, call_count bigint, fail_count bigint,"
-    " dropped_count bigint"
+    " dropped_count bigint",
+    keys=_MINUTE,
+    folds=dict.fromkeys(("call_count", "fail_count", "dropped_count"), F.sum),
 )
-BACKFILLED_COUNTS = (
+BACKFILLED_COUNTS = KeyedLayout.folding(
+    "minute_counts",
     "window_start timestamp_ntz, wcm string, published_calls bigint, published_fails bigint,"
-    " late_calls bigint, late_fails bigint"
+    " late_calls bigint, late_fails bigint",
+    keys=_MINUTE,
+    folds=dict.fromkeys((*_PUBLISHED, *_LATE), F.max),
 )
 
-_MINUTE = ("window_start", "wcm")
-_PUBLISHED = ("published_calls", "published_fails")
-_LATE = ("late_calls", "late_fails")
-
 
 def audit_late_lines(spark: SparkSession, source: Source, output: str) -> FileTable:
     """Write the lines that reach their shard after their minute has closed to a side table."""
@@ -40,9 +43,7 @@ def audit_late_lines(spark: SparkSession, source: Source, output: str) -> FileTa
 def count_on_time_calls(spark: SparkSession, source: Source, settings: JobSettings) -> KeyedTable:
     """Keep minute counts as a live monitor sees them, with the late lines counted apart."""
     with StreamingJob(spark, settings) as job:
-        folds = dict.fromkeys(("call_count", "fail_count", "dropped_count"), F.sum)
-        add_up = partial(fold_per_key, keys=_MINUTE, folds=folds)
-        table = job.keyed_table("on_time", ON_TIME_COUNTS, add_up)
+        table = job.keyed_table(ON_TIME_COUNTS)
 
         def add(judged: DataFrame, increment: int) -> None:
             table.merge(lateness.on_time_counts(judged), increment)
@@ -60,9 +61,7 @@ def backfill_late_lines(spark: SparkSession, source: Source, output: str) -> Key
     can be run again whenever the log has grown, and it writes nothing if the log has not.
     :func:`corrected_counts` reads the table.
     """
-    folds = dict.fromkeys((*_PUBLISHED, *_LATE), F.max)
-    keep_largest = partial(fold_per_key, keys=_MINUTE, folds=folds)
-    table = KeyedTable(spark, f"{output}/minute_counts", BACKFILLED_COUNTS, keep_largest)
+    table = BACKFILLED_COUNTS.open(spark, output)
     counts = materialize(lateness.counts_by_publication(source.read(spark, API_RECORDS)), "counts")
     for missed, columns in ((False, _PUBLISHED), (True, _LATE)):
         load = counts.where(F.col("missed_publication") == missed).drop("missed_publication")

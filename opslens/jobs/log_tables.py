@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from opslens.formats import logs
 from opslens.formats.logs import API_LOG, APP_LOG
 from opslens.functions.clock import MILLISECOND, elapsed, to_instant, to_utc
 from opslens.operators.alerts import API_THRESHOLDS, APP_THRESHOLDS, Thresholds, alert_feed
-from opslens.sinks.files import FileTable, write_files
+from opslens.sinks.files import FileTable, write_files, write_tables
 from opslens.sinks.partitioning import Rule, write_partitions
 from opslens.sources.schemas import API_RECORDS, APP_RECORDS
 from opslens.sources.topics import Source
-from opslens.storage import cached
 
 
 def parse_api_log(spark: SparkSession, source: Source, output: str) -> FileTable:
@@ -50,22 +49,33 @@ def write_alert_feed(
     return write_files(feed, f"{output}/alerts")
 
 
-def convert_log_times(
-    spark: SparkSession, source: Source, output: str
-) -> tuple[FileTable, FileTable]:
+def convert_log_times(spark: SparkSession, source: Source, output: str) -> tuple[FileTable, ...]:
     """Write each application log time as epoch values and UTC, with the line's delay in transit.
 
     Lines with a bad time are not guessed at: they go to a second table, of errors.
     """
-    has_time = F.col("event_time").isNotNull()
-    records = source.read(spark, APP_RECORDS)
-    lines = APP_LOG.lines(records, *records.columns, event_time=logs.event_time())
-    with cached(lines.withColumn("line", F.when(~has_time, F.col("line")))) as timed:
-        errors = logs.rejected_lines(timed.where(~has_time), APP_LOG)
-        return (
-            write_files(_epoch_times(timed.where(has_time)), f"{output}/times"),
-            write_files(errors, f"{output}/errors"),
-        )
+    lines = APP_LOG.lines(
+        source.read(spark, APP_RECORDS),
+        "record_id",
+        "arrived_at",
+        "line",
+        event_time=logs.event_time(),
+        reason=logs.rejection_reason(),
+    )
+    instant, is_error = to_instant(F.col("event_time")), F.col("reason").isNotNull()
+    times = {
+        "epoch_s": F.unix_seconds(instant),
+        "epoch_ms": F.unix_millis(instant),
+        "utc_time": to_utc(instant),
+        "delay_ms": elapsed(F.col("event_time"), F.col("arrived_at"), MILLISECOND),
+    }
+    converted = lines.withColumns({**times, "line": F.when(is_error, F.col("line"))})
+    return write_tables(
+        converted.drop("arrived_at", "event_time"),
+        f"{output}/log_times",
+        F.when(is_error, "errors").otherwise("times"),
+        {"times": ["record_id", *times], "errors": ["record_id", "line", "reason"]},
+    )
 
 
 def partition_api_log(
@@ -73,14 +83,3 @@ def partition_api_log(
 ) -> FileTable:
     """Spread the API log over output partitions by a fixed, round-robin, keyed or custom rule."""
     return write_partitions(source.read(spark, API_RECORDS), f"{output}/records", rule, partitions)
-
-
-def _epoch_times(lines: DataFrame) -> DataFrame:
-    instant = to_instant(F.col("event_time"))
-    return lines.select(
-        "record_id",
-        F.unix_seconds(instant).alias("epoch_s"),
-        F.unix_millis(instant).alias("epoch_ms"),
-        to_utc(instant).alias("utc_time"),
-        elapsed(F.col("event_time"), F.col("arrived_at"), MILLISECOND).alias("delay_ms"),
-    )

@@ -15,7 +15,7 @@ from opslens.functions.clock import MINUTE
 from opslens.operators import alerts, counters, metrics
 from opslens.operators.alerts import API_THRESHOLDS, APP_THRESHOLDS, Thresholds
 from opslens.sinks.files import FileTable, in_few_files
-from opslens.sinks.tables import AppendTable, KeyedTable
+from opslens.sinks.tables import AppendTable, KeyedLayout, KeyedTable
 from opslens.sources.schemas import API_RECORDS, APP_RECORDS
 from opslens.sources.topics import Source
 from opslens.storage import cached
@@ -30,7 +30,9 @@ SLOW_STEP_ALERTS = (
     "record_id bigint, alert_time string, algorithms string, item_id string, err_msg string"
 )
 THRESHOLD_ALERTS = "kind string, subject string, alert_time timestamp_ntz, measured bigint"
-COUNTERS = "counter_name string, counter_value bigint"
+COUNTERS = KeyedLayout(
+    "counters", "counter_name string, counter_value bigint", counters.add_up_counters
+)
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ def keep_api_counters(
 ) -> KeyedTable:
     """Keep the API log's daily counters of outcomes, latency and host class current."""
     with StreamingJob(spark, settings) as job:
-        table = _counter_table(job)
+        table = job.keyed_table(COUNTERS)
 
         def add(records: DataFrame, increment: int) -> None:
             counts = counters.count_lines(records, API_LOG, **counters.api_counter_columns())
@@ -127,7 +129,7 @@ def keep_api_counters(
 def keep_app_counters(spark: SparkSession, source: Source, settings: JobSettings) -> KeyedTable:
     """Keep the application log's daily counters of outcomes and latency current."""
     with StreamingJob(spark, settings) as job:
-        table = _counter_table(job)
+        table = job.keyed_table(COUNTERS)
 
         def add(records: DataFrame, increment: int) -> None:
             counts = counters.count_lines(records, APP_LOG, **counters.app_counter_columns())
@@ -137,10 +139,6 @@ def keep_app_counters(spark: SparkSession, source: Source, settings: JobSettings
     return table
 
 
-def _counter_table(job: StreamingJob) -> KeyedTable:
-    return job.keyed_table("counters", COUNTERS, counters.add_up_counters)
-
-
 def _watch_lines(
     job: StreamingJob,
     records: DataFrame,
@@ -155,7 +153,7 @@ def _watch_lines(
     """Fill the quarantine, the line alerts and the counters from one pass over each increment."""
     quarantine = job.append_table("quarantine", QUARANTINE)
     line_alerts = job.append_table("line_alerts", alert_schema)
-    counter_table = _counter_table(job)
+    counter_table = job.keyed_table(COUNTERS)
     notable = F.when(logs.event_time().isNull() | may_alert, F.struct("record_id", "line"))
 
     def write(rows: DataFrame, increment: int) -> None:

@@ -15,15 +15,18 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every stream runs in a session of its own. These two let them share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # Open windows are kept off the heap, and only their changes are saved.
     _STATE_STORE: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -46,9 +49,16 @@ LOCAL_SETTINGS = {
 def build_session(
     app_name: str = "opslens", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session on the cluster that ``spark-submit`` or ``settings`` names."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    """A session on the cluster that ``spark-submit`` or ``settings`` names.
+
+    Both of them take precedence over the :data:`DEFAULT_SETTINGS`.
+    """
+    merged = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

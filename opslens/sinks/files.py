@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from opslens.storage import Location, empty_table
@@ -70,3 +70,17 @@ def write_files(
     writer = rows.write.format(file_format.name).options(**file_format.options)
     writer.partitionBy(*folders).save(path)
     return FileTable(rows.sparkSession, path, rows.schema, file_format)
+
+
+def write_tables(
+    rows: DataFrame, path: str, choice: Column, tables: Mapping[str, Sequence[str]]
+) -> tuple[FileTable, ...]:
+    """Write each row to the subfolder ``table=<choice>``, all in one pass.
+
+    ``tables`` gives the possible choices, each with the columns that are read back from it.
+    """
+    write_files(rows.withColumn("table", choice), path, folders=["table"])
+    return tuple(
+        FileTable(rows.sparkSession, f"{path}/table={name}", rows.select(*columns).schema)
+        for name, columns in tables.items()
+    )

@@ -23,10 +23,20 @@ STAGING_ATTEMPTS = 3
 
 
 class RelationalTable:
-    """A table of a database, created with its ledger ``<name>_loads`` if they are missing."""
+    """A table of a database, created with its ledger ``<name>_loads`` if they are missing.
+
+    Text columns get the database's unbounded type, except those listed in ``column_types``.
+    """
 
     def __init__(
-        self, spark: SparkSession, database: Database, name: str, schema: str, *, split_by: str
+        self,
+        spark: SparkSession,
+        database: Database,
+        name: str,
+        schema: str,
+        *,
+        split_by: str,
+        column_types: str | None = None,
     ):
         self.spark = spark
         self.database = database
@@ -34,6 +44,7 @@ class RelationalTable:
         self.ledger = f"{name}_loads"
         self.schema = StructType.fromDDL(schema)
         self.split_by = split_by
+        self.column_types = column_types
         self._create(self.name)
         if not database.has_table(spark, self.ledger):
             self._execute(f"CREATE TABLE {self.ledger} (load_id VARCHAR(255) NOT NULL PRIMARY KEY)")
@@ -79,7 +90,10 @@ class RelationalTable:
         self._write(empty_table(self.spark, self.schema), table)
 
     def _write(self, rows: DataFrame, table: str) -> None:
-        rows.write.format("jdbc").options(**self.database.options(table)).mode("append").save()
+        writer = rows.write.format("jdbc").options(**self.database.options(table))
+        if self.column_types:
+            writer = writer.option("createTableColumnTypes", self.column_types)
+        writer.mode("append").save()
 
     def _execute(self, sql: str) -> None:
         with self.database.transaction(self.spark) as session:

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opslens.operators.per_key import Folds, fold_per_key, last_per_key
 from opslens.sinks.declared import Schema, as_struct, check_columns
 from opslens.storage import Location
 
@@ -110,3 +113,28 @@ class KeyedTable:
     def _read(self, parts: Sequence[str]) -> DataFrame:
         paths = [f"{self.folder.path}/{part}" for part in parts] or [self.folder.path]
         return self.spark.read.schema(self.schema).parquet(*paths)
+
+
+@dataclass(frozen=True)
+class KeyedLayout:
+    """The definition of a job's keyed table, shared by the job and by whoever reads the table."""
+
+    name: str
+    schema: Schema
+    combine: Combine
+
+    @classmethod
+    def folding(cls, name: str, schema: Schema, keys: Sequence[str], folds: Folds) -> KeyedLayout:
+        """A table in which the rows of a key are added up, or folded otherwise."""
+        return cls(name, schema, partial(fold_per_key, keys=keys, folds=folds))
+
+    @classmethod
+    def keeping_last(
+        cls, name: str, schema: Schema, keys: Sequence[str], order: Sequence[str]
+    ) -> KeyedLayout:
+        """A table in which the last row of a key replaces the others."""
+        return cls(name, schema, partial(last_per_key, keys=keys, order=order))
+
+    def open(self, spark: SparkSession, output: str) -> KeyedTable:
+        """The table within a job's ``output`` folder."""
+        return KeyedTable(spark, f"{output.rstrip('/')}/{self.name}", self.schema, self.combine)

@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.functions.text import portable_name
+from opslens.functions.text import matches, portable_name
 from opslens.sinks.tables import publish
 from opslens.sources.broker import CONNECTOR, BrokerSource, Properties, connection_options
 from opslens.sources.schemas import TOPIC_MESSAGES
@@ -24,8 +24,8 @@ DURABLE_DELIVERY = {"acks": "all", "retries": "3"}
 class TopicSink(Protocol):
     """A place that holds topics."""
 
-    def publish(self, messages: DataFrame, increment: int) -> None:
-        """Add one increment of messages to their topics."""
+    def publish(self, messages: DataFrame, delivery_id: str) -> None:
+        """Add messages to their topics. A repeated ``delivery_id`` marks a replay."""
 
     def source(self, topic: str) -> Source:
         """The source from which another job reads one of the topics."""
@@ -38,16 +38,15 @@ class TopicFolders:
         self.spark = spark
         self.folder = Location(spark, path).create()
 
-    def publish(self, messages: DataFrame, increment: int) -> None:
-        # The increment is first completed in an outbox. Its topics are then moved out one by
+    def publish(self, messages: DataFrame, delivery_id: str) -> None:
+        # The delivery is first completed in an outbox. Its topics are then moved out one by
         # one, and a replay moves whichever are still there.
-        name = f"{increment:012d}"
         outbox = self.folder / "_outbox"
         addressed = messages.withColumn("folder", portable_name(F.col("topic")))
-        publish(addressed, outbox, name, folders=["folder"])
-        for entry in (outbox / name).names():
+        publish(addressed, outbox, delivery_id, folders=["folder"])
+        for entry in (outbox / delivery_id).names():
             topic = (self.folder / entry.removeprefix("folder=")).create()
-            (outbox / name / entry).rename(topic / name)
+            (outbox / delivery_id / entry).rename(topic / delivery_id)
 
     def source(self, topic: str) -> FolderSource:
         folder = self.spark.sql("VALUES (0)").select(portable_name(F.lit(topic))).first()[0]
@@ -74,7 +73,7 @@ class BrokerSink:
         """The options of Spark's Kafka sink."""
         return connection_options(self.servers, {**DURABLE_DELIVERY, **dict(self.properties)})
 
-    def publish(self, messages: DataFrame, increment: int) -> None:
+    def publish(self, messages: DataFrame, delivery_id: str) -> None:
         as_broker_rows(messages).write.format(CONNECTOR).options(**self.options()).save()
 
     def source(self, topic: str) -> BrokerSource:
@@ -82,7 +81,15 @@ class BrokerSink:
 
 
 def as_broker_rows(messages: DataFrame) -> DataFrame:
-    """Messages as Spark's Kafka sink takes them. A ``partition`` column is passed on."""
-    routing = [name for name in ("topic", "partition") if name in messages.columns]
-    key = F.col("record_id").cast("string").alias("key")
-    return messages.select(key, F.col("body").alias("value"), *routing)
+    """Messages as Spark's Kafka sink takes them. A ``partition`` column is passed on.
+
+    A topic name that the broker would refuse gets a stand-in, lest one message block the stream.
+    """
+    topic = F.col("topic")
+    is_legal = matches(topic, r"(?!\.\.?\z)[A-Za-z0-9._-]{1,249}")
+    return messages.select(
+        F.col("record_id").cast("string").alias("key"),
+        F.col("body").alias("value"),
+        F.when(is_legal, topic).otherwise(portable_name(topic)).alias("topic"),
+        *(["partition"] if "partition" in messages.columns else []),
+    )

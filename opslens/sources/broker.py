@@ -33,7 +33,7 @@ def connection_options(servers: str, properties: Properties = ()) -> dict[str, s
 class BrokerSource:
     """A comma list of broker topics, read as one.
 
-    ``start`` applies to a job's first run; later runs resume from its saved progress. Spark keeps
+    ``start`` applies to a stream's first run; later runs resume from its progress. Spark keeps
     a group's positions with that progress, not on the broker, so ``group-offsets`` first starts
     from the earliest record, and specific offsets have to name every partition.
     """
@@ -59,7 +59,8 @@ class BrokerSource:
         }
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        messages = spark.read.format(CONNECTOR).options(**self.options()).load()
+        everything = {**self.options(), "startingOffsets": "earliest"}
+        messages = spark.read.format(CONNECTOR).options(**everything).load()
         return as_records(messages, topic_names(self.topics), schema)
 
     def stream(self, spark: SparkSession, schema: str, group: str) -> DataFrame:

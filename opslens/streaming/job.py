@@ -16,7 +16,8 @@ from opslens.sinks import catalog
 from opslens.sinks.declared import Schema, check_columns
 from opslens.sinks.files import PARQUET, FileFormat, FileTable
 from opslens.sinks.relational import RelationalTable
-from opslens.sinks.tables import AppendTable, Combine, KeyedTable
+from opslens.sinks.tables import AppendTable, KeyedLayout, KeyedTable
+from opslens.sinks.topics import TopicSink
 from opslens.sources.topics import Source
 from opslens.storage import Location, cached
 
@@ -81,8 +82,8 @@ class StreamingJob:
     def append_table(self, name: str, schema: Schema) -> AppendTable:
         return AppendTable(self.spark, self.path(name), schema)
 
-    def keyed_table(self, name: str, schema: Schema, combine: Combine) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, combine)
+    def keyed_table(self, layout: KeyedLayout) -> KeyedTable:
+        return layout.open(self.spark, self.settings.output)
 
     def to_files(
         self,
@@ -96,20 +97,28 @@ class StreamingJob:
         self._start(writer.partitionBy(*folders).option("path", self.path(name)))
         return FileTable(self.spark, self.path(name), stream.schema, file_format)
 
-    def to_keyed_table(self, stream: DataFrame, name: str, combine: Combine) -> KeyedTable:
-        """Merge a stream into the keyed table ``name``. No row is ever too late for this."""
-        table = self.keyed_table(name, stream.schema, combine)
-        self.each_increment(stream, name, table.merge)
+    def to_keyed_table(self, stream: DataFrame, layout: KeyedLayout) -> KeyedTable:
+        """Merge a stream's columns into a keyed table. No row is ever too late for this."""
+        table = self.keyed_table(layout)
+        self.each_increment(stream.select(*table.schema.names), layout.name, table.merge)
         return table
 
     def to_database(self, stream: DataFrame, name: str, table: RelationalTable) -> None:
         """Append a stream to a relational table, each increment in one transaction."""
 
         def load(rows: DataFrame, increment: int) -> None:
-            table.load(rows, load_id=f"{self.settings.group}/{name}/{increment}")
+            table.load(rows, self.delivery_id(name, increment))
 
         self.each_cached_increment(stream, name, load)
 
+    def to_topics(self, stream: DataFrame, name: str, sink: TopicSink) -> None:
+        """Publish a stream of messages, each to the topic it names."""
+
+        def publish(messages: DataFrame, increment: int) -> None:
+            sink.publish(messages, self.delivery_id(name, increment))
+
+        self.each_increment(stream, name, publish)
+
     def to_catalog(self, stream: DataFrame, name: str, table: str) -> None:
         """Append a stream to the catalog table ``database.table``, creating both if missing."""
         database, _, _ = table.rpartition(".")
@@ -150,8 +159,19 @@ class StreamingJob:
         if not self.settings.follow:
             self._wait()
 
+    def delivery_id(self, name: str, increment: int) -> str:
+        """Names an increment of the stream ``name`` to a sink that other jobs write to as well.
+
+        The stream's id is saved with its progress, so a replay has the same name.
+        """
+        [query] = (q for q in self.spark.streams.active if q.name == self._progress(name))
+        return f"{query.id}-{increment:012d}"
+
+    def _progress(self, name: str) -> str:
+        return self.path(f"_progress/{self.settings.group}/{name}")
+
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
-        progress = self.path(f"_progress/{self.settings.group}/{name}")
+        progress = self._progress(name)
         writer = stream.writeStream.queryName(progress).option("checkpointLocation", progress)
         if self.settings.follow:
             return writer.trigger(processingTime=duration_text(self.interval))

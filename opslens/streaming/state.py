@@ -13,16 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.clock import floor_time
-from opslens.operators.per_key import ARRIVAL_ORDER, Folds, fold_per_key, last_per_key
+from opslens.operators.per_key import ARRIVAL_ORDER, Folds
 from opslens.operators.running import running
 from opslens.operators.spans import as_spans, merge_per_bucket, with_run_numbers
-from opslens.sinks.tables import KeyedTable
+from opslens.sinks.tables import KeyedLayout, KeyedTable
 from opslens.storage import cached
 from opslens.streaming.job import IncrementHandler, StreamingJob
 
@@ -44,7 +43,7 @@ def stream_running(
     """
     columns = [*keys, *folds]
     schema = stream.select(*columns).schema
-    state = job.keyed_table(f"{name}_state", schema, partial(fold_per_key, keys=keys, folds=folds))
+    state = job.keyed_table(KeyedLayout.folding(f"{name}_state", schema, keys, folds))
 
     def advance(rows: DataFrame, increment: int) -> None:
         start = state.read()
@@ -73,20 +72,19 @@ def stream_expiring_counts(
     """
     ones = records.select(key, *ARRIVAL_ORDER, F.lit(1).cast("bigint").alias("running_count"))
     schema = ones.drop("record_id").schema
-    newest = partial(last_per_key, keys=[key], order=["arrived_at", "running_count"])
-    state = job.keyed_table(f"{name}_state", schema, newest)
+    newest_last = ["arrived_at", "running_count"]
+    state = job.keyed_table(KeyedLayout.keeping_last(f"{name}_state", schema, [key], newest_last))
     count = {"running_count": F.sum}
 
     def advance(rows: DataFrame, increment: int) -> None:
         fresh = merge_per_bucket(as_spans(rows, "arrived_at", time_to_live), [key], count)
         with cached(_spans_with_carry(fresh, state.read(), key, time_to_live)) as spans:
-            start = spans.select(key, "bucket", F.col("carried").alias("running_count")).dropna(
-                subset="running_count"
-            )
+            continued = spans.where("carried IS NOT NULL")
+            start = continued.select(key, "bucket", F.col("carried").alias("running_count"))
             bucketed = rows.withColumn("bucket", floor_time(F.col("arrived_at"), time_to_live))
             counted = running(bucketed, [key, "bucket"], ARRIVAL_ORDER, count, start=start)
             emit(counted.drop("bucket"), increment)
-            state.replace(newest(_live_counts(spans, key, time_to_live)), increment)
+            state.replace(state.combine(_live_counts(spans, key, time_to_live)), increment)
 
     job.each_cached_increment(ones, name, advance)
     return state

@@ -99,6 +99,11 @@ def test_messages_are_keyed_by_record_and_keep_their_topic(spark):
     assert sent.asDict() == {"key": "7", "value": "text", "topic": "out"}
 
 
+def test_a_topic_that_the_broker_would_refuse_gets_a_stand_in(spark):
+    messages = frame(spark, TOPIC_MESSAGES, [(7, "a/b é", at(0), "text")])
+    assert as_broker_rows(messages).first().topic.startswith("x-a_b__-")
+
+
 def test_the_relay_between_brokers_with_parquet_in_place_of_the_connector(
     spark, fetched, tmp_path, monkeypatch
 ):

@@ -60,7 +60,8 @@ def test_the_api_monitor_fills_all_its_tables(spark, tmp_path, settings):
     assert rows_of(tables.minute_metrics.read()) == [minute]
     assert rows_of(tables.threshold_alerts.read()) == [("timeouts", "a,c,m", at(0), 1)]
     some_counters = {"api_success-2024-02-28": 2, "a-fail-soon": 1, "api-hall-2024-02-28": 1}
-    assert some_counters.items() <= dict(rows_of(tables.counters.read())).items()
+    reopened = monitoring.COUNTERS.open(spark, settings.output)
+    assert some_counters.items() <= dict(rows_of(reopened.read())).items()
 
 
 def test_the_app_monitor_agrees_with_the_separate_jobs(spark, sample_dir, settings):
@@ -82,6 +83,15 @@ def test_the_router_reads_the_listed_topics_and_keeps_visits_and_rejects(
         assert_matches_sql(table.read(), sample_dir, sql)
 
 
+def test_two_jobs_can_publish_to_the_same_topic(spark, tmp_path):
+    sink = TopicFolders(spark, str(tmp_path / "topics"))
+    for name in ("first", "second"):
+        folder = add_file(tmp_path / name / "in", schemas.TOPIC_MESSAGES, [(1, "web", at(0), name)])
+        settings = JobSettings(str(tmp_path / name / "out"))
+        events.relay_topics(spark, FolderSource(folder), settings, sink, prefix="")
+    assert rows_of(sink.read().select("topic", "body")) == [("web", "first"), ("web", "second")]
+
+
 def test_a_line_for_a_minute_that_closed_in_an_earlier_run_is_left_out(spark, tmp_path, settings):
     source = api_source(tmp_path, [f"t={at(0)}", f"t={at(65)}"])
     api_metrics.stream_global_totals(spark, source, settings)
@@ -186,7 +196,7 @@ def test_unusable_orders_and_bad_log_times_are_kept_with_their_reason(spark, tmp
 
     log = FolderSource(add_file(tmp_path / "log", schemas.APP_RECORDS, [(1, at(0), "t=soon")]))
     _, errors = convert_log_times(spark, log, str(tmp_path / "times"))
-    assert rows_of(errors.read()) == [("app_log", 1, "t=soon", "bad_time")]
+    assert rows_of(errors.read()) == [(1, "t=soon", "bad_time")]
 
 
 def test_a_job_with_a_mismatched_sink_does_not_start(spark, sample_dir, settings):

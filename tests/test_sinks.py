@@ -66,10 +66,10 @@ def test_topic_folders_finish_an_interrupted_publication(spark, tmp_path, monkey
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
         patch.setattr(Location, "rename", rename_until_crash)
-        topics.publish(messages, 0)
+        topics.publish(messages, "first")
     assert topics.read().count() == 2
-    topics.publish(messages, 0)
-    topics.publish(messages, 0)
+    topics.publish(messages, "first")
+    topics.publish(messages, "first")
     assert rows_of(topics.read()) == rows
     assert rows_of(topics.source("a b=é").read(spark, MESSAGES)) == [(2, at(2), "body 2")]
 
