@@ -16,8 +16,9 @@ from opslens.storage import materialize
 
 MODEL_SCHEMA = "service string, hour int, expected_calls double"
 
+# A burst exceeds this multiple of the hour's typical count by this many Poisson deviations.
+BURST_FACTOR = 2
 BURST_DEVIATIONS = 3
-"""A count this many Poisson deviations above the hour's typical count is taken for a burst."""
 
 
 def hourly_calls(api_records: DataFrame) -> DataFrame:
@@ -38,20 +39,25 @@ class TrafficBaseline:
     def fit(cls, hourly: DataFrame, days: Sequence[date]) -> TrafficBaseline:
         """Learn from the :func:`hourly_calls` of ``days``, and from no others.
 
-        A few days of one service are noisy and may hold a burst or an outage. So all services
-        together give the shape of a day, which is scaled to each service's volume. That estimate
-        then votes with the service's own counts of the hour, and the median wins: a one-off is
-        outvoted, while a peak that the service has every day is kept.
+        A few days of one service are noisy. So all services together give the traffic of each
+        hour, leaving out single services' bursts and leaning to the busier days, which had no
+        outage. A service's share of that then votes with its own counts of the hour, and the
+        median wins: a one-off is outvoted, while a peak that the service has every day is kept.
         """
         if not days:
             raise ValueError("a baseline needs at least one day to learn from")
-        hours = _counts_per_hour(hourly, days).withColumn("calm", _mean_without_bursts("counts"))
-        # At most 24 rows.
-        shape = F.broadcast(hours.groupBy("hour").agg(F.sum("calm").alias("weight")))
+        hours = _counts_per_hour(hourly, days).withColumn("calm", _without_bursts("counts"))
+        calm = [F.col("calm")[index] for index in range(len(days))]
+        day_totals = F.sort_array(F.array(*(F.sum(count) for count in calm)))
+        all_services = hours.groupBy("hour").agg(
+            day_totals[len(days) // 2].alias("normal_total"), F.sum(sum(calm)).alias("calm_total")
+        )
         whole_day = Window.partitionBy("service")
-        share = F.col("weight") / F.sum("weight").over(whole_day)
-        volume = F.sum("calm").over(whole_day)
-        pooled = hours.join(shape, "hour").withColumn("pooled", share * volume)
+        share = F.try_divide(F.sum(sum(calm)).over(whole_day), F.sum("calm_total").over(whole_day))
+        # At most 24 rows are broadcast.
+        pooled = hours.join(F.broadcast(all_services), "hour").withColumn(
+            "pooled", F.zeroifnull(share) * F.col("normal_total")
+        )
         votes = F.sort_array(F.array_append("counts", F.col("pooled")))
         median = (votes[len(days) // 2] + votes[(len(days) + 1) // 2]) / 2
         return cls(pooled.select("service", "hour", F.round(median, 6).alias("expected_calls")))
@@ -76,19 +82,18 @@ class TrafficBaseline:
 
 
 def _counts_per_hour(hourly: DataFrame, days: Sequence[date]) -> DataFrame:
-    """For each service and all 24 hours, the sorted ``counts`` of the days, zeros included."""
+    """For each service and all 24 hours, the ``counts`` of the days, zeros included."""
     cells = hourly.where(F.col("day").isin(*days)).select(
         "service", "day", F.col("hour").alias("seen_hour"), "calls"
     )
     every_hour = cells.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     calls = F.when(F.col("hour") == F.col("seen_hour"), F.col("calls")).otherwise(0)
     counts = [F.sum(F.when(F.col("day") == day, calls).otherwise(0.0)) for day in days]
-    return every_hour.groupBy("service", "hour").agg(F.sort_array(F.array(*counts)).alias("counts"))
+    return every_hour.groupBy("service", "hour").agg(F.array(*counts).alias("counts"))
 
 
-def _mean_without_bursts(sorted_counts: str) -> Column:
-    day_count = F.size(sorted_counts)
-    typical = F.get(sorted_counts, ((day_count - 1) / 2).cast("int"))
-    ceiling = typical + BURST_DEVIATIONS * F.sqrt(typical + 1)
-    total = F.aggregate(sorted_counts, F.lit(0.0), lambda sum_, n: sum_ + F.least(n, ceiling))
-    return total / day_count
+def _without_bursts(counts: str) -> Column:
+    """The counts, with the lower median in place of each burst."""
+    typical = F.get(F.sort_array(counts), ((F.size(counts) - 1) / 2).cast("int"))
+    ceiling = BURST_FACTOR * typical + BURST_DEVIATIONS * F.sqrt(typical + 1)
+    return F.transform(counts, lambda count: F.when(count > ceiling, typical).otherwise(count))

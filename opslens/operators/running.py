@@ -97,6 +97,7 @@ def _with_slices(
         .toDF(*cut_keys, "_cuts")
     )
     same_key = [F.col(key).eqNullSafe(F.col(cut_key)) for key, cut_key in zip(keys, cut_keys)]
+    # slice_rows follows from the counted rows, so there are about MAX_SLICES cut points at most.
     joined = rows.join(F.broadcast(cuts), same_key, "left")
     sliced = joined.withColumns({"_position": position, "_slice": F.lit(0)})
 

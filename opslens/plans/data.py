@@ -11,7 +11,7 @@ from opslens.session import is_local
 from opslens.sources import schemas
 from opslens.sources.database import Database
 from opslens.sources.topics import FolderSource
-from opslens.storage import scratch_folder
+from opslens.storage import local_folder, scratch_folder
 from opslens.streaming.job import JobSettings
 
 TABLES = {
@@ -66,9 +66,11 @@ def session_database(spark: SparkSession) -> Database:
     )
     if url:
         return Database(url, user, password)
-    folder = urlparse(scratch_folder(spark, "database"))
-    if not is_local(spark) or folder.scheme != "file":
+    if not is_local(spark):
         raise RuntimeError(f"set {DATABASE_SETTINGS}.url to a database that all executors reach")
+    folder = urlparse(scratch_folder(spark, "database"))
+    if folder.scheme != "file":
+        folder = urlparse(local_folder(spark, "database"))
     # Keep Derby's log out of the working directory, and do not sync a throw-away database.
     properties = {"stream.error.file": f"{folder.path}/derby.log", "system.durability": "test"}
     for name, value in properties.items():

@@ -65,11 +65,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     single machine may leave that unset, and then gets a folder in the temporary directory.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
-        shared = f"file://{tempfile.gettempdir()}"
-    own_folder = (Location(spark, shared) / f"opslens-{label}-{uuid.uuid4().hex}").create()
+    return _new_folder(Location(spark, shared), label) if shared else local_folder(spark, label)
+
+
+def local_folder(spark: SparkSession, label: str) -> str:
+    """Scratch space on this machine's disk, which will do only for a local session."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
+    return _new_folder(Location(spark, f"file://{tempfile.gettempdir()}"), label)
+
+
+def _new_folder(parent: Location, label: str) -> str:
+    """Only the folder made here is removed at exit, never ``parent``."""
+    own_folder = (parent / f"opslens-{label}-{uuid.uuid4().hex}").create()
     own_folder._file_system.deleteOnExit(own_folder._hadoop_path)
     return own_folder.uri()
 

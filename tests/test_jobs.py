@@ -15,7 +15,7 @@ from opslens.jobs import api_metrics, archive, calls, events, late_lines, monito
 from opslens.jobs.log_tables import convert_log_times
 from opslens.jobs.orders import enrich_orders
 from opslens.operators.alerts import Thresholds
-from opslens.plans.data import topic
+from opslens.plans.data import session_database, topic
 from opslens.plans.expected import expected_sql
 from opslens.session import shuffle_partitions
 from opslens.sinks.declared import SinkDeclaration, SinkMismatchError
@@ -269,3 +269,14 @@ def test_streams_get_a_partition_per_core_unless_the_session_says_otherwise(spar
 def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_folder(spark, "test").startswith(f"file:{shared}/")
+
+
+def test_a_cluster_must_name_its_shared_folder_and_its_database(spark, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(session.sparkContext, "master", "spark://cluster.example:7077")
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(session.conf, "get", lambda name, default: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session, "test")
+    with pytest.raises(RuntimeError, match="spark.opslens.database.url"):
+        session_database(session)

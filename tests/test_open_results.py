@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 
 from opslens.models.traffic import TrafficBaseline
@@ -138,6 +139,22 @@ def test_the_traffic_baseline_keeps_daily_peaks_and_ignores_bursts_and_other_day
     assert all(calls == pytest.approx(100, rel=0.1) for calls in expected.values())
 
 
+@pytest.mark.parametrize("volume", [1, 30, 10_000])
+@pytest.mark.parametrize("outage_day", [0, 1])
+def test_the_traffic_baseline_beats_yesterday_despite_an_outage(spark, volume, outage_day):
+    days, noise = [date(2024, 1, n) for n in (1, 2, 3)], np.random.default_rng(7)
+    rhythm = 1.1 - np.cos(np.arange(24) * np.pi / 12)
+    rates = volume * noise.uniform(0.3, 2, (40, 1, 1)) * np.tile(rhythm, (3, 1))
+    rates[:, outage_day, 10] *= 0.7
+    calls = noise.poisson(rates)
+    calls[3, 0, 5] += 3000
+    rows = [(f"s{s:02}", days[d], h, int(n)) for (s, d, h), n in np.ndenumerate(calls) if n]
+    hourly = frame(spark, "service string, day date, hour int, calls bigint", rows)
+    expected = [row[2] for row in rows_of(TrafficBaseline.fit(hourly, days[:2]).expectations)]
+    yesterday, today = calls[:, 1].ravel(), calls[:, 2].ravel()
+    assert np.abs(today - expected).sum() < 0.9 * np.abs(today - yesterday).sum()
+
+
 def area_under_curve(outcomes: list[tuple[bool, float]]) -> float:
     passed = sorted(score for failed, score in outcomes if not failed)
     wins = [bisect_left(passed, s) + bisect_right(passed, s) for failed, s in outcomes if failed]
