@@ -18,7 +18,8 @@ from opslens.operators.alerts import Thresholds
 from opslens.plans.data import session_database, topic
 from opslens.plans.expected import expected_sql
 from opslens.session import shuffle_partitions
-from opslens.sinks.declared import SinkDeclaration, SinkMismatchError
+from opslens.sinks.declared import SinkDeclaration, SinkMismatchError, as_struct
+from opslens.sinks.files import FileTable
 from opslens.sinks.topics import TopicFolders
 from opslens.sources import schemas
 from opslens.sources.positions import StartPosition
@@ -227,28 +228,37 @@ def test_a_failing_stream_stops_the_others(spark, tmp_path):
     assert not [query for query in spark.streams.active if following.output in query.name]
 
 
-def test_a_following_job_takes_up_new_files_until_it_is_stopped(spark, tmp_path):
-    source = api_source(tmp_path, ["t=1&err_no=500"])
-    following = JobSettings(str(tmp_path / "out"), follow=True, interval=timedelta(seconds=0.2))
-    session = spark.newSession()
+def test_following_jobs_pass_new_files_along_a_chain_until_they_are_stopped(spark, tmp_path):
+    session, topics = spark.newSession(), TopicFolders(spark, str(tmp_path / "topics"))
+    log = FolderSource(add_file(tmp_path / "in", schemas.APP_RECORDS, []))
+    publishing, counting = (
+        JobSettings(str(tmp_path / name), follow=True, interval=timedelta(seconds=0.2))
+        for name in ("publishing", "counting")
+    )
+    report = FileTable(spark, f"{counting.output}/report", as_struct("m string, call_count bigint"))
 
-    def wait_for_increment(number: int) -> None:
-        commit = tmp_path / f"out/_progress/default/line_alerts/commits/{number}"
+    def wait_until(condition) -> None:
         deadline = time.monotonic() + 120
-        while not commit.exists():
-            assert time.monotonic() < deadline and not job.done()
-            time.sleep(0.1)
+        while not condition():
+            assert not [job.result() for job in jobs if job.done()]
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
 
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(monitoring.alert_on_api_errors, session, source, following)
+        jobs = [
+            pool.submit(calls.publish_app_log_as_json, session, log, publishing, topics, "calls"),
+            pool.submit(calls.query_calls, session, topics.source("calls"), counting, table="a.b"),
+        ]
         try:
-            wait_for_increment(0)
-            api_source(tmp_path, ["t=2&err_no=500"], first_id=1)
-            wait_for_increment(1)
+            wait_until(lambda: len(session.streams.active) == 4)
+            for second in (0, 1, 70):
+                record = (second, at(second), f"t={at(second)}&method=get")
+                add_file(tmp_path / "in", schemas.APP_RECORDS, [record])
+            wait_until(lambda: report.read().count())
         finally:
             for query in session.streams.active:
                 query.stop()
-    assert rows_of(job.result().read().select("alert_time")) == [("1",), ("2",)]
+    assert rows_of(jobs[1].result().read()) == [("get", at(0), 2)]
 
 
 def test_streams_get_a_partition_per_core_unless_the_session_says_otherwise(spark, tmp_path):
