@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from opslens.sinks.topics import TopicSink
 from opslens.sources.topics import Source
 from opslens.storage import Location, cached
 
+log = logging.getLogger(__name__)
+
 IncrementHandler = Callable[[DataFrame, int], None]
 
 
@@ -69,6 +72,7 @@ class StreamingJob:
         try:
             if error_type is None:
                 self._wait()
+                self._warn_of_late_records()
         finally:
             for query in self._queries:
                 query.stop()
@@ -185,3 +189,9 @@ class StreamingJob:
         is_over = any if self.settings.follow else all
         while self._queries and not is_over([query.awaitTermination(1) for query in self._queries]):
             pass
+
+    def _warn_of_late_records(self) -> None:
+        for query in self._queries:
+            states = (state for done in query.recentProgress for state in done.stateOperators)
+            if any(state.numRowsDroppedByWatermark for state in states):
+                log.warning("%s left out records whose window had already closed", query.name)

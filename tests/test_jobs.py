@@ -93,12 +93,21 @@ def test_two_jobs_can_publish_to_the_same_topic(spark, tmp_path):
     assert rows_of(sink.read().select("topic", "body")) == [("web", "first"), ("web", "second")]
 
 
-def test_a_line_for_a_minute_that_closed_in_an_earlier_run_is_left_out(spark, tmp_path, settings):
+def test_a_line_for_a_closed_minute_is_left_out_with_a_warning(spark, tmp_path, settings, caplog):
     source = api_source(tmp_path, [f"t={at(0)}", f"t={at(65)}"])
     api_metrics.stream_global_totals(spark, source, settings)
+    assert "already closed" not in caplog.text
     api_source(tmp_path, [f"t={at(1)}", f"t={at(61)}", f"t={at(125)}"], first_id=2)
     totals = api_metrics.stream_global_totals(spark, source, settings).read()
     assert rows_of(totals.select("window_start", "call_count")) == [(at(0), 1), (at(60), 2)]
+    assert "already closed" in caplog.text
+
+
+def test_a_minute_before_1970_counts_as_closed(spark, tmp_path, settings, caplog):
+    source = api_source(tmp_path, ["t=1970-01-01 07:59:59", "t=1970-01-01 08:00:00", f"t={at(0)}"])
+    totals = api_metrics.stream_global_totals(spark, source, settings).read()
+    assert rows_of(totals.selectExpr("string(window_start)")) == [("1970-01-01 08:00:00",)]
+    assert "already closed" in caplog.text
 
 
 def test_expired_counts_leave_the_state(spark, tmp_path, settings):
