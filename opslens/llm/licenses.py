@@ -49,11 +49,19 @@ EQUIVALENT_WORDS = {
     "wilful": "willful",
     "&": "and",
 }
+EQUIVALENT_PHRASES = {
+    "copyright owner": "copyright holder",
+    "no derivatives": "noderivatives",
+    "non commercial": "noncommercial",
+    "non infringement": "noninfringement",
+    "share alike": "sharealike",
+    "sub license": "sublicense",
+}
 
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*|&")
 _COPYRIGHT_LINE = re.compile(r"\W*(?:copyright\s*(?:\(c\)|©|\d|[<\[{]y)|(?:\(c\)|©)\s*\d{4}|©)")
 _TITLE_LINE = re.compile(r"\W*(?:[\w-]+ ){1,3}licen[sc]e(?: \([\w-]+\))?\W*")
-_RIGHTS_RESERVED = "allrightsreserved"
+_RIGHTS_RESERVED = "all rights reserved"
 _SPELLINGS = EQUIVALENT_WORDS | {f"{number}.0": str(number) for number in range(10)}
 
 
@@ -62,8 +70,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     ``licenses`` lists all that were found, and ``license`` and ``category`` give the most
     restrictive of them, or null. Each match has its ``line`` (from 0), its ``scope`` and the
-    ``license``. A null or empty text has none. Rows that agree in ``doc_id`` (null or not) and text
-    are one document, and other columns are ignored.
+    ``license``. If the document matches as a whole, its parts are not reported. A null or empty
+    text has none. Rows that agree in ``doc_id`` (null or not) and text are one document, and other
+    columns are ignored.
 
     Args:
         known: ``license``, ``category`` and ``text``, a row per wording; by default the built-in
@@ -80,21 +89,23 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     digests = materialize(digests.distinct(), "licenses")
     joined = lookup_join(units, digests, "digest", "left", spread_by="doc_id")
 
-    def if_matched(*columns):
-        return F.when(F.col("license").isNotNull(), F.struct(*columns))
-
     position = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
     severity = F.coalesce(F.nullifzero(position), F.lit(len(CATEGORIES) + 1))
+    match = F.struct(severity, "license", "category", "line", "scope")
+    entire = F.filter("found", lambda one: one["scope"] == "document")
     found = (
         joined.where("license IS NOT NULL OR scope = 'document'")
         .groupBy("doc_id", "text_hash")
-        .agg(
-            F.max(if_matched(severity, "license", "category")).alias("strictest"),
-            F.sort_array(F.collect_set(if_matched("line", "scope", "license"))).alias("matches"),
-        )
+        .agg(F.collect_set(F.when(F.col("license").isNotNull(), match)).alias("found"))
+        .withColumn("found", F.when(F.size(entire) > 0, entire).otherwise(F.col("found")))
+    )
+    return found.selectExpr(
+        "doc_id",
+        "array_max(found).license AS license",
+        "array_max(found).category AS category",
+        "sort_array(array_distinct(found.license)) AS licenses",
+        "sort_array(transform(found, one -> struct(one.line, one.scope, one.license))) AS matches",
     )
-    licenses = F.sort_array(F.array_distinct("matches.license")).alias("licenses")
-    return found.select("doc_id", "strictest.license", "strictest.category", licenses, "matches")
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
@@ -103,14 +114,14 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
 
 
 def canonical_line(line: str) -> str:
-    """The words of a line in one case and spelling, with nothing between them.
+    """The words of a line in one case and spelling.
 
-    Leaving out the gaps also equates ``non-commercial`` with ``noncommercial``. Of a copyright line
-    only a reservation of all rights remains, and of a title such as ``MIT License`` nothing.
+    Of a copyright line only a reservation of all rights remains, and of a title such as
+    ``MIT License`` nothing.
     """
     line = unicodedata.normalize("NFKC", line).casefold()
     words = _TOKEN.findall(line)
-    canonical = "".join(map(_SPELLINGS.get, words, words))
+    canonical = " ".join(map(_SPELLINGS.get, words, words))
     if _COPYRIGHT_LINE.match(line):
         return _RIGHTS_RESERVED if _RIGHTS_RESERVED in canonical else ""
     return "" if _TITLE_LINE.fullmatch(line) and "under" not in words else canonical
@@ -138,11 +149,13 @@ def canonical_texts(text: str) -> Iterator[tuple[int, str, str]]:
 
 def _joined(lines: dict[int, str]) -> str:
     """Next to other text, a reservation of rights belongs to the copyright lines."""
-    wording = "".join(line for line in lines.values() if line != _RIGHTS_RESERVED)
+    wording = " ".join(line for line in lines.values() if line != _RIGHTS_RESERVED)
     return wording or (_RIGHTS_RESERVED if lines else "")
 
 
 def _digest(canonical: str) -> bytes:
+    for phrase, standard in EQUIVALENT_PHRASES.items():
+        canonical = canonical.replace(phrase, standard)
     return xxhash.xxh3_128_digest(canonical.encode())
 
 
