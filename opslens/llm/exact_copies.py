@@ -93,7 +93,8 @@ class TextIndex:
     def directory(self) -> Directory:
         if not (version := self._version()):
             return Directory([Bucket(0, 0)])
-        stored = self._spark.read.schema(_BUCKETS).parquet(f"{self._folder.path}/directory{version}")
+        folder = self._folder / f"directory{version}"
+        stored = self._spark.read.schema(_BUCKETS).parquet(folder.path)
         return Directory([Bucket(*row) for row in stored.collect()])
 
     def entries(self) -> DataFrame:
@@ -125,8 +126,8 @@ class TextIndex:
         tallies = added.union(stored).mapInArrow(tally, f"{_TALLIES}, bucket long")
         owned = tallies.repartition("bucket").sortWithinPartitions("key")
         entries = map_rows(owned, _chained, f"{_TALLIES}, bucket long")
-        entries = entries.withColumn("sha256", F.sha2("text", 256))
-        entries.write.parquet(f"{self._folder.path}/{pages}", partitionBy="bucket", compression="zstd")
+        writer = entries.withColumn("sha256", F.sha2("text", 256)).write.partitionBy("bucket")
+        writer.parquet((self._folder / pages).path, compression="zstd")
         self._publish(directory)
 
     def look_up(self, docs: DataFrame) -> DataFrame:
@@ -155,7 +156,8 @@ class TextIndex:
         even_depth = math.ceil(total / key_share / self._bucket_bytes).bit_length()
         depth = min(MAX_DEPTH, max(directory.depth, even_depth + 2))
         loads = np.zeros(1 << depth, np.int64)
-        for slot, load in sizes.groupBy(F.shiftright("key", KEY_BITS - depth)).sum("size").collect():
+        by_slot = sizes.groupBy(F.shiftright("key", KEY_BITS - depth))
+        for slot, load in by_slot.sum("size").collect():
             loads[slot] = load
 
         waiting = list(touched)
@@ -214,8 +216,8 @@ def _without_copies(batch: pa.RecordBatch) -> pa.Table:
     numbered = pa.table(batch).drop_columns("text").append_column("number", coded.indices)
     folds = [("key", "min"), ("keep_id", "max"), ("group_size", "sum")]
     tallies = numbered.group_by("number", use_threads=False).aggregate(folds).sort_by("number")
-    columns = [tallies["key_min"], coded.dictionary, tallies["keep_id_max"], tallies["group_size_sum"]]
-    return pa.table(columns, batch.schema.names)
+    key, keep_id, group_size = (tallies[f"{name}_{fold}"] for name, fold in folds)
+    return pa.table([key, coded.dictionary, keep_id, group_size], batch.schema.names)
 
 
 def _chained(tallies: Iterator[tuple]) -> Iterator[tuple]:

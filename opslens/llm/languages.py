@@ -49,7 +49,7 @@ _MARGIN_SHARPNESS = 4.0
 
 @dataclass(frozen=True)
 class Tournament:
-    """A machine for each two ``labels``, in the order of ``combinations``, positive for the first."""
+    """A machine for each of the ``combinations`` of two ``labels``, positive for the first."""
 
     labels: Sequence[str]
     weights: np.ndarray
@@ -115,7 +115,7 @@ def fit_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``lang_pred``, ``family`` and ``score``, from its text alone.
+    """Per row of ``docs``: ``doc_id``, ``lang_pred``, ``family`` and ``score``, by text alone.
 
     A null text, a text without a letter, and any text under a model that learned no language, is
     ``und`` with no family and a score of 0. Repeated rows and null ids come back as they are, and

@@ -53,7 +53,8 @@ def drop_common_lines(
 
     @F.pandas_udf("binary")
     def without_lines(texts: pd.Series, doomed: pd.Series) -> pd.Series:
-        return pd.Series([_kept_lines(*pair, min_chars) for pair in zip(texts, doomed)], dtype=object)
+        kept = [_kept_lines(text, hashes, min_chars) for text, hashes in zip(texts, doomed)]
+        return pd.Series(kept, dtype=object)
 
     identified = docs.where("doc_id IS NOT NULL").select(doc_id(), text_bytes())
     sightings = map_rows(identified, sightings_in, "doc_id long, hashes array<binary>")
@@ -67,10 +68,12 @@ def drop_common_lines(
     )
 
     rows = docs.select(whole_row(), doc_id()).join(doomed.hint("shuffle_hash"), "doc_id", "left")
-    rows = rows.withColumn("text", F.col("_row.text"))
-    is_changed = F.col("doomed").isNotNull()
-    kept = without_lines(F.when(is_changed, F.col("text").cast("binary")), "doomed")
-    rows = rows.withColumns({"kept": kept.cast("string"), "n_lines": _line_feeds(text_or_empty()) + 1})
+    text_to_change = F.when(F.col("doomed").isNotNull(), F.col("text").cast("binary"))
+    rows = (
+        rows.withColumn("text", F.col("_row.text"))
+        .withColumn("kept", without_lines(text_to_change, "doomed").cast("string"))
+        .withColumn("n_lines", _line_feeds(text_or_empty()) + 1)
+    )
     results = {
         "text": F.coalesce(F.substr("kept", F.lit(2)), "text"),
         "n_lines": F.col("n_lines"),
@@ -111,7 +114,8 @@ def _largest_ids_first(sightings: DataFrame, batches: int) -> list[DataFrame]:
     shares = [number / batches for number in range(batches)]
     cuts = sightings.agg(F.percentile_approx("doc_id", shares, 100)).first()[0] or []
     bounds = sorted({-(2**63), *cuts[1:], 2**63}, reverse=True)
-    return [sightings.where(F.col("doc_id").between(low, high - 1)) for high, low in pairwise(bounds)]
+    spans = (F.col("doc_id").between(low, high - 1) for high, low in pairwise(bounds))
+    return [sightings.where(span) for span in spans]
 
 
 def _kept_lines(text: bytes | None, doomed: list[bytes] | None, min_chars: int) -> bytes | None:

@@ -25,7 +25,7 @@ _MIX_ORDER = ["finish", *_QUEUE_ORDER]
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source`` with a ``weight`` from ``cycle``, dealt out by code point with null last."""
     sources = docs.select("source").distinct().withColumn("source_key", _source_key())
-    ranked = sorted_sums(sources.withColumn("rank", F.lit(1).cast("long")), ["source_key"], ["rank"])
+    ranked = sorted_sums(sources.selectExpr("*", "1L AS rank"), ["source_key"], ["rank"])
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
     turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
     return ranked.select("source", F.get(weights, turn).alias("weight"))

@@ -200,12 +200,15 @@ def _links(
         .withColumn("is_alone", F.expr("low = high AND low_tile = high_tile"))
         .where(f"low_tile < {low_tiles_met} AND (low < high OR low_tile <= high_tile)")
         .where("NOT (is_alone AND is_probe)")
-        .selectExpr("digest", "xxhash64(low, high, low_tile, high_tile) AS task", "is_alone", "is_probe")
+        .withColumn("task", F.array("low", "high", "low_tile", "high_tile"))
+        .select("digest", "task", "is_alone", "is_probe")
     )
-    loads = trips.join(members, "digest").select(
-        "task", "is_alone", "is_probe", "digest", "node", "copies", "n_shingles", "shared"
+    loads = (
+        trips.join(members, "digest")
+        .select("task", "is_alone", "is_probe", "digest", "node", "copies", "n_shingles", "shared")
+        .repartition("task")
+        .sortWithinPartitions("task", "is_probe", "n_shingles", "digest")
     )
-    loads = loads.repartition("task").sortWithinPartitions("task", "is_probe", "n_shingles", "digest")
     return materialize(map_rows(loads, partial(_join_tiles, threshold=threshold), _LINKS), "links")
 
 

@@ -167,8 +167,8 @@ def _suspect_segments(block: pa.Table, counts_of: CountsOf, width: int, hot_coun
         is_first, is_hot = _first_of_equals(texts), counts[some] > hot_count
         copies.append(some[~is_first])
 
-        whole, texts = some[is_first & ~is_hot], texts.filter(is_first & ~is_hot)
-        found.append(segments(anchors[whole], doc_ids[whole], starts[whole], n_windows[whole], texts))
+        cool, texts = some[is_first & ~is_hot], texts.filter(is_first & ~is_hot)
+        found.append(segments(anchors[cool], doc_ids[cool], starts[cool], n_windows[cool], texts))
 
         hot = some[is_first & is_hot]
         singles, owners = ranges(starts[hot], n_windows[hot]), doc_ids[hot].repeat(n_windows[hot])

@@ -131,7 +131,7 @@ class _BlindTries:
         return np.delete(rows, chosen), np.delete(places, chosen)
 
     def _descend(self, rows: np.ndarray, places: np.ndarray, until: np.ndarray) -> np.ndarray:
-        """Follow each row's bits down to a leaf, or to a node that branches at ``until`` or later."""
+        """Follow each row's bits to a leaf, or to a node that branches at ``until`` or later."""
         places, moving = places.copy(), np.arange(len(rows))
         while len(moving):
             nodes = self._slots[places[moving]]
