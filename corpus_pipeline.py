@@ -2,9 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 
-``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Each stage works on all that the one
-before it kept, and all but the last return the columns they are given. Rows with nulls, repeated
-rows and empty tables are treated as the stage's operator describes.
+``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Each stage works on all that the
+one before it kept, and all but the last return the columns they are given. Rows with nulls,
+repeated rows and empty tables are treated as the stage's operator describes.
 """
 
 from __future__ import annotations
