@@ -3,8 +3,9 @@
 1. Shingles are counted over the whole corpus and each set is ordered rarest first. Two similar sets
    must share a token of their prefixes, so a text whose prefix is all its own has no links. That
    settles most texts; of the others only the shared shingles are kept.
-2. A set joins the *cell* of one of its prefix tokens, on which near copies mostly agree. Cells are
-   cut into *tiles* of bounded size, and two cells meet only if their prefixes share a token.
+2. A set joins the *cell* of one of its prefix tokens, on which near copies mostly agree, and a cell
+   moves in with the largest one near it. Cells are cut into *tiles* of bounded size, and two cells
+   meet only if their prefixes share a token.
 3. Each pair of tiles is a task for :mod:`opslens.llm.set_join`. It returns a count of links per set
    and a spanning forest, never the pairs, and the forests are merged into components.
 
@@ -75,10 +76,12 @@ def find_near_copies(
         _SETS,
     )
     sets, documents = materialize(sets, "sets"), materialize(blocks.documents, "copies")
+    candidates = sets.where("cell IS NOT NULL")
+    members = materialize(_in_merged_cells(candidates.drop("shared")), "cells")
     copies = documents.select("digest", "copies").distinct()
-    members = sets.where("cell IS NOT NULL").join(copies, "digest")
+    contents = candidates.drop("cell", "prefix").join(copies, "digest")
 
-    join = partial(_links, threshold=fraction, tile_sets=tile_sets)
+    join = partial(_links, contents=contents, threshold=fraction, tile_sets=tile_sets)
     links = join(members, _cells_that_meet(members)) if count_links else _spanning(members, join)
     roots = smallest_reachable(links.select("node", "root"))
     texts = (
@@ -149,6 +152,20 @@ def _ordered_sets(
     )
 
 
+def _in_merged_cells(members: DataFrame) -> DataFrame:
+    """Move each cell into the one that has most sets on any of its prefix tokens.
+
+    Otherwise the stragglers of a large group form many small cells, to each of which the whole
+    group would have to travel.
+    """
+    entries = members.select(F.explode("prefix").alias("token"), "cell")
+    lists = entries.groupBy("token", "cell").count()
+    leaders = lists.groupBy("token").agg(F.max(F.struct("count", "cell")).alias("leader"))
+    moves = lists.join(leaders, "token").groupBy("cell").agg(F.max("leader").alias("leader"))
+    moved = spread_join(members, moves, "cell", spread_by="digest")
+    return moved.withColumn("cell", F.col("leader.cell")).drop("leader")
+
+
 def _cells_that_meet(members: DataFrame) -> DataFrame:
     """The cells ``low <= high`` that share a prefix token; a list has one entry per cell."""
     lists = members.select(F.explode("prefix").alias("token"), "cell").distinct()
@@ -177,6 +194,7 @@ def _spanning(members: DataFrame, join: partial[DataFrame]) -> DataFrame:
 def _links(
     members: DataFrame,
     pairs: DataFrame,
+    contents: DataFrame,
     threshold: Fraction,
     tile_sets: int,
     first_tile_only: bool = False,
@@ -204,7 +222,7 @@ def _links(
         .select("digest", "task", "is_alone", "is_probe")
     )
     loads = (
-        trips.join(members, "digest")
+        trips.join(contents, "digest")
         .select("task", "is_alone", "is_probe", "digest", "node", "copies", "n_shingles", "shared")
         .repartition("task")
         .sortWithinPartitions("task", "is_probe", "n_shingles", "digest")
