@@ -34,6 +34,16 @@ def lookup_join(
     return salted.join(replicas, [key, "_salt"], how).drop("_salt")
 
 
+def rows_with_keys_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with some row of ``keys`` in all its columns, null equalling null.
+
+    If Spark knows ``keys`` to be small, it broadcasts them, and ``rows`` are not shuffled.
+    """
+    wanted = keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns))
+    same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns]
+    return rows.join(wanted, same, "left_semi")
+
+
 def as_of_join(
     facts: DataFrame, versions: DataFrame, key: str, time: str, tie_break: str
 ) -> DataFrame:

@@ -1,9 +1,9 @@
 """Parquet tables that take numbered increments, each wholly and only once.
 
 After a failure Spark hands a stream's last increment to its sinks again, under the same number.
-An increment is therefore written under a hidden name and published by one rename to a name that
-carries its number. Readers never see half of it, and a replay finds the name taken. Like Spark's
-own stream progress, this needs a file system that renames atomically, and one writer per table.
+An increment therefore becomes visible by one rename that also records its number: of its folder,
+or of a manifest that lists it. Readers never see half of it, and a replay is recognised. Like
+Spark's own stream progress, this needs a file system that renames atomically.
 """
 
 from __future__ import annotations
@@ -11,16 +11,21 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opslens.operators.joins import rows_with_keys_of
 from opslens.operators.per_key import Folds, fold_per_key, last_per_key
 from opslens.sinks.declared import Schema, as_struct, check_columns
+from opslens.sinks.parts import Part, PartTable, Periods
 from opslens.storage import Location
 
 Combine = Callable[[DataFrame], DataFrame]
 
+INCREMENTS_PER_SHELF = 1440
+"""A day of one-minute increments."""
+
 
 def publish(rows: DataFrame, parent: Location, name: str, folders: Sequence[str] = ()) -> None:
     """Write ``rows`` as the folder ``name`` of ``parent``, unless that folder is there already."""
@@ -32,7 +37,10 @@ def publish(rows: DataFrame, parent: Location, name: str, folders: Sequence[str]
 
 
 class AppendTable:
-    """An append-only table. Any Parquet reader can read its folder."""
+    """An append-only table. Any Parquet reader can read its folder.
+
+    Increments lie in ``shelf=<n>/increment=<number>``, so no folder grows with the table's age.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self.spark = spark
@@ -40,21 +48,28 @@ class AppendTable:
         self.schema = as_struct(schema)
 
     def append(self, rows: DataFrame, increment: int) -> None:
-        publish(check_columns(rows, self.schema), self.folder, f"increment={increment}")
+        publish(check_columns(rows, self.schema), self._shelf(increment), f"increment={increment}")
 
     def read(self, increment: int | None = None) -> DataFrame:
         """All rows, or those of one increment."""
-        folder = self.folder if increment is None else self.folder / f"increment={increment}"
+        folder = self.folder
+        if increment is not None:
+            folder = self._shelf(increment) / f"increment={increment}"
         return self.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names)
 
+    def _shelf(self, increment: int) -> Location:
+        return self.folder / f"shelf={increment // INCREMENTS_PER_SHELF}"
+
 
-class KeyedTable:
+class KeyedTable(PartTable):
     """A table with one row per key, into which increments are merged.
 
     ``combine`` reduces any union of stored and new rows to one row per key, as the functions of
-    :mod:`opslens.operators.per_key` do. An increment is stored as its own ``changes``, so it
-    costs in proportion to its size and not to the table's. Every ``snapshot_every`` increments
-    the changes are folded into a new ``snapshot``, which supersedes all folders before it.
+    :mod:`opslens.operators.per_key` do. ``periods`` must be those of a key column.
+
+    An increment is stored as parts of its own, at level 0. When a partition has ``fan_out`` parts
+    of one level, they alone are folded into one of the next. So a partition that gets no rows is
+    never rewritten, and a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -63,56 +78,38 @@ class KeyedTable:
         path: str,
         schema: Schema,
         combine: Combine,
-        snapshot_every: int = 16,
+        periods: Periods | None = None,
+        fan_out: int = 8,
     ):
-        self.spark = spark
-        self.folder = Location(spark, path).create()
-        self.schema = as_struct(schema)
+        super().__init__(spark, path, schema, periods)
         self.combine = combine
-        self.snapshot_every = snapshot_every
+        self.fan_out = fan_out
 
     def merge(self, rows: DataFrame, increment: int) -> None:
         """Combine ``rows`` with the stored rows of their keys, and insert the other keys."""
-        if self.has(increment):
-            return
-        rows = check_columns(rows, self.schema)
-        parts = self._current_parts()
-        if not parts:
-            self._publish(self.combine(rows), increment, "snapshot")
-        elif len(parts) < self.snapshot_every:
-            self._publish(self.combine(rows), increment, "changes")
-        else:
-            self._publish(self.combine(self._read(parts).union(rows)), increment, "snapshot")
-
-    def replace(self, rows: DataFrame, increment: int) -> None:
-        """Make ``rows``, one per key, the whole table."""
-        if not self.has(increment):
-            self._publish(rows, increment, "snapshot")
-
-    def has(self, increment: int) -> bool:
-        """Whether the increment has been applied. Increments come in ascending order."""
-        last = self.last_increment()
-        return last is not None and last >= increment
-
-    def last_increment(self) -> int | None:
-        parts = self._current_parts()
-        return int(parts[-1].partition("-")[0]) if parts else None
-
-    def read(self) -> DataFrame:
-        parts = self._current_parts()
-        return self.combine(self._read(parts)) if len(parts) > 1 else self._read(parts)
-
-    def _publish(self, rows: DataFrame, increment: int, kind: str) -> None:
-        publish(check_columns(rows, self.schema), self.folder, f"{increment:012d}-{kind}")
-
-    def _current_parts(self) -> list[str]:
-        names = self.folder.names()
-        snapshots = [index for index, name in enumerate(names) if name.endswith("-snapshot")]
-        return names[snapshots[-1] :] if snapshots else []
-
-    def _read(self, parts: Sequence[str]) -> DataFrame:
-        paths = [f"{self.folder.path}/{part}" for part in parts] or [self.folder.path]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        self.append(self.combine(check_columns(rows, self.schema)), increment)
+        while crowded := self._crowded_parts():
+            self.rewrite(crowded, self.combine)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with a row of ``keys``, which are picked before a shuffle."""
+
+        def picked(parts: Sequence[Part]) -> DataFrame:
+            rows = self.read_parts(parts)
+            return rows if keys is None else rows_with_keys_of(rows, keys)
+
+        partitions = self.partitions().values()
+        settled = [parts[0] for parts in partitions if len(parts) == 1]
+        scattered = [part for parts in partitions if len(parts) > 1 for part in parts]
+        pieces = [self.combine(picked(scattered))] if scattered else []
+        if settled or not scattered:
+            pieces.append(picked(settled))
+        return reduce(DataFrame.unionByName, pieces)
+
+    def _crowded_parts(self) -> list[Part]:
+        newest = (parts[-self.fan_out :] for parts in self.partitions().values())
+        full = (own for own in newest if len(own) == self.fan_out and own[0].level == own[-1].level)
+        return [part for own in full for part in own]
 
 
 @dataclass(frozen=True)
@@ -122,11 +119,19 @@ class KeyedLayout:
     name: str
     schema: Schema
     combine: Combine
+    periods: Periods | None = None
 
     @classmethod
-    def folding(cls, name: str, schema: Schema, keys: Sequence[str], folds: Folds) -> KeyedLayout:
+    def folding(
+        cls,
+        name: str,
+        schema: Schema,
+        keys: Sequence[str],
+        folds: Folds,
+        periods: Periods | None = None,
+    ) -> KeyedLayout:
         """A table in which the rows of a key are added up, or folded otherwise."""
-        return cls(name, schema, partial(fold_per_key, keys=keys, folds=folds))
+        return cls(name, schema, partial(fold_per_key, keys=keys, folds=folds), periods)
 
     @classmethod
     def keeping_last(
@@ -137,4 +142,5 @@ class KeyedLayout:
 
     def open(self, spark: SparkSession, output: str) -> KeyedTable:
         """The table within a job's ``output`` folder."""
-        return KeyedTable(spark, f"{output.rstrip('/')}/{self.name}", self.schema, self.combine)
+        path = f"{output.rstrip('/')}/{self.name}"
+        return KeyedTable(spark, path, self.schema, self.combine, self.periods)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,11 +20,12 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._path_class(self.path)
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return self._at(f"{self.path}/{name}")
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
@@ -42,6 +44,11 @@ class Location:
     def is_empty(self) -> bool:
         return next(self._visible_names(), None) is None
 
+    def size(self) -> tuple[int, int]:
+        """The number of files directly in the folder that Spark reads, and their bytes."""
+        entries = self._file_system.globStatus(self._path_class(self._hadoop_path, "[^_.]*"))
+        return len(entries), sum(entry.getLen() for entry in entries)
+
     def create(self) -> Location:
         """Make the folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -52,6 +59,24 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all. An existing one is an error."""
+        parent, _, _ = self.path.rpartition("/")
+        staged = self._at(f"{parent}/_staging-{uuid.uuid4().hex}")
+        with closing(self._file_system.create(staged._hadoop_path, False)) as stream:
+            stream.write(text.encode())
+        staged.rename(self)
+
+    def _at(self, path: str) -> Location:
+        """Another place on the same file system, without looking that up again."""
+        other = copy(self)
+        other.path, other._hadoop_path = path, self._path_class(path)
+        return other
+
     def _visible_names(self) -> Iterator[str]:
         entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else ()
         names = (entry.getPath().getName() for entry in entries)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from functools import partial
 
 import pytest
@@ -12,6 +13,7 @@ from opslens.operators.per_key import fold_per_key
 from opslens.sinks.declared import SinkDeclaration, SinkMismatchError
 from opslens.sinks.files import CSV, write_files
 from opslens.sinks.partitioning import with_partition, write_partitions
+from opslens.sinks.parts import Periods
 from opslens.sinks.tables import AppendTable, KeyedTable
 from opslens.sinks.topics import TopicFolders
 from opslens.sources.schemas import API_RECORDS, MESSAGES, TOPIC_MESSAGES
@@ -35,17 +37,43 @@ def test_append_table_ignores_a_replay_and_hides_a_failed_write(spark, tmp_path)
     assert rows_of(spark.read.parquet(str(tmp_path)).select("id")) == [(0,), (1,), (2,), (3,)]
 
 
-def test_keyed_table_merges_each_increment_once_across_snapshots(spark, tmp_path):
+def test_keyed_table_merges_each_increment_once_across_folds(spark, tmp_path):
     for increment in range(5):
-        table = KeyedTable(spark, str(tmp_path), COUNTS, ADD_UP, snapshot_every=2)
+        table = KeyedTable(spark, str(tmp_path), COUNTS, ADD_UP, fan_out=2)
         rows = frame(spark, COUNTS, [(None, 1), (None, 1), (f"k{increment}", 5)])
         table.merge(rows, increment)
         table.merge(rows, increment)
         table.merge(rows, 0)
         others = [(f"k{n}", 5) for n in range(increment + 1)]
         assert rows_of(table.read()) == [(None, 2 * increment + 2), *others]
-    kinds = [name.partition("-")[2] for name in table.folder.names()]
-    assert kinds == ["snapshot", "changes", "snapshot", "changes", "snapshot"]
+    assert [part.level for part in table.parts()] == [2, 0]
+
+
+def test_a_keyed_table_neither_rewrites_nor_lists_its_history(spark, tmp_path, monkeypatch):
+    schema, listed, names = "key timestamp_ntz, n bigint", [], Location.names
+
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), schema, ADD_UP, Periods("key"), fan_out=6)
+
+    def on_day(day: int):
+        return spark.sql(f"SELECT TIMESTAMP_NTZ '{at(86_400 * day)}' AS key, 1L AS n")
+
+    monkeypatch.setattr(Location, "names", lambda one: listed.append(names(one)) or listed[-1])
+    table = opened()
+    table.merge(on_day(0), 0)
+    [first_part] = table.parts()
+    for increment in range(1, 41):
+        table.merge(on_day(1), increment)
+
+    table = opened()
+    assert table.parts()[0] == first_part and table.last_increment() == 40
+    assert [part.level for part in table.parts()[1:]] == [2, 0, 0, 0, 0]
+    assert max(map(len, listed)) == 1
+    assert len(table.superseded()) == 36 + 6
+    for folder in table.superseded():
+        shutil.rmtree(folder)
+    assert rows_of(table.read()) == [(at(0), 1), (at(86_400), 40)]
+    assert rows_of(table.read(keys=on_day(0).select("key"))) == [(at(0), 1)]
 
 
 def test_tables_refuse_rows_of_another_shape(spark, tmp_path):
