@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from opslens.functions.evaluation import settled
+from opslens.functions.text import last_places
 
 
 @dataclass(frozen=True)
@@ -72,16 +73,14 @@ def select_fields(
 def explode_fields(rows: DataFrame, text: Column) -> DataFrame:
     """One row per line and field, whatever its name: adds ``field_name`` and ``field_value``."""
     valid_piece = F.lit(r"(?:\A|&)([^&=]++(?:=[^&=]++)?+)=*+(?![^&])")
-    last_first = rows.withColumn("_pieces", F.reverse(F.regexp_extract_all(text, valid_piece)))
-    named = last_first.withColumn(
-        "_names", F.transform("_pieces", lambda piece: F.substring_index(piece, "=", 1))
-    )
-    position = F.array_position("_names", F.col("field_name")).cast("int")
-    value = F.substring_index(F.element_at("_pieces", position), "=", -1)
-    return (
-        named.withColumn("field_name", F.explode(F.array_distinct("_names")))
-        .withColumn("field_value", value)
-        .drop("_pieces", "_names")
+    pieces = rows.withColumn("_pieces", F.regexp_extract_all(text, valid_piece))
+    names = F.transform("_pieces", lambda piece: F.substring_index(piece, "=", 1))
+    winners = F.transform(last_places(names), lambda place: F.element_at("_pieces", place))
+    exploded = pieces.select(*rows.columns, F.explode(winners).alias("_piece"))
+    return exploded.select(
+        *rows.columns,
+        F.substring_index("_piece", "=", 1).alias("field_name"),
+        F.substring_index("_piece", "=", -1).alias("field_value"),
     )
 
 

@@ -60,3 +60,17 @@ def portable_name(name: Column) -> Column:
     readable = F.substring(F.regexp_replace(name, "[^A-Za-z0-9_]", "_"), 1, 80)
     stand_in = F.concat(F.lit("x-"), readable, F.lit("-"), F.md5(name))
     return F.when(matches(name, "[A-Za-z0-9][A-Za-z0-9._-]{0,127}"), name).otherwise(stand_in)
+
+
+def last_places(names: Column) -> Column:
+    """The last position, from 1, of each distinct name in an array, found by one sort."""
+    placed = F.sort_array(F.transform(names, lambda name, n: F.struct(name.alias("name"), n + 1)))
+
+    def last_of_runs(ordered: Column) -> Column:
+        def is_last(entry: Column, n: Column) -> Column:
+            return ~entry["name"].eqNullSafe(F.get(ordered, n + 1)["name"])
+
+        return F.filter(ordered, is_last)["col2"]
+
+    # Passing the sorted array through a lambda makes Spark evaluate it once and not per name.
+    return F.transform(F.array(placed), last_of_runs)[0]
