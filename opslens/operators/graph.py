@@ -34,9 +34,10 @@ def shortest_hops(edges: DataFrame, roots: DataFrame) -> DataFrame:
         for _ in range(HOPS_PER_PASS):
             frontier = _one_hop_on(frontier, edges)
             levels.append(frontier)
-        paths = reduce(DataFrame.union, levels, reached)
+        paths = reduce(DataFrame.union, levels)
         shortest = paths.groupBy("root", "node").agg(F.min("hops").alias("hops"))
-        shortest.where(F.col("hops") > depth).write.parquet(f"{folder}/{depth + HOPS_PER_PASS}")
+        news = shortest.join(reached, ["root", "node"], "left_anti")
+        news.write.parquet(f"{folder}/{depth + HOPS_PER_PASS}")
     return reached.where(F.col("hops") > 0)
 
 
