@@ -10,17 +10,21 @@ import inspect
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from dataclasses import fields
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from opslens.functions.clock import UTC_OFFSET
 from opslens.jobs import (
     amounts,
     api_metrics,
     archive,
     calls,
     endpoint_state,
+    errors,
     events,
     host_latency,
     late_lines,
@@ -29,19 +33,22 @@ from opslens.jobs import (
     monitoring,
     orders,
     profiles,
+    readers,
     scores,
+    streams,
 )
 from opslens.operators.alerts import Thresholds
 from opslens.plans.index import named_queries
 from opslens.session import build_session
 from opslens.sinks.files import write_files
+from opslens.sinks.parts import PartTable
 from opslens.sinks.topics import BrokerSink, TopicFolders, TopicSink
 from opslens.sources import schemas
 from opslens.sources.broker import BrokerSource
-from opslens.sources.database import Database
+from opslens.sources.database import Database, DatabaseTable
 from opslens.sources.positions import GROUP_OFFSETS, START_MODES, StartPosition, parse_offsets
 from opslens.sources.text_files import TextSource
-from opslens.sources.topics import FolderSource, Source
+from opslens.sources.topics import FolderSource, Source, Table
 from opslens.streaming.job import JobSettings
 
 BROKER_SCHEME = "kafka://"
@@ -56,14 +63,22 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
         result.show(truncate=60)
 
 
+def list_superseded(spark: SparkSession, folder: str) -> None:
+    """Print the folders of a keyed table or a stored log that are no longer part of it."""
+    for path in PartTable(spark, folder, StructType()).superseded():
+        print(path)
+
+
 JOBS: tuple[Callable[..., object], ...] = (
     query,
+    list_superseded,
     monitoring.monitor_api_log,
     monitoring.monitor_app_log,
     monitoring.alert_on_api_errors,
     monitoring.alert_on_slow_steps,
     monitoring.keep_api_counters,
     monitoring.keep_app_counters,
+    errors.keep_error_register,
     api_metrics.stream_metrics_to_catalog,
     api_metrics.stream_metrics_to_database,
     api_metrics.load_endpoint_totals,
@@ -89,7 +104,12 @@ JOBS: tuple[Callable[..., object], ...] = (
     log_tables.partition_api_log,
     calls.publish_app_log_as_json,
     calls.query_calls,
+    calls.declare_calls,
+    orders.declare_orders,
+    streams.query_declared_stream,
+    streams.report_stream_progress,
     events.route_events,
+    events.route_events_to_database,
     events.record_visits,
     events.relay_topics,
     events.quarantine_events,
@@ -105,11 +125,15 @@ JOBS: tuple[Callable[..., object], ...] = (
     profiles.forward_profile_changes,
     profiles.upsert_profiles,
     profiles.extract_from_database,
+    profiles.extract_query_result,
     archive.archive_messages,
     archive.export_raw_log,
     archive.watch_folder,
     archive.load_folder,
     archive.resume_reading,
+    readers.write_start_settings,
+    readers.store_log,
+    readers.maintain_log,
     scores.clean_scores,
     scores.rank_players,
     models.train_traffic_baseline,
@@ -123,6 +147,10 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def dates(text: str) -> list[date]:
     return [date.fromisoformat(day) for day in text.split(",")]
 
@@ -152,24 +180,32 @@ _OPTIONS: dict[str, dict[str, object]] = {
         for name in ("thresholds", "api_thresholds", "app_thresholds")
     },
     "all_text": {"action": "store_true", "help": "read every column as text"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "local time; older records may expire"},
     "data_dir": {"help": "folder that holds TABLE.parquet for each input table"},
     "day": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "days": {"type": dates, "help": "comma list of YYYY-MM-DD"},
+    "folder": {"help": "folder of the table"},
+    "lateness": {"type": seconds, "help": "seconds that a window waits for late records"},
     "load_id": {"help": "name of the load; repeating it adds nothing"},
     "model": {"help": "folder of the saved model"},
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
     "output": {"help": "folder for the results"},
     "partitions": {"type": int, "help": "number of output partitions"},
     "places": {"type": int, "help": "length of the ranking"},
+    "positions": {"type": parse_offsets, "help": "partition:0,offset:42;partition:1,offset:300"},
     "prefix": {"help": "text to put before the names that the job creates"},
+    "query_text": {"help": "the query, in the dialect of the database"},
     "rule": {"help": "fixed, round-robin or keyed"},
     "sink": {"help": "folder that holds the topics, or kafka://SERVERS"},
     "split_by": {"help": "integer column by which the read is divided"},
     "sql": {"help": "the query, as Spark SQL"},
     "table": {"help": "name of the table"},
+    "tables": {"type": lambda names: names.split(","), "help": "comma list of database.name"},
     "text_source": {"help": "text file or folder of text files"},
     "time_to_live": {"type": seconds, "help": "idle seconds after which a count expires"},
     "topic": {"help": "the topic to publish to"},
+    "users": {"help": "Parquet file or folder of profiles, or with --database a table there"},
+    "utc_offset": {"type": hours, "help": "hours that the records' clock is ahead of UTC"},
     "values": {"type": json.loads, "help": "values of the query's parameters, as a JSON object"},
 }
 
@@ -212,25 +248,31 @@ def _add_options(command: ArgumentParser, signature: inspect.Signature) -> None:
         add("--group", default=JobSettings.group, help="reader group")
         add("--follow", action="store_true", help="keep running after the backlog")
         add("--interval", type=seconds, help="seconds between increments when following")
-    if "database" in signature.parameters:
-        add("--database", required=True, help="JDBC address")
+        add("--lateness", **_OPTIONS["lateness"])
+        add("--utc-offset", **_OPTIONS["utc_offset"])
+        add("--accept-disorder", action="store_true", help="go on if increments are out of order")
+    if signature.parameters.keys() & {"database", "users"}:
+        add("--database", required="database" in signature.parameters, help="JDBC address")
         add("--user", help="database login")
         add("--password-file", type=Path, help="file that holds the login's password")
         add("--connections", type=int, default=Database.connections, help="parallel connections")
     if signature.parameters.keys() & set(_SOURCES):
         add("--topics", help="comma list of the topics to read")
+        add("--topic-number", type=named_value, action="append", help="TOPIC=N, if two clash")
+    if signature.parameters.keys() & {*_SOURCES, "properties"}:
         add("--property", type=named_value, action="append", help="broker client NAME=VALUE")
-    command.set_defaults(per_increment=None, start_mode=None, offsets=None)
+    command.set_defaults(per_increment=None, start_mode=None, offsets=None, utc_offset=UTC_OFFSET)
     if signature.parameters.keys() >= {"source", "settings"}:
         add("--per-increment", type=int, help="files, or broker records, in one increment")
+    if "source" in signature.parameters and signature.parameters.keys() & {"settings", "lateness"}:
         add("--start-mode", choices=START_MODES, help="where a first run starts")
-        add("--offsets", type=parse_offsets, help="partition:0,offset:42;partition:1,offset:300")
+        add("--offsets", type=parse_offsets, help="partition:0,offset:42;... or a start setting")
 
 
 def _argument(spark: SparkSession, name: str, options: Namespace) -> object:
     value = getattr(options, name, None)
     if name == "settings":
-        return JobSettings(options.output, options.group, options.follow, options.interval)
+        return JobSettings(**{one.name: getattr(options, one.name) for one in fields(JobSettings)})
     if name in _SOURCES:
         return _source(value, options)
     if name in _LOOKUP_TABLES:
@@ -242,11 +284,23 @@ def _argument(spark: SparkSession, name: str, options: Namespace) -> object:
     if name == "sink":
         return _sink(spark, value, options)
     if name == "database":
-        password = options.password_file and options.password_file.read_text().rstrip("\r\n")
-        return Database(value, options.user, password, connections=options.connections)
+        return _database(options)
+    if name == "users":
+        return _table(value, options)
+    if name == "properties":
+        return options.property
     return value
 
 
+def _database(options: Namespace) -> Database:
+    password = options.password_file and options.password_file.read_text().rstrip("\r\n")
+    return Database(options.database, options.user, password, connections=options.connections)
+
+
+def _table(name: str, options: Namespace) -> Table:
+    return DatabaseTable(_database(options), name) if options.database else FolderSource(name)
+
+
 def _source(address: str, options: Namespace) -> Source:
     if not address.startswith(BROKER_SCHEME):
         takes_start = "start" in inspect.signature(options.job).parameters
@@ -260,6 +314,8 @@ def _source(address: str, options: Namespace) -> Source:
         options.property or (),
         _start(options),
         options.per_increment,
+        options.utc_offset,
+        {topic: int(number) for topic, number in options.topic_number or ()},
     )
 
 

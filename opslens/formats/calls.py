@@ -1,4 +1,4 @@
-"""Call records in JSON: what the application log is reshaped into, and how it is read back."""
+"""Call records in JSON: what the application log is reshaped into."""
 
 from __future__ import annotations
 
@@ -6,44 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.formats.logs import APP_LOG
-from opslens.functions.clock import real_time
 from opslens.functions.fields import field
-from opslens.functions.json_body import is_object, member, with_json_columns
 
 # The members of a call record: the log field each comes from, and the column it is read into.
 FIELD_OF_MEMBER = {"ts": "t", "m": "method", "status": "status", "logId": "logId", "ip": "ip"}
 MEMBER_OF_COLUMN = {"m": "m", "ip": "ip", "log_id": "logId", "status": "status", "ts": "ts"}
 
-CALL_COLUMNS = ("record_id", *MEMBER_OF_COLUMN, "event_time", "proc_time")
-
 
 def encode_calls(records: DataFrame) -> DataFrame:
     """Each application log entry as a JSON ``body`` of five strings, empty for missing fields."""
     members = [field(name, default="").alias(key) for key, name in FIELD_OF_MEMBER.items()]
     calls = APP_LOG.lines(records, "record_id", "arrived_at", members=F.struct(*members))
     return calls.select("record_id", "arrived_at", F.to_json("members").alias("body"))
-
-
-def decode_calls(records: DataFrame) -> DataFrame:
-    """Every record with the :data:`CALL_COLUMNS` and a ``problem``.
-
-    ``problem`` is ``not_json``, ``bad_time`` or null. ``event_time`` is when the call happened and
-    ``proc_time`` when its record arrived.
-    """
-    texts = {column: member(name) for column, name in MEMBER_OF_COLUMN.items()}
-    decoded = with_json_columns(
-        records,
-        F.col("body"),
-        list(FIELD_OF_MEMBER),
-        **texts,
-        event_time=real_time(member("ts")),
-        is_object=is_object(),
-    )
-    problem = F.when(~F.col("is_object"), "not_json").when(F.col("event_time").isNull(), "bad_time")
-    computed = {"proc_time": F.col("arrived_at"), "problem": problem}
-    return decoded.withColumns(computed).drop("is_object")
-
-
-def readable_calls(decoded: DataFrame) -> DataFrame:
-    """The decoded records that are JSON objects, whether or not their time is valid."""
-    return decoded.where(~F.col("problem").eqNullSafe("not_json")).select(*CALL_COLUMNS)

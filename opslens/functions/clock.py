@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from opslens.functions.text import matches
 
 UTC_OFFSET = timedelta(hours=8)
+"""How far the local clock is ahead of UTC, unless a job is told otherwise."""
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -23,14 +24,19 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+ROWTIME_SHIFT = 30 * timedelta(days=146_097)
+"""Twelve thousand years. Spark's watermark starts at 1970 and would take all earlier times as late,
+so windows are formed this far in the future, where no real time lies."""
+
+_TIME_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d"
+_FIRST_SHIFTED = ROWTIME_SHIFT - timedelta(days=3000 * 365)
 _EPOCH = datetime(1970, 1, 1)
 _ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def real_time(text: Column) -> Column:
     """The time written exactly as ``yyyy-MM-dd HH:mm:ss``; null if no such time exists."""
-    well_formed = matches(text, r"(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d")
-    return F.when(well_formed, text.try_cast("timestamp_ntz"))
+    return F.when(matches(text, _TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def time_literal(time: datetime) -> Column:
@@ -38,14 +44,26 @@ def time_literal(time: datetime) -> Column:
     return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
 
 
-def to_instant(time: Column) -> Column:
+def to_instant(time: Column, utc_offset: timedelta = UTC_OFFSET) -> Column:
     """The instant (``TIMESTAMP``) at which the local clock showed ``time``."""
-    return F.timestamp_micros(_micros_between(time_literal(_EPOCH + UTC_OFFSET), time))
+    return F.timestamp_micros(_micros_between(time_literal(_EPOCH + utc_offset), time))
 
 
-def to_local(instant: Column) -> Column:
+def to_local(instant: Column, utc_offset: timedelta = UTC_OFFSET) -> Column:
     """What the local clock showed at ``instant``."""
-    return _plus_micros(time_literal(_EPOCH + UTC_OFFSET), F.unix_micros(instant))
+    return _plus_micros(time_literal(_EPOCH + utc_offset), F.unix_micros(instant))
+
+
+def to_rowtime(instant: Column) -> Column:
+    """An instant moved by :data:`ROWTIME_SHIFT`."""
+    return F.timestamp_micros(F.unix_micros(instant) + ROWTIME_SHIFT // MICROSECOND)
+
+
+def unshifted_sql(instant: str) -> str:
+    """SQL for the real instant of a rowtime. Any other instant is left as it is."""
+    shift, first = ROWTIME_SHIFT // MICROSECOND, _FIRST_SHIFTED // MICROSECOND
+    micros = f"unix_micros({instant})"
+    return f"timestamp_micros({micros} - IF({micros} >= {first}, {shift}, 0))"
 
 
 def to_utc(instant: Column) -> Column:
@@ -85,12 +103,16 @@ def duration_text(duration: timedelta) -> str:
     return f"{duration // MILLISECOND} milliseconds"
 
 
-def register_sql_functions(spark: SparkSession) -> None:
-    """Offer ``utc2local(instant)`` to SQL. Spark inlines it, so it costs no more than built-ins."""
+def register_sql_functions(spark: SparkSession, utc_offset: timedelta = UTC_OFFSET) -> None:
+    """Offer ``utc2local(instant)`` and ``real_time(text)`` to SQL. Spark inlines both."""
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION utc2local(instant TIMESTAMP_LTZ)"
-        f" RETURNS TIMESTAMP_NTZ RETURN TIMESTAMP_NTZ '{_EPOCH + UTC_OFFSET}'"
-        f" + {_ONE_MICROSECOND} * unix_micros(instant)"
+        f" RETURNS TIMESTAMP_NTZ RETURN TIMESTAMP_NTZ '{_EPOCH + utc_offset}'"
+        f" + {_ONE_MICROSECOND} * unix_micros({unshifted_sql('instant')})"
+    )
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION real_time(text STRING) RETURNS TIMESTAMP_NTZ"
+        rf" RETURN IF(text RLIKE r'\A{_TIME_PATTERN}\z', try_cast(text AS TIMESTAMP_NTZ), NULL)"
     )
 
 

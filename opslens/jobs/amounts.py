@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from opslens.functions.clock import DAY, HOUR, MICROSECOND, MILLISECOND, floor_time
 from opslens.operators.spans import SPAN_BOUNDS, as_spans, merge_runs
 from opslens.operators.windows import hopping_totals
+from opslens.sinks.parts import Periods
 from opslens.sinks.tables import AppendTable, KeyedLayout, KeyedTable
 from opslens.sources.schemas import PRODUCT_ORDERS
 from opslens.sources.topics import Source
@@ -22,6 +23,7 @@ SESSION_TIMEOUT = 12 * HOUR
 """The longest pause between two orders of one session."""
 
 _SESSION_BREAK = SESSION_TIMEOUT + MICROSECOND
+_WEEK = 7 * DAY
 _TOTAL = {"total_amount": F.sum}
 
 DAILY_AMOUNTS = KeyedLayout.folding(
@@ -29,12 +31,14 @@ DAILY_AMOUNTS = KeyedLayout.folding(
     "user_id bigint, window_start timestamp_ntz, total_amount bigint",
     keys=["user_id", "window_start"],
     folds=_TOTAL,
+    periods=Periods("window_start", _WEEK),
 )
 HOPPING_AMOUNTS = KeyedLayout.folding(
     "hopping_amounts",
     "product string, window_start timestamp_ntz, window_end timestamp_ntz, total_amount bigint",
     keys=["product", "window_start", "window_end"],
     folds=_TOTAL,
+    periods=Periods("window_start", _WEEK),
 )
 SESSION_SPANS = KeyedLayout.folding(
     "session_spans",
@@ -42,6 +46,7 @@ SESSION_SPANS = KeyedLayout.folding(
     " total_amount bigint",
     keys=["user_id", "bucket"],
     folds={**SPAN_BOUNDS, **_TOTAL},
+    periods=Periods("bucket", _WEEK),
 )
 ROLLING_AMOUNTS = (
     "user_id bigint, seq_no bigint, order_id bigint, running_sum bigint, running_min int,"
@@ -102,7 +107,7 @@ def roll_user_amounts(spark: SparkSession, source: Source, settings: JobSettings
         def write(rolled: DataFrame, increment: int) -> None:
             table.append(rolled.select(*table.schema.names), increment)
 
-        orders = job.read(source, PRODUCT_ORDERS).select(
+        orders = job.read_undivided(source, PRODUCT_ORDERS).select(
             "user_id",
             "proctime",
             "order_id",
@@ -114,8 +119,8 @@ def roll_user_amounts(spark: SparkSession, source: Source, settings: JobSettings
             F.col("amount").alias("running_max"),
         )
         folds = {"seq_no": F.sum, "running_sum": F.sum, "running_min": F.min, "running_max": F.max}
-        order = ["proctime", "order_id", "copy_rank"]
-        stream_running(job, orders, "rolling", write, keys=["user_id"], order=order, folds=folds)
+        turn = {"keys": ["user_id"], "order": ["proctime", "order_id"], "tie_break": ["copy_rank"]}
+        stream_running(job, orders, "rolling", write, folds=folds, **turn)
     return table
 
 

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from opslens.formats.calls import CALL_COLUMNS, decode_calls, encode_calls, readable_calls
+from opslens.formats.calls import MEMBER_OF_COLUMN, encode_calls
+from opslens.functions.clock import UTC_OFFSET
+from opslens.jobs.streams import declare_in_catalog, query_stream
 from opslens.sinks.files import FileTable
 from opslens.sinks.topics import TopicSink
-from opslens.sources.schemas import APP_RECORDS, MESSAGES
+from opslens.sources.schemas import APP_RECORDS
 from opslens.sources.topics import Source
-from opslens.streaming.declared import StreamTable
+from opslens.streaming.catalog import JsonStream, declared_stream
 from opslens.streaming.job import JobSettings, StreamingJob
 
-CALLS = StreamTable("calls", CALL_COLUMNS, lateness=timedelta(seconds=10))
+CALL_LATENESS = timedelta(seconds=10)
 
-ALL_CALLS = f"SELECT {', '.join(CALL_COLUMNS)} FROM calls"
+ALL_CALLS = "SELECT * EXCEPT (rowtime) FROM calls"
 
 CALLS_PER_MINUTE = """
     SELECT m, utc2local(window.start) AS window_start, count(*) AS call_count
@@ -26,6 +28,14 @@ CALLS_PER_MINUTE = """
 """
 
 
+def call_stream(
+    source: Source, lateness: timedelta = CALL_LATENESS, utc_offset: timedelta = UTC_OFFSET
+) -> JsonStream:
+    """The five texts of a call, with when it happened and when its record arrived."""
+    times = {"event_time": "real_time(ts)", "proc_time": "arrived_at"}
+    return JsonStream(source, MEMBER_OF_COLUMN, times, lateness, utc_offset)
+
+
 def publish_app_log_as_json(
     spark: SparkSession, source: Source, settings: JobSettings, sink: TopicSink, topic: str
 ) -> None:
@@ -35,6 +45,18 @@ def publish_app_log_as_json(
         job.to_topics(calls.withColumn("topic", F.lit(topic)), "publish", sink)
 
 
+def declare_calls(
+    spark: SparkSession,
+    source: Source,
+    table: str,
+    output: str,
+    lateness: timedelta = CALL_LATENESS,
+    utc_offset: timedelta = UTC_OFFSET,
+) -> None:
+    """Declare a topic of calls in the catalog as ``database.table``, unless it is declared."""
+    declare_in_catalog(spark, table, call_stream(source, lateness, utc_offset), output)
+
+
 def query_calls(
     spark: SparkSession,
     source: Source,
@@ -45,19 +67,11 @@ def query_calls(
     """Append the result of SQL over the stream table ``calls``; by default, calls per minute.
 
     Records that are no JSON object or have no valid time are quarantined. The latter are still in
-    the table, but in no window. Given ``table`` as ``database.table``, the calls are kept in that
-    catalog table, where other jobs can query them too, and the SQL streams from there.
+    the table, but in no window. Given ``table`` as ``database.table``, the topic is declared in the
+    catalog under that name, where other jobs find it too, and is read as declared there.
     """
-    with StreamingJob(spark, settings) as job:
-        decoded = decode_calls(job.read(source, MESSAGES))
-        job.to_files(_problems(decoded), "quarantine")
-        calls = readable_calls(decoded)
-        if table:
-            job.to_catalog(calls, "calls", table)
-            job.catch_up()
-            calls = spark.readStream.table(table)
-        return job.to_files(CALLS.query(calls, sql), "report")
-
-
-def _problems(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("problem").isNotNull()).select("record_id", "body", "problem")
+    stream = call_stream(source, settings.lateness_or(CALL_LATENESS), settings.utc_offset)
+    if table is not None:
+        declare_in_catalog(spark, table, stream, settings.output)
+        stream = declared_stream(spark, table, getattr(source, "properties", ()))
+    return query_stream(spark, stream, "calls", settings, sql)

@@ -73,7 +73,8 @@ def keep_last_lines(spark: SparkSession, source: Source, settings: JobSettings)
 
 
 def _endpoint_calls(job: StreamingJob, source: Source) -> DataFrame:
-    return API_LOG.lines(job.read(source, API_RECORDS), *ARRIVAL_ORDER, wcm=logs.endpoint("-"))
+    records = job.read_undivided(source, API_RECORDS)
+    return API_LOG.lines(records, *ARRIVAL_ORDER, wcm=logs.endpoint("-"))
 
 
 def _append_counts(table: AppendTable, counted: DataFrame, increment: int) -> None:

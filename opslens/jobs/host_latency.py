@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +46,9 @@ def report_latency_with_sql(
 ) -> FileTable:
     """Append the result of SQL over the stream table ``api_calls``, and the API's error alerts."""
     with StreamingJob(spark, settings) as job:
-        records = job.read(source, API_RECORDS)
-        report = API_CALLS.query(host_calls(records, "arrived_at", is_fail=logs.is_fail()), sql)
+        records = job.read_undivided(source, API_RECORDS)
+        calls = host_calls(records, "arrived_at", is_fail=logs.is_fail())
+        report = replace(API_CALLS, **_timing(settings)).query(calls, sql)
         job.to_files(error_alerts(records), "line_alerts")
         return job.to_files(report, "report")
 
@@ -55,9 +58,9 @@ def stream_latency_to_folders(
 ) -> FileTable:
     """Append latency per minute to a folder per hour, and the API's error alerts."""
     with StreamingJob(spark, settings) as job:
-        records = job.read(source, API_RECORDS)
+        records = job.read_undivided(source, API_RECORDS)
         folder = hour_folder(F.col("start_time")).alias("hour_folder")
-        minutes = host_latency(records, MINUTE).select(folder, "*")
+        minutes = host_latency(records, MINUTE, **_timing(settings)).select(folder, "*")
         job.to_files(error_alerts(records), "line_alerts")
         return job.to_files(_few_tasks_per_hour(minutes), "latency", folders=["hour_folder"])
 
@@ -67,18 +70,23 @@ def stream_daily_latency_to_csv(
 ) -> FileTable:
     """Append latency per UTC day to CSV files."""
     with StreamingJob(spark, settings) as job:
-        days = host_latency(job.read(source, API_RECORDS), DAY)
+        days = host_latency(job.read_undivided(source, API_RECORDS), DAY, **_timing(settings))
         return job.to_files(DAILY_LATENCY_CSV.check(days), "daily_latency", CSV)
 
 
 def stream_sliding_latency(spark: SparkSession, source: Source, settings: JobSettings) -> FileTable:
     """Append latency over one-minute windows that start every 30 seconds."""
     with StreamingJob(spark, settings) as job:
-        windows = host_latency(job.read(source, API_RECORDS), MINUTE, slide=MINUTE / 2)
+        records = job.read_undivided(source, API_RECORDS)
+        windows = host_latency(records, MINUTE, slide=MINUTE / 2, **_timing(settings))
         keys = ("wcm", "host_name", "start_time", "end_time")
         return job.to_files(windows.select(*keys, "avg_time", "total_num"), "sliding_latency")
 
 
+def _timing(settings: JobSettings) -> dict[str, timedelta]:
+    return {"lateness": settings.lateness_or(LOG_LATENESS), "utc_offset": settings.utc_offset}
+
+
 def _few_tasks_per_hour(minutes: DataFrame) -> DataFrame:
     """Without this, every state partition would write a tiny file into every hour's folder."""
     tasks = math.isqrt(shuffle_partitions(minutes.sparkSession))

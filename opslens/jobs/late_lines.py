@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.formats import logs
-from opslens.operators import lateness
+from opslens.operators.lateness import (
+    NEWEST_IN_SHARD,
+    counts_by_publication,
+    late_lines,
+    on_time_counts,
+    shard_lines,
+)
+from opslens.operators.metrics import LOG_LATENESS
 from opslens.sinks.files import FileTable, write_files
+from opslens.sinks.parts import Periods
 from opslens.sinks.tables import KeyedLayout, KeyedTable
 from opslens.sources.schemas import API_RECORDS
 from opslens.sources.topics import Source
-from opslens.storage import materialize
+from opslens.storage import cached
 from opslens.streaming.job import JobSettings, StreamingJob
 from opslens.streaming.state import stream_running
 
@@ -25,19 +35,24 @@ ON_TIME_COUNTS = KeyedLayout.folding(
     " dropped_count bigint",
     keys=_MINUTE,
     folds=dict.fromkeys(("call_count", "fail_count", "dropped_count"), F.sum),
+    periods=Periods("window_start"),
 )
 BACKFILLED_COUNTS = KeyedLayout.folding(
     "minute_counts",
     "window_start timestamp_ntz, wcm string, published_calls bigint, published_fails bigint,"
     " late_calls bigint, late_fails bigint",
     keys=_MINUTE,
-    folds=dict.fromkeys((*_PUBLISHED, *_LATE), F.max),
+    folds=dict.fromkeys((*_PUBLISHED, *_LATE), F.sum),
+    periods=Periods("window_start"),
 )
 
 
-def audit_late_lines(spark: SparkSession, source: Source, output: str) -> FileTable:
+def audit_late_lines(
+    spark: SparkSession, source: Source, output: str, lateness: timedelta = LOG_LATENESS
+) -> FileTable:
     """Write the lines that reach their shard after their minute has closed to a side table."""
-    return write_files(lateness.late_lines(source.read(spark, API_RECORDS)), f"{output}/late_lines")
+    late = late_lines(source.read(spark, API_RECORDS), lateness)
+    return write_files(late, f"{output}/late_lines")
 
 
 def count_on_time_calls(spark: SparkSession, source: Source, settings: JobSettings) -> KeyedTable:
@@ -46,26 +61,32 @@ def count_on_time_calls(spark: SparkSession, source: Source, settings: JobSettin
         table = job.keyed_table(ON_TIME_COUNTS)
 
         def add(judged: DataFrame, increment: int) -> None:
-            table.merge(lateness.on_time_counts(judged), increment)
+            table.merge(on_time_counts(judged, settings.lateness_or(LOG_LATENESS)), increment)
 
-        records = job.read(source, API_RECORDS)
-        lines = lateness.shard_lines(records, wcm=logs.endpoint(), is_fail=logs.is_fail())
-        stream_running(job, lines, "on_time", add, **lateness.NEWEST_IN_SHARD)
+        records = job.read_undivided(source, API_RECORDS)
+        lines = shard_lines(records, wcm=logs.endpoint(), is_fail=logs.is_fail())
+        stream_running(job, lines, "on_time", add, **NEWEST_IN_SHARD)
     return table
 
 
-def backfill_late_lines(spark: SparkSession, source: Source, output: str) -> KeyedTable:
+def backfill_late_lines(spark: SparkSession, source: Source, settings: JobSettings) -> KeyedTable:
     """Store minute counts as first published, then merge in the lines that missed publication.
 
-    The two kinds of counts are stored apart, and a larger count replaces a smaller one. So the job
-    can be run again whenever the log has grown, and it writes nothing if the log has not.
-    :func:`corrected_counts` reads the table.
+    Each line is added once, by the run that first sees it. So the job can be repeated at any time,
+    also after old files of the log have been removed. :func:`corrected_counts` reads the table.
     """
-    table = BACKFILLED_COUNTS.open(spark, output)
-    counts = materialize(lateness.counts_by_publication(source.read(spark, API_RECORDS)), "counts")
-    for missed, columns in ((False, _PUBLISHED), (True, _LATE)):
-        load = counts.where(F.col("missed_publication") == missed).drop("missed_publication")
-        _merge_news(table, load.toDF(*_MINUTE, *columns))
+    with StreamingJob(spark, settings) as job:
+        table = job.keyed_table(BACKFILLED_COUNTS)
+
+        def add(records: DataFrame, increment: int) -> None:
+            lateness = settings.lateness_or(LOG_LATENESS)
+            with cached(counts_by_publication(records, lateness)) as counts:
+                for missed, columns in ((False, _PUBLISHED), (True, _LATE)):
+                    load = counts.where(F.col("missed_publication") == missed)
+                    load = load.drop("missed_publication").toDF(*_MINUTE, *columns)
+                    table.merge(load.to(table.schema), 2 * increment + missed)
+
+        job.each_increment(job.read(source, API_RECORDS), "minute_counts", add)
     return table
 
 
@@ -83,10 +104,3 @@ def corrected_counts(stored: DataFrame) -> DataFrame:
         F.zeroifnull("late_calls").alias("backfilled_count"),
         action.alias("action"),
     )
-
-
-def _merge_news(table: KeyedTable, counts: DataFrame) -> None:
-    last = table.last_increment()
-    news = counts if last is None else counts.join(table.read(), counts.columns, "left_anti")
-    if not news.isEmpty():
-        table.merge(news.to(table.schema), 0 if last is None else last + 1)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from opslens.formats import logs
 from opslens.formats.logs import API_LOG, APP_LOG
-from opslens.functions.clock import MILLISECOND, elapsed, to_instant, to_utc
+from opslens.functions.clock import MILLISECOND, UTC_OFFSET, elapsed, to_instant, to_utc
 from opslens.operators.alerts import API_THRESHOLDS, APP_THRESHOLDS, Thresholds, alert_feed
 from opslens.sinks.files import FileTable, write_files, write_tables
 from opslens.sinks.partitioning import Rule, write_partitions
@@ -49,7 +51,9 @@ def write_alert_feed(
     return write_files(feed, f"{output}/alerts")
 
 
-def convert_log_times(spark: SparkSession, source: Source, output: str) -> tuple[FileTable, ...]:
+def convert_log_times(
+    spark: SparkSession, source: Source, output: str, utc_offset: timedelta = UTC_OFFSET
+) -> tuple[FileTable, ...]:
     """Write each application log time as epoch values and UTC, with the line's delay in transit.
 
     Lines with a bad time are not guessed at: they go to a second table, of errors.
@@ -62,7 +66,7 @@ def convert_log_times(spark: SparkSession, source: Source, output: str) -> tuple
         event_time=logs.event_time(),
         reason=logs.rejection_reason(),
     )
-    instant, is_error = to_instant(F.col("event_time")), F.col("reason").isNotNull()
+    instant, is_error = to_instant(F.col("event_time"), utc_offset), F.col("reason").isNotNull()
     times = {
         "epoch_s": F.unix_seconds(instant),
         "epoch_ms": F.unix_millis(instant),

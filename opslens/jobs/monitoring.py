@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from opslens.formats import logs
 from opslens.formats.logs import API_LOG, APP_LOG, LogFormat
-from opslens.functions.clock import MINUTE
+from opslens.functions.clock import MINUTE, floor_time
 from opslens.operators import alerts, counters, metrics
 from opslens.operators.alerts import API_THRESHOLDS, APP_THRESHOLDS, Thresholds
 from opslens.sinks.files import FileTable, in_few_files
@@ -19,7 +19,8 @@ from opslens.sinks.tables import AppendTable, KeyedLayout, KeyedTable
 from opslens.sources.schemas import API_RECORDS, APP_RECORDS
 from opslens.sources.topics import Source
 from opslens.storage import cached
-from opslens.streaming.job import JobSettings, StreamingJob
+from opslens.streaming.job import JobSettings, StreamingJob, side_by_side
+from opslens.streaming.windows import close_windows
 
 QUARANTINE = "log_name string, record_id bigint, line string, reason string"
 ERROR_ALERTS = (
@@ -29,6 +30,10 @@ ERROR_ALERTS = (
 SLOW_STEP_ALERTS = (
     "record_id bigint, alert_time string, algorithms string, item_id string, err_msg string"
 )
+MINUTE_METRICS = (
+    "window_start timestamp_ntz, window_end timestamp_ntz, {subject} string, call_count bigint,"
+    " avg_time double, fail_count bigint, timeout_count bigint, alert_reason string"
+)
 THRESHOLD_ALERTS = "kind string, subject string, alert_time timestamp_ntz, measured bigint"
 COUNTERS = KeyedLayout(
     "counters", "counter_name string, counter_value bigint", counters.add_up_counters
@@ -58,19 +63,19 @@ def monitor_api_log(
     Lines without a valid time are quarantined, but still raise alerts and reach the counters.
     """
     with StreamingJob(spark, settings) as job:
-        records = job.read(source, API_RECORDS)
-        line_tables = _watch_lines(
+        return _monitor(
             job,
-            records,
+            job.read_undivided(source, API_RECORDS),
             API_LOG,
+            subject="wcm",
+            subject_of_line=logs.endpoint(),
+            thresholds=thresholds,
             may_alert=alerts.mentions_server_error(),
             to_alerts=alerts.error_alerts,
             alert_schema=ERROR_ALERTS,
             attributes=counters.api_counter_columns(),
             to_counters=partial(counters.api_counters, host_rules=host_rules),
         )
-        minute_tables = _watch_minutes(job, metrics.endpoint_minutes(records), "wcm", thresholds)
-    return MonitorTables(*line_tables, *minute_tables)
 
 
 def monitor_app_log(
@@ -84,19 +89,19 @@ def monitor_app_log(
     Lines without a valid time are quarantined, but still raise alerts and reach the counters.
     """
     with StreamingJob(spark, settings, default_interval=5 * MINUTE) as job:
-        records = job.read(source, APP_RECORDS)
-        line_tables = _watch_lines(
+        return _monitor(
             job,
-            records,
+            job.read_undivided(source, APP_RECORDS),
             APP_LOG,
+            subject="method",
+            subject_of_line=logs.field_or_name("method"),
+            thresholds=thresholds,
             may_alert=alerts.mentions_slow_step(),
             to_alerts=alerts.slow_step_alerts,
             alert_schema=SLOW_STEP_ALERTS,
             attributes=counters.app_counter_columns(),
             to_counters=counters.app_counters,
         )
-        minute_tables = _watch_minutes(job, metrics.method_minutes(records), "method", thresholds)
-    return MonitorTables(*line_tables, *minute_tables)
 
 
 def alert_on_api_errors(spark: SparkSession, source: Source, settings: JobSettings) -> FileTable:
@@ -139,49 +144,70 @@ def keep_app_counters(spark: SparkSession, source: Source, settings: JobSettings
     return table
 
 
-def _watch_lines(
+def _monitor(
     job: StreamingJob,
     records: DataFrame,
     log: LogFormat,
     *,
+    subject: str,
+    subject_of_line: Column,
+    thresholds: Thresholds,
     may_alert: Column,
     to_alerts: Callable[[DataFrame], DataFrame],
     alert_schema: str,
     attributes: dict[str, Column],
     to_counters: Callable[[DataFrame], DataFrame],
-) -> tuple[AppendTable, AppendTable, KeyedTable]:
-    """Fill the quarantine, the line alerts and the counters from one pass over each increment."""
-    quarantine = job.append_table("quarantine", QUARANTINE)
-    line_alerts = job.append_table("line_alerts", alert_schema)
-    counter_table = job.keyed_table(COUNTERS)
+) -> MonitorTables:
+    """Fill all five tables from one pass over each increment."""
+    tables = MonitorTables(
+        job.append_table("quarantine", QUARANTINE),
+        job.append_table("line_alerts", alert_schema),
+        job.keyed_table(COUNTERS),
+        job.append_table("minute_metrics", MINUTE_METRICS.format(subject=subject)),
+        job.append_table("threshold_alerts", THRESHOLD_ALERTS),
+    )
     notable = F.when(logs.event_time().isNull() | may_alert, F.struct("record_id", "line"))
+    groups = {"notable": notable, "subject": subject_of_line, **attributes}
+    measured = {"event_time": logs.event_time(), **metrics.call_columns()}
+
+    def write_lines(sums: DataFrame, increment: int) -> None:
+        lines = sums.where("notable IS NOT NULL").select("notable.*")
+        tables.quarantine.append(in_few_files(logs.rejected_lines(lines, log)), increment)
+        tables.line_alerts.append(in_few_files(to_alerts(lines)), increment)
+
+    def write_counters(sums: DataFrame, increment: int) -> None:
+        totals = sums.groupBy(*attributes).agg(F.sum("call_count").alias("line_count"))
+        tables.counters.merge(to_counters(totals), increment)
+
+    def write_closed(closed: DataFrame, increment: int) -> None:
+        minutes = metrics.from_sums(closed).withColumnRenamed("subject", subject)
+        judged = minutes.withColumn("alert_reason", thresholds.reason())
+        tables.minute_metrics.append(judged, increment)
+        raised = alerts.threshold_alerts(tables.minute_metrics.read(increment), subject, thresholds)
+        tables.threshold_alerts.append(raised, increment)
+
+    def write_minutes(sums: DataFrame, increment: int) -> None:
+        close_windows(
+            job,
+            "minutes",
+            sums.where("event_time IS NOT NULL"),
+            increment,
+            write_closed,
+            keys=["subject"],
+            folds=metrics.CALL_SUM_FOLDS,
+            size=MINUTE,
+            lateness=job.settings.lateness_or(metrics.LOG_LATENESS),
+        )
 
     def write(rows: DataFrame, increment: int) -> None:
-        # Ordinary lines collapse into counts, while notable ones keep their record and so stay
-        # rows of their own. What is cached is a small fraction of the increment.
-        counts = counters.count_lines(rows, log, "record_id", "line", notable=notable, **attributes)
-        with cached(counts):
-            notable_records = counts.where("notable IS NOT NULL").select("notable.*")
-            quarantine.append(in_few_files(logs.rejected_lines(notable_records, log)), increment)
-            line_alerts.append(in_few_files(to_alerts(notable_records)), increment)
-            totals = counts.groupBy(*attributes).agg(F.sum("line_count").alias("line_count"))
-            counter_table.merge(to_counters(totals), increment)
+        # Ordinary lines collapse into sums per minute, while notable ones keep their record and so
+        # stay rows of their own. What is cached is a small fraction of a busy log.
+        lines = log.all_records(rows, "record_id", "line", **groups, **measured)
+        grouped = lines.groupBy(*groups, floor_time(F.col("event_time"), MINUTE).alias("minute"))
+        newest = F.max("event_time").alias("event_time")
+        with cached(grouped.agg(newest, *metrics.call_sums())) as sums:
+            sums.count()
+            side_by_side([write_lines, write_counters, write_minutes], sums, increment)
 
     job.each_increment(records.select("record_id", "line"), "lines", write)
-    return quarantine, line_alerts, counter_table
-
-
-def _watch_minutes(
-    job: StreamingJob, minutes: DataFrame, subject: str, thresholds: Thresholds
-) -> tuple[AppendTable, AppendTable]:
-    """Append each closed minute, and an alert for each that reaches a threshold."""
-    judged = minutes.withColumn("alert_reason", thresholds.reason())
-    minute_metrics = job.append_table("minute_metrics", judged.schema)
-    threshold_alerts = job.append_table("threshold_alerts", THRESHOLD_ALERTS)
-
-    def write(rows: DataFrame, increment: int) -> None:
-        minute_metrics.append(rows, increment)
-        threshold_alerts.append(alerts.threshold_alerts(rows, subject, thresholds), increment)
-
-    job.each_cached_increment(judged, "minutes", write)
-    return minute_metrics, threshold_alerts
+    return tables

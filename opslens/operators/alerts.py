@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from opslens.formats import logs
 from opslens.formats.logs import API_LOG, APP_LOG, LogFormat
-from opslens.functions.clock import MINUTE, real_time
+from opslens.functions.clock import MINUTE, floor_time, real_time
 from opslens.functions.fields import field
-from opslens.operators.metrics import endpoint_minutes, method_minutes
+from opslens.operators.metrics import call_columns, call_measures, endpoint_minutes, method_minutes
+from opslens.operators.per_key import fold_per_key
 from opslens.operators.spans import merge_runs
+from opslens.storage import materialize
 
 SERVER_ERROR = "500"
+CAUSE_FIELDS = ("hostname", "f", "err_no")
 
 
 @dataclass(frozen=True)
@@ -81,17 +84,12 @@ def slow_step_alerts(app_records: DataFrame) -> DataFrame:
 def threshold_alerts(minutes: DataFrame, subject: str, thresholds: Thresholds) -> DataFrame:
     """An alert per row of minute metrics that reaches a threshold, with the count that did."""
     kind = F.col("kind")
-    measured = (
-        F.when(kind == "calls", F.col("call_count"))
-        .when(kind == "failures", F.col("fail_count"))
-        .otherwise(F.col("timeout_count"))
-    )
     alerting = minutes.withColumn("kind", thresholds.reason()).where(kind.isNotNull())
     return alerting.select(
         kind,
         F.col(subject).alias("subject"),
         F.col("window_start").alias("alert_time"),
-        measured.alias("measured"),
+        _counted_by(kind).alias("measured"),
     )
 
 
@@ -123,6 +121,38 @@ def alert_episodes(minutes: DataFrame, subject: str, thresholds: Thresholds) ->
     return episodes.withColumnsRenamed({"first_at": "episode_start", "last_at": "episode_end"})
 
 
+def alert_causes(api_records: DataFrame, thresholds: Thresholds = API_THRESHOLDS) -> DataFrame:
+    """For each threshold alert, how the lines it counts divide by host, caller and error number.
+
+    The log is parsed once, into counts per combination of the three.
+    """
+    causes = {name: field(name, default="") for name in CAUSE_FIELDS}
+    minute = ["window_start", "wcm"]
+    calls = API_LOG.timed_lines(api_records, wcm=logs.endpoint(), **causes, **call_columns())
+    calls = calls.withColumn("window_start", floor_time(F.col("event_time"), MINUTE))
+    counts = calls.groupBy(*minute, *causes).agg(*call_measures()).drop("avg_time")
+    counts = materialize(counts, "causes")
+
+    totals = dict.fromkeys(("call_count", "fail_count", "timeout_count"), F.sum)
+    raised = threshold_alerts(fold_per_key(counts, minute, totals), "wcm", thresholds)
+    raised = raised.toDF("alert_reason", "wcm", "window_start", "measured")
+    line_count = _counted_by(F.col("alert_reason"))
+    shares = counts.join(raised, minute).withColumn("line_count", line_count)
+    alert = [*minute, "alert_reason", "measured"]
+    by_field = shares.where("line_count > 0").unpivot(
+        [*alert, "line_count"], list(causes), "field_name", "field_value"
+    )
+    return fold_per_key(by_field, [*alert, "field_name", "field_value"], {"line_count": F.sum})
+
+
+def _counted_by(reason: Column) -> Column:
+    return (
+        F.when(reason == "calls", F.col("call_count"))
+        .when(reason == "failures", F.col("fail_count"))
+        .otherwise(F.col("timeout_count"))
+    )
+
+
 def _as_feed(line_alerts: DataFrame, kind: str, subject: str) -> DataFrame:
     return line_alerts.select(
         F.lit(kind).alias("kind"),

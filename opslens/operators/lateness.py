@@ -36,15 +36,15 @@ def shard_lines(api_records: DataFrame, /, *kept: str, **columns: Column) -> Dat
     return lines.withColumn("newest_time", F.col("event_time"))
 
 
-def late_lines(api_records: DataFrame) -> DataFrame:
+def late_lines(api_records: DataFrame, lateness: timedelta = LOG_LATENESS) -> DataFrame:
     """The lines whose minute had already closed in their shard, and by how many seconds."""
-    late = _with_newest_time(api_records).where(_is_late())
+    late = _with_newest_time(api_records).where(_is_late(lateness))
     return late.select(
         "record_id",
         "shard",
         "event_time",
-        _watermark().alias("watermark"),
-        elapsed(_minute_start() + MINUTE, _watermark(), SECOND).alias("late_seconds"),
+        _watermark(lateness).alias("watermark"),
+        elapsed(_minute_start() + MINUTE, _watermark(lateness), SECOND).alias("late_seconds"),
     )
 
 
@@ -63,11 +63,11 @@ def allowance_losses(api_records: DataFrame, allowances: Sequence[timedelta]) ->
     return shards.agg(F.array(*trials).alias("trials")).select("shard", F.inline("trials"))
 
 
-def on_time_counts(judged: DataFrame) -> DataFrame:
+def on_time_counts(judged: DataFrame, lateness: timedelta = LOG_LATENESS) -> DataFrame:
     """Per minute and ``wcm``: calls and failures that came in time, and lines that did not."""
     is_late = F.col("is_late")
     return (
-        judged.withColumn("is_late", _is_late())
+        judged.withColumn("is_late", _is_late(lateness))
         .groupBy(_minute_start().alias("window_start"), "wcm")
         .agg(
             F.count_if(~is_late).alias("call_count"),
@@ -77,12 +77,12 @@ def on_time_counts(judged: DataFrame) -> DataFrame:
     )
 
 
-def counts_by_publication(api_records: DataFrame) -> DataFrame:
+def counts_by_publication(api_records: DataFrame, lateness: timedelta = LOG_LATENESS) -> DataFrame:
     """Calls and failures per minute and ``wcm``, apart for lines that missed its publication."""
     calls = API_LOG.timed_lines(
         api_records, "arrived_at", wcm=logs.endpoint(), is_fail=logs.is_fail()
     )
-    missed = F.col("arrived_at") >= F.col("window_start") + (MINUTE + LOG_LATENESS)
+    missed = F.col("arrived_at") >= F.col("window_start") + (MINUTE + lateness)
     return (
         calls.withColumn("window_start", _minute_start())
         .groupBy("window_start", "wcm", missed.alias("missed_publication"))
@@ -115,9 +115,9 @@ def _minute_start() -> Column:
     return floor_time(F.col("event_time"), MINUTE)
 
 
-def _watermark() -> Column:
-    return F.col("newest_time") - LOG_LATENESS
+def _watermark(lateness: timedelta) -> Column:
+    return F.col("newest_time") - lateness
 
 
-def _is_late() -> Column:
-    return F.col("newest_time").isNotNull() & (_minute_start() + MINUTE <= _watermark())
+def _is_late(lateness: timedelta) -> Column:
+    return F.col("newest_time").isNotNull() & (_minute_start() + MINUTE <= _watermark(lateness))

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from opslens.formats import logs
 from opslens.formats.logs import API_LOG, APP_LOG, LogFormat
-from opslens.functions.clock import MINUTE
+from opslens.functions.clock import MINUTE, UTC_OFFSET
 from opslens.operators.per_key import ARRIVAL_ORDER
 from opslens.operators.running import running
 from opslens.operators.windows import event_time_windows
 from opslens.storage import materialize
 
 LOG_LATENESS = timedelta(seconds=5)
-"""How long a window of a log stream waits for lines that are out of order."""
+"""How long a window of a log stream waits for lines that are out of order, by default."""
 
 METRICS = ("call_count", "avg_time", "fail_count", "timeout_count")
+CALL_SUM_FOLDS = dict.fromkeys(("call_count", "response_sum", "fail_count", "timeout_count"), F.sum)
 
 
 def call_columns() -> dict[str, Column]:
@@ -36,23 +37,35 @@ def call_measures() -> list[Column]:
     ]
 
 
-def minute_metrics(records: DataFrame, log: LogFormat, /, **keys: Column) -> DataFrame:
+def call_sums() -> list[Column]:
+    """Aggregates that :data:`CALL_SUM_FOLDS` can add up further and :func:`from_sums` finishes."""
+    count, _, *others = call_measures()
+    return [count, F.sum("response_ms").alias("response_sum"), *others]
+
+
+def from_sums(sums: DataFrame) -> DataFrame:
+    """The :data:`METRICS` in place of the columns of :func:`call_sums`."""
+    means = sums.withColumn("response_sum", F.col("response_sum") / F.col("call_count"))
+    return means.withColumnRenamed("response_sum", "avg_time")
+
+
+def minute_metrics(
+    records: DataFrame, log: LogFormat, lateness: timedelta = LOG_LATENESS, /, **keys: Column
+) -> DataFrame:
     """The :data:`METRICS` per minute and ``keys``, which are expressions over the log's fields."""
     calls = log.timed_lines(records, **keys, **call_columns())
-    return event_time_windows(
-        calls, list(keys), call_measures(), size=MINUTE, lateness=LOG_LATENESS
-    )
+    return event_time_windows(calls, list(keys), call_measures(), size=MINUTE, lateness=lateness)
 
 
-def endpoint_minutes(api_records: DataFrame) -> DataFrame:
+def endpoint_minutes(api_records: DataFrame, lateness: timedelta = LOG_LATENESS) -> DataFrame:
     """The :data:`METRICS` per minute and API endpoint (``wcm``)."""
-    return minute_metrics(api_records, API_LOG, wcm=logs.endpoint())
+    return minute_metrics(api_records, API_LOG, lateness, wcm=logs.endpoint())
 
 
-def caller_minutes(api_records: DataFrame) -> DataFrame:
+def caller_minutes(api_records: DataFrame, lateness: timedelta = LOG_LATENESS) -> DataFrame:
     """The :data:`METRICS` per minute, calling service and API endpoint (``fwcm``)."""
     key = F.concat_ws(",", logs.field_or_name("f"), logs.endpoint())
-    return minute_metrics(api_records, API_LOG, fwcm=key)
+    return minute_metrics(api_records, API_LOG, lateness, fwcm=key)
 
 
 def method_minutes(app_records: DataFrame) -> DataFrame:
@@ -89,7 +102,11 @@ def host_calls(api_records: DataFrame, /, *kept: str, **extra: Column) -> DataFr
 
 
 def host_latency(
-    api_records: DataFrame, size: timedelta, slide: timedelta | None = None
+    api_records: DataFrame,
+    size: timedelta,
+    slide: timedelta | None = None,
+    lateness: timedelta = LOG_LATENESS,
+    utc_offset: timedelta = UTC_OFFSET,
 ) -> DataFrame:
     """Mean response and number of calls per endpoint, host and window."""
     windows = event_time_windows(
@@ -98,7 +115,8 @@ def host_latency(
         [F.avg("response_ms").alias("avg_time"), F.count("*").alias("total_num")],
         size=size,
         slide=slide,
-        lateness=LOG_LATENESS,
+        lateness=lateness,
+        utc_offset=utc_offset,
     )
     return windows.select(
         "wcm",

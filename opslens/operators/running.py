@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from opslens.operators.per_key import Folds, fold_per_key
+from opslens.operators.per_key import Folds, fold_per_key, last_per_key
 from opslens.session import shuffle_partitions
 
 MIN_SLICE_ROWS = 2_000
@@ -74,6 +74,29 @@ def running(
     return _fold_over(combined, folds, frame).where("_is_input").select(*columns)
 
 
+def with_previous_value(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    slice_rows: int | None = None,
+) -> DataFrame:
+    """Add ``name``, the ``value`` of the key's row before, as ``lag`` over a window would.
+
+    ``order`` must be unique within a key. Each slice is handed the last row of the one before it.
+    """
+    row_count = rows.count()
+    slice_rows = max(slice_rows or _default_slice_rows(rows, row_count), row_count // MAX_SLICES)
+    sliced = _with_slices(rows, keys, order, row_count, slice_rows)
+    ends = sliced.where("_is_cut").selectExpr(*keys, "_slice + 1 AS _slice", *order, value)
+    combined = sliced.withColumn("_is_input", F.lit(True)).unionByName(
+        last_per_key(ends, [*keys, "_slice"], order), allowMissingColumns=True
+    )
+    previous = F.lag(value).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    return combined.withColumn(name, previous).where("_is_input").select(*rows.columns, name)
+
+
 def _default_slice_rows(rows: DataFrame, row_count: int) -> int:
     balanced = row_count // (shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION)
     return max(MIN_SLICE_ROWS, min(balanced, TARGET_SLICE_ROWS))

@@ -8,13 +8,24 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opslens.functions.clock import duration_text, floor_time, to_instant, to_local
+from opslens.functions.clock import (
+    ROWTIME_SHIFT,
+    UTC_OFFSET,
+    duration_text,
+    floor_time,
+    to_instant,
+    to_local,
+    to_rowtime,
+    unshifted_sql,
+)
 from opslens.operators.per_key import Folds, fold_per_key
 
 
-def with_rowtime(events: DataFrame, lateness: timedelta) -> DataFrame:
-    """Add ``rowtime``, the instant of ``event_time``, with a watermark ``lateness`` behind."""
-    timed = events.withColumn("rowtime", to_instant(F.col("event_time")))
+def with_rowtime(
+    events: DataFrame, lateness: timedelta, utc_offset: timedelta = UTC_OFFSET
+) -> DataFrame:
+    """Add ``rowtime``, the shifted instant of ``event_time``, watermarked ``lateness`` behind."""
+    timed = events.withColumn("rowtime", to_rowtime(to_instant(F.col("event_time"), utc_offset)))
     return timed.withWatermark("rowtime", duration_text(lateness))
 
 
@@ -26,6 +37,7 @@ def event_time_windows(
     size: timedelta,
     lateness: timedelta,
     slide: timedelta | None = None,
+    utc_offset: timedelta = UTC_OFFSET,
 ) -> DataFrame:
     """Aggregate per key and window of ``event_time``: ``window_start``, ``window_end``, measures.
 
@@ -33,11 +45,12 @@ def event_time_windows(
     stream gives each window once, when an event ``lateness`` past its end has been seen, and
     leaves out events that come in later increments than that.
     """
-    window = F.window("rowtime", duration_text(size), duration_text(slide or size))
-    grouped = with_rowtime(events, lateness).groupBy(window, *keys).agg(*measures)
+    slide = slide or size
+    window = F.window("rowtime", *map(duration_text, (size, slide, ROWTIME_SHIFT % slide)))
+    grouped = with_rowtime(events, lateness, utc_offset).groupBy(window, *keys).agg(*measures)
     return grouped.select(
-        to_local(F.col("window.start")).alias("window_start"),
-        to_local(F.col("window.end")).alias("window_end"),
+        to_local(F.expr(unshifted_sql("window.start")), utc_offset).alias("window_start"),
+        to_local(F.expr(unshifted_sql("window.end")), utc_offset).alias("window_end"),
         *grouped.columns[1:],
     )
 

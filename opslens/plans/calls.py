@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opslens.formats.calls import decode_calls
-from opslens.jobs import calls
-from opslens.plans.data import fresh_name, fresh_settings, topic
+from opslens.jobs import calls, orders, streams
+from opslens.plans.data import fresh_name, fresh_output, fresh_settings, topic
 from opslens.sinks.topics import TopicFolders
+from opslens.sources.topics import FolderSource
 
 CALL_TOPIC = "app_calls"
 
 
 def app_log_to_json_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application log as published JSON records, each beside its decoded members."""
-    published = decode_calls(_publish_app_log(spark, data_dir).read())
+    topics = _publish_app_log(spark, data_dir)
+    published = calls.call_stream(FolderSource(topics.folder.path)).decode(topics.read())
     payload = F.col("body").alias("payload")
     return published.select("record_id", payload, "ts", "m", "status", "log_id", "ip")
 
@@ -32,6 +33,15 @@ def json_call_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.query_calls(spark, source, fresh_settings(spark), table=name).read()
 
 
+def catalog_stream_progress_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly event-time progress of the calls and orders, which a later job opens by name."""
+    database, folder = fresh_name("streams"), fresh_output(spark)
+    calls.declare_calls(spark, topic(data_dir, "call_json"), f"{database}.calls", folder)
+    orders.declare_orders(spark, topic(data_dir, "order_messages"), f"{database}.orders", folder)
+    names = [f"{database}.calls", f"{database}.orders"]
+    return streams.report_stream_progress(spark, names, fresh_settings(spark))
+
+
 def json_chain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per method and closed minute, from a topic that another job fills from the log."""
     source = _publish_app_log(spark, data_dir).source(CALL_TOPIC)

@@ -71,8 +71,7 @@ def session_database(spark: SparkSession) -> Database:
     folder = urlparse(scratch_folder(spark, "database"))
     if folder.scheme != "file":
         folder = urlparse(local_folder(spark, "database"))
-    # Keep Derby's log out of the working directory, and do not sync a throw-away database.
-    properties = {"stream.error.file": f"{folder.path}/derby.log", "system.durability": "test"}
-    for name, value in properties.items():
-        spark._jvm.System.getProperties().putIfAbsent(f"derby.{name}", value)
+    # Keep Derby's log out of the working directory.
+    error_file = f"{folder.path}/derby.log"
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", error_file)
     return Database(f"jdbc:derby:{folder.path}/derby;create=true", compares_text=False)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opslens.formats.logs import API_LOG, APP_LOG
 from opslens.jobs import archive, log_tables
+from opslens.jobs.readers import positions_in, write_start_settings
 from opslens.plans.data import fresh_output, fresh_settings, table, topic
 from opslens.reports import log_content, readers
 from opslens.sinks.partitioning import with_partition, write_partitions
@@ -96,3 +97,17 @@ def reader_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many API log records each reader group has yet to read in each shard, and since when."""
     records, commits = table(spark, data_dir, "api_log"), table(spark, data_dir, "offset_commits")
     return readers.reader_lag(records, commits)
+
+
+def offset_rewind_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API log records that each reader group reads again because it rewound."""
+    records, commits = table(spark, data_dir, "api_log"), table(spark, data_dir, "offset_commits")
+    return readers.rewind_replays(records, commits)
+
+
+def broker_start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a broker reader takes over each group, with chosen positions for two shards."""
+    source, commits = topic(data_dir, "api_log"), table(spark, data_dir, "offset_commits")
+    chosen = {0: 42, 1: 300}
+    settings = write_start_settings(spark, source, commits, "api_log", fresh_output(spark), chosen)
+    return positions_in(settings.read())

@@ -139,5 +139,6 @@ def on_time_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published minute counts after late lines are merged in, and what that did to each."""
-    counts = late_lines.backfill_late_lines(spark, topic(data_dir, "api_log"), fresh_output(spark))
+    source = topic(data_dir, "api_log")
+    counts = late_lines.backfill_late_lines(spark, source, fresh_settings(spark))
     return late_lines.corrected_counts(counts.read())

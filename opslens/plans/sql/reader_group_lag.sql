@@ -1,5 +1,5 @@
-SELECT consumer_group, latest_commits.shard, next_pos, count(record_id) AS unread_count,
+SELECT consumer_group, group_shards.shard, next_pos, count(record_id) AS unread_count,
        min(arrived_at) AS oldest_unread
-FROM latest_commits
-LEFT JOIN api_log ON api_log.shard = latest_commits.shard AND shard_pos >= next_pos
+FROM group_shards
+LEFT JOIN api_log ON api_log.shard = group_shards.shard AND shard_pos >= coalesce(next_pos, first_pos)
 GROUP BY ALL

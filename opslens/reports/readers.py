@@ -2,41 +2,109 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from opslens.formats import logs
 from opslens.operators.joins import lookup_join
-from opslens.operators.running import running
-from opslens.sources.positions import StartPosition, is_delivered, latest_commits, shard_starts
+from opslens.operators.running import with_previous_value
+from opslens.sources.positions import (
+    StartPosition,
+    every_group_and_shard,
+    is_delivered,
+    latest_commits,
+    shard_starts,
+)
 from opslens.storage import materialize
 
 
 def reader_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
-    """Per reader group and shard with a commit: how many records wait, and since when.
+    """Per reader group and shard with records: how many of them wait, and since when.
 
-    The commits are placed among the records and each shard is walked once from its end, so the
-    work does not multiply with the number of groups.
+    Where a group has never committed, ``next_pos`` is null and the whole shard waits. Records are
+    counted once, in the stretches between a shard's commits, however many groups there are.
     """
-    unread = records.selectExpr(
-        "shard", "-shard_pos AS from_end", "1 AS unread_count", "arrived_at AS oldest_unread"
+    latest = materialize(latest_commits(commits), "commits")
+    marks = latest.groupBy("shard").agg(F.collect_set("next_pos").alias("marks"))
+    stretch = F.array_max(F.filter("marks", lambda mark: mark <= F.col("shard_pos")))
+    shards = (
+        lookup_join(records, marks, "shard", "left", spread_by="record_id")
+        .groupBy("shard", stretch.alias("from_pos"))
+        .agg(F.count("*").alias("record_count"), F.min("arrived_at").alias("oldest"))
+        .groupBy("shard")
+        .agg(F.collect_list(F.struct("from_pos", "record_count", "oldest")).alias("stretches"))
     )
-    marks = materialize(latest_commits(commits), "commits").selectExpr(
-        "shard", "-next_pos AS from_end", "0 AS unread_count", "consumer_group", "next_pos"
+    unread = F.expr("filter(stretches, one -> next_pos IS NULL OR one.from_pos >= next_pos)")
+    return every_group_and_shard(shards, latest).withColumn("unread", unread).selectExpr(
+        "consumer_group",
+        "shard",
+        "next_pos",
+        "aggregate(unread.record_count, 0L, (total, more) -> total + more) AS unread_count",
+        "array_min(unread.oldest) AS oldest_unread",
     )
-    # A record has no group, so it comes before the commits that point at it.
-    walked = running(
-        unread.unionByName(marks, allowMissingColumns=True),
-        keys=["shard"],
-        order=["from_end", "consumer_group"],
-        folds={"unread_count": F.sum, "oldest_unread": F.min},
+
+
+def start_positions(
+    records: DataFrame, commits: DataFrame, specific: Mapping[int, int]
+) -> DataFrame:
+    """Per reader group and shard with records: ``start_pos``, its ``origin``, and ``in_range``.
+
+    A ``specific`` position goes before the latest ``commit``, and that before the ``earliest``
+    record. A position is in range from the shard's first record to just past its last.
+    """
+    shards = records.groupBy("shard").agg(
+        F.min("shard_pos").alias("first_pos"), F.max("shard_pos").alias("last_pos")
+    )
+    named = F.create_map(*(F.lit(n).cast("bigint") for entry in specific.items() for n in entry))
+    chosen = named.cast("map<bigint, bigint>")[F.col("shard")]
+    start = F.coalesce(chosen, "next_pos", "first_pos")
+    origin = F.when(chosen.isNotNull(), "specific").when(F.isnotnull("next_pos"), "commit")
+    is_next = F.try_subtract(start, F.col("last_pos")).eqNullSafe(1)
+    return every_group_and_shard(shards, commits).select(
+        "consumer_group",
+        "shard",
+        start.alias("start_pos"),
+        origin.otherwise("earliest").alias("origin"),
+        (start.between(F.col("first_pos"), F.col("last_pos")) | is_next).alias("in_range"),
+    )
+
+
+def rewind_replays(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """The API log records that a group reads again because it committed a lower position.
+
+    Each has the number of rewinds over it, the time of the first, whether the group has yet to
+    reach it again, and the day whose counters it inflates.
+
+    A rewind spans at most two aligned blocks of the next power of 16 above its length. Records
+    look up their block for each power in use, so the range join is an equi-join whatever the
+    lengths are, and the log is neither sorted nor, if the rewinds are few, shuffled.
+    """
+    rewinds = materialize(_rewinds(commits), "rewinds")
+    blocks = F.expr("sequence(shiftright(from_pos, bits), shiftright(until_pos - 1, bits))")
+    powers = F.array(*(F.lit(bits) for (bits,) in rewinds.select("bits").distinct().collect()))
+    covering = rewinds.withColumn("number", F.explode(blocks))
+    covering = covering.withColumn("block", F.struct("shard", "bits", "number"))
+    placed = records.withColumn("bits", F.explode(powers.cast("array<int>"))).withColumn(
+        "block", F.expr("struct(shard, bits, shiftright(shard_pos, bits) AS number)")
     )
-    return walked.where("consumer_group IS NOT NULL").select(
-        "consumer_group", "shard", "next_pos", "unread_count", "oldest_unread"
+    replays = lookup_join(
+        placed, covering.drop("shard", "bits"), "block", "inner", spread_by="record_id"
+    ).where("shard_pos >= from_pos AND shard_pos < until_pos")
+
+    keys = "consumer_group", "record_id", "shard", "shard_pos"
+    dated = logs.API_LOG.all_records(
+        replays, *keys, "committed_at", "next_pos", counter_day=logs.log_day()
+    )
+    counted = dated.groupBy(*keys, "counter_day").agg(
+        F.count("*").alias("replay_count"),
+        F.min("committed_at").alias("first_rewind_at"),
+        (F.col("shard_pos") >= F.max("next_pos")).alias("is_pending"),
     )
+    return counted.select(*keys, "replay_count", "first_rewind_at", "is_pending", "counter_day")
 
 
 def delivery_report(
@@ -77,3 +145,14 @@ def _delivery_summary(mode: str, start: Column) -> Column:
         F.min(delivered).alias("first_pos"),
         F.max(delivered).alias("last_pos"),
     )
+
+
+def _rewinds(commits: DataFrame) -> DataFrame:
+    """Each rewind with its positions, the ``bits`` of its blocks, and the latest ``next_pos``."""
+    reader, order = ["consumer_group", "shard"], ["committed_at", "commit_id"]
+    paired = with_previous_value(commits, reader, order, "next_pos", "until_pos")
+    rewinds = paired.where("next_pos < until_pos").withColumnRenamed("next_pos", "from_pos")
+    length = F.col("until_pos").cast("decimal(20)") - F.col("from_pos")
+    bits = F.least(4 * F.ceil(F.log(16.0, length)), F.lit(63)).cast("int")
+    latest = latest_commits(commits).select(*reader, "next_pos")
+    return rewinds.join(latest, reader).withColumn("bits", bits).drop("commit_id")

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from opslens.storage import empty_table
-
 
 def quoted(*parts: str) -> str:
     """A qualified name that is safe to put in SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def database_of(table: str) -> str:
+    database, _, _ = table.rpartition(".")
+    if not database:
+        raise ValueError(f"name the table as database.table, not {table!r}")
+    return database
+
+
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database, optionally qualified by its catalog, unless it exists."""
     database = quoted(*name.split("."))
@@ -29,24 +34,26 @@ def create_table(spark: SparkSession, name: str, schema: StructType, location: s
     )
 
 
-def table_sizes(spark: SparkSession, databases: Sequence[str]) -> DataFrame:
-    """The tables that the catalog lists for ``databases``, each with the rows it holds."""
-    tables = [
+def create_placeholder(
+    spark: SparkSession, name: str, schema: StructType, comment: str, advice: str
+) -> None:
+    """Create a view of columns and a comment, unless it exists. Reading it raises ``advice``."""
+    refusal = f"raise_error({_literal(advice)})"
+    columns = (f"{refusal}::{one.dataType.simpleString()} AS {quoted(one.name)}" for one in schema)
+    spark.sql(
+        f"CREATE VIEW IF NOT EXISTS {quoted(*name.split('.'))}"
+        f" COMMENT {_literal(comment)} AS SELECT {', '.join(columns)}"
+    )
+
+
+def list_tables(spark: SparkSession, databases: Iterable[str]) -> list[tuple[str, str]]:
+    """The database and name of each table that the catalog has in ``databases``."""
+    return [
         (database, listed.tableName)
         for database in databases
         for listed in spark.sql(f"SHOW TABLES IN {quoted(database)}").collect()
         if not listed.isTemporary
     ]
-    if not tables:
-        return empty_table(spark, "db_name string, table_name string, row_count bigint")
-    names = [f"{_literal(database)}, {_literal(table)}" for database, table in tables]
-    zeros = "VALUES " + ", ".join(f"({name}, 0)" for name in names)
-    ones = [f"SELECT {name}, 1 FROM {quoted(*table)}" for name, table in zip(names, tables)]
-    return spark.sql(
-        "SELECT db_name, table_name, sum(n) AS row_count"
-        f" FROM ({' UNION ALL '.join([zeros, *ones])}) AS marks(db_name, table_name, n)"
-        " GROUP BY db_name, table_name"
-    )
 
 
 def _literal(text: str) -> str:

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from opslens.storage import Location, empty_table
@@ -20,7 +21,7 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
-TEXT = FileFormat("text", {"lineSep": "\n"})
+TEXT = FileFormat("text", {"lineSep": "\n", "maxRecordsPerFile": "250000"})
 CSV = FileFormat(
     "csv",
     {
@@ -51,7 +52,12 @@ class FileTable:
         if Location(self.spark, self.path).is_empty():
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.format(self.format.name).options(**self.format.options)
+        # Spark's line reader would take a U+FEFF that begins a file for a byte order mark.
+        reader = reader.option("wholetext", self.format is TEXT)
         rows = reader.schema(self.schema.toNullable()).load(self.path).select(*self.schema.names)
+        if self.format is TEXT:
+            line = self.schema.names[-1]
+            return rows.withColumn(line, F.explode(F.regexp_extract_all(line, F.lit("([^\n]*)\n"))))
         return rows.fillna("") if self.format is CSV else rows
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 import logging
 import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -25,7 +27,9 @@ STAGING_ATTEMPTS = 3
 class RelationalTable:
     """A table of a database, created with its ledger ``<name>_loads`` if they are missing.
 
-    Text columns get the database's unbounded type, except those listed in ``column_types``.
+    Text columns get the database's unbounded type, except those listed in ``column_types``. If the
+    table has a ``key``, a column that the database can compare, a loaded row replaces the stored
+    one with its key.
     """
 
     def __init__(
@@ -37,6 +41,7 @@ class RelationalTable:
         *,
         split_by: str,
         column_types: str | None = None,
+        key: str | None = None,
     ):
         self.spark = spark
         self.database = database
@@ -45,15 +50,28 @@ class RelationalTable:
         self.schema = StructType.fromDDL(schema)
         self.split_by = split_by
         self.column_types = column_types
-        self._create(self.name)
+        self.key = key
+        if not database.has_table(spark, self.name):
+            self._create(self.name)
         if not database.has_table(spark, self.ledger):
             self._execute(f"CREATE TABLE {self.ledger} (load_id VARCHAR(255) NOT NULL PRIMARY KEY)")
 
     def load(self, rows: DataFrame, load_id: str) -> None:
-        """Add ``rows`` in one transaction, unless a load of this id has been committed."""
+        """Add ``rows`` in one transaction, unless a load of this id has been committed.
+
+        A load that the database refuses or breaks off is tried once more.
+        """
+        rows = check_columns(rows, self.schema)
+        try:
+            self._load(rows, load_id)
+        except (Py4JJavaError, PySparkException):
+            log.warning("loading %s failed; trying once more", self.name)
+            self._load(rows, load_id)
+
+    def _load(self, rows: DataFrame, load_id: str) -> None:
         if self.has(load_id):
             return
-        with cached(check_columns(rows, self.schema)):
+        with cached(rows):
             row_count = rows.count()
             for _ in range(STAGING_ATTEMPTS):
                 if self._stage_and_commit(rows, row_count, load_id):
@@ -80,6 +98,10 @@ class RelationalTable:
                     return False
                 columns = ", ".join(session.column(self.name, name) for name in self.schema.names)
                 session.execute(f"INSERT INTO {self.ledger} VALUES (?)", load_id)
+                if self.key:
+                    stored, staged = (session.column(one, self.key) for one in (self.name, staging))
+                    replaced = f"{stored} IN (SELECT {staged} FROM {staging})"
+                    session.execute(f"DELETE FROM {self.name} WHERE {replaced}")
                 session.execute(f"INSERT INTO {self.name} ({columns}) SELECT * FROM {staging}")
             return True
         finally:
@@ -88,6 +110,10 @@ class RelationalTable:
     def _create(self, table: str) -> None:
         """Appending nothing makes Spark create a missing table with the database's own types."""
         self._write(empty_table(self.spark, self.schema), table)
+        if self.key:
+            with self.database.transaction(self.spark) as session:
+                index, column = f"key_{uuid.uuid4().hex[:16]}", session.column(table, self.key)
+                session.execute(f"CREATE INDEX {index} ON {table} ({column})")
 
     def _write(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.format("jdbc").options(**self.database.options(table))

@@ -1,6 +1,7 @@
 """Publishing messages to the topic that each of them names.
 
-A message has ``record_id``, ``arrived_at``, ``topic`` and ``body``.
+A message has ``record_id``, ``arrived_at``, ``topic`` and ``body``, and if it was relayed, its
+``message_key``.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ class BrokerSink:
     """Topics on a Kafka broker, written with full acknowledgement and three retries.
 
     No message is lost, but an increment that is replayed after a failure is sent again. The
-    ``record_id`` is the message key, so that readers can tell the copies.
+    header ``record_id`` lets readers tell the copies.
     """
 
     servers: str
@@ -83,13 +84,17 @@ class BrokerSink:
 def as_broker_rows(messages: DataFrame) -> DataFrame:
     """Messages as Spark's Kafka sink takes them. A ``partition`` column is passed on.
 
+    A relayed message keeps its key, and so its partition. Other messages are keyed by their record.
     A topic name that the broker would refuse gets a stand-in, lest one message block the stream.
     """
     topic = F.col("topic")
     is_legal = matches(topic, r"(?!\.\.?\z)[A-Za-z0-9._-]{1,249}")
+    record_id = F.col("record_id").cast("string")
+    header = F.struct(F.lit("record_id").alias("key"), record_id.cast("binary").alias("value"))
     return messages.select(
-        F.col("record_id").cast("string").alias("key"),
+        (F.col("message_key") if "message_key" in messages.columns else record_id).alias("key"),
         F.col("body").alias("value"),
         F.when(is_legal, topic).otherwise(portable_name(topic)).alias("topic"),
+        F.array(header).alias("headers"),
         *(["partition"] if "partition" in messages.columns else []),
     )

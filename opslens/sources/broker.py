@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opslens.functions.clock import to_local
+from opslens.functions.clock import UTC_OFFSET, to_local
+from opslens.functions.json_body import is_object, with_json_columns
 from opslens.sources.positions import GROUP_OFFSETS, StartPosition
-from opslens.sources.topics import topic_names
+from opslens.sources.schemas import REQUIRED_MEMBERS, TOPIC_MESSAGES
+from opslens.sources.topics import Source, topic_names
 
 CONNECTOR = "kafka"
 
 Properties = Mapping[str, str] | Iterable[tuple[str, str]]
 """Client properties, by name or as a list of (name, value) pairs."""
 
-# A record id packs the topic's place in the subscription, the partition and the offset.
-_TOPIC_BITS, _PARTITION_BITS, _OFFSET_BITS = 6, 14, 43
+PORTION_RECORDS = 1_000_000
+
+# A record id packs the topic's number, the partition and the offset.
+_TOPIC_BITS, _PARTITION_BITS, _OFFSET_BITS = 11, 12, 41
+_MESSAGE_PARTS = "record_id topic shard shard_pos sender message_key arrived_at line body".split()
 
 
 def connection_options(servers: str, properties: Properties = ()) -> dict[str, str]:
@@ -30,12 +36,13 @@ def connection_options(servers: str, properties: Properties = ()) -> dict[str, s
 
 
 @dataclass(frozen=True)
-class BrokerSource:
+class BrokerSource(Source):
     """A comma list of broker topics, read as one.
 
     ``start`` applies to a stream's first run; later runs resume from its progress. Spark keeps
     a group's positions with that progress, not on the broker, so ``group-offsets`` first starts
-    from the earliest record, and specific offsets have to name every partition.
+    from the earliest record. To take over a group, start from the specific offsets that
+    :func:`opslens.jobs.readers.write_start_settings` makes of its commits.
     """
 
     servers: str
@@ -44,6 +51,9 @@ class BrokerSource:
     start: StartPosition = GROUP_OFFSETS
     records_per_increment: int | None = None
     """Divides a backlog into increments. By default all waiting records form one."""
+    utc_offset: timedelta = UTC_OFFSET
+    topic_numbers: Mapping[str, int] = field(default_factory=dict)
+    """Numbers for the rare topics whose names give the same one; see :func:`number_topics`."""
 
     def options(self) -> dict[str, str]:
         """The options of Spark's Kafka source."""
@@ -61,36 +71,96 @@ class BrokerSource:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         everything = {**self.options(), "startingOffsets": "earliest"}
         messages = spark.read.format(CONNECTOR).options(**everything).load()
-        return as_records(messages, topic_names(self.topics), schema)
+        return self._records(messages, schema)
 
     def stream(self, spark: SparkSession, schema: str, group: str) -> DataFrame:
+        return self._records(self._messages(spark, group), schema)
+
+    def unreadable(self, spark: SparkSession, schema: str, group: str) -> DataFrame | None:
+        if not _members_of(schema):
+            return None
+        return self._records(malformed(self._messages(spark, group), schema), TOPIC_MESSAGES)
+
+    @property
+    def is_portioned(self) -> bool:
+        return bool(self.records_per_increment)
+
+    def portioned(self) -> BrokerSource:
+        return replace(self, records_per_increment=self.records_per_increment or PORTION_RECORDS)
+
+    def _messages(self, spark: SparkSession, group: str) -> DataFrame:
         reader = spark.readStream.format(CONNECTOR).options(groupIdPrefix=group, **self.options())
         if self.records_per_increment:
             reader = reader.option("maxOffsetsPerTrigger", self.records_per_increment)
-        return as_records(reader.load(), topic_names(self.topics), schema)
+        return reader.load()
+
+    def _records(self, messages: DataFrame, schema: str) -> DataFrame:
+        numbers = number_topics(topic_names(self.topics), self.topic_numbers)
+        return as_records(messages, numbers, schema, self.utc_offset)
+
+
+def number_topics(topics: Sequence[str], chosen: Mapping[str, int] | None = None) -> dict[str, int]:
+    """Each topic's number in record ids. It follows from the name, so no other topic changes it."""
+    chosen = chosen or {}
+    numbers = {one: chosen.get(one, zlib.crc32(one.encode())) % 2**_TOPIC_BITS for one in topics}
+    if len(set(numbers.values())) < len(numbers):
+        raise ValueError(f"topics share a number, so choose one in topic_numbers: {numbers}")
+    return numbers
 
 
-def as_records(messages: DataFrame, topics: Sequence[str], schema: str) -> DataFrame:
+def as_records(
+    messages: DataFrame,
+    topic_numbers: Mapping[str, int],
+    schema: str,
+    utc_offset: timedelta = UTC_OFFSET,
+) -> DataFrame:
     """Rows of Spark's Kafka source in a declared schema.
 
     The message text becomes ``line`` or ``body``. Columns that describe no part of a broker
-    message are read from the text as JSON members.
+    message are read from the text as JSON members, and :func:`malformed` messages are left out.
     """
-    if len(topics) > 2**_TOPIC_BITS:
-        raise ValueError(f"one source reads at most {2**_TOPIC_BITS} topics")
-    topic_no = F.array_position(F.lit(list(topics)), F.col("topic")) - 1
-    shard, text = F.col("partition").cast("bigint"), F.col("value").cast("string")
-    stream_no = F.shiftleft(topic_no, _PARTITION_BITS) + shard
+    text = F.col("value").cast("string")
     parts = {
-        "record_id": F.shiftleft(stream_no, _OFFSET_BITS) + F.col("offset"),
+        "record_id": _record_id(topic_numbers),
         "topic": F.col("topic"),
-        "shard": shard,
+        "shard": F.col("partition").cast("bigint"),
         "shard_pos": F.col("offset"),
         "sender": F.col("key").cast("string"),
-        "arrived_at": to_local(F.col("timestamp")),
+        "message_key": F.col("key"),
+        "arrived_at": to_local(F.col("timestamp"), utc_offset),
         "line": text,
         "body": text,
     }
-    members = F.from_json(text, schema)
+    if _members_of(schema):
+        messages = _with_members(messages, schema).where("_fits")
     names = StructType.fromDDL(schema).fieldNames()
-    return messages.select(*(parts.get(name, members[name]).alias(name) for name in names))
+    return messages.select(*(parts.get(one, F.col(f"_members.{one}")).alias(one) for one in names))
+
+
+def malformed(messages: DataFrame, schema: str) -> DataFrame:
+    """The messages that are no JSON object, have a mistyped member, or lack a required one."""
+    return _with_members(messages, schema).where("NOT _fits").select(*messages.columns)
+
+
+def _members_of(schema: str) -> StructType:
+    return StructType([one for one in StructType.fromDDL(schema) if one.name not in _MESSAGE_PARTS])
+
+
+def _with_members(messages: DataFrame, schema: str) -> DataFrame:
+    text, names = F.col("value").cast("string"), _members_of(schema).names
+    with_misfit = _members_of(schema).add("_misfit", "string")
+    members = F.from_json(text, with_misfit, {"columnNameOfCorruptRecord": "_misfit"})
+    parsed = with_json_columns(messages, text, names, _fits=is_object(), _members=members)
+    fits = F.col("_fits") & F.isnull("_members._misfit")
+    for name in REQUIRED_MEMBERS.intersection(names):
+        fits &= F.isnotnull(f"_members.{name}")
+    return parsed.withColumn("_fits", fits)
+
+
+def _record_id(topic_numbers: Mapping[str, int]) -> Column:
+    numbers = F.create_map(*(F.lit(item) for entry in topic_numbers.items() for item in entry))
+    partition, offset = F.col("partition"), F.col("offset")
+    stream_no = F.shiftleft(numbers[F.col("topic")].cast("bigint"), _PARTITION_BITS) + partition
+    fits = (partition < 2**_PARTITION_BITS) & (offset < 2**_OFFSET_BITS)
+    too_large = F.raise_error("a partition or an offset is too large for a record id")
+    return F.when(fits, F.shiftleft(stream_no, _OFFSET_BITS) + offset).otherwise(too_large)

@@ -11,6 +11,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from opslens.functions.evaluation import compute_once
 
@@ -34,11 +35,15 @@ class Transaction:
 
     def number(self, sql: str, *values: str) -> int | None:
         """The single integer that a query returns."""
+        return self.numbers(sql, *values)[0]
+
+    def numbers(self, sql: str, *values: str) -> list[int | None]:
+        """The single row of integers that a query returns."""
         with self._prepared(sql, *values) as statement:
             result = statement.executeQuery()
             result.next()
-            number = result.getLong(1)
-            return None if result.wasNull() else number
+            read = (result.getLong(n + 1) for n in range(result.getMetaData().getColumnCount()))
+            return [None if result.wasNull() else number for number in read]
 
     def column(self, table: str, name: str) -> str:
         """A column's name as this database spells and quotes it."""
@@ -77,13 +82,15 @@ class Database:
 
     def options(self, table: str) -> dict[str, str]:
         """The options of Spark's JDBC source and sink for one table."""
+        return {**self._connection_options(), "dbtable": checked_table_name(table)}
+
+    def _connection_options(self) -> dict[str, str]:
         return {
             "fetchsize": "10000",
             "batchsize": "10000",
             "preferTimestampNTZ": "true",
             **self.login(),
             "url": self.url,
-            "dbtable": checked_table_name(table),
             "numPartitions": str(self.connections),
         }
 
@@ -116,14 +123,25 @@ class Database:
 
         The outer ranges are open and the first takes the nulls, so every row is read once.
         """
-        reader = spark.read.format("jdbc").options(**self.options(table))
+        return self._read(spark, checked_table_name(table), split_by)
+
+    def read_result(self, spark: SparkSession, sql: str, split_by: str | None) -> DataFrame:
+        """The result of a query that the database itself runs, in its own dialect.
+
+        Given ``split_by``, an integer column of the result, each connection asks for one range of
+        it. The query is run as it is, so it must come from a trusted caller.
+        """
+        return self._read(spark, f"({sql.strip().rstrip(';')}\n) query_result", split_by)
+
+    def _read(self, spark: SparkSession, table: str, split_by: str | None) -> DataFrame:
+        reader = spark.read.format("jdbc").options(**self._connection_options(), dbtable=table)
+        if split_by is not None:
+            with self.transaction(spark) as session:
+                column = session.column(table, split_by)
+                low, high = session.numbers(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+            if low is not None:
+                reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high)
         rows = reader.load()
-        with self.transaction(spark) as session:
-            column = session.column(table, split_by)
-            low = session.number(f"SELECT MIN({column}) FROM {table}")
-            high = session.number(f"SELECT MAX({column}) FROM {table}")
-        if low is not None:
-            rows = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high).load()
         texts = {name: F.col(name) for name, kind in rows.dtypes if kind == "string"}
         if texts and not self.compares_text:
             return compute_once(rows, **texts).select(*rows.columns)
@@ -146,6 +164,18 @@ class Database:
         return spark.sql(sql, args=dict(values), table=self.read(spark, table, split_by))
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A relational table that is read anew each time, by ranges of its first declared column."""
+
+    database: Database
+    name: str
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        columns = StructType.fromDDL(schema)
+        return self.database.read(spark, self.name, columns.names[0]).to(columns)
+
+
 def as_text(rows: DataFrame) -> DataFrame:
     """Every column as text, with nulls left null."""
-    return rows.select(*(F.col(name).cast("string") for name in rows.columns))
+    return rows.select(*(rows[n].cast("string") for n in range(len(rows.columns))))

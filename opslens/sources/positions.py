@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
@@ -17,7 +18,8 @@ from opslens.operators.per_key import last_per_key
 START_MODES = ("earliest", "latest", "group-offsets", "specific-offsets")
 
 Offsets = str | Iterable[tuple[int, int]]
-"""``"partition:0,offset:42;partition:1,offset:300"`` or ``[(0, 42), (1, 300)]``."""
+"""``partition:0,offset:42;partition:1,offset:300``, the list ``[(0, 42), (1, 300)]``, or a start
+setting of one topic, ``{"log": {"0": 42, "1": 300}}``."""
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,9 @@ def parse_offsets(offsets: Offsets) -> dict[int, int]:
     """The first position to read for each named shard."""
     if not isinstance(offsets, str):
         return dict(offsets)
+    if offsets.startswith("{"):
+        [of_topic] = json.loads(offsets).values()
+        return {int(shard): position for shard, position in of_topic.items()}
     parsed = {}
     for entry in offsets.split(";"):
         match = re.fullmatch(r"partition:(\d+),offset:(\d+)", entry.replace(" ", ""))
@@ -65,6 +70,18 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     return last_per_key(commits, ["consumer_group", "shard"], ["committed_at", "commit_id"])
 
 
+def every_group_and_shard(shards: DataFrame, commits: DataFrame) -> DataFrame:
+    """Each row of ``shards`` once per reader group, with its latest ``next_pos`` there, or null.
+
+    The groups of a topic are a short list of names, which is handed to every shard.
+    """
+    groups = commits.agg(F.collect_set("consumer_group")).scalar()
+    listed = shards.withColumn("consumer_group", groups)
+    pairs = listed.withColumn("consumer_group", F.explode("consumer_group"))
+    latest = latest_commits(commits).select("consumer_group", "shard", "next_pos")
+    return pairs.join(latest, ["consumer_group", "shard"], "left")
+
+
 def shard_starts(
     position: StartPosition,
     records: DataFrame,

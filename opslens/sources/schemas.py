@@ -11,6 +11,7 @@ API_RECORDS = (
 APP_RECORDS = "record_id bigint, arrived_at timestamp_ntz, line string"
 MESSAGES = "record_id bigint, arrived_at timestamp_ntz, body string"
 TOPIC_MESSAGES = "record_id bigint, topic string, arrived_at timestamp_ntz, body string"
+KEYED_MESSAGES = f"{TOPIC_MESSAGES}, message_key binary"
 PROFILE_CHANGES = (
     "record_id bigint, arrived_at timestamp_ntz, is_add boolean,"
     " userid string, user_name string, age int, sex string"
@@ -26,3 +27,6 @@ OFFSET_COMMITS = (
     "commit_id bigint, consumer_group string, shard bigint, next_pos bigint,"
     " committed_at timestamp_ntz"
 )
+
+REQUIRED_MEMBERS = frozenset({"is_add", "order_id", "proctime"})
+"""Without these, a message of a typed topic is malformed."""

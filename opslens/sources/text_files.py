@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from opslens.sources.topics import ANY_AGE, Source
+
 
 @dataclass(frozen=True)
-class TextSource:
+class TextSource(Source):
     """A folder of text files, read as ``source_file`` and ``line``.
 
-    Files must be complete when they appear, so write them elsewhere and move them in.
+    Files must be complete when they appear, so write them elsewhere and move them in. A byte order
+    mark at the very start of a file states its encoding, and is no part of the first line.
     """
 
     path: str
@@ -23,12 +26,15 @@ class TextSource:
         return _named_lines(spark.read.text(self.path), schema)
 
     def stream(self, spark: SparkSession, schema: str, group: str) -> DataFrame:
-        # By default Spark would pass over a file that is a week older than the newest one.
-        reader = spark.readStream.option("maxFileAge", "36500d")
+        reader = spark.readStream.option("maxFileAge", ANY_AGE)
         if self.files_per_increment:
             reader = reader.option("maxFilesPerTrigger", self.files_per_increment)
         return _named_lines(reader.text(self.path), schema)
 
+    @property
+    def is_portioned(self) -> bool:
+        return bool(self.files_per_increment)
+
 
 def _named_lines(text: DataFrame, schema: str) -> DataFrame:
     # Spark reports names percent-encoded as in a URI, where "+" is itself and not a space.

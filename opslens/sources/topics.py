@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,37 @@ from pyspark.sql import functions as F
 
 from opslens.storage import Location
 
+PORTION_FILES = 16
+ANY_AGE = "36500d"
+"""By default Spark passes over a new file that is a week older than the newest it has seen."""
 
-class Source(Protocol):
-    """One or more topics that a job can read under a declared schema."""
+
+class Table(Protocol):
+    """Rows that a job can read under a declared schema, as often as it likes."""
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The records that are there now."""
+        """The rows that are there now."""
+
+
+class Source(Table, Protocol):
+    """One or more topics."""
 
     def stream(self, spark: SparkSession, schema: str, group: str) -> DataFrame:
         """The records as they come, on behalf of a reader group."""
 
+    def unreadable(self, spark: SparkSession, schema: str, group: str) -> DataFrame | None:
+        """A stream of the records that do not fit the schema, if there can be any."""
+        return None
+
+    @property
+    def is_portioned(self) -> bool:
+        """Whether a backlog is divided into increments, which heeds no order of the records."""
+        return False
+
+    def portioned(self) -> Source:
+        """This source with increments of a bounded size."""
+        return self
+
 
 def topic_names(topics: str) -> list[str]:
     """The names in a comma list of topics."""
@@ -30,7 +51,7 @@ def topic_names(topics: str) -> list[str]:
 
 
 @dataclass(frozen=True)
-class FolderSource:
+class FolderSource(Source):
     """Records in Parquet: a single file, or a folder or pattern to which new files are added."""
 
     path: str
@@ -43,7 +64,7 @@ class FolderSource:
         return self._subscribed(spark.read.schema(schema).parquet(self.path))
 
     def stream(self, spark: SparkSession, schema: str, group: str) -> DataFrame:
-        reader = spark.readStream.schema(schema)
+        reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
         if self.files_per_increment:
             reader = reader.option("maxFilesPerTrigger", self.files_per_increment)
         location = Location(spark, self.path)
@@ -53,6 +74,13 @@ class FolderSource:
         folder, _, name = location.uri().rpartition("/")
         return self._subscribed(reader.parquet(f"{folder}/{{{name}}}"))
 
+    @property
+    def is_portioned(self) -> bool:
+        return bool(self.files_per_increment)
+
+    def portioned(self) -> FolderSource:
+        return replace(self, files_per_increment=self.files_per_increment or PORTION_FILES)
+
     def _subscribed(self, records: DataFrame) -> DataFrame:
         if self.topics is None:
             return records

@@ -9,17 +9,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opslens.functions.clock import register_sql_functions
+from opslens.functions.clock import UTC_OFFSET, register_sql_functions, unshifted_sql
 from opslens.operators.windows import with_rowtime
+from opslens.sinks.catalog import quoted
 
 
 @dataclass(frozen=True)
 class StreamTable:
     """The name under which SQL sees a stream, its columns, and how late its rows may be.
 
-    The columns must include ``event_time``. SQL also sees ``rowtime``, the same time as an
-    instant with a watermark: group by ``window(rowtime, ...)``, and show the bounds on the local
-    clock with ``utc2local(window.start)``.
+    The columns must include ``event_time``. SQL also sees ``rowtime``, which carries the watermark
+    and serves only for windows: group by ``window(rowtime, ...)``, and show the bounds on the local
+    clock with ``utc2local(window.start)``. Filter and compute with ``event_time``.
     """
 
     name: str
@@ -27,15 +28,18 @@ class StreamTable:
     lateness: timedelta
     computed: Mapping[str, str] = field(default_factory=dict)
     """Further columns, each an SQL expression over the stream."""
+    utc_offset: timedelta = UTC_OFFSET
 
     def register(self, stream: DataFrame) -> None:
         """Make ``stream`` readable from SQL under the declared name."""
         computed = [F.expr(sql).alias(name) for name, sql in self.computed.items()]
         declared = stream.select(*self.columns, *computed)
-        with_rowtime(declared, self.lateness).createOrReplaceTempView(self.name)
-        register_sql_functions(stream.sparkSession)
+        with_rowtime(declared, self.lateness, self.utc_offset).createOrReplaceTempView(self.name)
+        register_sql_functions(stream.sparkSession, self.utc_offset)
 
     def query(self, stream: DataFrame, sql: str) -> DataFrame:
-        """Register ``stream`` and run ``sql`` over it."""
+        """Register ``stream`` and run ``sql`` over it. Result columns hold real instants."""
         self.register(stream)
-        return stream.sparkSession.sql(sql)
+        result = stream.sparkSession.sql(sql)
+        instants = [name for name, kind in result.dtypes if kind == "timestamp"]
+        return result.withColumns({name: F.expr(unshifted_sql(quoted(name))) for name in instants})

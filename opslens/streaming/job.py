@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from opslens.functions.clock import MINUTE, duration_text
+from opslens.functions.clock import MINUTE, UTC_OFFSET, duration_text
 from opslens.session import partitions_fitted_to_cores
 from opslens.sinks import catalog
 from opslens.sinks.declared import Schema, check_columns
@@ -27,6 +30,14 @@ log = logging.getLogger(__name__)
 IncrementHandler = Callable[[DataFrame, int], None]
 
 
+def side_by_side(handlers: Sequence[IncrementHandler], rows: DataFrame, increment: int) -> None:
+    """Hand cached rows to independent handlers at once, so no small write idles the cluster."""
+    in_job_group = inheritable_thread_target(rows.sparkSession)
+    with ThreadPoolExecutor(len(handlers)) as pool:
+        for done in [pool.submit(in_job_group(one), rows, increment) for one in handlers]:
+            done.result()
+
+
 @dataclass(frozen=True)
 class JobSettings:
     """What every streaming job is told. Run it again with the same settings and it resumes."""
@@ -39,6 +50,15 @@ class JobSettings:
     """Whether to keep running, instead of ending when the waiting records are processed."""
     interval: timedelta | None = None
     """How often a following job takes an increment and saves its progress."""
+    lateness: timedelta | None = None
+    """How long an event-time window waits for records; by default, what is usual for the topic."""
+    utc_offset: timedelta = UTC_OFFSET
+    """How far the clock of the records is ahead of UTC."""
+    accept_disorder: bool = False
+    """Whether running values go on, with a warning, when an increment is out of order."""
+
+    def lateness_or(self, usual: timedelta) -> timedelta:
+        return usual if self.lateness is None else self.lateness
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", self.group, re.ASCII):
@@ -60,6 +80,7 @@ class StreamingJob:
         self.settings = settings
         self.interval = settings.interval or default_interval
         self._queries: list[StreamingQuery] = []
+        self._last_reported: dict[str, int] = {}
         # A new group would number its increments from 0, and the sinks would take them as replays.
         others = set(Location(spark, self.path("_progress")).names()) - {settings.group}
         if others:
@@ -72,7 +93,6 @@ class StreamingJob:
         try:
             if error_type is None:
                 self._wait()
-                self._warn_of_late_records()
         finally:
             for query in self._queries:
                 query.stop()
@@ -81,8 +101,22 @@ class StreamingJob:
         return f"{self.settings.output.rstrip('/')}/{name}"
 
     def read(self, source: Source, schema: str) -> DataFrame:
+        """The stream of a source. Records that do not fit the schema go to ``unreadable``."""
+        unreadable = source.unreadable(self.spark, schema, self.settings.group)
+        if unreadable is not None:
+            self.to_files(unreadable, "unreadable")
         return source.stream(self.spark, schema, self.settings.group)
 
+    def read_undivided(self, source: Source, schema: str) -> DataFrame:
+        """Like :meth:`read`, for windows that close and for running values.
+
+        A portion of a backlog may hold later records than the next portion. That would close
+        windows too early or count records out of turn, so such a source is refused.
+        """
+        if source.is_portioned:
+            raise ValueError("this job's results depend on order, so it takes a backlog undivided")
+        return self.read(source, schema)
+
     def append_table(self, name: str, schema: Schema) -> AppendTable:
         return AppendTable(self.spark, self.path(name), schema)
 
@@ -125,11 +159,8 @@ class StreamingJob:
 
     def to_catalog(self, stream: DataFrame, name: str, table: str) -> None:
         """Append a stream to the catalog table ``database.table``, creating both if missing."""
-        database, _, _ = table.rpartition(".")
-        if not database:
-            raise ValueError(f"name the table as database.table, not {table!r}")
         output = Location(self.spark, self.settings.output)
-        catalog.create_database(self.spark, database, (output / "database").uri())
+        catalog.create_database(self.spark, catalog.database_of(table), (output / "database").uri())
         catalog.create_table(self.spark, table, stream.schema, (output / name).create().uri())
         check_columns(stream, self.spark.table(table).schema)
         self._start(self._writer(stream, name).format("parquet"), table)
@@ -143,7 +174,7 @@ class StreamingJob:
         self._start(self._writer(stream, name).foreachBatch(handler))
 
     def each_cached_increment(
-        self, stream: DataFrame, name: str, handler: IncrementHandler
+        self, stream: DataFrame, name: str, handler: IncrementHandler, output_mode: str = "append"
     ) -> None:
         """Like :meth:`each_increment`, for handlers that read the rows more than once.
 
@@ -156,12 +187,22 @@ class StreamingJob:
                 if rows.count():
                     handler(rows, increment)
 
-        self.each_increment(stream, name, handle_once_computed)
+        writer = self._writer(stream, name).outputMode(output_mode)
+        self._start(writer.foreachBatch(handle_once_computed))
+
+    def report_late(self, name: str, increment: int, row_count: int) -> None:
+        """Warn that an increment had rows for closed windows, and note it in ``late_records``.
 
-    def catch_up(self) -> None:
-        """Let the streams started so far finish a backlog, before starting one that reads them."""
-        if not self.settings.follow:
-            self._wait()
+        Rows are counted after a first aggregation, so each stands for one record or more.
+        """
+        if not row_count:
+            return
+        message = "%s left out %d rows of increment %d whose window had already closed"
+        log.warning(message, self._progress(name), row_count, increment)
+        note = Location(self.spark, self.path(f"late_records/{name}-{increment:012d}.json"))
+        if not note.exists():
+            facts = {"stream": name, "increment": increment, "row_count": row_count}
+            note.publish_text(json.dumps(facts))
 
     def delivery_id(self, name: str, increment: int) -> str:
         """Names an increment of the stream ``name`` to a sink that other jobs write to as well.
@@ -187,11 +228,20 @@ class StreamingJob:
 
     def _wait(self) -> None:
         is_over = any if self.settings.follow else all
-        while self._queries and not is_over([query.awaitTermination(1) for query in self._queries]):
-            pass
+        try:
+            while self._queries and not is_over([one.awaitTermination(1) for one in self._queries]):
+                self._report_new_progress()
+        finally:
+            self._report_new_progress()
 
-    def _warn_of_late_records(self) -> None:
+    def _report_new_progress(self) -> None:
         for query in self._queries:
-            states = (state for done in query.recentProgress for state in done.stateOperators)
-            if any(state.numRowsDroppedByWatermark for state in states):
-                log.warning("%s left out records whose window had already closed", query.name)
+            reported, last = self._last_reported.get(query.name, -1), query.lastProgress
+            # An idle stream reports too, under the number of the increment that it waits for.
+            if last is None or last.batchId - ("addBatch" not in last.durationMs) <= reported:
+                continue
+            for done in [last] if last.batchId == reported + 1 else query.recentProgress:
+                if done.batchId > reported and "addBatch" in done.durationMs:
+                    dropped = sum(state.numRowsDroppedByWatermark for state in done.stateOperators)
+                    self.report_late(query.name.rpartition("/")[2], done.batchId, dropped)
+                    self._last_reported[query.name] = done.batchId

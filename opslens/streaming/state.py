@@ -2,8 +2,8 @@
 
 Spark's own per-key state sends all rows of a key to one task. Here the state is a stored table,
 and each increment goes through :func:`opslens.operators.running.running`, which spreads a hot
-key. Increments must come in the order of the records, as those of a queue do; within an
-increment any order will do.
+key. Increments must come in the order of the records, as those of a queue do, and a job stops
+with :class:`DisorderError` if they do not. Within an increment any order will do.
 
 Results are always written before the state. If a job stops between the two, the replay finds the
 old state, skips the results that are already there, and then stores the new state.
@@ -11,6 +11,7 @@ old state, skips the results that are already there, and then stores the new sta
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -25,6 +26,12 @@ from opslens.sinks.tables import KeyedLayout, KeyedTable
 from opslens.storage import cached
 from opslens.streaming.job import IncrementHandler, StreamingJob
 
+log = logging.getLogger(__name__)
+
+
+class DisorderError(RuntimeError):
+    """An increment holds records that belong before some whose results are already written."""
+
 
 def stream_running(
     job: StreamingJob,
@@ -36,21 +43,37 @@ def stream_running(
     order: Sequence[str],
     folds: Folds,
     strictly_before: bool = False,
+    tie_break: Sequence[str] = (),
 ) -> KeyedTable:
     """Hand ``emit`` each increment with its ``folds`` columns turned into running values.
 
-    Returns the state: each key's values so far. Columns that are summed must be ``bigint``.
+    ``tie_break`` orders interchangeable rows within an increment. Returns the state: each key's
+    values so far and its ``last_position``. Columns that are summed must be ``bigint``.
     """
-    columns = [*keys, *folds]
-    schema = stream.select(*columns).schema
-    state = job.keyed_table(KeyedLayout.folding(f"{name}_state", schema, keys, folds))
-
-    def advance(rows: DataFrame, increment: int) -> None:
-        start = state.read()
-        values = running(rows, keys, order, folds, start=start, strictly_before=strictly_before)
+    position = F.struct(*order)
+    columns = [*keys, *folds, position.alias("last_position")]
+    schema, all_folds = stream.select(*columns).schema, {**folds, "last_position": F.max}
+    state = job.keyed_table(KeyedLayout.folding(f"{name}_state", schema, keys, all_folds))
+
+    def continue_from(start: DataFrame | None, rows: DataFrame, increment: int) -> None:
+        values = running(
+            rows, keys, [*order, *tie_break], folds, start=start, strictly_before=strictly_before
+        )
         emit(values, increment)
         state.merge(rows.select(*columns), increment)
 
+    def advance(rows: DataFrame, increment: int) -> None:
+        if state.last_increment() is None:
+            continue_from(None, rows, increment)
+        elif not state.has(increment):
+            with cached(state.read(keys=rows.select(*keys))) as start:
+                firsts = rows.select(*keys, position.alias("first_position"))
+                ends = firsts.unionByName(start, allowMissingColumns=True).groupBy(*keys)
+                first, last = F.min("first_position"), F.max("last_position")
+                is_behind = first <= last if strictly_before else first < last
+                _refuse_disorder(job, increment, ends.agg(is_behind.alias("is_behind")))
+                continue_from(start, rows, increment)
+
     job.each_cached_increment(stream, name, advance)
     return state
 
@@ -77,6 +100,13 @@ def stream_expiring_counts(
     count = {"running_count": F.sum}
 
     def advance(rows: DataFrame, increment: int) -> None:
+        if state.has(increment):
+            return
+        if state.parts():
+            # Counts expire by one clock for all keys, so no record may be older than that clock.
+            clock = state.read().agg(F.max("arrived_at")).scalar()
+            is_behind = (F.col("arrived_at") < clock).alias("is_behind")
+            _refuse_disorder(job, increment, rows.select(key, is_behind))
         fresh = merge_per_bucket(as_spans(rows, "arrived_at", time_to_live), [key], count)
         with cached(_spans_with_carry(fresh, state.read(), key, time_to_live)) as spans:
             continued = spans.where("carried IS NOT NULL")
@@ -90,6 +120,16 @@ def stream_expiring_counts(
     return state
 
 
+def _refuse_disorder(job: StreamingJob, increment: int, judged: DataFrame) -> None:
+    example = judged.where("is_behind").drop("is_behind").first()
+    if example is None:
+        return
+    problem = f"increment {increment} goes behind counted records, as for {example.asDict()}"
+    if not job.settings.accept_disorder:
+        raise DisorderError(f"{problem}; start again with a new output, or set accept_disorder")
+    log.warning("%s; its running values continue from those", problem)
+
+
 def _spans_with_carry(
     fresh: DataFrame, stored: DataFrame, key: str, time_to_live: timedelta
 ) -> DataFrame:

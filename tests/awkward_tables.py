@@ -15,7 +15,8 @@ MOMENTS = [at(n) for n in (0, 1, 29.999, 30, 59, 60, 64, 65, 70, 245, 965, 12 *
 # This local time does not exist in the zone of the test session.
 MOMENTS += [at(38 * HOURS), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 2, 31, 5)]
 
-GOOD_TIMES = [f"{moment:%Y-%m-%d %H:%M:%S}" for moment in MOMENTS] + ["2000-01-01 00:00:00"]
+GOOD_TIMES = [f"{moment:%Y-%m-%d %H:%M:%S}" for moment in MOMENTS]
+GOOD_TIMES += ["2000-01-01 00:00:00", "1970-01-01 00:00:05", "1969-12-31 23:59:59"]
 BAD_TIMES = [
     *("", " ", "\t", " x", "2024-02-28", "2024-02-30 10:00:00", "2024-02-28 24:00:00"),
     *("2024-02-28 10:00:60", "2024-02-28T10:00:00", "2024-2-28 10:00:00", "2024-02-28 10:00:00\n"),

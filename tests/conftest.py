@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from opslens.session import local_session
+from opslens.streaming.job import JobSettings
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +20,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
-        # Nothing here runs long enough to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Nothing here runs long enough to repay the optimising compiler, or needs its data synced.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.durability=test"
+        ),
     }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -31,9 +34,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
 def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.001")
+
+
+@pytest.fixture
+def settings(tmp_path: Path) -> JobSettings:
+    return JobSettings(str(tmp_path / "out"))

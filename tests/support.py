@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -15,6 +16,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from opslens.sources.schemas import API_RECORDS
+from opslens.sources.topics import FolderSource
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -57,6 +61,38 @@ def api_records(lines: Iterable[str | None], first_id: int = 0) -> list[tuple]:
     return [(n, 0, n, "host", at(n), line) for n, line in enumerate(lines, first_id)]
 
 
+def api_source(tmp_path: Path, lines: list[str | None], first_id: int = 0) -> FolderSource:
+    """The folder ``in``, after one more file of API log lines has come."""
+    return FolderSource(add_file(tmp_path / "in", API_RECORDS, api_records(lines, first_id)))
+
+
+class Following(ThreadPoolExecutor):
+    """Runs jobs that do not end by themselves, and stops their session's streams on exit."""
+
+    def __init__(self, session: SparkSession):
+        super().__init__()
+        self._session, self._jobs = session, []
+
+    def start(self, job: Callable, *arguments: object, **options: object) -> Future:
+        self._jobs.append(self.submit(job, self._session, *arguments, **options))
+        return self._jobs[-1]
+
+    def wait_until(self, condition: Callable[[], object]) -> None:
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert not [job.result() for job in self._jobs if job.done()]
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    def __exit__(self, *error: object) -> None:
+        for query in self._session.streams.active:
+            if not error[0]:
+                query.processAllAvailable()
+        for query in self._session.streams.active:
+            query.stop()
+        super().__exit__(*error)
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows in a fixed order."""
     return _in_order(zip(*(column.to_pylist() for column in result.toArrow().columns)))

@@ -5,14 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from opslens.jobs.events import relay_topics
+from opslens.jobs.profiles import forward_profile_changes
+from opslens.jobs.readers import write_start_settings
 from opslens.sinks.topics import BrokerSink, as_broker_rows
-from opslens.sources.broker import BrokerSource, as_records
+from opslens.sources.broker import BrokerSource, as_records, malformed, number_topics
 from opslens.sources.positions import StartPosition, parse_offsets
-from opslens.sources.schemas import API_RECORDS, PROFILE_CHANGES, TOPIC_MESSAGES
-from opslens.streaming.job import JobSettings
-from tests.support import at, frame, rows_of
+from opslens.sources.schemas import API_RECORDS, OFFSET_COMMITS, PROFILE_CHANGES, TOPIC_MESSAGES
+from tests.support import api_source, at, frame, rows_of
 
 SERVERS = "broker.example:9092"
 
@@ -82,21 +84,41 @@ def fetched(spark):
     )
 
 
-def test_broker_rows_become_records_with_unique_ids(fetched):
-    records = rows_of(as_records(fetched, ["a", "b"], API_RECORDS))
+def test_broker_rows_become_records_with_ids_that_no_other_topic_changes(fetched):
+    records = rows_of(as_records(fetched, number_topics(["a", "b"]), API_RECORDS))
     assert len({record[0] for record in records}) == 3
-    assert records[2][1:] == (0, 7, None, datetime(1970, 1, 1, 8), "junk")
+    assert (0, 7, None, datetime(1970, 1, 1, 8), "junk") in [record[1:] for record in records]
+    assert rows_of(as_records(fetched, number_topics(["c", "b", "a"]), API_RECORDS)) == records
+    with pytest.raises(ValueError, match="share a number"):
+        number_topics(["a", "b"], {"a": 5, "b": 5})
 
 
-def test_typed_topics_are_decoded_from_json(fetched):
-    changes = as_records(fetched, ["a", "b"], PROFILE_CHANGES)
-    assert [row[2:] for row in rows_of(changes)] == [(True, "é", None, 3, None), *[(None,) * 5] * 2]
+def test_typed_topics_are_decoded_from_json_and_the_rest_is_set_aside(fetched):
+    texts = ['{"is_add": true, "age": "old"}', '{"userid": "u"}', '{"is_add": true} x', "[{}]"]
+    messages = fetched
+    for text in texts:
+        messages = messages.union(fetched.limit(1).withColumn("value", F.lit(text.encode())))
+    changes = as_records(messages, number_topics(["a", "b"]), PROFILE_CHANGES)
+    assert [row[2:] for row in rows_of(changes)] == [(True, "é", None, 3, None)]
+    rejected = malformed(messages, PROFILE_CHANGES).selectExpr("string(value)")
+    assert rows_of(rejected) == [(text,) for text in (None, *sorted([*texts, "junk"]))]
+
+
+def test_a_groups_commits_become_the_start_of_a_broker_reader(spark, tmp_path):
+    commits = frame(spark, OFFSET_COMMITS, [(1, "ops", 0, 3, at(0)), (2, "new", 7, 1, at(0))])
+    source = api_source(tmp_path, list("abcd"), first_id=2)
+    written = write_start_settings(spark, source, commits, "log", str(tmp_path)).read()
+    starts = dict(rows_of(written.select("consumer_group", "starting_offsets")))
+    for group, offsets in (("ops", '{"log": {"0": 3}}'), ("new", '{"log": {"0": 2}}')):
+        reader = BrokerSource(SERVERS, "log", start=StartPosition.at(starts[group]))
+        assert reader.options()["startingOffsets"] == offsets
 
 
 def test_messages_are_keyed_by_record_and_keep_their_topic(spark):
     messages = frame(spark, TOPIC_MESSAGES, [(7, "out", at(0), "text")])
     sent = as_broker_rows(messages).first()
-    assert sent.asDict() == {"key": "7", "value": "text", "topic": "out"}
+    assert (sent.key, sent.value, sent.topic) == ("7", "text", "out")
+    assert sent.headers == [("record_id", b"7")]
 
 
 def test_a_topic_that_the_broker_would_refuse_gets_a_stand_in(spark):
@@ -104,18 +126,26 @@ def test_a_topic_that_the_broker_would_refuse_gets_a_stand_in(spark):
     assert as_broker_rows(messages).first().topic.startswith("x-a_b__-")
 
 
-def test_the_relay_between_brokers_with_parquet_in_place_of_the_connector(
-    spark, fetched, tmp_path, monkeypatch
-):
+@pytest.fixture
+def parquet_connector(spark, fetched, tmp_path, monkeypatch):
+    """A session and a source for which a Parquet folder takes the place of the connector."""
     for module in ("opslens.sources.broker", "opslens.sinks.topics"):
         monkeypatch.setattr(f"{module}.CONNECTOR", "parquet")
         monkeypatch.setattr(f"{module}.connection_options", lambda folder, _: {"path": folder})
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.schemaInference", True)
-    source, sink = BrokerSource(str(tmp_path / "in"), "a,b"), BrokerSink(str(tmp_path / "out"))
-    fetched.write.parquet(source.servers)
+    fetched.write.parquet(str(tmp_path / "in"))
+    return session, BrokerSource(str(tmp_path / "in"), "a,b")
+
+
+def test_the_relay_keeps_keys_and_values(spark, fetched, parquet_connector, tmp_path, settings):
+    sink = BrokerSink(str(tmp_path / "sent"))
+    relay_topics(*parquet_connector, settings, sink, prefix="copy.")
+    sent = spark.read.parquet(sink.servers).select("topic", "key", "value")
+    assert rows_of(sent) == rows_of(fetched.selectExpr("'copy.' || topic", "key", "string(value)"))
 
-    relay_topics(session, source, JobSettings(str(tmp_path / "job")), sink, prefix="copy.")
 
-    sent = spark.read.parquet(sink.servers).select("topic", "value")
-    assert rows_of(sent) == rows_of(fetched.selectExpr("'copy.' || topic", "string(value)"))
+def test_a_job_quarantines_malformed_typed_messages(spark, parquet_connector, settings):
+    assert forward_profile_changes(*parquet_connector, settings).read().count() == 1
+    unreadable = spark.read.parquet(f"{settings.output}/unreadable")
+    assert rows_of(unreadable.select("topic", "body")) == [("a", None), ("b", "junk")]

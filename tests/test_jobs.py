@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import os
-import time
-from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
-
-from opslens.functions.clock import MINUTE
-from opslens.jobs import api_metrics, archive, calls, events, late_lines, monitoring, profiles
-from opslens.jobs.log_tables import convert_log_times
+from pyspark.sql.streaming import DataStreamWriter
+
+from opslens.functions.clock import HOUR, MINUTE
+from opslens.jobs import (
+    api_metrics,
+    archive,
+    calls,
+    events,
+    host_latency,
+    late_lines,
+    monitoring,
+    profiles,
+)
+from opslens.jobs.log_tables import convert_log_times, write_alert_feed
 from opslens.jobs.orders import enrich_orders
 from opslens.operators.alerts import Thresholds
 from opslens.plans.data import session_database, topic
@@ -28,17 +36,7 @@ from opslens.sources.topics import FolderSource
 from opslens.storage import scratch_folder
 from opslens.streaming.job import JobSettings, StreamingJob
 from opslens.streaming.state import stream_expiring_counts
-from tests.support import add_file, api_records, assert_matches_sql, at, frame, rows_of
-
-
-@pytest.fixture
-def settings(tmp_path):
-    return JobSettings(str(tmp_path / "out"))
-
-
-def api_source(tmp_path: Path, lines: list[str | None], first_id: int = 0) -> FolderSource:
-    records = api_records(lines, first_id)
-    return FolderSource(add_file(tmp_path / "in", schemas.API_RECORDS, records))
+from tests.support import Following, add_file, api_source, assert_matches_sql, at, frame, rows_of
 
 
 def test_the_api_monitor_fills_all_its_tables(spark, tmp_path, settings):
@@ -70,6 +68,58 @@ def test_the_app_monitor_agrees_with_the_separate_jobs(spark, sample_dir, settin
     slow_steps, counters = tables.line_alerts.read(), tables.counters.read()
     assert_matches_sql(slow_steps, sample_dir, expected_sql("algorithm_timeout_alerts"))
     assert_matches_sql(counters, sample_dir, expected_sql("app_daily_counters"))
+    rejected = f"SELECT * FROM ({expected_sql('log_quarantine')}) WHERE log_name = 'app_log'"
+    assert_matches_sql(tables.quarantine.read(), sample_dir, rejected)
+
+
+@pytest.mark.parametrize(
+    "job", [host_latency.report_latency_with_sql, host_latency.stream_latency_to_folders]
+)
+def test_the_latency_jobs_raise_line_alerts(spark, tmp_path, settings, job):
+    job(spark, api_source(tmp_path, ["t=soon&err_no=500", "t=soon&err_no=500&s=1"]), settings)
+    raised = spark.read.parquet(f"{settings.output}/line_alerts")
+    assert rows_of(raised) == [(0, "soon", "w,c,m", "", "500", "", "")]
+
+
+def test_the_monitors_save_their_progress_every_one_and_five_minutes(spark, tmp_path, monkeypatch):
+    triggers, source = [], api_source(tmp_path, [])
+    monkeypatch.setattr(DataStreamWriter, "trigger", lambda w, **kind: triggers.append(kind) or w)
+    monkeypatch.setattr(StreamingJob, "_start", lambda *_: None)
+    following = JobSettings(str(tmp_path / "out"), follow=True)
+    monitoring.monitor_api_log(spark, source, following, frame(spark, schemas.HOST_RULES, []))
+    monitoring.monitor_app_log(spark, source, following)
+    assert triggers == [{"processingTime": f"{n} milliseconds"} for n in (60_000, 300_000)]
+
+
+def test_the_alert_feed_takes_thresholds_for_each_log(spark, tmp_path):
+    source = api_source(tmp_path, [f"t={at(0)}&s=0"] * 2)
+    thresholds = Thresholds(2, 9, 9), Thresholds(9, 2, 9)
+    feed = write_alert_feed(spark, source, source, str(tmp_path), *thresholds)
+    assert rows_of(feed.read()) == [
+        ("api_log", "calls", "w,c,m", at(0), 2),
+        ("app_log", "failures", "method", at(0), 2),
+    ]
+
+
+def test_lateness_and_the_clock_are_settings(spark, tmp_path):
+    source = api_source(tmp_path, [f"t={at(0)}", f"t={at(86_400)}", f"t={at(86_400 + 33_000)}"])
+    settings = JobSettings(str(tmp_path / "out"), lateness=HOUR, utc_offset=-5 * HOUR)
+    days = host_latency.stream_daily_latency_to_csv(spark, source, settings).read()
+    assert rows_of(days.select("start_time")) == [(at(-15 * 3600),)]
+
+
+def test_sql_sees_true_instants_in_its_results(spark, tmp_path, settings):
+    sql = """SELECT window.start AS instant, utc2local(timestamp_seconds(0)) AS epoch
+             FROM api_calls GROUP BY window(rowtime, '1 minute')"""
+    source = api_source(tmp_path, ["t=1970-01-01 07:59:30", f"t={at(0)}"])
+    report = host_latency.report_latency_with_sql(spark, source, settings, sql).read()
+    shown = report.selectExpr("unix_seconds(instant)", "string(epoch)")
+    assert rows_of(shown) == [(-60, "1970-01-01 08:00:00")]
+
+
+def test_an_exported_line_keeps_a_leading_zero_width_space(spark, tmp_path, settings):
+    exported = archive.export_raw_log(spark, api_source(tmp_path, ["\ufeffabc", "d"]), settings)
+    assert rows_of(exported.read().select("line")) == [("d",), ("\ufeffabc",)]
 
 
 def test_the_router_reads_the_listed_topics_and_keeps_visits_and_rejects(
@@ -103,11 +153,12 @@ def test_a_line_for_a_closed_minute_is_left_out_with_a_warning(spark, tmp_path,
     assert "already closed" in caplog.text
 
 
-def test_a_minute_before_1970_counts_as_closed(spark, tmp_path, settings, caplog):
-    source = api_source(tmp_path, ["t=1970-01-01 07:59:59", "t=1970-01-01 08:00:00", f"t={at(0)}"])
+def test_times_before_1970_are_counted(spark, tmp_path, settings, caplog):
+    minutes = ["0001-01-01 00:00", "1969-12-31 23:59", "1970-01-01 00:00", "9999-12-31 23:58"]
+    source = api_source(tmp_path, [f"t={minute}:05" for minute in (*minutes, "9999-12-31 23:59")])
     totals = api_metrics.stream_global_totals(spark, source, settings).read()
-    assert rows_of(totals.selectExpr("string(window_start)")) == [("1970-01-01 08:00:00",)]
-    assert "already closed" in caplog.text
+    assert rows_of(totals.selectExpr("string(window_start)")) == [(f"{m}:00",) for m in minutes]
+    assert "already closed" not in caplog.text
 
 
 def test_expired_counts_leave_the_state(spark, tmp_path, settings):
@@ -158,18 +209,21 @@ def test_reading_from_each_start_position(spark, tmp_path, settings, start, expe
     assert rows_of(records.read().select("line")) == [(line,) for line in expected]
 
 
-def test_a_repeated_backfill_changes_nothing(spark, sample_dir, tmp_path):
+def test_a_repeated_backfill_changes_nothing(spark, sample_dir, settings):
     for _ in range(2):
-        table = late_lines.backfill_late_lines(spark, topic(sample_dir, "api_log"), str(tmp_path))
+        table = late_lines.backfill_late_lines(spark, topic(sample_dir, "api_log"), settings)
         assert table.last_increment() == 1
     counts = late_lines.corrected_counts(table.read())
     assert_matches_sql(counts, sample_dir, expected_sql("late_backfill_merge"))
 
 
-def test_a_later_backfill_adds_the_lines_that_have_come_since(spark, tmp_path, settings):
+@pytest.mark.parametrize("is_trimmed", [False, True])
+def test_a_later_backfill_adds_the_lines_that_came_since(spark, tmp_path, settings, is_trimmed):
     for arrival in (64, 65, 900):
+        for old_file in tmp_path.glob("in/*.parquet") if is_trimmed else ():
+            old_file.unlink()
         source = api_source(tmp_path, [f"t={at(0)}&s=0"], first_id=arrival)
-        table = late_lines.backfill_late_lines(spark, source, settings.output)
+        table = late_lines.backfill_late_lines(spark, source, settings)
     counts = late_lines.corrected_counts(table.read())
     assert rows_of(counts) == [(at(0), "w,c,m", 3, 3, 2, "updated")]
 
@@ -194,15 +248,19 @@ def test_calls_can_be_queried_with_any_sql_and_bad_ones_are_kept(spark, tmp_path
     sql = "SELECT status, proc_time FROM calls"
     report = calls.query_calls(spark, source, settings, sql, table="job_test.calls")
     assert rows_of(report.read()) == [(None, at(1)), ("500", at(0))]
-    assert spark.table("job_test.calls").count() == 2
+    assert spark.table("job_test.calls").columns[-3:] == ["ts", "event_time", "proc_time"]
+    written = {path.parent.name for path in Path(settings.output).rglob("*.parquet")}
+    assert written == {"report", "quarantine"}
     quarantine = spark.read.parquet(f"{settings.output}/quarantine")
     assert rows_of(quarantine) == [(1, bodies[1], "bad_time"), (2, "junk", "not_json")]
 
 
 def test_unusable_orders_and_bad_log_times_are_kept_with_their_reason(spark, tmp_path, settings):
     orders = FolderSource(add_file(tmp_path / "orders", schemas.MESSAGES, [(1, at(0), "{}")]))
-    enrich_orders(spark, orders, settings, frame(spark, schemas.USER_PROFILES, []))
-    assert rows_of(spark.read.parquet(f"{settings.output}/quarantine")) == [(1, "{}", "no_user")]
+    users = FolderSource(add_file(tmp_path / "users", schemas.USER_PROFILES, []))
+    enrich_orders(spark, orders, settings, users)
+    quarantine = spark.read.parquet(f"{settings.output}/quarantine").drop("shelf", "increment")
+    assert rows_of(quarantine) == [(1, "{}", "no_user")]
 
     log = FolderSource(add_file(tmp_path / "log", schemas.APP_RECORDS, [(1, at(0), "t=soon")]))
     _, errors = convert_log_times(spark, log, str(tmp_path / "times"))
@@ -246,28 +304,16 @@ def test_following_jobs_pass_new_files_along_a_chain_until_they_are_stopped(spar
     )
     report = FileTable(spark, f"{counting.output}/report", as_struct("m string, call_count bigint"))
 
-    def wait_until(condition) -> None:
-        deadline = time.monotonic() + 120
-        while not condition():
-            assert not [job.result() for job in jobs if job.done()]
-            assert time.monotonic() < deadline
-            time.sleep(0.2)
-
-    with ThreadPoolExecutor() as pool:
-        jobs = [
-            pool.submit(calls.publish_app_log_as_json, session, log, publishing, topics, "calls"),
-            pool.submit(calls.query_calls, session, topics.source("calls"), counting, table="a.b"),
-        ]
-        try:
-            wait_until(lambda: len(session.streams.active) == 4)
-            for second in (0, 1, 70):
-                record = (second, at(second), f"t={at(second)}&method=get")
-                add_file(tmp_path / "in", schemas.APP_RECORDS, [record])
-            wait_until(lambda: report.read().count())
-        finally:
-            for query in session.streams.active:
-                query.stop()
-    assert rows_of(jobs[1].result().read()) == [("get", at(0), 2)]
+    source = topics.source("calls")
+    with Following(session) as following:
+        following.start(calls.publish_app_log_as_json, log, publishing, topics, "calls")
+        counter = following.start(calls.query_calls, source, counting, table="a.b")
+        following.wait_until(lambda: len(session.streams.active) == 3)
+        for second in (0, 1, 70):
+            record = (second, at(second), f"t={at(second)}&method=get")
+            add_file(tmp_path / "in", schemas.APP_RECORDS, [record])
+        following.wait_until(lambda: report.read().count())
+    assert rows_of(counter.result().read()) == [("get", at(0), 2)]
 
 
 def test_streams_get_a_partition_per_core_unless_the_session_says_otherwise(spark, tmp_path):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from opslens.operators.running import running
+from opslens.operators.running import running, with_previous_value
 from tests.support import frame, rows_of
 
 FOLDS = {"total": F.sum, "low": F.min, "high": F.max}
@@ -52,6 +52,13 @@ def test_continues_from_earlier_totals(events, keys, slice_rows):
     assert rows_of(result) == rows_of(whole.where("id >= 200"))
 
 
+@pytest.mark.parametrize("slice_rows", [1, 25, None])
+def test_the_previous_value_equals_a_lag(events, slice_rows):
+    result = with_previous_value(events, ["key"], ["step", "id"], "amount", "before", slice_rows)
+    lagged = F.lag("amount").over(Window.partitionBy("key").orderBy("step", "id"))
+    assert rows_of(result) == rows_of(events.withColumn("before", lagged))
+
+
 def test_one_key_at_one_instant_is_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 16)
