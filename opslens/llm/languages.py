@@ -45,6 +45,7 @@ MAX_MACHINES = 4096
 _LETTER = regex.compile(r"\p{L}")
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 _MARGIN_SHARPNESS = 4.0
+_EXAMPLES = "lang string, rank int, features binary"
 
 
 @dataclass(frozen=True)
@@ -173,24 +174,23 @@ def fit_linear_svm(
 def _examples(labelled: DataFrame, max_examples: int) -> DataFrame:
     """Per language the ``features`` of its texts of smallest hash, with their ``rank`` by it."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern))
-    usable = usable.select("lang", lottery("text").alias("draw"), text_bytes())
-    # Each task keeps only its own first ranks of a language, so a large one is not shuffled whole.
-    rank = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw")).alias("rank")
-    drawn = usable.select("lang", "draw").distinct().select("*", rank)
-    drawn = materialize(drawn.where(F.col("rank") <= max_examples), "draws")
-    if drawn.select("lang").distinct().count() > MAX_MACHINES:
+    usable = usable.select("lang", lottery("text").alias("draw"), text_bytes().alias("text"))
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts"))
+    sizes = materialize(sizes, "languages")
+    if sizes.count() > MAX_MACHINES:
         raise ValueError("lang has too many distinct values to be a column of languages")
 
+    # Only about twice the examples wanted are ranked, however large a language is.
+    is_likely = F.col("draw") * F.col("n_texts") < 2 * max_examples + 20
+    likely = usable.join(F.broadcast(sizes), "lang").where(is_likely)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    ranked = likely.dropDuplicates(["lang", "draw"]).select("lang", rank.alias("rank"), "text")
+
     def described(rows: Iterator[tuple]) -> Iterator[tuple]:
-        seen = set()
-        for language, _, text, rank in rows:
-            if (language, rank) not in seen and (features := text_features(text)) is not None:
-                seen.add((language, rank))
-                yield language, rank, features.tobytes()
-
-    chosen = usable.join(F.broadcast(drawn), ["lang", "draw"])
-    examples = map_rows(chosen, described, "lang string, rank int, features binary")
-    return materialize(examples.dropDuplicates(["lang", "rank"]), "examples")
+        return ((language, rank, text_features(text).tobytes()) for language, rank, text in rows)
+
+    chosen = ranked.where(F.col("rank") <= max_examples)
+    return materialize(map_rows(chosen, described, _EXAMPLES), "examples")
 
 
 def _trained(

@@ -60,7 +60,7 @@ EQUIVALENT_PHRASES = {
 
 _TOKEN = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*|&")
 _COPYRIGHT_LINE = re.compile(r"\W*(?:copyright\s*(?:\(c\)|©|\d|[<\[{]y)|(?:\(c\)|©)\s*\d{4}|©)")
-_TITLE_LINE = re.compile(r"\W*(?:[\w-]+ ){1,3}licen[sc]e(?: \([\w-]+\))?\W*")
+_TITLE_LINE = re.compile(r"\W*(?:\w[\w-]* ){1,3}licen[sc]e(?: \([\w-]+\))?\W*")
 _RIGHTS_RESERVED = "all rights reserved"
 _SPELLINGS = EQUIVALENT_WORDS | {f"{number}.0": str(number) for number in range(10)}
 

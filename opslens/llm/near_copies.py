@@ -100,7 +100,10 @@ def find_near_copies(
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that have the smallest ``doc_id`` of their group, or none at all."""
+    """The rows of ``docs`` that have the smallest ``doc_id`` of their group, or none at all.
+
+    Rows that share a ``doc_id`` stay or go together.
+    """
     groups = find_near_copies(docs, shingle_words, threshold, count_links=False)
     dropped = groups.where("component_id != doc_id").select("doc_id").hint("shuffle_hash")
     return docs.join(dropped, "doc_id", "left_anti").to(docs.schema)

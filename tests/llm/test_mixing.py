@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from opslens.llm.mixing import cyclic_weights, mixed_documents, plan_mix
+from opslens.llm.mixing import mixed_documents, plan_mix
 from opslens.llm.queries import production_mix
 from tests.llm.corpus import words_of
 from tests.support import frame, rows_of
