@@ -92,7 +92,7 @@ class KeyedTable(PartTable):
             self.rewrite(crowded, self.combine)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that agree with a row of ``keys``, which are picked before a shuffle."""
+        """All rows, or those that agree with a row of ``keys``, picked before any shuffle."""
 
         def picked(parts: Sequence[Part]) -> DataFrame:
             rows = self.read_parts(parts)
