@@ -32,18 +32,22 @@ def drop_common_lines(
     min_documents: int = 5,
     *,
     batches: int = 3,
-    fan_out: int = 2,
+    index: LineIndex | None = None,
 ) -> DataFrame:
     """Every row of ``docs`` with its ``text`` cleaned, its ``n_lines`` before, and ``n_dropped``.
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends
     and with A-Z lower-cased. A key of at least ``min_chars`` code points that is in at least
     ``min_documents`` documents loses all its lines, except in the document of largest ``doc_id``.
-    Keys are compared by 128-bit hashes. ``batches`` and ``fan_out`` do not affect the result.
+    Keys are compared by 128-bit hashes. The number of ``batches`` does not affect the result.
 
     A null or empty text is one empty line and stays as it is. Rows that share a ``doc_id`` count
     as one document. A row without one is neither counted nor changed. The other columns are kept,
     except for namesakes of the two counts.
+
+    Args:
+        index: Holds the lines of earlier corpora, and gets these too. A line that it already has
+            counts as being in one more document, which keeps it. By default the index is new.
     """
 
     def sightings_in(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -59,7 +63,8 @@ def drop_common_lines(
     identified = docs.where("doc_id IS NOT NULL").select(doc_id(), text_bytes())
     sightings = map_rows(identified, sightings_in, "doc_id long, hashes array<binary>")
     sightings = materialize(sightings.selectExpr("doc_id", "explode(hashes) AS line_hash"), "lines")
-    repeats = _repeats(sightings, batches, fan_out).withColumn("n_repeats", F.lit(1))
+    repeats = _repeats(sightings, index or _new_index(sightings), batches)
+    repeats = repeats.withColumn("n_repeats", F.lit(1))
     doomed = (
         with_group_folds(repeats, "line_hash", {"n_repeats": F.sum}, spread_by="doc_id")
         .where(F.col("n_repeats") >= min_documents - 1)
@@ -90,11 +95,8 @@ def line_hash(line: bytes, min_chars: int) -> bytes | None:
     return xxhash.xxh3_128_digest(key)
 
 
-def _repeats(sightings: DataFrame, batches: int, fan_out: int) -> DataFrame:
+def _repeats(sightings: DataFrame, index: LineIndex, batches: int) -> DataFrame:
     """The distinct sightings other than the first of their line."""
-    spark = sightings.sparkSession
-    folder = scratch_folder(spark, "line-index")
-    index = LineIndex(spark, folder, _buckets_for(sightings), fan_out)
     firsts = [
         index.add(batch.groupBy("line_hash").agg(F.max("doc_id").alias("keeper")))
         for batch in _largest_ids_first(sightings, batches)
@@ -104,10 +106,11 @@ def _repeats(sightings: DataFrame, batches: int, fan_out: int) -> DataFrame:
     return materialize(repeats, "repeats")
 
 
-def _buckets_for(sightings: DataFrame) -> int:
-    count = sightings.count()
-    spread = min(shuffle_partitions(sightings.sparkSession), count // MIN_BUCKET_LINES)
-    return 1 + max(spread, count // MAX_BUCKET_LINES)
+def _new_index(sightings: DataFrame) -> LineIndex:
+    spark, count = sightings.sparkSession, sightings.count()
+    spread = min(shuffle_partitions(spark), count // MIN_BUCKET_LINES)
+    buckets = 1 + max(spread, count // MAX_BUCKET_LINES)
+    return LineIndex(spark, scratch_folder(spark, "line-index"), buckets, fan_out=2)
 
 
 def _largest_ids_first(sightings: DataFrame, batches: int) -> list[DataFrame]:

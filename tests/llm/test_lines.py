@@ -68,3 +68,10 @@ def test_the_index_compacts_by_levels_and_is_reopened_from_its_folder(spark, tmp
         assert rows_of(index.add(lines).select("keeper")) == [(batch,)]
     assert [run[:3] for run in index.runs()] == [(2, 0, 3), (0, 4, 4)]
     assert spark.catalog.listTables(pattern="line_run*") == tables_before
+
+
+def test_a_later_corpus_loses_the_lines_of_an_earlier_one(spark, tmp_path):
+    index = LineIndex(spark, str(tmp_path), buckets=1)
+    for number, expected in ((1, FOOTER), (2, "")):
+        docs = texts_frame(spark, [(number, FOOTER)])
+        assert drop_common_lines(docs, min_documents=2, index=index).first().text == expected
