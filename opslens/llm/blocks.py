@@ -22,6 +22,8 @@ from opslens.storage import materialize
 
 BLOCK_BYTES = 2 << 20
 MIN_BLOCK_BYTES = 64 << 10
+MAX_BLOCKS = 4_000_000
+"""Bounds the entries that one feature sends to its bucket. Beyond 8 TB of text, blocks grow."""
 BLOCKS_PER_BUCKET = 4
 ROW_OVERHEAD_BYTES = 64
 MAX_REMEMBERED_TEXTS = 500_000
@@ -53,7 +55,8 @@ class TextBlocks:
 
         total = listed.agg(F.sum(F.col("n_bytes") + ROW_OVERHEAD_BYTES)).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        self._n_blocks = 1 + max(total // block_bytes, min(2 * cores, total // MIN_BLOCK_BYTES))
+        fewest = min(2 * cores, total // MIN_BLOCK_BYTES)
+        self._n_blocks = 1 + max(fewest, min(total // block_bytes, MAX_BLOCKS))
         self.texts = (
             map_rows(rows, _without_local_copies, "digest binary, doc_id long, text binary")
             .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(self._n_blocks)))

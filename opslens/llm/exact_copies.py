@@ -26,7 +26,7 @@ from opslens.storage import Location, empty_table, materialize, scratch_folder
 
 KEY_BITS = 63
 MAX_DEPTH = 20
-"""Bounds the directory, which the driver holds, to a million slots. Beyond that, buckets grow."""
+"""Bounds the directory, which is held in memory, to a million slots. Beyond that, buckets grow."""
 BUCKET_BYTES = 16 << 20
 ENTRY_OVERHEAD_BYTES = 64
 

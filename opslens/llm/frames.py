@@ -75,8 +75,8 @@ def spread_join(facts: DataFrame, lookup: DataFrame, key: str, *, spread_by: str
 def sorted_sums(rows: DataFrame, order: Sequence[str], summed: Sequence[str]) -> DataFrame:
     """Replace the ``summed`` columns (not null) by their running sums over the whole table.
 
-    The rows are range-sorted and summed within each range. Only one total per range reaches the
-    driver, which hands each range the sum of those before it. ``rows`` is read twice.
+    The rows are range-sorted and summed within each range. Only one total per range is collected,
+    to hand each range the sum of those before it. ``rows`` is read twice.
     """
 
     def sum_within_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
