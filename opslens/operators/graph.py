@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opslens.operators.joins import measured_lookup
 from opslens.storage import scratch_folder
 
 HOPS_PER_PASS = 4
@@ -21,6 +22,7 @@ def shortest_hops(edges: DataFrame, roots: DataFrame) -> DataFrame:
     nodes are written to scratch space, which keeps plans short and survives the loss of executors.
     """
     spark = edges.sparkSession
+    follow_edges = measured_lookup(edges.selectExpr("source AS node", "target"), "node")
     folder = scratch_folder(spark, "reach")
     starts = roots.distinct().select("root", F.col("root").alias("node"), F.lit(0).alias("hops"))
     starts.write.parquet(f"{folder}/0")
@@ -32,15 +34,11 @@ def shortest_hops(edges: DataFrame, roots: DataFrame) -> DataFrame:
             break
         levels = []
         for _ in range(HOPS_PER_PASS):
-            frontier = _one_hop_on(frontier, edges)
+            onward = follow_edges(frontier, "inner", "root")
+            frontier = onward.selectExpr("root", "target AS node", "hops + 1 AS hops").distinct()
             levels.append(frontier)
         paths = reduce(DataFrame.union, levels)
         shortest = paths.groupBy("root", "node").agg(F.min("hops").alias("hops"))
         news = shortest.join(reached, ["root", "node"], "left_anti")
         news.write.parquet(f"{folder}/{depth + HOPS_PER_PASS}")
     return reached.where(F.col("hops") > 0)
-
-
-def _one_hop_on(frontier: DataFrame, edges: DataFrame) -> DataFrame:
-    onward = frontier.join(edges, F.col("node") == F.col("source"))
-    return onward.selectExpr("root", "target AS node", "hops + 1 AS hops").distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,23 @@ def lookup_join(
     The lookup table is measured first. If it is small it is broadcast, and the facts do not move.
     Otherwise it is replicated, and each key's facts are spread over the replicas by ``spread_by``.
     """
+    return measured_lookup(lookup, key, broadcast_bytes)(facts, how, spread_by)
+
+
+def measured_lookup(
+    lookup: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> Callable[[DataFrame, str, str], DataFrame]:
+    """:func:`lookup_join` as a function of ``facts, how, spread_by``, measuring only once."""
     size = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= broadcast_bytes:
-        return facts.join(F.broadcast(lookup), key, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    replicas = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(replicas, [key, "_salt"], how).drop("_salt")
+
+    def join(facts: DataFrame, how: str, spread_by: str) -> DataFrame:
+        if size <= broadcast_bytes:
+            return facts.join(F.broadcast(lookup), key, how)
+        salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+        replicas = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return salted.join(replicas, [key, "_salt"], how).drop("_salt")
+
+    return join
 
 
 def rows_with_keys_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
