@@ -3,21 +3,18 @@
 1. Shingles are counted over the whole corpus and each set is ordered rarest first. Two similar sets
    must share a token of their prefixes, so a text whose prefix is all its own has no links. That
    settles most texts; of the others only the shared shingles are kept.
-2. A set joins the *cell* of one of its prefix tokens, on which near copies mostly agree, and a cell
-   moves in with the largest one near it. Cells are cut into *tiles* of bounded size, and two cells
-   meet only if their prefixes share a token.
-3. Each pair of tiles is a task for :mod:`opslens.llm.set_join`. It returns a count of links per set
-   and a spanning forest, never the pairs, and the forests are merged into components.
+2. Texts that agree in their size and their shared shingles are *twins*: they link with the same
+   other texts, so they are joined as one set. That takes care of equal texts, and of any number of
+   pages that fill one template with words of their own.
+3. The sets are joined in :mod:`~opslens.llm.tiles`, whose links are merged into components.
 
-Equal texts are joined as one set. Shingles are compared by 64-bit hashes.
+Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +25,16 @@ from pyspark.sql import functions as F
 from opslens.llm.arrays import offsets_of, run_starts
 from opslens.llm.blocks import BLOCK_BYTES, CountsOf, TextBlocks
 from opslens.llm.components import smallest_reachable
-from opslens.llm.frames import map_rows, spread_join
-from opslens.llm.set_join import TokenSet, similar_sets
+from opslens.llm.frames import spread_join
+from opslens.llm.set_join import TokenSet, overlap_needed
+from opslens.llm.tiles import TILE_SETS, TiledJoin
 from opslens.storage import materialize
 
-TILE_SETS = 512
-TOKENS_PER_TILE_SET = 512
-"""A set with more shared tokens than this takes up the room of several in its tile."""
-
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_SETS = "digest binary, node long, n_shingles long, cell long, prefix array<long>, shared binary"
-_LINKS = "digest binary, node long, root long, n_links long"
+_TEXTS = """
+    digest binary, set_id binary, size long, links_twins boolean,
+    cell long, prefix array<long>, shared binary
+"""
 
 
 def find_near_copies(
@@ -58,8 +54,8 @@ def find_near_copies(
     the number of other rows that a row links with directly.
 
     A text without words links with nothing. So does a row without ``doc_id``, whose component is
-    null. A repeated row links with its repeats, and rows that share a ``doc_id`` and are the first
-    with their text share a component. Other columns are ignored.
+    null. A repeated row links with its repeats, and different texts under one ``doc_id`` may unite
+    their components. Other columns are ignored.
 
     Args:
         count_links: Counting compares every two tiles of a group of near copies. Without it there
@@ -70,31 +66,33 @@ def find_near_copies(
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     fraction = Fraction(threshold).limit_denominator(10_000)
     blocks = TextBlocks(docs, block_bytes)
-    sets = blocks.apply_with_counts(
+    texts = blocks.apply_with_counts(
         lambda block: np.concatenate(_shingle_sets(block, shingle_words)),
         partial(_ordered_sets, shingle_words=shingle_words, threshold=fraction),
-        _SETS,
+        _TEXTS,
     )
-    sets, documents = materialize(sets, "sets"), materialize(blocks.documents, "copies")
-    candidates = sets.where("cell IS NOT NULL")
-    members = materialize(_in_merged_cells(candidates.drop("shared")), "cells")
-    copies = documents.select("digest", "copies").distinct()
-    contents = candidates.drop("cell", "prefix").join(copies, "digest")
-
-    join = partial(_links, contents=contents, threshold=fraction, tile_sets=tile_sets)
-    links = join(members, _cells_that_meet(members)) if count_links else _spanning(members, join)
+    texts = materialize(texts, "sets")
+    outlines = texts.drop("prefix", "shared")
+    documents = spread_join(blocks.documents, outlines, "digest", spread_by="doc_id")
+    documents = materialize(documents.drop("digest", "n_bytes"), "documents")
+
+    members = documents.where("cell IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_id")
+    twins = members.agg(F.min("doc_id").alias("node"), F.count("*").alias("weight"))
+    sets = texts.where("cell IS NOT NULL").drop("digest", "links_twins").dropDuplicates(["set_id"])
+    join = TiledJoin(sets.join(twins, "set_id"), fraction, tile_sets)
+    links = join.all_links() if count_links else join.spanning_links()
+
     roots = smallest_reachable(links.select("node", "root"))
-    texts = (
-        sets.select("digest", "node", "n_shingles")
-        .join(roots, "node", "left")
-        .join(links.groupBy("digest").agg(F.sum("n_links").alias("n_links")), "digest", "left")
-    )
-    takes_part = "n_shingles > 0 AND doc_id IS NOT NULL"
-    found = spread_join(documents, texts, "digest", spread_by="doc_id").selectExpr(
+    outside = links.groupBy("set_id").agg(F.sum("n_links").alias("outside_links"))
+    outcomes = twins.join(roots, "node", "left").join(outside, "set_id", "left")
+    takes_part = "size > 0 AND doc_id IS NOT NULL"
+    component = "IF(links_twins OR outside_links > 0, coalesce(root, node), first_id)"
+    n_links = "coalesce(outside_links, 0) + IF(links_twins, weight, copies) - 1"
+    found = spread_join(documents, outcomes, "set_id", spread_by="doc_id").selectExpr(
         "doc_id",
-        "n_shingles",
-        f"IF({takes_part}, coalesce(root, node), doc_id) AS component_id",
-        f"IF({takes_part}, coalesce(n_links, 0) + copies - 1, 0) AS n_links",
+        "size AS n_shingles",
+        f"IF({takes_part}, {component}, doc_id) AS component_id",
+        f"IF({takes_part}, {n_links}, 0) AS n_links",
     )
     return found if count_links else found.drop("n_links")
 
@@ -130,125 +128,29 @@ def _ordered_sets(
 ) -> pa.Table:
     """Each text's set size, and if it can have links, its cell, prefix and shared tokens."""
     sets = _shingle_sets(block, shingle_words)
-    sizes = [len(tokens) for tokens in sets]
+    sizes = np.array([len(tokens) for tokens in sets])
     # Counts are ranked by power of four, so that the tokens of a group of copies rank alike.
     counts = counts_of(np.concatenate(sets))
     ranks = np.split((np.frexp(counts - 1)[1] + 1).astype(np.uint8) // 2, offsets_of(sizes)[1:-1])
 
+    set_ids = block["digest"].to_pylist()
     cells, prefixes, shared = ([None] * len(sets) for _ in range(3))
-    for row in np.flatnonzero(block["first_id"].is_valid().to_numpy()):
-        tokens, rank, n_shared = sets[row].view(np.int64), ranks[row], np.count_nonzero(ranks[row])
-        if n_shared and n_shared * threshold.denominator >= len(tokens) * threshold.numerator:
-            order = np.argsort(rank, kind="stable")[-n_shared:]
-            prefix = TokenSet(len(tokens), tokens[order]).prefix(threshold)
-            cells[row] = prefix[rank[order[: len(prefix)]].argmax()]
-            prefixes[row], shared[row] = prefix, tokens[order].tobytes()
+    n_shared = np.array([np.count_nonzero(rank) for rank in ranks])
+    can_link = (n_shared > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)
+    for row in np.flatnonzero(can_link):
+        order = np.argsort(ranks[row], kind="stable")[-n_shared[row] :]
+        ordered = TokenSet(len(sets[row]), sets[row].view(np.int64)[order])
+        prefixes[row], shared[row] = ordered.prefix(threshold), ordered.shared.tobytes()
+        cells[row] = prefixes[row][ranks[row][order[: len(prefixes[row])]].argmax()]
+        set_ids[row] = xxhash.xxh3_128_digest(shared[row], seed=ordered.size)
     return pa.table(
         {
             "digest": block["digest"],
-            "node": block["first_id"],
-            "n_shingles": pa.array(sizes, pa.int64()),
+            "set_id": set_ids,
+            "size": sizes,
+            "links_twins": can_link & (n_shared >= overlap_needed(2 * sizes, threshold)),
             "cell": pa.array(cells, pa.int64()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "shared": pa.array(shared, pa.binary()),
         }
     )
-
-
-def _in_merged_cells(members: DataFrame) -> DataFrame:
-    """Move each cell into the one that has most sets on any of its prefix tokens.
-
-    Otherwise the stragglers of a large group form many small cells, to each of which the whole
-    group would have to travel.
-    """
-    entries = members.select(F.explode("prefix").alias("token"), "cell")
-    lists = entries.groupBy("token", "cell").count()
-    leaders = lists.groupBy("token").agg(F.max(F.struct("count", "cell")).alias("leader"))
-    moves = lists.join(leaders, "token").groupBy("cell").agg(F.max("leader").alias("leader"))
-    moved = spread_join(members, moves, "cell", spread_by="digest")
-    return moved.withColumn("cell", F.col("leader.cell")).drop("leader")
-
-
-def _cells_that_meet(members: DataFrame) -> DataFrame:
-    """The cells ``low <= high`` that share a prefix token; a list has one entry per cell."""
-    lists = members.select(F.explode("prefix").alias("token"), "cell").distinct()
-    pairs = lists.toDF("token", "low").join(lists.toDF("token", "high"), "token")
-    return pairs.where("low <= high").select("low", "high").distinct()
-
-
-def _spanning(members: DataFrame, join: partial[DataFrame]) -> DataFrame:
-    """Enough links to connect every component.
-
-    Each tile is first joined with the first tile of its cell. The sets that this connects make one
-    new cell, which need not be joined with itself.
-    """
-    cells = members.select(F.col("cell").alias("low"), F.col("cell").alias("high")).distinct()
-    first_links = join(members, cells, first_tile_only=True)
-    roots = smallest_reachable(first_links.select("node", "root"))
-    roots = roots.union(roots.select("root", "root").distinct())
-    regrouped = members.join(roots, "node", "left").withColumn(
-        "cell", F.when(F.col("root").isNull(), F.col("cell")).otherwise(F.xxhash64("root"))
-    )
-    loose = regrouped.where("root IS NULL").select("cell", "cell").distinct()
-    pairs = _cells_that_meet(regrouped).where("low < high").union(loose)
-    return first_links.union(join(regrouped, pairs))
-
-
-def _links(
-    members: DataFrame,
-    pairs: DataFrame,
-    contents: DataFrame,
-    threshold: Fraction,
-    tile_sets: int,
-    first_tile_only: bool = False,
-) -> DataFrame:
-    """Join each tile of the cell ``high`` with the tiles of the cell ``low``, for all ``pairs``."""
-    room = F.sum(F.ceil(F.col("n_shingles") / TOKENS_PER_TILE_SET))
-    tiles = members.groupBy("cell").agg(F.ceil(room / tile_sets))
-    pairs = pairs.join(tiles.toDF("low", "low_tiles"), "low")
-    pairs = pairs.join(tiles.toDF("high", "high_tiles"), "high")
-    roles = pairs.selectExpr("*", "stack(2, low, false, high, true) AS (cell, is_probe)")
-
-    low_tiles_met = "1" if first_tile_only else "low_tiles"
-    own_tile = "pmod(xxhash64(digest, cell), IF(is_probe, high_tiles, low_tiles))"
-    other_tile = f"explode(sequence(0, IF(is_probe, {low_tiles_met}, high_tiles) - 1))"
-    trips = (
-        spread_join(members.select("digest", "cell"), roles, "cell", spread_by="digest")
-        .where("low IS NOT NULL")
-        .selectExpr("*", f"{own_tile} AS own", f"{other_tile} AS other")
-        .withColumn("low_tile", F.expr("IF(is_probe, other, own)"))
-        .withColumn("high_tile", F.expr("IF(is_probe, own, other)"))
-        .withColumn("is_alone", F.expr("low = high AND low_tile = high_tile"))
-        .where(f"low_tile < {low_tiles_met} AND (low < high OR low_tile <= high_tile)")
-        .where("NOT (is_alone AND is_probe)")
-        .withColumn("task", F.array("low", "high", "low_tile", "high_tile"))
-        .select("digest", "task", "is_alone", "is_probe")
-    )
-    loads = (
-        trips.join(contents, "digest")
-        .select("task", "is_alone", "is_probe", "digest", "node", "copies", "n_shingles", "shared")
-        .repartition("task")
-        .sortWithinPartitions("task", "is_probe", "n_shingles", "digest")
-    )
-    return materialize(map_rows(loads, partial(_join_tiles, threshold=threshold), _LINKS), "links")
-
-
-def _join_tiles(rows: Iterator[tuple], threshold: Fraction) -> Iterator[tuple]:
-    """For each task's linked sets: the rows they link with, and the least node they connect to."""
-    for (_, is_alone), task in groupby(rows, key=lambda row: row[:2]):
-        _, _, is_probe, digests, nodes, copies, sizes, shared = zip(*task)
-        sets = [TokenSet(n, np.frombuffer(tokens, np.int64)) for n, tokens in zip(sizes, shared)]
-        first_probe = 0 if is_alone else is_probe.count(False)
-        indexed, probes = (sets, sets) if is_alone else (sets[:first_probe], sets[first_probe:])
-        if len(sets) < 2 or not indexed:
-            continue
-        copies, n_links, roots = np.array(copies), np.zeros(len(sets), np.int64), np.array(nodes)
-        for probe, partners in similar_sets(probes, indexed, threshold):
-            probe += first_probe
-            n_links[probe] += copies[partners].sum()
-            n_links[partners] += copies[probe]
-            if (roots[partners] != roots[probe]).any():
-                joined = np.append(roots[partners], roots[probe])
-                roots[np.isin(roots, joined)] = joined.min()
-        for row in np.flatnonzero(n_links):
-            yield digests[row], nodes[row], int(roots[row]), int(n_links[row])

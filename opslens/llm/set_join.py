@@ -51,11 +51,12 @@ def similar_sets(
         if probes is indexed:
             candidates = candidates[candidates < number]
         if len(candidates):
-            needed = _overlap_needed(probe.size + sizes[candidates], threshold)
+            needed = overlap_needed(probe.size + sizes[candidates], threshold)
             yield number, candidates[overlaps.of(probe.shared)[candidates] >= needed]
 
 
-def _overlap_needed(both_sizes, threshold: Fraction):
+def overlap_needed(both_sizes, threshold: Fraction):
+    """The least intersection with which two sets of these summed sizes reach the threshold."""
     return -(-both_sizes * threshold.numerator // (threshold.numerator + threshold.denominator))
 
 
@@ -80,7 +81,7 @@ class _SkippingIndex:
         found: set[int] = set()
         for position, token in probe.placed_prefix(self._threshold):
             for size, (positions, numbers) in self._lists.get(token, {}).items():
-                needed = _overlap_needed(probe.size + size, self._threshold)
+                needed = overlap_needed(probe.size + size, self._threshold)
                 if probe.size - position >= needed:
                     found.update(numbers[: bisect_right(positions, size - needed)])
         return np.fromiter(found, np.int64, len(found))

@@ -52,6 +52,9 @@ def rows():
     crowd, passage, chain = prose(rng, 120), prose(rng, 90), [prose(rng, 100)]
     texts += [edited(rng, crowd, rng.randrange(6)) for _ in range(120)]
     texts += [f"{passage} {prose(rng, rng.randrange(25))}" for _ in range(50)]
+    for template, filler in ((prose(rng, 100), size) for size in (1, 8, 9, 13, 16, 30)):
+        texts += [" ".join([template, *(f"{filler}{n}{k}" for k in range(filler))]) for n in "abb"]
+        texts += [template] * (filler == 16)
     for _ in range(40):
         chain.append(edited(rng, chain[-1], 1))
     long = prose(rng, 30_000)
