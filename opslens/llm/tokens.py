@@ -10,10 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from opslens.llm.arrays import offsets_of, ranges, slices_by_weight
+from opslens.llm.arrays import offsets_of, ranges
 
 MAX_REMEMBERED_WORDS = 1_500_000
 WORDS_PER_CALL = 512
+WORDS_PER_GATHER = 1 << 16
 TOKEN = np.dtype("<u4")
 
 # A tokenizer that encodes this word by word as it does whole is taken to ignore white space.
@@ -31,21 +32,21 @@ class Encoder:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._words = pa.array([], pa.string())
         self._ids = np.empty(0, TOKEN)
-        self._lengths = np.empty(0, np.int64)
+        self._lengths = np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` (not null) end to end, and how many each text has."""
         if not self._ignores_white_space:
             encoded = [np.array(self._whole(text.as_py()), TOKEN) for text in texts]
             return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        entries = self._entries_of(coded.dictionary)[coded.indices.to_numpy()]
-        starts, lengths = offsets_of(self._lengths)[entries], self._lengths[entries]
-        parts = slices_by_weight(lengths, 1 << 18)
-        ids = [self._ids[ranges(starts[part], lengths[part])] for part in parts]
-        first_words = offsets_of(pc.list_value_length(split).to_numpy())
-        return np.concatenate([self._ids[:0], *ids]), np.diff(offsets_of(lengths)[first_words])
+        entries, first_words = self._entries_in(texts)
+        entry_starts, word_offsets = offsets_of(self._lengths), offsets_of(self._lengths[entries])
+        ids = np.empty(word_offsets[-1], TOKEN)
+        for first in range(0, len(entries), WORDS_PER_GATHER):
+            some = entries[first : first + WORDS_PER_GATHER]
+            gathered = self._ids[ranges(entry_starts[some], self._lengths[some])]
+            ids[word_offsets[first] :][: len(gathered)] = gathered
+        return ids, np.diff(word_offsets[first_words])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -61,15 +62,20 @@ class Encoder:
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _entries_of(self, words: pa.Array) -> np.ndarray:
-        """The place of each distinct word among the remembered ones, after adding the new."""
+    def _entries_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's place among the remembered ones, and where each text's words begin."""
         if len(self._words) > MAX_REMEMBERED_WORDS:
             self._forget_after(MAX_REMEMBERED_WORDS)
-        entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        # Searching this way round builds the hash table over the smaller of the two lists.
+        found = pc.index_in(self._words, coded.dictionary)
+        entries = np.full(len(coded.dictionary), -1, np.int32)
+        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         is_new = entries < 0
         entries[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._remember(words.filter(is_new))
-        return entries
+        self._remember(coded.dictionary.filter(is_new))
+        return entries[coded.indices.to_numpy()], offsets_of(pc.list_value_length(split).to_numpy())
 
     def _remember(self, words: pa.Array) -> None:
         ids, lengths = [self._ids], [self._lengths]
@@ -79,7 +85,7 @@ class Encoder:
             ids.append(np.array(encoded.ids, TOKEN))
             lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths, dtype=np.int32)
 
     def _forget_after(self, count: int) -> None:
         """Frequent words tend to be met early, so the latest ones go."""
