@@ -203,7 +203,7 @@ _OPTIONS: dict[str, dict[str, object]] = {
     "tables": {"type": lambda names: names.split(","), "help": "comma list of database.name"},
     "text_source": {"help": "text file or folder of text files"},
     "time_to_live": {"type": seconds, "help": "idle seconds after which a count expires"},
-    "topic": {"help": "the topic to publish to"},
+    "topic": {"help": "name of the topic"},
     "users": {"help": "Parquet file or folder of profiles, or with --database a table there"},
     "utc_offset": {"type": hours, "help": "hours that the records' clock is ahead of UTC"},
     "values": {"type": json.loads, "help": "values of the query's parameters, as a JSON object"},
@@ -264,7 +264,8 @@ def _add_options(command: ArgumentParser, signature: inspect.Signature) -> None:
     command.set_defaults(per_increment=None, start_mode=None, offsets=None, utc_offset=UTC_OFFSET)
     if signature.parameters.keys() >= {"source", "settings"}:
         add("--per-increment", type=int, help="files, or broker records, in one increment")
-    if "source" in signature.parameters and signature.parameters.keys() & {"settings", "lateness"}:
+    declares_stream = signature.parameters.keys() >= {"source", "table", "lateness"}
+    if signature.parameters.keys() >= {"source", "settings"} or declares_stream:
         add("--start-mode", choices=START_MODES, help="where a first run starts")
         add("--offsets", type=parse_offsets, help="partition:0,offset:42;... or a start setting")
 

@@ -11,7 +11,8 @@ from opslens.plans.expected import expected_sql
 from opslens.sinks.topics import BrokerSink
 from opslens.sources.broker import BrokerSource
 from opslens.sources.positions import StartPosition
-from tests.support import assert_matches_sql, rows_of
+from opslens.sources.schemas import OFFSET_COMMITS
+from tests.support import add_file, assert_matches_sql, rows_of
 
 
 def run(spark, command: str):
@@ -51,6 +52,23 @@ def test_a_saved_model_is_applied_by_another_command(spark, sample_dir, tmp_path
     assert compared.read().select("hour_start").distinct().count() == 24
 
 
+def test_a_stream_is_declared_by_one_command_and_queried_by_another(spark, sample_dir, tmp_path):
+    source, table = f"--source {sample_dir}/call_json.parquet", "command_test.calls"
+    run(spark, f"declare-calls {source} --table {table} --output {tmp_path}/streams --lateness 10")
+    progress = run(spark, f"report-stream-progress --tables {table} --output {tmp_path}/out")
+    of_calls = f"FROM ({expected_sql('catalog_stream_progress_job')}) WHERE stream_name = 'calls'"
+    assert_matches_sql(progress, sample_dir, of_calls)
+
+
+def test_the_stored_log_is_maintained_and_its_leftovers_listed(spark, sample_dir, tmp_path, capsys):
+    run(spark, f"store-log --source {sample_dir}/api_log.parquet --output {tmp_path}")
+    no_readers = add_file(tmp_path / "commits", OFFSET_COMMITS, [])
+    run(spark, f"maintain-log --output {tmp_path} --commits {no_readers} --cutoff 2024-02-29")
+    capsys.readouterr()
+    run(spark, f"list-superseded --folder {tmp_path}/log")
+    assert capsys.readouterr().out.splitlines()[-1].endswith("period=2024-02-28")
+
+
 def test_a_named_query(spark, sample_dir, tmp_path):
     run(spark, f"query --name line_fingerprints --data-dir {sample_dir} --output {tmp_path}/out")
     written = spark.read.parquet(f"{tmp_path}/out")

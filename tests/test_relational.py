@@ -62,6 +62,18 @@ def test_rows_that_a_retried_task_staged_twice_are_loaded_once(spark, table, mon
     assert rows_of(table.read()) == ROWS
 
 
+def test_a_failed_insert_is_tried_once_more(spark, table, monkeypatch):
+    execute, faults = Transaction.execute, ["not valid SQL"]
+
+    def fail_once(self, sql, *values):
+        execute(self, faults.pop() if faults and "SELECT" in sql else sql, *values)
+
+    monkeypatch.setattr(Transaction, "execute", fail_once)
+    table.load(frame(spark, PAIRS, ROWS), "first")
+    assert not faults
+    assert rows_of(table.read()) == ROWS
+
+
 def test_the_archive_survives_a_crash_in_mid_commit(spark, database, tmp_path, monkeypatch):
     first = [(1, at(0), None), (2, at(1), ""), (3, at(2), "x" * 100_000)]
     second = [(4, at(3), "same"), (5, at(4), "same")]
