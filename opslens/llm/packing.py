@@ -79,6 +79,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, packing: Packing) -> Da
                 sequences = _pack_pool(pool, encoder.value, packing, next_row, next_sequence)
                 next_row, next_sequence = next_row + len(pool), next_sequence + len(sequences)
                 yield from sequences.to_batches(SEQUENCES_PER_BATCH)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(doc_id(), F.make_valid_utf8(text_or_empty()).alias("text"))
     return texts.mapInArrow(pack_partition, SEQUENCES)
@@ -129,8 +130,8 @@ def plan_pieces(doc_tokens: list[int], packing: Packing) -> list[tuple[int, int,
 def _pack_pool(
     pool: pa.RecordBatch, encoder: Encoder, packing: Packing, first_row: int, first_sequence: int
 ) -> pa.Table:
-    ids, doc_tokens = encoder.encode(pool["text"])
-    ids, doc_tokens = np.insert(ids, np.cumsum(doc_tokens), packing.end_id), doc_tokens + 1
+    ids, counts = encoder.encode(pool["text"])
+    ids, doc_tokens = np.insert(ids, np.cumsum(counts), packing.end_id), counts + np.int64(1)
     plan = np.array(plan_pieces(doc_tokens.tolist(), packing), np.int64)
     sequence, offset, document, start, length = np.ascontiguousarray(plan.T)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,36 @@ WORDS_PER_CALL = 512
 WORDS_PER_GATHER = 1 << 16
 TOKEN = np.dtype("<u4")
 
-# A tokenizer that encodes this word by word as it does whole is taken to ignore white space.
-_PROBE = " The cat's  2 hats,\tof the\n\nÉté (and\r\nso\von)\f. "
+_LATIN_WORD = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,:;!?]*)$"
+
+# A shortcut is taken only with a tokenizer for which it gives the right ids for this text.
+_PROBE = " The cat's  2 hats,\tOF the\n\nÉté!? (and\r\nso\von)\f. Unheardofness... "
+
+
+class Encoded(NamedTuple):
+    """The ids of several texts end to end, and how many each text has."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, id_lists: list[list[int]]) -> Encoded:
+        ids = np.array([one for ids in id_lists for one in ids], TOKEN)
+        return cls(ids, np.array([len(ids) for ids in id_lists], np.int32))
+
+    @classmethod
+    def joined(cls, parts: list[Encoded]) -> Encoded:
+        return cls(*map(np.concatenate, zip(cls.of([]), *parts)))
+
+    def take(self, rows: np.ndarray) -> Encoded:
+        starts, lengths = offsets_of(self.lengths), self.lengths[rows]
+        ids, filled = np.empty(lengths.sum(), TOKEN), 0
+        for first in range(0, len(rows), WORDS_PER_GATHER):
+            some = slice(first, first + WORDS_PER_GATHER)
+            gathered = self.ids[ranges(starts[rows[some]], lengths[some])]
+            ids[filled : filled + len(gathered)] = gathered
+            filled += len(gathered)
+        return Encoded(ids, lengths)
 
 
 class Encoder:
@@ -30,23 +60,11 @@ class Encoder:
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._words = pa.array([], pa.string())
-        self._ids = np.empty(0, TOKEN)
-        self._lengths = np.empty(0, np.int32)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts`` (not null) end to end, and how many each text has."""
-        if not self._ignores_white_space:
-            encoded = [np.array(self._whole(text.as_py()), TOKEN) for text in texts]
-            return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
-        entries, first_words = self._entries_in(texts)
-        entry_starts, word_offsets = offsets_of(self._lengths), offsets_of(self._lengths[entries])
-        ids = np.empty(word_offsets[-1], TOKEN)
-        for first in range(0, len(entries), WORDS_PER_GATHER):
-            some = entries[first : first + WORDS_PER_GATHER]
-            gathered = self._ids[ranges(entry_starts[some], self._lengths[some])]
-            ids[word_offsets[first] :][: len(gathered)] = gathered
-        return ids, np.diff(word_offsets[first_words])
+        self._words, self._encoded = pa.array([], pa.string()), Encoded.of([])
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of ``texts``, none of which is null, without special tokens added."""
+        return self._fastest_right_way(texts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -56,38 +74,59 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _ignores_white_space(self) -> bool:
-        return self._whole(_PROBE) == [n for word in _PROBE.split() for n in self._whole(word)]
+    def _fastest_right_way(self) -> Callable[[pa.Array], Encoded]:
+        probe = pa.array([_PROBE])
+        is_right = np.array_equal(self._by_stems(probe).ids, self._whole(probe).ids)
+        return self._by_stems if is_right else self._whole
+
+    def _whole(self, texts: pa.Array) -> Encoded:
+        encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return Encoded.joined([Encoded.of([one.ids]) for one in encoded])
 
-    def _whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _by_stems(self, texts: pa.Array) -> Encoded:
+        """For tokenizers that ignore case and white space, and part letters from punctuation."""
+        return _by_words(texts, lambda words: _by_words(_loosened(words), self._remembered))
 
-    def _entries_in(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place among the remembered ones, and where each text's words begin."""
+    def _remembered(self, words: pa.Array) -> Encoded:
         if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._forget_after(MAX_REMEMBERED_WORDS)
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
+            # Frequent words tend to be met early, so the latest ones are forgotten.
+            self._words = self._words[:MAX_REMEMBERED_WORDS]
+            self._encoded = self._encoded.take(np.arange(MAX_REMEMBERED_WORDS))
         # Searching this way round builds the hash table over the smaller of the two lists.
-        found = pc.index_in(self._words, coded.dictionary)
-        entries = np.full(len(coded.dictionary), -1, np.int32)
-        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-        is_new = entries < 0
-        entries[is_new] = len(self._words) + np.arange(is_new.sum())
-        self._remember(coded.dictionary.filter(is_new))
-        return entries[coded.indices.to_numpy()], offsets_of(pc.list_value_length(split).to_numpy())
-
-    def _remember(self, words: pa.Array) -> None:
-        ids, lengths = [self._ids], [self._lengths]
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words.slice(start, WORDS_PER_CALL).to_pylist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, TOKEN))
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths, dtype=np.int32)
-
-    def _forget_after(self, count: int) -> None:
-        """Frequent words tend to be met early, so the latest ones go."""
-        self._words, self._lengths = self._words[:count], self._lengths[:count]
-        self._ids = self._ids[: self._lengths.sum()]
+        found = pc.index_in(self._words, words)
+        rows = np.full(len(words), -1)
+        rows[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+
+        is_bare = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        for kind, encode in ((is_bare, self._bare_words), (~is_bare, self._any_words)):
+            new = np.flatnonzero(kind & (rows < 0))
+            rows[new], fresh = len(self._words) + np.arange(len(new)), words.take(new)
+            calls = (fresh.slice(n, WORDS_PER_CALL) for n in range(0, len(new), WORDS_PER_CALL))
+            encoded = [encode(some.to_pylist()) for some in calls]
+            self._encoded = Encoded.joined([self._encoded, *encoded])
+            self._words = pa.concat_arrays([self._words, fresh])
+        return self._encoded.take(rows)
+
+    def _bare_words(self, words: list[str]) -> Encoded:
+        """Words of a-z need no normalising or splitting, which take most of a tokenizer's time."""
+        tokenize = self._tokenizer.model.tokenize
+        return Encoded.of([[token.id for token in tokenize(word)] for word in words])
+
+    def _any_words(self, words: list[str]) -> Encoded:
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoded.word_ids, int), minlength=len(words))
+        return Encoded(np.array(encoded.ids, TOKEN), lengths.astype(np.int32))
+
+
+def _by_words(texts: pa.Array, encode_distinct: Callable[[pa.Array], Encoded]) -> Encoded:
+    split = pc.ascii_split_whitespace(texts)
+    coded = split.flatten().dictionary_encode()
+    words = encode_distinct(coded.dictionary).take(coded.indices.to_numpy())
+    first_words = offsets_of(pc.list_value_length(split).to_numpy())
+    return Encoded(words.ids, np.diff(offsets_of(words.lengths)[first_words]))
+
+
+def _loosened(words: pa.Array) -> pa.Array:
+    """``Word,`` as ``word ,``, so that the forms of a word share one entry."""
+    stems, marks = pc.extract_regex(words, _LATIN_WORD).flatten()
+    return pc.coalesce(pc.binary_join_element_wise(pc.ascii_lower(stems), marks, " "), words)

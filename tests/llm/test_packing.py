@@ -60,6 +60,17 @@ def test_the_encoder_equals_the_tokenizer_also_when_it_forgets_words(name, monke
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_the_encoder_equals_the_tokenizer_on_jumbled_characters():
+    rng, encoder = random.Random(0), tokens.Encoder(tokenizer_file())
+    characters = [*"asT'.,!?  \n" * 40, *map(chr, range(0x310)), "<|endoftext|>"]
+    texts = ["".join(rng.choices(characters, k=12)) for _ in range(20_000)]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoded = [tokenizer.encode(text, add_special_tokens=False) for text in texts]
+    ids, counts = encoder.encode(pa.array(texts))
+    assert counts.tolist() == [len(one.ids) for one in encoded]
+    assert ids.tolist() == [token for one in encoded for token in one.ids]
+
+
 def test_pieces_join_up_to_their_documents_and_fill_their_sequences(spark):
     rng = random.Random(1)
     rows = numbered([*ODD_TEXTS, *TRICKY, *(prose(rng, n) for n in (*range(1, 400, 7), 30_000))])
