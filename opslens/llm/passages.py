@@ -39,6 +39,7 @@ from opslens.llm.arrays import (
 from opslens.llm.blocks import BLOCK_BYTES, CountsOf, TextBlocks
 from opslens.llm.documents import doc_id, text_bytes
 from opslens.llm.suffix_sort import rank_suffixes
+from opslens.storage import materialize
 
 HOT_ANCHOR_COUNT = 8192
 WINDOWS_PER_SCAN = 1 << 15
@@ -49,6 +50,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # ``start`` counts from the beginning of the block. A segment without ``text`` is a known repeat.
 _SEGMENTS = "shard long, doc_id long, block long, start long, n_windows long, text binary"
+_SEGMENT_COLUMNS = [column.split()[0] for column in _SEGMENTS.split(",")]
 _REPEATS = "block long, start long, n_windows long"
 _CLEANED = """
     doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept_bytes binary
@@ -94,7 +96,7 @@ def remove_repeated_passages(
     )
     cleaned = blocks.apply_with(repeats, partial(_cut_out, width=min_bytes), _CLEANED)
     later_copies = blocks.documents.where("doc_id > first_id").distinct()
-    later_copies = later_copies.selectExpr(
+    later_copies = materialize(later_copies, "copies").selectExpr(
         "doc_id", "n_bytes", "array(struct(0L AS start, n_bytes AS end))", "binary('')"
     )
     untouched = docs.where(~takes_part)
@@ -147,41 +149,47 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
 
 
 def _suspect_segments(block: pa.Table, counts_of: CountsOf, width: int, hot_count: int) -> pa.Table:
-    """The segments of a block that may hold a repeat, addressed to their shards."""
+    """The segments of a block that may hold a repeat, addressed to their shards.
+
+    What repeats within the block is settled here, so a much copied passage floods no shard.
+    """
     text, bounds = unpack(block["text"], np.uint8)
+    number, doc_ids = block["block"][0], block["first_id"].to_numpy()
     anchors, starts, n_windows = _segments_of(text, bounds, width)
     counts = counts_of(anchors)
-    doc_ids = block["first_id"].to_numpy()[np.searchsorted(bounds, starts, side="right") - 1]
-    suspects = np.flatnonzero(counts > 1)
-    suspects = suspects[np.argsort(doc_ids[suspects], kind="stable")]
+    sent, repeats = [], [(starts[:0], starts[:0])]
 
-    def segments(shards, doc_ids, starts, n_windows, texts) -> pa.Table:
-        blocks = pa.repeat(block["block"][0], len(starts))
-        columns = [shards.view(np.int64), doc_ids, blocks, starts, n_windows, texts]
-        return pa.table(columns, ["shard", "doc_id", "block", "start", "n_windows", "text"])
+    def owners_of(firsts: np.ndarray) -> np.ndarray:
+        return doc_ids[np.searchsorted(bounds, firsts, side="right") - 1]
 
-    found, copies = [], [suspects[:0]]
-    for part in slices_by_weight(n_windows[suspects] + width, SEGMENT_BYTES_AT_ONCE):
-        some = suspects[part]
-        texts = _substrings(text, starts[some], n_windows[some] + width - 1)
-        is_first, is_hot = _first_of_equals(texts), counts[some] > hot_count
-        copies.append(some[~is_first])
+    def send(shards: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, texts: pa.Array) -> None:
+        columns = [shards.view(np.int64), owners_of(firsts), pa.repeat(number, len(firsts))]
+        sent.append(pa.table([*columns, firsts, lengths, texts], _SEGMENT_COLUMNS))
 
-        cool, texts = some[is_first & ~is_hot], texts.filter(is_first & ~is_hot)
-        found.append(segments(anchors[cool], doc_ids[cool], starts[cool], n_windows[cool], texts))
+    def originals(firsts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        texts = _substrings(text, firsts, lengths + width - 1)
+        is_first = _first_of_equals(texts)
+        repeats.append((firsts[~is_first], (firsts + lengths)[~is_first]))
+        return is_first, texts.filter(is_first)
 
-        hot = some[is_first & is_hot]
-        singles, owners = ranges(starts[hot], n_windows[hot]), doc_ids[hot].repeat(n_windows[hot])
-        texts = _substrings(text, singles, np.full(len(singles), width))
+    suspects = np.flatnonzero(counts > 1)
+    suspects = suspects[np.argsort(owners_of(starts[suspects]), kind="stable")]
+    for part in slices_by_weight(n_windows[suspects] + width, SEGMENT_BYTES_AT_ONCE):
+        is_first, texts = originals(starts[suspects[part]], n_windows[suspects[part]])
+        distinct = suspects[part][is_first]
+        is_hot = counts[distinct] > hot_count
+        cool, hot = distinct[~is_hot], distinct[is_hot]
+        send(anchors[cool], starts[cool], n_windows[cool], texts.filter(~is_hot))
+
+        windows = ranges(starts[hot], n_windows[hot])
+        is_first, texts = originals(windows, np.ones_like(windows))
         shards = np.fromiter(map(xxhash.xxh3_64_intdigest, texts.to_pylist()), np.uint64)
-        found.append(segments(shards, owners, singles, np.ones_like(singles), texts))
-
-    copies = np.concatenate(copies)
-    firsts, stops = _merged(starts[copies], starts[copies] + n_windows[copies])
-    anywhere = firsts + (block["block"][0].as_py() << 32)
-    no_texts = pa.nulls(len(firsts), pa.binary())
-    known = segments(anywhere, np.zeros_like(firsts), firsts, stops - firsts, no_texts)
-    return pa.concat_tables([*found, known])
+        send(shards, windows[is_first], np.ones(len(texts), np.int64), texts)
+
+    firsts, stops = _merged(*map(np.concatenate, zip(*repeats)))
+    anywhere = firsts + (number.as_py() << 32)
+    send(anywhere, firsts, stops - firsts, pa.nulls(len(firsts), pa.binary()))
+    return pa.concat_tables(sent)
 
 
 def _repeats_in(segments: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
