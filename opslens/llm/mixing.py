@@ -120,7 +120,8 @@ def _row_hash() -> Column:
 
 
 def _identity() -> Column:
-    return F.struct("doc_id", "row_hash").alias("identity")
+    """One plain column, so that a join can reuse the partitioning of an aggregate on it."""
+    return F.concat_ws(":", "doc_id", "row_hash").alias("identity")
 
 
 def _source_targets(
