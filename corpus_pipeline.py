@@ -5,6 +5,9 @@
 ``DATA_DIR`` holds ``documents.parquet`` and ``labels.parquet``. Each stage works on all that the
 one before it kept, and all but the last return the columns they are given. Rows with nulls,
 repeated rows and empty tables are treated as the stage's operator describes.
+
+``OUTPUT`` gets a table per stage, with the sequences in ``packing``. After a failure, the same
+command continues with the first stage whose table is missing.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from opslens.llm.near_copies import drop_near_copies
 from opslens.llm.quality import keep_good_documents
 from opslens.llm.queries import production_mix, production_pieces, production_quality_model, table
 from opslens.session import build_session
-from opslens.storage import materialize
+from opslens.sinks.tables import publish
+from opslens.storage import Location, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,12 +75,27 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumable(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but each stage's table stays in ``output`` under the stage's name.
+
+    A table gets its name only once it is complete, and one that is there is never computed again.
+    Other input therefore needs another ``output``.
+    """
+    folder = Location(spark, output)
+    docs = table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            publish(stage(spark, docs, data_dir), folder, name)
+        docs = spark.read.parquet((folder / name).path)
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data_dir")
     parser.add_argument("output")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    run_resumable(build_session("corpus-pipeline"), arguments.data_dir, arguments.output)
 
 
 if __name__ == "__main__":

@@ -6,6 +6,8 @@ import random
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -70,3 +72,26 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2
     assert len(mixed) == pytest.approx(1.5 * 121, abs=2)
     assert Counter(row[0] for row in pieces if row[1] == 0) == Counter(row[0] for row in mixed)
+
+
+def test_a_failed_run_resumes_with_the_stage_that_failed(spark, tmp_path, monkeypatch):
+    rows = [(n, "x", "en", "a", 1) for n in range(9)]
+    add_file(tmp_path / "documents.parquet", DOCUMENTS, rows)
+    started = []
+
+    def run_with(**conditions):
+        def stage(name):
+            def keep(spark, docs, data_dir):
+                started.append(name)
+                return docs.where(conditions[name])
+
+            return name, keep
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in conditions])
+        return rows_of(corpus_pipeline.run_resumable(spark, str(tmp_path), str(tmp_path / "out")))
+
+    with pytest.raises((Py4JJavaError, PySparkException), match="broken"):
+        run_with(first="doc_id > 2", second="assert_true(doc_id < 7, 'broken') IS NULL")
+    assert run_with(first="doc_id > 2", second="doc_id < 7") == rows[3:7]
+    assert run_with(first="doc_id > 2", second="doc_id < 7", third="false") == []
+    assert started == ["first", "second", "second", "third"]
