@@ -60,6 +60,11 @@ def known_licenses() -> Iterator[tuple[str, str, str]]:
             yield identifier, category, full_text.read_text(encoding="utf-8")
 
 
+def known_categories() -> dict[str, str]:
+    """The category of each identifier."""
+    return {identifier: category for identifier, category, _ in _licenses()}
+
+
 def _licenses() -> Iterator[tuple[str, str, list[str]]]:
     for identifier, (category, names) in _NAMED.items():
         yield identifier, category, names.split("|")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from opslens.llm.documents import doc_id, text_bytes
 from opslens.llm.frames import map_rows
-from opslens.llm.known_licenses import CATEGORIES, known_licenses
+from opslens.llm.known_licenses import CATEGORIES, known_categories, known_licenses
 from opslens.operators.joins import lookup_join
 from opslens.storage import materialize
 
@@ -113,6 +114,23 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def licenses_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences of a folder with one ``<identifier>.txt`` each, as the SPDX list is published.
+
+    Unite them with :func:`built_in_licenses` to find short notices too. An identifier has the
+    category of its built-in namesake, with or without ``-only`` or ``-or-later``, or ``unknown``.
+    """
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    identifier = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    categories = F.create_map(*map(F.lit, chain.from_iterable(known_categories().items())))
+    category = F.try_element_at(categories, F.regexp_replace(identifier, "-(only|or-later)$", ""))
+    return files.select(
+        identifier.alias("license"),
+        F.coalesce(category, F.lit("unknown")).alias("category"),
+        F.col("value").alias("text"),
+    )
+
+
 def canonical_line(line: str) -> str:
     """The words of a line in one case and spelling.
 

@@ -8,7 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from opslens.llm.known_licenses import FULL_TEXTS, known_licenses
-from opslens.llm.licenses import canonical_texts, scan_licenses
+from opslens.llm.licenses import canonical_texts, licenses_in_folder, scan_licenses
 from opslens.llm.queries import license_scan, table
 from tests.llm.corpus import ODD_TEXTS, texts_frame
 from tests.support import frame, rows_of
@@ -70,6 +70,26 @@ def test_callers_can_bring_their_own_licences(spark):
     assert rows_of(found.select("doc_id", "license")) == [(1, "Own"), (2, None), (3, None)]
 
 
+def test_a_folder_of_texts_serves_as_the_catalogue(spark, tmp_path):
+    # Only the first wording is real; the others are made up for the test.
+    files = {
+        "MIT.txt": MIT,
+        "GPL-3.0-only.txt": "Pass it on.\n\nKeep it open.",
+        "Own.txt": "Share & enjoy.",
+        "README.md": "About these files",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    docs = texts_frame(spark, enumerate(text.upper() for text in files.values()))
+    found = scan_licenses(docs, licenses_in_folder(spark, str(tmp_path)))
+    assert rows_of(found.select("doc_id", "license", "category")) == [
+        (0, "MIT", "permissive"),
+        (1, "GPL-3.0-only", "copyleft"),
+        (2, "Own", "unknown"),
+        (3, None, None),
+    ]
+
+
 def test_the_query_finds_the_notices_of_the_sample(spark, sample_dir):
     expected = [
         (number, " ".join(sorted({NOTICES[line] for line in text.split("\n") if line in NOTICES})))
