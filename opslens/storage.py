@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_interim_folders: ContextVar[list[Location]] = ContextVar("interim_folders")
+
 
 class Location:
     """A file or folder on the local disk, HDFS or an object store."""
@@ -104,6 +107,7 @@ def _new_folder(parent: Location, label: str) -> str:
     """Only the folder made here is removed at exit, never ``parent``."""
     own_folder = (parent / f"opslens-{label}-{uuid.uuid4().hex}").create()
     own_folder._file_system.deleteOnExit(own_folder._hadoop_path)
+    _interim_folders.get([]).append(own_folder)
     return own_folder.uri()
 
 
@@ -115,6 +119,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def distill(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what ``compute`` returns, then remove the scratch folders it made on the way.
+
+    ``compute`` must hand out nothing else that reads them.
+    """
+    made_here: list[Location] = []
+    outer = _interim_folders.set(made_here)
+    try:
+        rows = compute()
+    finally:
+        _interim_folders.reset(outer)
+    result = materialize(rows, label)
+    for own_folder in made_here:
+        own_folder._file_system.delete(own_folder._hadoop_path, True)
+        own_folder._file_system.cancelDeleteOnExit(own_folder._hadoop_path)
+    return result
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows. The filter lets Spark see that without running a job."""
     return spark.createDataFrame([], schema).where("false")
