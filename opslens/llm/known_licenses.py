@@ -40,6 +40,18 @@ _COMMONS = (
 )
 _COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
 
+# Licences too long to carry as text: the canonical digest of the published wording and, where an
+# appendix follows the terms, that of the terms alone. ``licenses.canonical_digest`` computes them.
+_DIGESTS = {
+    "Apache-2.0": "72ef6422015f6323bc0309e4f2365000 e3a7e1f4925b068c0390fc5d5ed7de25",
+    "CC0-1.0": "9118eebdb43434f2d019fa4fb89fafce",
+    "GPL-2.0": "f781c91de1c5d774c6643821dc5f5961 671ff4a5976d9627814d349970446ebb",
+    "GPL-3.0": "ee58fce67ce36a6d224ed96b61c96e7c ce49a626b3d2b613268c5bc11369aacc",
+    "LGPL-2.1": "cba43b063ab7fd54a31e434f85e2344f ba51bb81505b5037e6e84f0b0d91d5ca",
+    "LGPL-3.0": "2fbe2fe2c76e45b51bb55e510a70d4b4",
+    "MPL-2.0": "4fb9c30462f06a6a25e17ef93a1523a5",
+}
+
 # The parts of a one-sentence notice.
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "Content is", "Text is")
 _VERBS = ("licensed under", "released under", "distributed under", "available under")
@@ -60,6 +72,13 @@ def known_licenses() -> Iterator[tuple[str, str, str]]:
             yield identifier, category, full_text.read_text(encoding="utf-8")
 
 
+def known_digests() -> Iterator[tuple[str, str, str]]:
+    """Rows of identifier, category and the canonical digest of one wording."""
+    categories = known_categories()
+    for identifier, digests in _DIGESTS.items():
+        yield from ((identifier, categories[identifier], digest) for digest in digests.split())
+
+
 def known_categories() -> dict[str, str]:
     """The category of each identifier."""
     return {identifier: category for identifier, category, _ in _licenses()}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from opslens.llm.documents import doc_id, text_bytes
 from opslens.llm.frames import map_rows
-from opslens.llm.known_licenses import CATEGORIES, known_categories, known_licenses
+from opslens.llm.known_licenses import CATEGORIES, known_categories, known_digests, known_licenses
 from opslens.operators.joins import lookup_join
 from opslens.storage import materialize
 
@@ -77,10 +77,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     Args:
         known: ``license``, ``category`` and ``text``, a row per wording; by default the built-in
-            ones. A category that is not among the built-in ones counts as the most restrictive.
+            ones. A category that is not among the built-in ones counts as the most restrictive. An
+            optional column ``canonical_digest`` stands for the text where it is not null.
     """
     known = built_in_licenses(docs.sparkSession) if known is None else known
-    wordings = known.select("license", "category", text_bytes())
+    if "canonical_digest" not in known.columns:
+        known = known.withColumn("canonical_digest", F.lit(None).cast("string"))
+    wordings = known.select("license", "category", text_bytes(), "canonical_digest")
     digests = map_rows(wordings, _known_digests, "digest binary, license string, category string")
     units = map_rows(
         docs.select(doc_id(), F.xxhash64("text"), text_bytes()),
@@ -110,7 +113,10 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
-    columns = dict(zip(("license", "category", "text"), zip(*known_licenses())))
+    """Notices and short licences by their ``text``, and long ones by their ``canonical_digest``."""
+    rows = [(*wording, None) for wording in known_licenses()]
+    rows += [(*licence, None, digest) for *licence, digest in known_digests()]
+    columns = dict(zip(("license", "category", "text", "canonical_digest"), zip(*rows)))
     return spark.createDataFrame(pa.table(columns))
 
 
@@ -128,9 +134,16 @@ def licenses_in_folder(spark: SparkSession, folder: str) -> DataFrame:
         identifier.alias("license"),
         F.coalesce(category, F.lit("unknown")).alias("category"),
         F.col("value").alias("text"),
+        F.lit(None).cast("string").alias("canonical_digest"),
     )
 
 
+def canonical_digest(text: str) -> str | None:
+    """What all variants of a wording have in common, in hex; None if normalising leaves nothing."""
+    _, _, canonical = next(canonical_texts(text))
+    return _digest(canonical).hex() if canonical else None
+
+
 def canonical_line(line: str) -> str:
     """The words of a line in one case and spelling.
 
@@ -178,10 +191,9 @@ def _digest(canonical: str) -> bytes:
 
 
 def _known_digests(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for identifier, category, text in rows:
-        _, _, canonical = next(canonical_texts(text.decode(errors="replace")))
-        if canonical:
-            yield _digest(canonical), identifier, category
+    for identifier, category, text, stated in rows:
+        if digest := stated or canonical_digest(text.decode(errors="replace")):
+            yield bytes.fromhex(digest), identifier, category
 
 
 def _unit_digests(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import textwrap
 from collections import defaultdict
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from opslens.llm.known_licenses import FULL_TEXTS, known_licenses
@@ -15,6 +17,7 @@ from tests.support import frame, rows_of
 
 MIT = (FULL_TEXTS / "MIT.txt").read_text()
 BSD = (FULL_TEXTS / "BSD-3-Clause.txt").read_text()
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
@@ -45,6 +48,21 @@ def test_variants_match_and_changed_terms_do_not(spark):
     assert rows_of(found.select("doc_id", "licenses")) == expected
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system ships no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    files |= {f"{name}.0": name for name in ("GPL-2", "GPL-3", "LGPL-3")}
+    cases = []
+    for identifier, name in files.items():
+        text = (SYSTEM_LICENSES / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(text, identifier), (textwrap.indent(terms.upper(), "# "), identifier)]
+        cases.append((text.replace(" not ", " ", 1), None))
+    found = scan_licenses(texts_frame(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    entire = found.where(F.array_contains("matches.scope", "document")).select("doc_id", "license")
+    assert rows_of(entire) == [(n, name) for n, (_, name) in enumerate(cases) if name]
+
+
 def test_no_wording_stands_for_two_licences():
     meanings = defaultdict(set)
     for identifier, _, text in known_licenses():
