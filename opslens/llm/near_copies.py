@@ -58,9 +58,10 @@ def find_near_copies(
     their components. Other columns are ignored.
 
     Args:
-        count_links: Counting compares every two tiles of a group of near copies. Without it there
-            is no ``n_links``, and sets already known to be connected are not compared, so that a
-            huge group costs about as much as it has members. The components are the same.
+        count_links: Counting compares the sets outside the core of a group with the whole group.
+            Without it there is no ``n_links``, and sets already known to be connected are not
+            compared, so that even a huge, loose group costs about as much as it has members. The
+            components are the same.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")

@@ -3,7 +3,8 @@
 A set lies in a *cell*, named by one of its prefix tokens, on which near copies mostly agree. Two
 cells meet only if their prefixes share a token. Cells are cut into *tiles*, and each pair of tiles
 is a task for :mod:`opslens.llm.set_join`. A task returns a count of links per set and a spanning
-forest, never the pairs.
+forest, never the pairs. The links within the :mod:`~opslens.llm.cores` of large cells are known
+without such tasks.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opslens.llm.components import smallest_reachable
+from opslens.llm.cores import core_links, core_members
 from opslens.llm.frames import map_rows, spread_join
 from opslens.llm.set_join import TokenSet, similar_sets
-from opslens.storage import materialize
+from opslens.storage import distill, materialize
 
 TILE_SETS = 512
 TOKENS_PER_TILE_SET = 512
@@ -32,8 +34,8 @@ _LINKS = "set_id binary, node long, root long, n_links long"
 class TiledJoin:
     """The self-join of a table of sets.
 
-    Its results have a row per task and linked set: ``set_id``, its ``node``, the least node that
-    the task connects it to as ``root``, and ``n_links``, the weight of its partners in that task.
+    Its results have a row per linked set and task or core: ``set_id``, its ``node``, the least node
+    that it is connected to there as ``root``, and ``n_links``, the weight of its partners there.
 
     Args:
         sets: Per ``set_id`` its ``size``, ``cell``, ``prefix`` and ``shared`` tokens, its ``node``
@@ -47,8 +49,16 @@ class TiledJoin:
         self._threshold, self._tile_sets = threshold, tile_sets
 
     def all_links(self) -> DataFrame:
-        """Every link, each counted in exactly one task."""
-        return self._join(self._places, _cells_that_meet(self._places))
+        """Every link, each counted exactly once.
+
+        The core of a cell of several tiles makes a new cell, which need not be joined with itself.
+        """
+        crowded = self._tile_counts(self._places).where("tiles > 1")
+        if crowded.isEmpty():
+            return self._join(self._places, _cells_that_meet(self._places))
+        cores = distill(lambda: core_members(self._sets_in(crowded), self._threshold), "cores")
+        places = self._places.join(cores.selectExpr("set_id", "core AS settled"), "set_id", "left")
+        return core_links(cores).union(self._unsettled_links(places))
 
     def spanning_links(self) -> DataFrame:
         """Enough links to connect every component.
@@ -61,18 +71,31 @@ class TiledJoin:
         roots = smallest_reachable(first_links.select("node", "root"))
         roots = roots.union(roots.select("root", "root").distinct())
         places = self._places.join(roots, "node", "left")
-        places = places.withColumn("cell", F.expr("IF(root IS NULL, cell, xxhash64(root))"))
-        places = materialize(places, "cells")
-        loose = places.where("root IS NULL").select("cell", "cell").distinct()
-        pairs = _cells_that_meet(places).where("low < high").union(loose)
-        return first_links.union(self._join(places, pairs))
+        places = places.withColumn("settled", F.expr("IF(root IS NULL, NULL, xxhash64(root))"))
+        return first_links.union(self._unsettled_links(places))
+
+    def _unsettled_links(self, places: DataFrame) -> DataFrame:
+        """The links other than those between two sets of the same ``settled`` cell."""
+        places = materialize(places.withColumn("cell", F.coalesce("settled", "cell")), "cells")
+        loose = places.where("settled IS NULL").select("cell", "cell").distinct()
+        return self._join(places, _cells_that_meet(places).where("low < high").union(loose))
+
+    def _tile_counts(self, places: DataFrame) -> DataFrame:
+        room = F.sum(F.ceil(F.col("size") / TOKENS_PER_TILE_SET))
+        return places.groupBy("cell").agg(F.ceil(room / self._tile_sets).alias("tiles"))
+
+    def _sets_in(self, cells: DataFrame) -> DataFrame:
+        """The sets of some cells with their tokens. Those of a cell's first tile have ``votes``."""
+        places = self._places.select("set_id", "cell")
+        inside = spread_join(places, cells, "cell", spread_by="set_id").where("tiles IS NOT NULL")
+        inside = inside.withColumn("votes", F.expr("pmod(xxhash64(set_id, cell), tiles) = 0"))
+        return materialize(inside.join(self._contents, "set_id"), "crowds")
 
     def _join(
         self, places: DataFrame, pairs: DataFrame, first_tile_only: bool = False
     ) -> DataFrame:
         """Probe the tiles of the cell ``low`` with those of ``high``, for all ``pairs``."""
-        room = F.sum(F.ceil(F.col("size") / TOKENS_PER_TILE_SET))
-        tiles = places.groupBy("cell").agg(F.ceil(room / self._tile_sets))
+        tiles = self._tile_counts(places)
         pairs = pairs.join(tiles.toDF("low", "low_tiles"), "low")
         pairs = pairs.join(tiles.toDF("high", "high_tiles"), "high")
         roles = pairs.selectExpr("*", "stack(2, low, false, high, true) AS (cell, is_probe)")

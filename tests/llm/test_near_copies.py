@@ -13,8 +13,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from opslens.llm.components import smallest_reachable
+from opslens.llm.cores import is_in_core
 from opslens.llm.near_copies import drop_near_copies, find_near_copies
 from opslens.llm.set_join import TokenSet, similar_sets
+from opslens.llm.tiles import TiledJoin
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, edited, numbered, prose, texts_frame, words_of
 from tests.support import frame, rows_of
 
@@ -92,6 +94,41 @@ def test_skipping_and_derived_answers_lose_no_pair(sets, threshold):
     assert found == {(n, k) for n, k in pairs if are_similar(sets[n], sets[k], threshold)}
 
 
+@settings(deadline=None)
+@given(
+    st.integers(0, 40),
+    st.lists(st.sets(st.integers(0, 45), max_size=6), min_size=2, max_size=8),
+    st.sampled_from([Fraction(1, 3), Fraction(4, 5), Fraction(17, 20), Fraction(1)]),
+)
+def test_the_sets_of_a_core_all_link_whatever_its_centre(centre_size, changes, threshold):
+    centre = np.arange(centre_size)
+    sets = filter(None, (set(range(centre_size)) ^ changed for changed in changes))
+    tokens = ((one, TokenSet(len(one), np.array(list(one)))) for one in sets)
+    core = [one for one, own in tokens if is_in_core(own, centre, threshold)]
+    assert all(are_similar(one, other, threshold) for one in core for other in core)
+
+
+def test_the_links_of_a_tight_crowd_are_counted_without_pairing_its_tiles(spark, monkeypatch):
+    # Every wording recurs, so no two pages are twins.
+    page = prose(random.Random(1), 300).split()
+    pages = [
+        " ".join([*page[:50], f"day{day}", *page[50:200], f"town{town}", *page[200:]])
+        for day in range(15)
+        for town in range(15)
+    ]
+    rows, link_rows, all_links = numbered([*pages, *pages[:9]]), [], TiledJoin.all_links
+
+    def counted_links(join):
+        links = all_links(join)
+        link_rows.append(links.count())
+        return links
+
+    monkeypatch.setattr(TiledJoin, "all_links", counted_links)
+    found = find_near_copies(texts_frame(spark, rows), 4, 0.85, tile_sets=16)
+    assert rows_of(found) == plain_near_copies(rows, 4, Fraction("0.85"))
+    assert link_rows == [len(pages)]
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = texts_frame(spark, [(None, "a b"), (None, "z"), (3, "a b"), (3, "a b"), (5, "A b")])
     docs = docs.select(F.lit("x").alias("component_id"), "*", F.lit("x").alias("digest"))
