@@ -127,9 +127,14 @@ class PartTable:
         if self.periods is None:
             rows.write.parquet(target.path)
             return [Part("", name, level)]
-        rows.withColumn("period", self.periods.name()).write.parquet(target.path, None, "period")
+        dated = self._arranged(rows.withColumn("period", self.periods.name()))
+        dated.write.parquet(target.path, partitionBy="period")
         return [Part(one.partition("=")[2], f"{name}/{one}", level) for one in target.names()]
 
+    def _arranged(self, dated: DataFrame) -> DataFrame:
+        """The rows as tasks write them. In the order of a log, each task has few periods."""
+        return dated
+
     def _commit(self, increment: int | None, parts: list[Part]) -> None:
         manifest = _Manifest(self._known.version + 1, increment, parts)
         self._manifest_file(manifest.version).publish_text(json.dumps(manifest._asdict()))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from opslens.operators.joins import rows_with_keys_of
 from opslens.operators.per_key import Folds, fold_per_key, last_per_key
 from opslens.sinks.declared import Schema, as_struct, check_columns
+from opslens.sinks.files import in_few_files
 from opslens.sinks.parts import Part, PartTable, Periods
 from opslens.storage import Location
 
@@ -106,6 +107,10 @@ class KeyedTable(PartTable):
             pieces.append(picked(settled))
         return reduce(DataFrame.unionByName, pieces)
 
+    def _arranged(self, dated: DataFrame) -> DataFrame:
+        """Combining deals rows out by key, so each task would write a sliver of every period."""
+        return in_few_files(dated, "period")
+
     def _crowded_parts(self) -> list[Part]:
         newest = (parts[-self.fan_out :] for parts in self.partitions().values())
         full = (own for own in newest if len(own) == self.fan_out and own[0].level == own[-1].level)

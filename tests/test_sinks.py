@@ -76,6 +76,16 @@ def test_a_keyed_table_neither_rewrites_nor_lists_its_history(spark, tmp_path, m
     assert rows_of(table.read(keys=on_day(0).select("key"))) == [(at(0), 1)]
 
 
+def test_a_backlog_gives_a_file_per_period_and_not_one_per_task_too(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    schema = "key timestamp_ntz, n bigint"
+    table = KeyedTable(session, str(tmp_path), schema, ADD_UP, Periods("key"))
+    hour = "timestampadd(HOUR, id, TIMESTAMP_NTZ '2024-02-01')"
+    table.merge(session.range(5 * 24).selectExpr(f"{hour} AS key", "1L AS n"), 0)
+    assert len(table.read().inputFiles()) == 5 and table.read().count() == 5 * 24
+
+
 def test_tables_refuse_rows_of_another_shape(spark, tmp_path):
     with pytest.raises(SinkMismatchError):
         KeyedTable(spark, str(tmp_path), COUNTS, ADD_UP).merge(spark.range(1), 0)
