@@ -20,7 +20,7 @@ from opslens.llm.documents import doc_id, restore_row, text_bytes, text_or_empty
 from opslens.llm.frames import map_rows, with_group_folds
 from opslens.llm.line_index import LineIndex
 from opslens.session import shuffle_partitions
-from opslens.storage import materialize, scratch_folder
+from opslens.storage import distill, materialize, scratch_folder
 
 MIN_BUCKET_LINES = 100_000
 MAX_BUCKET_LINES = 10_000_000
@@ -50,20 +50,12 @@ def drop_common_lines(
             counts as being in one more document, which keeps it. By default the index is new.
     """
 
-    def sightings_in(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for number, text in rows:
-            hashes = {line_hash(line, min_chars) for line in text.split(b"\n")}
-            yield number, sorted(hashes - {None})
-
     @F.pandas_udf("binary")
     def without_lines(texts: pd.Series, doomed: pd.Series) -> pd.Series:
         kept = [_kept_lines(text, hashes, min_chars) for text, hashes in zip(texts, doomed)]
         return pd.Series(kept, dtype=object)
 
-    identified = docs.where("doc_id IS NOT NULL").select(doc_id(), text_bytes())
-    sightings = map_rows(identified, sightings_in, "doc_id long, hashes array<binary>")
-    sightings = materialize(sightings.selectExpr("doc_id", "explode(hashes) AS line_hash"), "lines")
-    repeats = _repeats(sightings, index or _new_index(sightings), batches)
+    repeats = distill(lambda: _repeats(_sightings(docs, min_chars), index, batches), "repeats")
     repeats = repeats.withColumn("n_repeats", F.lit(1))
     doomed = (
         with_group_folds(repeats, "line_hash", {"n_repeats": F.sum}, spread_by="doc_id")
@@ -95,15 +87,28 @@ def line_hash(line: bytes, min_chars: int) -> bytes | None:
     return xxhash.xxh3_128_digest(key)
 
 
-def _repeats(sightings: DataFrame, index: LineIndex, batches: int) -> DataFrame:
+def _sightings(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``doc_id`` and ``line_hash``, once per row that has the line."""
+
+    def hashes_in(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for number, text in rows:
+            hashes = {line_hash(line, min_chars) for line in text.split(b"\n")}
+            yield number, sorted(hashes - {None})
+
+    identified = docs.where("doc_id IS NOT NULL").select(doc_id(), text_bytes())
+    hashed = map_rows(identified, hashes_in, "doc_id long, hashes array<binary>")
+    return materialize(hashed.selectExpr("doc_id", "explode(hashes) AS line_hash"), "lines")
+
+
+def _repeats(sightings: DataFrame, index: LineIndex | None, batches: int) -> DataFrame:
     """The distinct sightings other than the first of their line."""
+    index = index or _new_index(sightings)
     firsts = [
         index.add(batch.groupBy("line_hash").agg(F.max("doc_id").alias("keeper")))
         for batch in _largest_ids_first(sightings, batches)
     ]
     kept = reduce(DataFrame.union, firsts).withColumnRenamed("keeper", "doc_id")
-    repeats = sightings.join(kept, ["line_hash", "doc_id"], "left_anti").distinct()
-    return materialize(repeats, "repeats")
+    return sightings.join(kept, ["line_hash", "doc_id"], "left_anti").distinct()
 
 
 def _new_index(sightings: DataFrame) -> LineIndex:

@@ -28,7 +28,7 @@ from opslens.llm.components import smallest_reachable
 from opslens.llm.frames import spread_join
 from opslens.llm.set_join import TokenSet, overlap_needed
 from opslens.llm.tiles import TILE_SETS, TiledJoin
-from opslens.storage import materialize
+from opslens.storage import distill, materialize
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _TEXTS = """
@@ -103,8 +103,12 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
     Rows that share a ``doc_id`` stay or go together.
     """
-    groups = find_near_copies(docs, shingle_words, threshold, count_links=False)
-    dropped = groups.where("component_id != doc_id").select("doc_id").hint("shuffle_hash")
+
+    def later_copies() -> DataFrame:
+        groups = find_near_copies(docs, shingle_words, threshold, count_links=False)
+        return groups.where("component_id != doc_id").select("doc_id")
+
+    dropped = distill(later_copies, "dropped").hint("shuffle_hash")
     return docs.join(dropped, "doc_id", "left_anti").to(docs.schema)
 
 
