@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -91,39 +92,44 @@ def judge_quality(
     empty text has zero of everything and fails.
     """
     text = F.col("text")
-    rows = docs.select(whole_row(), text_or_empty().alias("text")).withColumn("words", words(text))
-    rows = _with_repeat_words(_with_ngrams(rows)).withColumns(
-        {
-            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-            "log_ratio": _mean_log_ratio(model),
-        }
-    )
-    n_words, repeated = F.size("words").cast("long"), F.col("n_repeat_words")
-    base_failed = (n_words < rules.min_words) | (
-        100 * repeated > rules.max_repeat_percent * n_words
-    )
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    rows = _with_verdict(docs, model, rules).withColumn("lines", lines)
     results = {
-        "n_words": n_words,
+        "n_words": F.col("n_words"),
         "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "n_repeat_words": repeated,
-        "base_failed": base_failed,
-        "kept": ~base_failed & (F.col("log_ratio") >= rules.min_log_ratio),
-        "log_ratio": F.col("log_ratio"),
+        **{name: F.col(name) for name in ("n_repeat_words", "base_failed", "kept", "log_ratio")},
     }
-    # A filter cannot be pushed below a generator, where it would compute every array many times.
-    verdict = F.struct(*(column.alias(name) for name, column in results.items()))
-    judged = rows.select("_row", F.inline(F.array(verdict)))
-    return restore_row(judged, {name: F.col(name) for name in results})
+    return restore_row(_computed_once(rows, results), {name: F.col(name) for name in results})
 
 
 def keep_good_documents(
     docs: DataFrame, model: QualityModel, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged."""
-    wrapped = docs.select(F.struct("*").alias("document"), "text")
-    return judge_quality(wrapped, model, rules).where("kept").select("document.*")
+    judged = _computed_once(_with_verdict(docs, model, rules), {"kept": F.col("kept")})
+    return judged.where("kept").select("_row.*")
+
+
+def _with_verdict(docs: DataFrame, model: QualityModel, rules: QualityRules) -> DataFrame:
+    """Each whole ``_row`` with ``kept`` and all that it rests on."""
+    rows = docs.select(whole_row(), text_or_empty().alias("text"))
+    rows = _with_repeat_words(_with_ngrams(rows.withColumn("words", words(F.col("text")))))
+    is_short = F.col("n_words") < rules.min_words
+    is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    return (
+        rows.withColumn("n_words", F.size("words").cast("long"))
+        .withColumn("log_ratio", _mean_log_ratio(model))
+        .withColumn("base_failed", is_short | is_repetitive)
+        .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= rules.min_log_ratio))
+    )
+
+
+def _computed_once(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
+    """A filter cannot be pushed below a generator, where it would compute each array many times."""
+    together = F.struct(*(column.alias(name) for name, column in results.items()))
+    return rows.select("_row", F.inline(F.array(together)))
 
 
 def _at_most(ids: DataFrame, bound: int) -> DataFrame:

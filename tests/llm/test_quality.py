@@ -84,3 +84,9 @@ def test_the_query_is_native_splits_once_and_keeps_good_documents(spark, sample_
     assert not re.search("Python|Pandas|Arrow|Exchange", plan) and plan.count("array_remove") == 1
     good = verdicts.join(table(spark, sample_dir, "labels"), "doc_id").where("quality = 1")
     assert good.where("NOT base_failed AND NOT kept").isEmpty()
+
+
+def test_the_filter_computes_only_what_its_verdict_rests_on(spark, sample_dir, capsys):
+    keep_good_documents(table(spark, sample_dir, "documents"), NEUTRAL).explain()
+    plan = capsys.readouterr().out
+    assert not re.search("regexp|RLIKE|array_distinct", plan) and plan.count("array_remove") == 1
