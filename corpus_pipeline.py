@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opslens.llm.documents import restore_row, whole_row
+from opslens.llm.frames import on_all_cores
 from opslens.llm.lines import drop_common_lines
 from opslens.llm.mixing import mixed_documents
 from opslens.llm.near_copies import drop_near_copies
@@ -69,7 +70,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to shared storage and read back."""
-    docs = table(spark, sf_dir, "documents")
+    docs = on_all_cores(table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
@@ -82,7 +83,7 @@ def run_resumable(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     Other input therefore needs another ``output``.
     """
     folder = Location(spark, output)
-    docs = table(spark, data_dir, "documents")
+    docs = on_all_cores(table(spark, data_dir, "documents"))
     for name, stage in STAGES:
         if not (folder / name).exists():
             publish(stage(spark, docs, data_dir), folder, name)

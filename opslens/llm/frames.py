@@ -19,6 +19,8 @@ from opslens.storage import materialize
 
 Fold = Callable[[str], Column]
 
+MIN_TASK_DOCUMENTS = 1000
+
 
 def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[Sequence]], schema: str
@@ -32,6 +34,23 @@ def map_rows(
     return rows.mapInArrow(transform_rows, schema)
 
 
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """A stored table of documents, dealt out by id if reading it would leave most cores idle.
+
+    One task reads a whole Parquet row group or gzip file, and an operator that shuffles no text
+    does all its work there. A table with enough files is neither measured nor moved.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(docs.inputFiles()) > cores:
+        return docs
+    per_task = docs.groupBy(F.spark_partition_id()).count()
+    n_tasks, n_rows = per_task.agg(F.count("*"), F.sum("count")).first()
+    wanted = min(cores, (n_rows or 0) // MIN_TASK_DOCUMENTS)
+    if not 0 < 2 * n_tasks <= wanted:
+        return docs
+    return docs.repartition(wanted, "doc_id").sortWithinPartitions("doc_id", "text")
+
+
 def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object together with its class, which a plain broadcast would only name."""
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from opslens.llm.documents import text_or_empty
 from opslens.llm.exact_copies import find_exact_copies
+from opslens.llm.frames import on_all_cores
 from opslens.llm.languages import fit_language_model, identify_languages
 from opslens.llm.licenses import scan_licenses
 from opslens.llm.lines import drop_common_lines
@@ -71,14 +72,15 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, likelihood ratio and verdict."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = on_all_cores(table(spark, data_dir, "documents")).select("doc_id", "text")
     model = production_quality_model(docs, table(spark, data_dir, "labels"))
     return judge_quality(docs, model).drop("text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return production_pieces(table(spark, data_dir, "documents")).drop("row_id", "token_ids")
+    docs = on_all_cores(table(spark, data_dir, "documents"))
+    return production_pieces(docs).drop("row_id", "token_ids")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document states, and the most restrictive of them."""
-    return scan_licenses(table(spark, data_dir, "documents")).selectExpr(
+    return scan_licenses(on_all_cores(table(spark, data_dir, "documents"))).selectExpr(
         "doc_id",
         "license",
         "category",

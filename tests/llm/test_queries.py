@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from opslens.llm import queries
+from opslens.llm.frames import on_all_cores
 from opslens.llm.stated import SQL_FOLDER, stated_sql
 from opslens.storage import materialize
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, edited, prose
@@ -44,6 +45,19 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(("n_files", "n_rows", "n_tasks"), [(1, 4000, 4), (1, 50, 1), (8, 900, 8)])
+def test_only_a_table_that_would_leave_cores_idle_is_dealt_out(
+    spark, tmp_path, n_files, n_rows, n_tasks
+):
+    rows = [(n or None, f"text {n}", None, None, None) for n in range(n_rows)]
+    for _ in range(n_files):
+        add_file(tmp_path, DOCUMENTS, rows)
+    stored = spark.read.parquet(str(tmp_path))
+    docs = on_all_cores(stored)
+    assert (docs is stored) == (n_tasks == n_files) and rows_of(docs) == rows_of(stored)
+    assert docs.select(F.spark_partition_id()).distinct().count() == n_tasks
+
+
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     rng = random.Random(0)
     clean = [f"{prose(rng, 150)}\n{FOOTER}" if n < 9 else prose(rng, 150) for n in range(120)]
