@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from opslens.formats import logs
 from opslens.operators.joins import lookup_join
+from opslens.operators.ranges import fold_overlaps, range_join
 from opslens.operators.running import with_previous_value
 from opslens.sources.positions import (
     StartPosition,
@@ -79,32 +80,32 @@ def rewind_replays(records: DataFrame, commits: DataFrame) -> DataFrame:
     Each has the number of rewinds over it, the time of the first, whether the group has yet to
     reach it again, and the day whose counters it inflates.
 
-    A rewind spans at most two aligned blocks of the next power of 16 above its length. Records
-    look up their block for each power in use, so the range join is an equi-join whatever the
-    lengths are, and the log is neither sorted nor, if the rewinds are few, shuffled.
+    A group's rewinds are first folded into disjoint stretches. So a record meets at most one
+    stretch per group and its line is parsed once, however often it is replayed. No line is
+    shuffled.
     """
+    reader, folds = ["consumer_group", "shard"], {"replay_count": F.sum, "first_rewind_at": F.min}
     rewinds = materialize(_rewinds(commits), "rewinds")
-    blocks = F.expr("sequence(shiftright(from_pos, bits), shiftright(until_pos - 1, bits))")
-    powers = F.array(*(F.lit(bits) for (bits,) in rewinds.select("bits").distinct().collect()))
-    covering = rewinds.withColumn("number", F.explode(blocks))
-    covering = covering.withColumn("block", F.struct("shard", "bits", "number"))
-    placed = records.withColumn("bits", F.explode(powers.cast("array<int>"))).withColumn(
-        "block", F.expr("struct(shard, bits, shiftright(shard_pos, bits) AS number)")
-    )
-    replays = lookup_join(
-        placed, covering.drop("shard", "bits"), "block", "inner", spread_by="record_id"
-    ).where("shard_pos >= from_pos AND shard_pos < until_pos")
+    latest = latest_commits(commits).select(*reader, "next_pos")
+    stretches = materialize(fold_overlaps(rewinds, reader, folds).join(latest, reader), "stretches")
 
-    keys = "consumer_group", "record_id", "shard", "shard_pos"
-    dated = logs.API_LOG.all_records(
-        replays, *keys, "committed_at", "next_pos", counter_day=logs.log_day()
+    reach = rewinds.groupBy("shard").agg(
+        F.min("from_pos").alias("from_pos"), F.max("until_pos").alias("until_pos")
+    )
+    in_reach = lookup_join(records, reach, "shard", "inner", spread_by="record_id").where(
+        "shard_pos >= from_pos AND shard_pos < until_pos"
     )
-    counted = dated.groupBy(*keys, "counter_day").agg(
-        F.count("*").alias("replay_count"),
-        F.min("committed_at").alias("first_rewind_at"),
-        (F.col("shard_pos") >= F.max("next_pos")).alias("is_pending"),
+    keys = "record_id", "shard", "shard_pos"
+    dated = logs.API_LOG.all_records(in_reach, *keys, counter_day=logs.log_day())
+    counted = dated.groupBy(*keys, "counter_day").agg(F.count("*").alias("copies"))
+    return range_join(counted, stretches, "shard", "shard_pos", places=in_reach).select(
+        "consumer_group",
+        *keys,
+        (F.col("replay_count") * F.col("copies")).alias("replay_count"),
+        "first_rewind_at",
+        (F.col("shard_pos") >= F.col("next_pos")).alias("is_pending"),
+        "counter_day",
     )
-    return counted.select(*keys, "replay_count", "first_rewind_at", "is_pending", "counter_day")
 
 
 def delivery_report(
@@ -148,11 +149,13 @@ def _delivery_summary(mode: str, start: Column) -> Column:
 
 
 def _rewinds(commits: DataFrame) -> DataFrame:
-    """Each rewind with its positions, the ``bits`` of its blocks, and the latest ``next_pos``."""
+    """Each rewind as one replay of the range of positions that it goes back over."""
     reader, order = ["consumer_group", "shard"], ["committed_at", "commit_id"]
     paired = with_previous_value(commits, reader, order, "next_pos", "until_pos")
-    rewinds = paired.where("next_pos < until_pos").withColumnRenamed("next_pos", "from_pos")
-    length = F.col("until_pos").cast("decimal(20)") - F.col("from_pos")
-    bits = F.least(4 * F.ceil(F.log(16.0, length)), F.lit(63)).cast("int")
-    latest = latest_commits(commits).select(*reader, "next_pos")
-    return rewinds.join(latest, reader).withColumn("bits", bits).drop("commit_id")
+    return paired.where("next_pos < until_pos").selectExpr(
+        *reader,
+        "next_pos AS from_pos",
+        "until_pos",
+        "1L AS replay_count",
+        "committed_at AS first_rewind_at",
+    )
