@@ -82,8 +82,9 @@ def maintain_log(
     record and the parts made of small files are rewritten, all in one atomic change.
     """
     table = stored_log(spark, output)
-    group_count = commits.select("consumer_group").distinct().count()
-    slowest = latest_commits(commits).groupBy("shard").agg(F.min("next_pos"), F.count("*"))
+    latest = materialize(latest_commits(commits), "commits")
+    group_count = len(latest.select("consumer_group").distinct().collect())
+    slowest = latest.groupBy("shard").agg(F.min("next_pos"), F.count("*"))
     slowest = slowest.toDF("shard", "read_by_all", "groups").where(F.col("groups") == group_count)
     slowest = materialize(slowest.drop("groups"), "slowest")
 
@@ -96,13 +97,19 @@ def maintain_log(
         kept = judged(records).where("NOT expired").withColumn("day", _DAYS.name())
         return in_few_files(kept, "day").select(*records.columns)
 
-    old_parts = [part for part in table.parts() if part.partition <= cutoff.date().isoformat()]
-    expiring = judged(table.read_parts(old_parts)).where("expired").select(_DAYS.name())
-    expiring_days = {day for (day,) in expiring.distinct().collect()}
+    days = table.partitions()
+    fragments = {day: _fragments(table, parts) for day, parts in days.items()}
+    old_days = [day for day in days if day <= cutoff.date().isoformat()]
+    # A day that is merged whole loses its expired records on the way, so it is not searched first.
+    in_doubt = [part for day in old_days if fragments[day] != days[day] for part in days[day]]
+    expiring_days = set()
+    if in_doubt:
+        expiring = judged(table.read_parts(in_doubt)).where("expired").select(_DAYS.name())
+        expiring_days = {day for (day,) in expiring.distinct().collect()}
     chosen = [
         part
-        for day, parts in table.partitions().items()
-        for part in (parts if day in expiring_days else _fragments(table, parts))
+        for day, parts in days.items()
+        for part in (parts if day in expiring_days else fragments[day])
     ]
     if chosen:
         table.rewrite(chosen, cleaned)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from opslens.jobs import readers
 from opslens.jobs.readers import maintain_log, store_log, stored_log
 from opslens.plans.logs import reader_group_lag, resume_from_group_offsets
-from opslens.sources.schemas import OFFSET_COMMITS
+from opslens.sinks.parts import PartTable
+from opslens.sources.schemas import API_RECORDS, OFFSET_COMMITS
+from opslens.sources.topics import FolderSource
 from opslens.storage import Location
-from tests.support import api_source, at, frame, rows_of
+from tests.support import add_file, api_source, at, frame, rows_of
 
 DAY = 86_400
 
@@ -48,6 +52,69 @@ def test_age_decides_only_if_there_is_no_group(spark, settings, land, history, l
     assert lines_of(maintain_log(spark, settings.output, commits, at(2))) == left
 
 
+def test_a_day_that_is_merged_whole_is_read_once(spark, settings, land, monkeypatch):
+    land("ab", 0)
+    landed, read_parts, read = land("cd", 2).parts(), PartTable.read_parts, []
+
+    def note_parts(table, parts):
+        read.extend(parts)
+        return read_parts(table, parts)
+
+    monkeypatch.setattr(PartTable, "read_parts", note_parts)
+    table = maintain_log(spark, settings.output, frame(spark, OFFSET_COMMITS, []), at(1))
+    assert read == landed
+    assert lines_of(table) == "bcd"
+
+
+@pytest.mark.parametrize(("cutoff", "left"), [(0, "abcdefgh"), (1, "bcdefgh")])
+def test_a_large_part_is_rewritten_only_if_its_day_loses_a_record(
+    spark, settings, land, monkeypatch, cutoff, left
+):
+    for lines, first in (("abcdef", 0), ("g", 6), ("h", 7)):
+        table = land(lines, first)
+    large = table.parts()[0]
+    monkeypatch.setattr(readers, "SMALL_FILE_BYTES", (table.folder / large.folder).size()[1])
+    table = maintain_log(spark, settings.output, frame(spark, OFFSET_COMMITS, []), at(cutoff))
+    assert lines_of(table) == left
+    assert (large in table.parts()) == ("a" in left)
+
+
+def test_the_commits_are_read_once(spark, settings, land):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def noted(group):
+        seen.add(1)
+        return group
+
+    land("abcd", 0)
+    history = [(1, "fast", 0, 3, at(0)), (2, "slow", 0, 2, at(0))]
+    commits = frame(spark, OFFSET_COMMITS, history)
+    commits = commits.withColumn("consumer_group", noted("consumer_group"))
+    assert lines_of(maintain_log(spark, settings.output, commits, at(9))) == "cd"
+    assert seen.value == len(history)
+
+
+@pytest.mark.parametrize(
+    ("odd_commit", "left"),
+    [
+        ((1, "ops", 0, 2, at(0)), "cdde"),
+        ((2, None, 0, 1, at(0)), "bcdde"),
+        ((2, None, 7, 1, at(0)), "aabcdde"),
+        ((2, "ops", None, 9, at(0)), "cdde"),
+        ((2, "other", None, 9, at(0)), "aabcdde"),
+        ((2, "other", 0, None, at(0)), "cdde"),
+    ],
+)
+def test_nulls_and_repeats_in_records_and_commits(spark, tmp_path, settings, odd_commit, left):
+    places = {"a": (0, 0), "b": (0, 1), "c": (0, 2), "d": (None, 0), "e": (0, None)}
+    for lines in ("abcd", "ade"):
+        records = [(ord(line), *places[line], None, at(0), line) for line in lines]
+        store_log(spark, FolderSource(add_file(tmp_path / "in", API_RECORDS, records)), settings)
+    commits = frame(spark, OFFSET_COMMITS, [(1, "ops", 0, 2, at(0)), odd_commit])
+    assert lines_of(maintain_log(spark, settings.output, commits, at(9))) == left
+
+
 def test_a_stop_midway_shows_every_record_once(spark, settings, land, monkeypatch):
     def crash(*_):
         raise OSError("crash")
