Use shard positions as numbers in on_time_minute_metrics

Symptom: Judging late lines scanned each parsed increment seven times, although the log itself was read once.
Evidence: On 3 million records the plan had 7 in-memory scans, 2 broadcast joins and 2 sort aggregates in 18 stages. Positions were treated as opaque structs, so the same cut points were computed twice and all rows were sorted to find each shard's last position.
Fix: Slice a shard into ranges of positions, and take the last position as a plain maximum. Positions with wide gaps are detected while counting and still get cut points.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 589 -> 437 s, shuffle 0.93 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.31 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 453 -> 453 MB; at 6 GB of input CPU 1936 -> 1518 s, shuffle 5.38 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 26.17 -> 19.85 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 487 -> 470 MB; with hot keys, at 1 GB of input CPU 565 -> 500 s, shuffle 0.93 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.31 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -3,11 +3,15 @@
 A window over a key sorts all rows of that key in a single task. Here each key's rows are cut
 into consecutive slices that are processed in parallel. Every slice starts from a seed row that
 holds the aggregate of all slices before it, so the result is exactly that of the single window.
+
+Slices end at cut points picked from the rows. Positions with few gaps need none: there, a slice is
+a range of positions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +25,17 @@ SLICES_PER_PARTITION = 8
 MAX_SLICES = 200_000
 """Bounds the broadcast cut points to a few megabytes, however large the input is."""
 
+MAX_POSITIONS_PER_ROW = 10
+"""Beyond this, ranges of positions would hold too few rows to serve as slices."""
+
+
+class Sizes(NamedTuple):
+    """What has to be known of rows to slice them."""
+
+    row_count: int
+    is_dense: bool = False
+    """Whether they are ordered by one integer with few gaps, as the records of a shard are."""
+
 
 def running(
     rows: DataFrame,
@@ -52,12 +67,16 @@ def running(
         rows, keys = rows.withColumn("_whole", F.col(order[-1]).isNull()), ["_whole"]
         start = None if start is None else start.withColumn("_whole", F.lit(False))
 
-    row_count = rows.count()
+    sizes = _position_sizes(rows, keys, order[0]) if strictly_before else Sizes(rows.count())
+    row_count = sizes.row_count
     slice_rows = slice_rows or _default_slice_rows(rows, row_count)
     slice_rows = max(slice_rows, row_count // MAX_SLICES)
     seeds = None if start is None else start.select(*keys, F.lit(0).alias("_slice"), *folds)
     if row_count <= slice_rows:
         sliced = rows.withColumn("_slice", F.lit(0))
+    elif sizes.is_dense:
+        sliced = _with_ranges(rows, order[0], slice_rows)
+        seeds = _range_seeds(sliced, keys, folds, start)
     else:
         sliced = _with_slices(rows, keys, order, row_count, slice_rows)
         seeds = _slice_seeds(sliced, keys, folds, seeds)
@@ -102,6 +121,36 @@ def _default_slice_rows(rows: DataFrame, row_count: int) -> int:
     return max(MIN_SLICE_ROWS, min(balanced, TARGET_SLICE_ROWS))
 
 
+def _position_sizes(rows: DataFrame, keys: Sequence[str], position: str) -> Sizes:
+    """Count the rows and, in the same pass, the positions that their keys stretch over."""
+    stretch = F.max(position).cast("double") - F.min(position)
+    # However short a key is, it takes up a range of its own.
+    taken = F.greatest(stretch, F.lit(MIN_SLICE_ROWS))
+    per_key = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), taken.alias("_positions"))
+    row_count, positions = per_key.agg(F.sum("_rows"), F.sum("_positions")).first()
+    if not row_count:
+        return Sizes(0)
+    return Sizes(row_count, is_dense=positions <= MAX_POSITIONS_PER_ROW * row_count)
+
+
+def _with_ranges(rows: DataFrame, position: str, width: int) -> DataFrame:
+    """Add ``_slice``, which goes up every ``width`` positions. Null positions come first."""
+    number = F.call_function("div", F.col(position), F.lit(width))
+    return rows.withColumn("_slice", F.coalesce(number, F.lit(-(2**63))))
+
+
+def _range_seeds(
+    sliced: DataFrame, keys: Sequence[str], folds: Folds, start: DataFrame | None
+) -> DataFrame:
+    """For each range with rows, the aggregate of everything before it. Any range can be empty."""
+    totals = fold_per_key(sliced, [*keys, "_slice"], folds)
+    if start is not None:
+        # Having no slice number, a key's start sorts before all its ranges.
+        totals = totals.unionByName(start.select(*keys, *folds), allowMissingColumns=True)
+    before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return _fold_over(totals, folds, before).where("_slice IS NOT NULL")
+
+
 def _with_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int, slice_rows: int
 ) -> DataFrame:

@@ -14,8 +14,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opslens.functions.clock import floor_time
@@ -52,7 +53,8 @@ def stream_running(
     """
     position = F.struct(*order)
     columns = [*keys, *folds, position.alias("last_position")]
-    schema, all_folds = stream.select(*columns).schema, {**folds, "last_position": F.max}
+    schema = stream.select(*columns).schema
+    all_folds = {**folds, "last_position": partial(_greatest_position, order)}
     state = job.keyed_table(KeyedLayout.folding(f"{name}_state", schema, keys, all_folds))
 
     def continue_from(start: DataFrame | None, rows: DataFrame, increment: int) -> None:
@@ -120,6 +122,13 @@ def stream_expiring_counts(
     return state
 
 
+def _greatest_position(order: Sequence[str], name: str) -> Column:
+    """Spark sorts all rows to find the greatest struct, but not to find the greatest number."""
+    if len(order) > 1:
+        return F.max(name)
+    return F.struct(F.max(F.col(name)[order[0]]).alias(order[0]))
+
+
 def _refuse_disorder(job: StreamingJob, increment: int, judged: DataFrame) -> None:
     example = judged.where("is_behind").drop("is_behind").first()
     if example is None:

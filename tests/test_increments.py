@@ -24,6 +24,7 @@ from opslens.jobs import (
     monitoring,
     orders,
 )
+from opslens.operators.lateness import NEWEST_IN_SHARD, shard_lines
 from opslens.plans.data import fresh_name, session_database
 from opslens.sinks.relational import RelationalTable
 from opslens.sources import schemas, topics
@@ -181,6 +182,17 @@ def test_rolling_amounts_take_up_only_the_increments_users(spark, tmp_path, sett
     assert rows_of(rolled.read(1).select("user_id", "running_sum")) == [(None, 10), (7, 10)]
 
 
+def test_a_shards_last_position_is_found_without_sorting(spark, tmp_path, settings, capsys):
+    for first_id, seconds in ((0, (7, 90)), (5, (30, 20))):
+        source = api_source(tmp_path, [*(f"t={at(n)}" for n in seconds), None], first_id)
+        with StreamingJob(spark, settings) as job:
+            lines = shard_lines(job.read(source, schemas.API_RECORDS))
+            shards = state.stream_running(job, lines, "newest", lambda *_: None, **NEWEST_IN_SHARD)
+    assert rows_of(shards.read()) == [(0, at(90), {"shard_pos": 6})]
+    shards.read().explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_the_archive_commits_a_backlog_in_portions(spark, tmp_path, settings, monkeypatch):
     monkeypatch.setattr(topics, "PORTION_FILES", 2)
     for number in range(3):

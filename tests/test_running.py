@@ -23,6 +23,21 @@ def events(spark):
     return base.withColumns(dict.fromkeys(FOLDS, F.col("amount")))
 
 
+@pytest.fixture(scope="module")
+def records(spark):
+    """Shards whose positions repeat, skip a long stretch, and are sometimes negative or null."""
+    pick = random.Random(5).choice
+    shards, amounts = [0, 0, 0, 1, None], [None, *range(-5000, 5000)]
+    positions = [None, *range(-60, 200), *range(900, 1000)]
+    rows = [(pick(shards), pick(positions), pick(amounts)) for _ in range(1500)]
+    base = frame(spark, "shard bigint, pos bigint, amount bigint", [*rows, *rows[:9], (2, None, 1)])
+    return base.withColumns(dict.fromkeys(FOLDS, F.col("amount")))
+
+
+def before_in_shard():
+    return Window.partitionBy("shard").orderBy("pos").rangeBetween(Window.unboundedPreceding, -1)
+
+
 def over_plain_window(events, window):
     return events.withColumns({name: fold(name).over(window) for name, fold in FOLDS.items()})
 
@@ -42,6 +57,38 @@ def test_strictly_before_leaves_out_ties(events, slice_rows):
     assert rows_of(result) == rows_of(over_plain_window(events, window))
 
 
+@pytest.mark.parametrize(("step", "slice_rows"), [(1, 1), (1, 40), (9 * 10**15, 40)])
+def test_odd_positions_equal_one_window_per_shard(records, step, slice_rows):
+    spread = records.withColumn("pos", F.col("pos") * step)
+    result = running(spread, ["shard"], ["pos"], FOLDS, strictly_before=True, slice_rows=slice_rows)
+    assert rows_of(result) == rows_of(over_plain_window(spread, before_in_shard()))
+
+
+def test_positions_continue_from_earlier_totals(records):
+    earlier, later = records.where("pos IS NULL OR pos < -50"), records.where("pos >= -50")
+    start = earlier.groupBy("shard").agg(*(fold(name).alias(name) for name, fold in FOLDS.items()))
+    result = running(
+        later, ["shard"], ["pos"], FOLDS, start=start, strictly_before=True, slice_rows=40
+    )
+    whole = over_plain_window(records, before_in_shard())
+    assert rows_of(result) == rows_of(whole.where("pos >= -50"))
+
+
+@pytest.mark.parametrize(
+    ("position", "has_cut_points"),
+    [("pos", False), ("pos + 1000000000 * shard", False), ("pos * 1000", True)],
+)
+def test_only_sparse_positions_need_cut_points(records, capsys, position, has_cut_points):
+    placed = records.withColumn("pos", F.expr(position))
+    running(placed, ["shard"], ["pos"], FOLDS, strictly_before=True, slice_rows=40).explain()
+    assert ("Join" in capsys.readouterr().out) == has_cut_points
+
+
+def test_no_positions_give_no_rows(records):
+    result = running(records.limit(0), ["shard"], ["pos"], FOLDS, strictly_before=True)
+    assert result.collect() == []
+
+
 @pytest.mark.parametrize("slice_rows", [10, None])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_continues_from_earlier_totals(events, keys, slice_rows):
@@ -68,3 +115,14 @@ def test_one_key_at_one_instant_is_spread_over_the_tasks(spark):
     per_task = counted.withColumn("task", F.spark_partition_id()).groupBy("task")
     tasks = per_task.agg(F.count("*").alias("rows"), F.every(F.expr("n = id + 1")).alias("right"))
     assert all(task.right and task.rows < 400_000 / 6 for task in tasks.collect())
+
+
+def test_one_shard_is_spread_over_the_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    flood = session.range(400_000).selectExpr("id", "id < 0 AS shard", "1 AS n")
+    counted = running(flood, ["shard"], ["id"], {"n": F.sum}, strictly_before=True).fillna(0)
+    per_task = counted.withColumn("task", F.spark_partition_id()).groupBy("task")
+    tasks = per_task.agg(F.count("*").alias("rows"), F.every(F.expr("n = id")).alias("right"))
+    assert all(task.right and task.rows < 400_000 / 6 for task in tasks.collect())
