Stop endpoint_counts_with_expiry rescanning rows to slice them

Symptom: Expiring counts scanned each parsed increment seven times, four of them only to split buckets that mostly need no splitting.
Evidence: On 3 million records the job ran 20 stages with 14 exchanges and 2 broadcast joins. It recounted the rows and computed the same cut points twice, although its per-bucket summaries already held every bucket's size.
Fix: Read the sizes and the expiry clock off those summaries, and slice only when a bucket exceeds one slice. The cut points are then computed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 666 -> 556 s, shuffle 0.64 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.14 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2221 -> 1831 s, shuffle 3.62 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 21.45 -> 12.71 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 639 -> 553 s, shuffle 0.64 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.14 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -11,6 +11,7 @@ a range of positions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from opslens.operators.per_key import Folds, fold_per_key, last_per_key
 from opslens.session import shuffle_partitions
+from opslens.storage import cached
 
 MIN_SLICE_ROWS = 2_000
 TARGET_SLICE_ROWS = 1_000_000
@@ -35,6 +37,8 @@ class Sizes(NamedTuple):
     row_count: int
     is_dense: bool = False
     """Whether they are ordered by one integer with few gaps, as the records of a shard are."""
+    largest_key: int | None = None
+    """The most rows that any one key has, if that is known."""
 
 
 def running(
@@ -46,6 +50,8 @@ def running(
     start: DataFrame | None = None,
     strictly_before: bool = False,
     slice_rows: int | None = None,
+    sizes: Sizes | None = None,
+    caches: ExitStack | None = None,
 ) -> DataFrame:
     """Replace each column of ``folds`` by its aggregate over the key's rows up to the current one.
 
@@ -60,6 +66,10 @@ def running(
         strictly_before: Aggregate only rows with a lower ``order``, which must then be a single
             integer column. The result is null where there are none.
         slice_rows: Mean rows per slice. By default it follows the input and the cluster size.
+        sizes: Those of ``rows``, if the caller has them. The rows are then not counted, and if
+            every key fits in one slice, they are read only once.
+        caches: Keeps the cut points cached until it is closed. The result needs them twice, and
+            over cached ``rows`` Spark would otherwise compute them twice.
     """
     columns = rows.columns
     if not keys:
@@ -67,18 +77,19 @@ def running(
         rows, keys = rows.withColumn("_whole", F.col(order[-1]).isNull()), ["_whole"]
         start = None if start is None else start.withColumn("_whole", F.lit(False))
 
-    sizes = _position_sizes(rows, keys, order[0]) if strictly_before else Sizes(rows.count())
+    if sizes is None:
+        sizes = _position_sizes(rows, keys, order[0]) if strictly_before else Sizes(rows.count())
     row_count = sizes.row_count
     slice_rows = slice_rows or _default_slice_rows(rows, row_count)
     slice_rows = max(slice_rows, row_count // MAX_SLICES)
     seeds = None if start is None else start.select(*keys, F.lit(0).alias("_slice"), *folds)
-    if row_count <= slice_rows:
+    if (sizes.largest_key or row_count) <= slice_rows:
         sliced = rows.withColumn("_slice", F.lit(0))
     elif sizes.is_dense:
         sliced = _with_ranges(rows, order[0], slice_rows)
         seeds = _range_seeds(sliced, keys, folds, start)
     else:
-        sliced = _with_slices(rows, keys, order, row_count, slice_rows)
+        sliced = _with_slices(rows, keys, order, row_count, slice_rows, caches)
         seeds = _slice_seeds(sliced, keys, folds, seeds)
 
     combined = sliced.drop("_is_cut").withColumn("_is_input", F.lit(True))
@@ -152,7 +163,12 @@ def _range_seeds(
 
 
 def _with_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int, slice_rows: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    row_count: int,
+    slice_rows: int,
+    caches: ExitStack | None = None,
 ) -> DataFrame:
     """Add ``_slice``, the number of the key's cut points before the row, and ``_is_cut``.
 
@@ -170,6 +186,8 @@ def _with_slices(
     )
     same_key = [F.col(key).eqNullSafe(F.col(cut_key)) for key, cut_key in zip(keys, cut_keys)]
     # slice_rows follows from the counted rows, so there are about MAX_SLICES cut points at most.
+    if caches is not None:
+        cuts = caches.enter_context(cached(cuts.coalesce(1)))
     joined = rows.join(F.broadcast(cuts), same_key, "left")
     sliced = joined.withColumns({"_position": position, "_slice": F.lit(0)})
 

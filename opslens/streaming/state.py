@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import timedelta
 from functools import partial
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from opslens.functions.clock import floor_time
 from opslens.operators.per_key import ARRIVAL_ORDER, Folds
-from opslens.operators.running import running
+from opslens.operators.running import Sizes, running
 from opslens.operators.spans import as_spans, merge_per_bucket, with_run_numbers
 from opslens.sinks.tables import KeyedLayout, KeyedTable
 from opslens.storage import cached
@@ -99,7 +100,7 @@ def stream_expiring_counts(
     schema = ones.drop("record_id").schema
     newest_last = ["arrived_at", "running_count"]
     state = job.keyed_table(KeyedLayout.keeping_last(f"{name}_state", schema, [key], newest_last))
-    count = {"running_count": F.sum}
+    bucket_keys, count = [key, "bucket"], {"running_count": F.sum}
 
     def advance(rows: DataFrame, increment: int) -> None:
         if state.has(increment):
@@ -110,13 +111,17 @@ def stream_expiring_counts(
             is_behind = (F.col("arrived_at") < clock).alias("is_behind")
             _refuse_disorder(job, increment, rows.select(key, is_behind))
         fresh = merge_per_bucket(as_spans(rows, "arrived_at", time_to_live), [key], count)
-        with cached(_spans_with_carry(fresh, state.read(), key, time_to_live)) as spans:
+        spans = _spans_with_carry(fresh, state.read(), key, time_to_live)
+        with cached(spans), ExitStack() as caches:
+            sizes, now = _sizes_and_clock(spans)
             continued = spans.where("carried IS NOT NULL")
             start = continued.select(key, "bucket", F.col("carried").alias("running_count"))
             bucketed = rows.withColumn("bucket", floor_time(F.col("arrived_at"), time_to_live))
-            counted = running(bucketed, [key, "bucket"], ARRIVAL_ORDER, count, start=start)
+            counted = running(
+                bucketed, bucket_keys, ARRIVAL_ORDER, count, start=start, sizes=sizes, caches=caches
+            )
             emit(counted.drop("bucket"), increment)
-            state.replace(state.combine(_live_counts(spans, key, time_to_live)), increment)
+            state.replace(state.combine(_live_counts(spans, key, time_to_live, now)), increment)
 
     job.each_cached_increment(ones, name, advance)
     return state
@@ -151,8 +156,17 @@ def _spans_with_carry(
     return with_run_numbers(spans, [key], time_to_live).withColumn("carried", carried)
 
 
-def _live_counts(spans: DataFrame, key: str, time_to_live: timedelta) -> DataFrame:
-    now = spans.agg(F.max("last_at")).scalar()
+def _sizes_and_clock(spans: DataFrame) -> tuple[Sizes, Column]:
+    """The sizes of an increment by key and bucket, and the latest arrival, read off its spans."""
+    is_stored = F.isnull("bucket") & F.isnotnull("last_at")
+    new_rows = F.when(~is_stored, F.col("running_count"))
+    # As text, since Python has no datetime for some of Spark's years.
+    latest = F.max("last_at").cast("string")
+    row_count, largest, now = spans.agg(F.sum(new_rows), F.max(new_rows), latest).first()
+    return Sizes(row_count, largest_key=largest), F.lit(now).cast("timestamp_ntz")
+
+
+def _live_counts(spans: DataFrame, key: str, time_to_live: timedelta, now: Column) -> DataFrame:
     return spans.where(F.col("last_at") + time_to_live > now).select(
         key,
         F.col("last_at").alias("arrived_at"),
